@@ -42,7 +42,7 @@ UNIT_TYPES = {word: word for word in "apartment flat floor room suite unit".spli
 }
 
 _NOTES = r"(?s)[(\r\n][(\s]*+(.*[^)\s])?[)\s]*\z"
-_CARE_OF = r"(?i)\bc/o\b ?([^,]*)"
+_CARE_OF = r"(?i)\b(?:c/o|attn)\b[:., ]*([^,]*)"
 _BOX = r"(?i)\b(?:p[., ]*o[., ]*|^)box[ #]*([0-9]+(?: [0-9]+$)?)"
 _UNIT = rf"(?i)\b({'|'.join(UNIT_TYPES)})[., #]*([0-9]+[a-z]?)\b"
 _WORD_AND_NUMBER = r"(?i)^([a-z][a-z., ]{1,10}?) ?([0-9]+[a-z]?)$"

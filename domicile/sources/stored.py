@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 from domicile.operators.joins import lookup
 from domicile.sources import files
 
-# An upserted table is rewritten as one part when it has more parts than this.
+# A table with more parts than this is rewritten as one. Upserted parts cost a reader more.
 MAX_UPSERTED_PARTS = 16
+MAX_APPENDED_PARTS = 1024
 
 _CLEARED = "_cleared"
 
@@ -130,8 +131,6 @@ class StoredTable:
             rows = rows.unionByName(cleared, allowMissingColumns=True)
         version = replace(version, key=key, partition_by=partition_by, hidden=hidden)
         written = self._add_part(version, rows, progress, delivery)
-        if len(version.parts) >= MAX_UPSERTED_PARTS:
-            self.compact()
         return written if clear is None else written.where(F.isnull(_CLEARED)).drop(_CLEARED)
 
     def compact(self) -> None:
@@ -144,20 +143,12 @@ class StoredTable:
         schema = StructType.fromJson(version.schema)
         columns = schema.fieldNames()
         reader = self.spark.read.schema(schema.add(_CLEARED, "boolean"))
-        if len(version.parts) == 1 or not version.key:
-            return reader.parquet(*map(self._folder, version.parts)).select(*columns)
-        parts = [
-            reader.parquet(self._folder(part)).withColumn("_part", F.lit(number))
-            for number, part in enumerate(version.parts)
-        ]
-        later = reduce(DataFrame.unionByName, parts[1:])
-        newest = later.groupBy(*version.key).agg(F.max("_part").alias("_newest"))
-        return (
-            lookup(parts[0].unionByName(later), newest, version.key)
-            .where(F.col("_part") == F.coalesce("_newest", "_part"))
-            .where(F.isnull(_CLEARED))
-            .select(*columns)
-        )
+        folders = [self._folder(part) for part in version.parts]
+        if version.key and len(folders) > 1:
+            rows = _last_mentions([reader.parquet(folder) for folder in folders], version.key)
+        else:
+            rows = reader.parquet(*folders)
+        return (rows.where(F.isnull(_CLEARED)) if version.key else rows).select(*columns)
 
     def _add_part(
         self,
@@ -174,6 +165,8 @@ class StoredTable:
         schema = StructType([column for column in rows.schema if column.name != _CLEARED])
         parts = [*version.parts, part]
         self._commit(replace(version, schema=schema.jsonValue(), parts=parts, progress=notes))
+        if len(parts) > (MAX_UPSERTED_PARTS if version.key else MAX_APPENDED_PARTS):
+            self.compact()
         return self.spark.read.schema(rows.schema).parquet(self._folder(part))
 
     def _commit(self, changed: _Version) -> None:
@@ -204,3 +197,11 @@ class StoredTable:
 
     def _empty(self, schema: StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema).limit(0)
+
+
+def _last_mentions(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """For each key, its rows in the last of `parts` that has any."""
+    first, *others = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
+    later = reduce(DataFrame.unionByName, others)
+    last = later.groupBy(*key).agg(F.max("_part").alias("_last"))
+    return lookup(first.unionByName(later), last, key).where("_last IS NULL OR _part = _last")
