@@ -34,7 +34,8 @@ def first_label(tests: Mapping[str, Column], otherwise: str | None = None) -> Co
 
 def all_labels(tests: Mapping[str, Column]) -> Column:
     """The labels of all tests that hold, as an array in the order given."""
-    return F.array_compact(F.array(*[F.when(test, label) for label, test in tests.items()]))
+    labels = [F.when(test, label).otherwise("") for label, test in tests.items()]
+    return F.array_remove(F.array(*labels), "")
 
 
 def differs(names: Iterable[str], neighbour: str = "previous", null_safe: bool = False) -> Column:

@@ -11,12 +11,13 @@ def long_array(values: Sequence[int]) -> Column:
     return F.expr(f"CAST(array({', '.join(str(int(value)) for value in values)}) AS array<long>)")
 
 
-def rank_in(ascending: Column, length: int, value: Column) -> Column:
-    """How many of the `length` elements of the sorted array `ascending` are at most `value`."""
+def rank_in(ascending: Column, length: int, value: Column, strict: bool = False) -> Column:
+    """How many of the `length` elements of a sorted array are at most, or if `strict` below, `value`."""
 
     def advance(rank: Column, step: Column) -> Column:
         further = (rank + step).cast("int")
-        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(rank)
+        element = F.try_element_at(ascending, further)
+        return F.when(element < value if strict else element <= value, further).otherwise(rank)
 
     halving_steps = [1 << power for power in reversed(range(length.bit_length()))]
     return F.aggregate(long_array(halving_steps), F.lit(0), advance)

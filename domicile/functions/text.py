@@ -50,7 +50,7 @@ def alphanumeric(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The runs of letters and digits, in lower case."""
-    return F.array_remove(F.split(F.lower(text), _NOT_WORD), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), _NOT_WORD, " "), " "), "")
 
 
 def composed(text: ColumnOrName) -> Column:
@@ -63,18 +63,14 @@ def composed(text: ColumnOrName) -> Column:
     return F.coalesce(compose(F.when(~is_ascii(text), column(text))), text)
 
 
-def translated(word: Column, vocabulary: dict[str, str]) -> Column:
-    """What `vocabulary` gives for `word`, or null."""
-    entries = [F.lit(text) for entry in vocabulary.items() for text in entry]
-    return F.try_element_at(F.create_map(*entries), word)
-
-
 def standard_form(line: ColumnOrName) -> Column:
     """An address line without what typists vary: case, punctuation, accent form, abbreviations."""
-    spelled_out = F.transform(
-        words(composed(line)), lambda word: F.coalesce(translated(word, STREET_ABBREVIATIONS), word)
-    )
-    return F.array_join(spelled_out, " ")
+    # With a space of its own on either side, a whole word can be replaced as plain text.
+    padded = F.concat(F.lit(" "), F.lower(composed(line)), F.lit(" "))
+    spaced = F.regexp_replace(padded, _NOT_WORD, "  ")
+    for short, word in STREET_ABBREVIATIONS.items():
+        spaced = F.replace(spaced, F.lit(f" {short} "), F.lit(f" {word} "))
+    return F.trim(F.replace(spaced, F.lit("  "), F.lit(" ")))
 
 
 def edits_within(left: ColumnOrName, right: ColumnOrName, limit: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domicile.functions.logic import ColumnOrName, column, sum_if
+from domicile.functions.logic import ColumnOrName, all_labels, column, sum_if
 
 FEATURES = 1 << 14
 MAX_ITERATIONS = 30
@@ -30,16 +30,16 @@ def category(name: str, value: ColumnOrName) -> Column:
     return F.array(F.concat_ws("=", F.lit(name), column(value).cast("string")))
 
 
-def each_of(name: str, values: Column) -> Column:
-    """Tokens for an array of words, which may be null."""
-    tagged = F.transform(values, lambda value: F.concat(F.lit(f"{name}="), value))
-    return F.coalesce(tagged, F.array(F.lit(name)))
+def each_of(name: str, words: Column) -> Column:
+    """Tokens for an array of words without spaces, or a single token if it is null."""
+    tagged = F.concat(F.lit(f"{name}="), F.array_join(words, f" {name}="))
+    return F.split(F.coalesce(tagged, F.lit(name)), " ")
 
 
 def reached(name: str, value: ColumnOrName, thresholds: Sequence[float]) -> Column:
     """Tokens for a number: one per threshold that it reaches, which lets its effect be any curve."""
-    tokens = [F.when(column(value) >= limit, f"{name}>={limit}") for limit in thresholds]
-    return F.array_compact(F.array(*tokens, F.when(F.isnull(value), name)))
+    tests = {f"{name}>={limit}": column(value) >= limit for limit in thresholds}
+    return all_labels(tests | {name: F.isnull(value)})
 
 
 def fit_and_score(training: DataFrame, rows: DataFrame, name: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domicile.functions.logic import quotient
-from domicile.functions.text import edits_within
 from domicile.operators.lineage import materialize
 
 MAX_EDITS = 2
@@ -34,7 +33,8 @@ def near_pairs(
 
     Returns the scope, `<text>_a` and `<text>_b` in code point order, and their `distance`.
     """
-    texts = materialize(rows.select(*scope, text).dropna().distinct(), "texts")
+    distinct = rows.select(*scope, text).dropna().distinct()
+    texts = materialize(distinct.withColumn("letters", _letter_set(text)), "texts")
     length = F.length(text)
     partner_lengths = F.sequence(F.greatest(length - MAX_EDITS, F.lit(0)), length)
     whole_text = {"block": F.xxhash64(*scope, "size"), "rest": F.col(text)}
@@ -56,6 +56,15 @@ def near_pairs(
         )
 
 
+def _letter_set(text: str) -> Column:
+    """The characters of a text, hashed into 64 bits. An edit sets at most one and clears at most one."""
+
+    def add(bits: Column, character: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(character)))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
+
+
 def _segment(number: int, shift: Column | int) -> Column:
     return F.struct(F.lit(number).alias("segment"), F.lit(shift).alias("shift"))
 
@@ -94,19 +103,21 @@ def _split(entries: DataFrame, segments: Column) -> DataFrame:
 
 
 def _compare(index: DataFrame, probes: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
+    """The true pairs within blocks. Letter sets rule out most others before any edit is counted."""
     on = ["block", *scope]
     shorter, longer = F.col("shorter"), F.col("longer")
-    met = index.select(*on, F.col(text).alias("shorter")).join(
-        probes.select(*on, F.col(text).alias("longer")), on
+    met = (
+        index.select(*on, text, "letters")
+        .toDF(*on, "shorter", "own")
+        .join(probes.select(*on, text, "letters").toDF(*on, "longer", "other"), on)
     )
+    letters_apart = F.expr("greatest(bit_count(own & ~other), bit_count(other & ~own))")
     one_way = (shorter < longer) | (F.length(shorter) < F.length(longer))
-    return (
-        met.where(one_way)
-        .select(
-            *scope,
-            F.least(shorter, longer).alias(f"{text}_a"),
-            F.greatest(shorter, longer).alias(f"{text}_b"),
-            edits_within(shorter, longer, MAX_EDITS).alias("distance"),
-        )
-        .where(F.isnotnull("distance"))
+    plausible = (letters_apart <= MAX_EDITS) & one_way
+    pairs = met.select(
+        *scope,
+        F.least(shorter, longer).alias(f"{text}_a"),
+        F.greatest(shorter, longer).alias(f"{text}_b"),
+        F.when(plausible, F.levenshtein(shorter, longer, MAX_EDITS)).alias("distance"),
     )
+    return pairs.where("distance > 0")

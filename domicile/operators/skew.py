@@ -12,7 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
+
+from domicile.functions.search import rank_in
 
 MIN_SLICE_ROWS_SETTING = "spark.domicile.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
@@ -22,6 +24,8 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 SAMPLE_SEED = 7
 
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -90,3 +94,43 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         if size > 2 * slice_rows
     }
     return HotKeys(rows.select(*keys).schema, slices, slice_rows)
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Rows of the hot keys, in order, each of which ends a slice.
+
+    `rows` is a literal array, so every stage and every retry slices at the same points. If a row
+    is `repeated` in it, its copies alone fill a slice.
+    """
+
+    columns: Sequence[str]
+    rows: Column
+    count: int
+    repeated: bool
+
+    def slice_number(self) -> Column:
+        return rank_in(self.rows, self.count, F.struct(*self.columns), strict=True)
+
+    def row_before(self, slice_number: str) -> Column:
+        """The row that ends the slice before, which may belong to another key."""
+        return F.get(self.rows, F.col(slice_number) - 1)
+
+
+def find_cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Cuts:
+    """Cut the hot keys along `order`, from a sample of fixed size per slice. Runs one job."""
+    columns = [*hot.keys.fieldNames(), *order]
+    kind, step = rows.select(*columns).schema, min(SAMPLES_PER_SLICE, hot.slice_rows)
+    # The cuts travel as JSON, so only rows that it gives back exactly may serve as one.
+    options = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
+    row = F.struct(*columns)
+    exact = F.when(F.from_json(F.to_json(row, options), kind, options) == row, row)
+    evenly_spaced = F.filter(F.sort_array(F.collect_list(exact)), lambda _, n: n % step == 0)
+    text, count, different = (
+        rows.where(hot.is_hot())
+        .sample(step / hot.slice_rows, SAMPLE_SEED)
+        .agg(evenly_spaced.alias("cuts"))
+        .select(F.to_json("cuts", options), F.size("cuts"), F.size(F.array_distinct("cuts")))
+        .first()
+    )
+    return Cuts(columns, F.from_json(F.lit(text), ArrayType(kind), options), count, different < count)

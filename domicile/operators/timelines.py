@@ -14,11 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from domicile.functions.logic import ColumnOrName, column
-from domicile.functions.search import rank_in
-from domicile.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, HotKeys, find_hot_keys
+from domicile.operators.skew import HotKeys, find_cuts, find_hot_keys
 
 # How many input rows a row stands for. Slicing cannot part exact copies, so those of a hot key
 # are folded into one row first.
@@ -110,7 +108,7 @@ class _SlicedTimeline(Timeline):
     def __init__(self, keys: Sequence[str], order: Sequence[str], hot: HotKeys, like: DataFrame):
         super().__init__(keys, order)
         self._hot = hot
-        self._slice_number = _slice_number(like, order, hot)
+        self._slice_number = find_cuts(like, hot, order).slice_number()
 
     def accumulate(
         self, rows: DataFrame, frame: tuple[int, int], backward: bool = False, **measures: Measure
@@ -198,8 +196,30 @@ def along_timelines(
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """`Timeline.previous` on its own."""
-    return along_timelines(rows, keys, order, lambda line, part: line.previous(part, columns))
+    """`keys`, `order` and the struct `previous` with `columns`, all among `order`, of the row before.
+
+    This commonest case needs nothing carried between slices: the row before a slice is the very
+    row at which it was cut. Exact copies of a row may come back as one.
+    """
+    rows = rows.select(*keys, *order)
+    hot = find_hot_keys(rows, keys)
+    if not hot:
+        return Timeline(keys, order).previous(rows, columns)
+    cuts = find_cuts(rows, hot, order)
+    rows = rows.distinct() if cuts.repeated else rows
+
+    def of_cut(names: Sequence[str]) -> Column:
+        return F.struct(*[F.col(f"_cut.{name}").alias(name) for name in names])
+
+    sliced = rows.withColumn(_SLICE, F.when(hot.is_hot(), cuts.slice_number()))
+    continues = F.isnotnull("_cut") & (of_cut(keys) == F.struct(*keys))
+    previous = F.coalesce("previous", F.when(continues, of_cut(columns)))
+    return (
+        Timeline([*keys, _SLICE], order)
+        .previous(sliced, columns)
+        .withColumn("_cut", cuts.row_before(_SLICE))
+        .select(*rows.columns, previous.alias("previous"))
+    )
 
 
 def _ordered(keys: Sequence[str], order: Sequence[str], backward: bool = False) -> WindowSpec:
@@ -210,20 +230,3 @@ def _carry(local: DataFrame, rows: DataFrame, carried: Column) -> DataFrame:
     """Join one aggregated row per slice to `local`. `HotKeys` bounds the number of slices."""
     per_slice = rows.groupBy(_KEY, _SLICE).agg(carried.alias(_CARRIED))
     return local.join(F.broadcast(per_slice), [_KEY, _SLICE], "left")
-
-
-def _slice_number(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> Column:
-    """A number that grows along each hot key's order, by one about every `hot.slice_rows` rows.
-
-    The cut points come from a sample with a fixed number of rows per slice. They are fetched and
-    become a literal, so every stage and every retry slices at the same points.
-    """
-    position = F.struct(hot.fingerprint().alias(_KEY), *order)
-    step = min(SAMPLES_PER_SLICE, hot.slice_rows)
-    sample = rows.where(hot.is_hot()).select(position.alias("position"))
-    sample = sample.sample(step / hot.slice_rows, SAMPLE_SEED)
-    in_order = F.sort_array(F.collect_list("position"))
-    evenly_spaced = F.filter(in_order, lambda _, index: index % step == 0)
-    as_json, count = sample.agg(F.to_json(evenly_spaced), F.size(evenly_spaced)).first()
-    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(sample.schema[0].dataType)))
-    return rank_in(cuts, count, position)

@@ -19,7 +19,7 @@ from domicile.operators.timelines import (
     total,
     with_previous,
 )
-from domicile.plans.history.typed import VERSION_PERIOD
+from domicile.plans.history.typed import VERSION_PERIOD, fan_out
 from domicile.sources.tables import ADDRESS_FIELDS, ADDRESS_LINES, VERSIONS
 
 # Lines whose standard forms are at most this many edits apart are taken for the same address.
@@ -61,6 +61,13 @@ def version_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_versions(VERSIONS.load(spark, data_dir))
 
 
+def typed_address_changes(versions: DataFrame) -> DataFrame:
+    """Each typed address whose line differs from the customer's `previous` one of that type."""
+    keys, order = ["customer_id", "address_type_code"], ["record_start_ts", "address_line_1_text"]
+    compared = with_previous(fan_out(versions), keys, order, order)
+    return compared.where(differs(["address_line_1_text"]))
+
+
 def flag_outgoing(addresses: DataFrame) -> DataFrame:
     """Mark the distinct typed addresses after which the customer's next of that type differs.
 
@@ -81,8 +88,7 @@ def flag_outgoing(addresses: DataFrame) -> DataFrame:
 def field_changes(versions: DataFrame) -> DataFrame:
     """One row per address field that a version set, cleared or changed."""
     order = [*VERSION_PERIOD, *ADDRESS_FIELDS]
-    history = dated(versions).select("customer_id", *order)
-    compared = with_previous(history, ["customer_id"], order, ADDRESS_FIELDS)
+    compared = with_previous(dated(versions), ["customer_id"], order, ADDRESS_FIELDS)
     values = [
         value
         for name in ADDRESS_FIELDS
@@ -114,9 +120,8 @@ def street_changes(versions: DataFrame) -> DataFrame:
         F.col("record_start_ts").alias("changed_ts"),
         F.col("street_address_1").alias("new_line"),
     )
-    compared = with_previous(
-        lines.where(F.isnotnull("new_line")), ["customer_id"], ["changed_ts", "new_line"], ["new_line"]
-    )
+    order = ["changed_ts", "new_line"]
+    compared = with_previous(lines.where(F.isnotnull("new_line")), ["customer_id"], order, order[1:])
     return compared.where(differs(["new_line"])).select(
         "customer_id", "changed_ts", F.col("previous.new_line").alias("old_line"), "new_line"
     )

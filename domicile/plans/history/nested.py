@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from domicile.functions.address_types import (
     ANY_MAILING,
+    COMMUNICATION,
     TYPED_ADDRESS,
     Rule,
     both_addresses,
     is_organization,
+    label_for_code,
 )
 from domicile.functions.times import is_closed, time_text
 from domicile.operators.lineage import materialize
 from domicile.operators.nesting import nest, nest_along
 from domicile.operators.timelines import Timeline, along_timelines
-from domicile.plans.history.changes import flag_outgoing
+from domicile.plans.history.changes import typed_address_changes
 from domicile.plans.history.typed import VERSION_PERIOD, classify, fan_out, join_register
 from domicile.sources.files import work_folder
 from domicile.sources.stored import StoredTable
@@ -97,17 +99,22 @@ def typed_histories(
     lines = ["customer_type_desc", "street_address_1", "mailing_address_1"]
     office = F.col("address_line_1_text").alias("office")
     pairs = join_register(
-        versions.select("customer_id", *lines, *VERSION_PERIOD),
-        register.select("party_entity_number", office, *ADDRESS_PERIOD),
+        versions.select("customer_id", *lines, *[time_text(t).alias(t) for t in VERSION_PERIOD]),
+        register.select(
+            "party_entity_number", office, *[time_text(t).alias(t) for t in ADDRESS_PERIOD]
+        ),
     )
     times = [*VERSION_PERIOD, *ADDRESS_PERIOD]
     street = F.when(is_organization(), F.col("office")).otherwise(F.col("street_address_1"))
-    present = F.filter(both_addresses(street=street), lambda a: a.address_line_1_text.isNotNull())
-    entries = pairs.select(
-        "customer_id", F.inline_outer(present), *[time_text(name).alias(name) for name in times]
-    ).withColumn("listed", F.isnotnull("address_type_code").cast("int"))
+    listed = F.isnotnull("address_line_1_text")
+    keeps_the_customer = F.col("address_type_code") != COMMUNICATION
+    entries = (
+        pairs.select("customer_id", F.inline(both_addresses(street=street)), *times)
+        .where(listed | keeps_the_customer)
+        .withColumn("listed", listed.cast("int"))
+    )
     return nest(
-        entries,
+        materialize(entries, "typed-entries"),
         "customer_id",
         ["record_start_ts", "address_type_code", "address_line_1_text", *times[1:]],
         [*TYPED_ADDRESS, *times],
@@ -139,10 +146,14 @@ def typed_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outgoing_addresses(versions: DataFrame, page_size: int | None = None) -> DataFrame:
     """Per customer, the addresses that gave way to a different one of their type, oldest first."""
-    flagged = flag_outgoing(fan_out(versions.where(F.isnotnull("customer_id"))))
-    replaced = flagged.where("is_outgoing").select("customer_id", "record_start_ts", *TYPED_ADDRESS)
+    replaced = typed_address_changes(versions.where(F.isnotnull("customer_id"))).select(
+        "customer_id",
+        F.col("address_type_code").alias("address_typecode"),
+        label_for_code("address_type_code").alias("address_type"),
+        "previous.*",
+    )
     return nest(
-        materialize(replaced, "outgoing").withColumnRenamed("address_type_code", "address_typecode"),
+        materialize(replaced, "outgoing"),
         "customer_id",
         ["record_start_ts", "address_typecode", "address_line_1_text"],
         ["address_typecode", "address_type", "address_line_1_text"],

@@ -57,13 +57,11 @@ def changes_after_gap(periods: DataFrame, null_safe: bool = False) -> DataFrame:
     The second address line plays no part.
     """
     fields = [name for name in PERIOD_FIELDS if name != "address2"]
-    columns = ["customer_id", *fields, START, END]
-    compared = with_previous(
-        with_dates(periods).select(*columns), ["customer_id"], [START, END, *fields], [*fields, END]
-    )
+    order = [START, END, *fields]
+    compared = with_previous(with_dates(periods), ["customer_id"], order, [END, *fields])
     seamless_start = F.coalesce(F.date_add(f"previous.{END}", 1), F.lit(EARLIEST_START))
     moved = (F.col(START) > seamless_start) & differs(fields, null_safe=null_safe)
-    return compared.where(moved).select(*columns)
+    return compared.where(moved).select("customer_id", *fields, START, END)
 
 
 def find_changes_after_gap(

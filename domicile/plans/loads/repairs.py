@@ -56,7 +56,8 @@ def left_out(versions: DataFrame, rechained: DataFrame) -> DataFrame:
         "no_start": F.isnull("record_start_ts"),
         "displaced": F.struct(*CONTENT) != F.col("survivor"),
     }
-    judged = lookup(versions, survivors, VERSION_KEY).withColumn("reason", first_label(reasons))
+    beside_survivor = lookup(versions, materialize(survivors, "survivors"), VERSION_KEY)
+    judged = beside_survivor.withColumn("reason", first_label(reasons))
     return judged.where(F.isnotnull("reason")).drop("survivor")
 
 

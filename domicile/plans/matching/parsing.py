@@ -14,7 +14,6 @@ from domicile.functions.text import (
     composed,
     edits_within,
     null_if_empty,
-    translated,
 )
 from domicile.plans.history.changes import street_changes
 from domicile.sources.tables import ADDRESS_LINES, REGISTER, VERSIONS
@@ -47,7 +46,7 @@ _BOX = r"(?i)\b(?:p[., ]*o[., ]*|^)box[ #]*([0-9]+(?: [0-9]+$)?)"
 _UNIT = rf"(?i)\b({'|'.join(UNIT_TYPES)})[., #]*([0-9]+[a-z]?)\b"
 _WORD_AND_NUMBER = r"(?i)^([a-z][a-z., ]{1,10}?) ?([0-9]+[a-z]?)$"
 _HOUSE_NUMBER = r"(?i)^([0-9]+(?:[-/][0-9]+)?(?:[a-z](?![\p{L}\p{M}]))?)"
-_TYPE_RUN_ON = rf"(?<=\p{{Ll}})(?=(?:{'|'.join(map(str.title, STREET_TYPES))})\.?$)"
+_TYPE_RUN_ON = rf"(?=[A-Z])(?<=\p{{Ll}})(?=(?:{'|'.join(map(str.title, STREET_TYPES))})\.?$)"
 
 
 def with_parts(rows: DataFrame, line: str, name: str = "parts") -> DataFrame:
@@ -58,6 +57,7 @@ def with_parts(rows: DataFrame, line: str, name: str = "parts") -> DataFrame:
     """
     parsed = rows.withColumn("_rest", F.regexp_replace(line, r"\A\s+", ""))
     parsed = _take(parsed, _NOTES, "_delivery_notes")
+    parsed = parsed.withColumn("_rest", F.regexp_replace("_rest", r"[\s\p{Z}]+", " "))
     parsed = _take(parsed, _CARE_OF, "_care_of")
     parsed = _take(parsed, _BOX, "_box_number")
     parsed = _take(parsed, _UNIT, "_unit_type", "_unit_number")
@@ -100,7 +100,8 @@ def changed_parts(versions: DataFrame) -> DataFrame:
     accents_alike = changes.withColumns({side: composed(f"{side}_line") for side in ("old", "new")})
     parsed = with_parts(with_parts(accents_alike, "old", "before"), "new", "after")
     different = {
-        part: ~alphanumeric(f"before.{part}").eqNullSafe(alphanumeric(f"after.{part}"))
+        part: ~F.equal_null(f"before.{part}", f"after.{part}")
+        & ~F.equal_null(alphanumeric(f"before.{part}"), alphanumeric(f"after.{part}"))
         for part in PARTS
     }
     return parsed.select(*changes.columns, all_labels(different).alias("changed_parts"))
@@ -114,9 +115,8 @@ def address_part_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _take(parsed: DataFrame, pattern: str, *parts: str) -> DataFrame:
     """Move the groups of the first match of `pattern` out of `_rest` and into `parts`."""
     groups = {part: F.regexp_extract("_rest", pattern, n) for n, part in enumerate(parts, start=1)}
-    around = F.array_join(F.split("_rest", pattern, 2), " ")
-    rest = F.btrim(F.regexp_replace(around, r"[\s\p{Z}]+", " "), F.lit(" ,"))
-    return parsed.withColumns(groups | {"_rest": rest})
+    around = F.regexp_replace("_rest", f"{pattern}(?<after>.*)", "${after}")
+    return parsed.withColumns(groups | {"_rest": F.btrim(around, F.lit(" ,"))})
 
 
 def _take_misspelled_keyword(parsed: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def _take_misspelled_keyword(parsed: DataFrame) -> DataFrame:
     number = F.regexp_extract("_rest", _WORD_AND_NUMBER, 2)
     meant = _recognised(F.col("_keyword"), UNIT_TYPES | {"pobox": "box"})
     is_box, is_unit = F.col("_meant") == "box", F.col("_meant") != "box"
-    spelled_unit = translated(F.lower("_unit_type"), UNIT_TYPES)
+    spelled_unit = _translated(F.lower("_unit_type"), UNIT_TYPES)
     return (
         parsed.withColumn("_keyword", keyword)
         .withColumn("_meant", meant)
@@ -165,4 +165,9 @@ def _recognised(word: Column, vocabulary: dict[str, str]) -> Column:
         for entry, meaning in vocabulary.items()
         if len(entry) > 2
     ]
-    return F.when(word != "", F.coalesce(translated(word, vocabulary | swapped), *near))
+    return F.when(word != "", F.coalesce(_translated(word, vocabulary | swapped), *near))
+
+
+def _translated(word: Column, vocabulary: dict[str, str]) -> Column:
+    entries = F.str_to_map(F.lit(",".join(map(":".join, vocabulary.items()))))
+    return F.try_element_at(entries, word)

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domicile.functions.address_types import is_organization
-from domicile.functions.logic import differs, quotient
-from domicile.operators.timelines import with_previous
-from domicile.plans.history.changes import dated
-from domicile.plans.history.typed import fan_out
+from domicile.functions.logic import quotient
+from domicile.plans.history.changes import dated, typed_address_changes
 from domicile.sources.tables import VERSIONS
 
 # How many months share one 64-bit mask.
@@ -81,11 +79,9 @@ def monthly_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changes_per_month(versions: DataFrame) -> DataFrame:
     """Address changes and the customers making them, per month and type, with totals as ALL."""
-    code, line = "address_type_code", "address_line_1_text"
-    addresses = fan_out(dated(versions)).select("customer_id", code, "record_start_ts", line)
-    compared = with_previous(addresses, ["customer_id", code], ["record_start_ts", line], [line])
+    code = "address_type_code"
     return (
-        compared.where(differs([line]))
+        typed_address_changes(dated(versions))
         .withColumn("month_start", F.trunc("record_start_ts", "month"))
         .groupingSets([["month_start", code], ["month_start"]], "month_start", code)
         .agg(

@@ -77,7 +77,7 @@ def test_rank_agrees_with_bisect(spark):
 def test_changes_to_and_from_null_count_only_when_null_safe(spark):
     lines = ["A", "A", "B", None, "B", "A"]
     rows = frame(spark, "id int, n int, line string", [(1, *row) for row in enumerate(lines)])
-    compared = with_previous(rows, ["id"], ["n"], ["line"]).orderBy("n")
+    compared = with_previous(rows, ["id"], ["n", "line"], ["line"]).orderBy("n")
     plain, safe = zip(*compared.select(differs(["line"]), differs(["line"], null_safe=True)).collect())
     assert plain == (False, False, True, False, False, True)
     assert safe == (False, False, True, True, True, True)

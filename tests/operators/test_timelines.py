@@ -16,6 +16,7 @@ from domicile.operators.timelines import (
     greatest,
     least,
     total,
+    with_previous,
 )
 from tests.support import bag, frame
 
@@ -42,6 +43,22 @@ def test_neighbours_reach_across_slices(any_spark):
     assert bag(result.select("key", "position", "previous.value", "following.value")) == bag(expected)
 
 
+@pytest.mark.parametrize("copies", [1, 80])
+def test_the_row_before_a_slice_is_its_cut(skewed_spark, copies):
+    rows = frame(skewed_spark, SCHEMA, ROWS + ROWS[50:51] * (copies - 1))
+    compared = with_previous(rows, ["key"], ["position", "value"], ["position"])
+    expected = [(key, position, position - 1 if position else None) for key, position, _ in ROWS]
+    assert bag(compared.select("key", "position", "previous.position")) == bag(expected)
+
+
+def test_text_that_is_not_valid_unicode_never_becomes_a_cut(skewed_spark):
+    # Every line is deliberately corrupted with a byte that UTF-8 does not allow.
+    line = F.expr("lpad(id, 3, '0') || CAST(X'FF' AS string)")
+    rows = skewed_spark.range(100).withColumns({"key": F.col("id") * 0, "line": line})
+    compared = with_previous(rows, ["key"], ["line"], ["line"])
+    assert compared.where("hex(previous.line) LIKE '%FF'").count() == 99
+
+
 def test_neighbours_skip_slices_that_a_filter_emptied(skewed_spark):
     def walk(timeline, rows):
         return timeline.previous(rows.where("key = 'hot' AND position IN (2, 110)"), ["position"])

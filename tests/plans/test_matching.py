@@ -32,6 +32,7 @@ PARSED = {
     "PO Bxo 105": {"box_number": "105"},
     "Uint 7": unit("unit", "7"),
     "c/o Ada Fen, Suite 2": {"care_of": "Ada Fen", **unit("suite", "2")},
+    "ATTN: Bo Fen": {"care_of": "Bo Fen"},
     " ": {},
     None: {},
 }
