@@ -47,7 +47,8 @@ def is_organization(description: ColumnOrName = "customer_type_desc") -> Column:
 
 
 def label_for_code(code: ColumnOrName, otherwise: str | None = None) -> Column:
-    return first_label({label: column(code).isin(known) for known, label in LABELS.items()}, otherwise)
+    tests = {label: column(code).isin(known) for known, label in LABELS.items()}
+    return first_label(tests, otherwise)
 
 
 def line_for_code(

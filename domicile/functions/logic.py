@@ -1,4 +1,4 @@
-"""Conditions that many jobs share."""
+"""Conditions and integer arithmetic that many jobs share."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -58,3 +58,8 @@ def sum_if(condition: Column, weight: ColumnOrName) -> Column:
 def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Integer division toward zero, exact for all 64-bit numbers."""
     return F.call_function("div", column(dividend).cast("long"), F.lit(divisor).cast("long"))
+
+
+def single_bit(position: Column) -> Column:
+    """The 64-bit number in which only the bit at `position`, modulo 64, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))

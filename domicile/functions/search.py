@@ -12,12 +12,16 @@ def long_array(values: Sequence[int]) -> Column:
 
 
 def rank_in(ascending: Column, length: int, value: Column, strict: bool = False) -> Column:
-    """How many of the `length` elements of a sorted array are at most, or if `strict` below, `value`."""
+    """How many of a sorted array's `length` elements are at most `value`, or `strict`ly below."""
+    halving_steps = long_array([1 << power for power in reversed(range(length.bit_length()))])
 
-    def advance(rank: Column, step: Column) -> Column:
-        further = (rank + step).cast("int")
-        element = F.try_element_at(ascending, further)
-        return F.when(element < value if strict else element <= value, further).otherwise(rank)
+    def search(wanted: Column) -> Column:
+        def advance(rank: Column, step: Column) -> Column:
+            further = (rank + step).cast("int")
+            found = F.try_element_at(ascending, further)
+            return F.when(found < wanted if strict else found <= wanted, further).otherwise(rank)
 
-    halving_steps = [1 << power for power in reversed(range(length.bit_length()))]
-    return F.aggregate(long_array(halving_steps), F.lit(0), advance)
+        return F.aggregate(halving_steps, F.lit(0), advance)
+
+    # As the argument of a lambda, `value` is computed once and not in every step.
+    return F.transform(F.array(value), search)[0]

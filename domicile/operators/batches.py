@@ -77,14 +77,16 @@ class Batches:
         on_grid = quotient(column(scn) - self.low, step) * step + self.low
         return F.least(on_grid, F.lit(last_start))
 
+    def starts_for(self, scn: ColumnOrName) -> Column:
+        """The starts of the one or two batches that hold a covered `scn`, as an array."""
+        start = self.start_for(scn)
+        on_shared_bound = F.lit(self.overlapping) & (column(scn) == start) & (start > self.low)
+        return F.when(on_shared_bound, F.array(start - self.size, start)).otherwise(F.array(start))
+
     def end_of(self, start: ColumnOrName) -> Column:
         return F.least(column(start) + self.size, F.lit(self.high))
 
     def assign(self, rows: DataFrame, scn: str = "scn") -> DataFrame:
         """The covered rows with `batch_start_scn`, once for each batch that holds them."""
-        covered, start = rows.where(self.covers(scn)), self.start_for(scn)
-        if not self.overlapping:
-            return covered.withColumn("batch_start_scn", start)
-        on_inner_bound = (F.col(scn) == start) & (start > self.low)
-        starts = F.when(on_inner_bound, F.array(start - self.size, start)).otherwise(F.array(start))
-        return covered.withColumn("batch_start_scn", F.explode(starts))
+        start = F.explode(self.starts_for(scn)) if self.overlapping else self.start_for(scn)
+        return rows.where(self.covers(scn)).withColumn("batch_start_scn", start)

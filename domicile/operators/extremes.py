@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """`keys` and `columns` of each key's greatest row, comparing `columns` in turn, nulls lowest."""
+    """`keys` and `columns` of each key's greatest row by `columns` in turn, nulls lowest."""
     return rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("_row")).select(*keys, "_row.*")
 
 

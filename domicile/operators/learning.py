@@ -37,7 +37,7 @@ def each_of(name: str, words: Column) -> Column:
 
 
 def reached(name: str, value: ColumnOrName, thresholds: Sequence[float]) -> Column:
-    """Tokens for a number: one per threshold that it reaches, which lets its effect be any curve."""
+    """Tokens for a number, one per threshold that it reaches, so its effect can be any curve."""
     tests = {f"{name}>={limit}": column(value) >= limit for limit in thresholds}
     return all_labels(tests | {name: F.isnull(value)})
 

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domicile.functions.logic import quotient
+from domicile.functions.logic import quotient, single_bit
 from domicile.operators.lineage import materialize
 
 MAX_EDITS = 2
@@ -57,10 +57,10 @@ def near_pairs(
 
 
 def _letter_set(text: str) -> Column:
-    """The characters of a text, hashed into 64 bits. An edit sets at most one and clears at most one."""
+    """A text's characters hashed into 64 bits. An edit sets and clears at most one bit each."""
 
     def add(bits: Column, character: Column) -> Column:
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(character)))
+        return bits.bitwiseOR(single_bit(F.hash(character)))
 
     return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
 

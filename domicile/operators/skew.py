@@ -133,4 +133,5 @@ def find_cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Cuts:
         .select(F.to_json("cuts", options), F.size("cuts"), F.size(F.array_distinct("cuts")))
         .first()
     )
-    return Cuts(columns, F.from_json(F.lit(text), ArrayType(kind), options), count, different < count)
+    literal = F.from_json(F.lit(text), ArrayType(kind), options)
+    return Cuts(columns, literal, count, repeated=different < count)

@@ -139,7 +139,8 @@ class _SlicedTimeline(Timeline):
 
     def unfold(self, rows: DataFrame) -> DataFrame:
         size, copies, first = self._hot.slice_rows, F.col(COPIES), F.col("_first_copy")
-        blocks = rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(size))))
+        block_starts = F.sequence(F.lit(1), copies, F.lit(size))
+        blocks = rows.withColumn("_first_copy", F.explode(block_starts))
         copy_no = F.explode(F.sequence(first, F.least(first + size - 1, copies)))
         single = blocks.repartition(*self.keys, *self.order, first).withColumn("copy_no", copy_no)
         if "previous" in rows.columns:
@@ -196,7 +197,7 @@ def along_timelines(
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """`keys`, `order` and the struct `previous` with `columns`, all among `order`, of the row before.
+    """`keys`, `order` and the struct `previous`: the row before's `columns`, all among `order`.
 
     This commonest case needs nothing carried between slices: the row before a slice is the very
     row at which it was cut. Exact copies of a row may come back as one.

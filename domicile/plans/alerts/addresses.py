@@ -54,7 +54,8 @@ def move_times(versions: DataFrame) -> DataFrame:
         F.col("record_start_ts").alias("changed_ts"),
         folded("street_address_1").alias("line"),
     )
-    compared = with_previous(lines.where("line != ''"), ["customer_id"], ["changed_ts", "line"], ["line"])
+    order = ["changed_ts", "line"]
+    compared = with_previous(lines.where("line != ''"), ["customer_id"], order, ["line"])
     return compared.where(differs(["line"])).select("customer_id", "changed_ts").distinct()
 
 

@@ -121,7 +121,7 @@ def street_changes(versions: DataFrame) -> DataFrame:
         F.col("street_address_1").alias("new_line"),
     )
     order = ["changed_ts", "new_line"]
-    compared = with_previous(lines.where(F.isnotnull("new_line")), ["customer_id"], order, order[1:])
+    compared = with_previous(lines.dropna(), ["customer_id"], order, ["new_line"])
     return compared.where(differs(["new_line"])).select(
         "customer_id", "changed_ts", F.col("previous.new_line").alias("old_line"), "new_line"
     )

@@ -39,7 +39,8 @@ def change_feed(
     entry shows the address that `rule` picks, even if it was another line that changed.
     """
     text = extract.select([null_if_empty(name).alias(name) for name in CUSTOMER_EXTRACT.columns])
-    versions = classify(text, rule).withColumnsRenamed({"party_number": "customer_id", **FEED_ENTRY})
+    published_names = {"party_number": "customer_id"} | FEED_ENTRY
+    versions = classify(text, rule).withColumnsRenamed(published_names)
     parties = register.select(F.col("party_entity_number").alias("customer_id")).distinct()
     closed = F.col("record_end_ts") != OPEN_END_TEXT
 

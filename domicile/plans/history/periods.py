@@ -41,7 +41,9 @@ def changed_periods(periods: DataFrame, null_safe: bool = False) -> DataFrame:
     return compared.where(differs(PERIOD_FIELDS, null_safe=null_safe)).select(*PERIODS.columns)
 
 
-def find_changed_periods(spark: SparkSession, *, periods: str, null_safe: bool = False) -> DataFrame:
+def find_changed_periods(
+    spark: SparkSession, *, periods: str, null_safe: bool = False
+) -> DataFrame:
     """Find the address periods that differ from the one before."""
     return changed_periods(PERIODS.read(spark, periods), null_safe)
 

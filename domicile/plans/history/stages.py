@@ -19,7 +19,12 @@ from domicile.functions.logic import differs
 from domicile.functions.times import is_closed, time_text
 from domicile.plans.history.changes import flag_outgoing, flag_versions
 from domicile.plans.history.feed import change_feed
-from domicile.plans.history.nested import HISTORY_ENTRY, outgoing_addresses, with_address_period
+from domicile.plans.history.nested import (
+    HISTORY_ENTRY,
+    PAGE_SIZE,
+    outgoing_addresses,
+    with_address_period,
+)
 from domicile.plans.history.periods import PERIOD_FIELDS, with_dates, with_previous_period
 from domicile.plans.history.typed import VERSION_PERIOD, classify, fan_out, join_register
 from domicile.sources.tables import CUSTOMER_EXTRACT, NOTICES, PERIODS, REGISTER, VERSIONS
@@ -87,8 +92,8 @@ def outgoing_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outgoing_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replaced addresses as one JSON record per customer."""
-    return as_messages(outgoing_addresses(VERSIONS.load(spark, data_dir)))
+    """The replaced addresses as one JSON record per customer and page."""
+    return as_messages(outgoing_addresses(VERSIONS.load(spark, data_dir), PAGE_SIZE))
 
 
 def changed_closed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +104,9 @@ def changed_closed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON messages that the change feed would publish, straight from the tables."""
-    return change_feed(CUSTOMER_EXTRACT.load(spark, data_dir), REGISTER.load(spark, data_dir))
+    """The JSON messages that the change feed would publish in pages, straight from the tables."""
+    extract, register = CUSTOMER_EXTRACT.load(spark, data_dir), REGISTER.load(spark, data_dir)
+    return change_feed(extract, register, page_size=PAGE_SIZE)
 
 
 def change_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,11 @@ WITH split_lines AS (
                 WHEN fields[1] IS NULL THEN 'no_key'
                 WHEN fields[12] IS NULL THEN 'bad_date'
                 WHEN fields[12] IS DISTINCT FROM
-                     strftime(try_cast(fields[12] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') THEN 'bad_date'
+                     strftime(try_cast(fields[12] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')
+                    THEN 'bad_date'
                 WHEN fields[13] IS DISTINCT FROM
-                     strftime(try_cast(fields[13] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') THEN 'bad_date'
+                     strftime(try_cast(fields[13] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')
+                    THEN 'bad_date'
                 ELSE 'ok' END AS status,
            if(status = 'ok', fields, NULL) AS record
     FROM split_lines

@@ -23,7 +23,11 @@ APPLIED, CLOSED = "applied", "closed"
 SIDES = {"street": STREET_KIND, "mailing": MAIL_KIND}
 
 # The parts of an address that a notice carries, and its column for each.
-REPORTED = {"address_1": "address_line", "postal_code": "postal_code", "country_code": "country_code"}
+REPORTED = {
+    "address_1": "address_line",
+    "postal_code": "postal_code",
+    "country_code": "country_code",
+}
 
 
 def base_versions(versions: DataFrame) -> DataFrame:
@@ -49,17 +53,17 @@ def judge_notices(notices: DataFrame, bases: DataFrame) -> DataFrame:
 
 def new_versions(applied: DataFrame, bases: DataFrame) -> DataFrame:
     """One version per customer and effective time, with the latest notice of each kind by then."""
-    notice = F.struct("effective_ts", "notice_id", *REPORTED.values())
+
+    def last_of_kind(kind: str) -> Column:
+        notice = F.struct("effective_ts", "notice_id", *REPORTED.values())
+        return F.max(F.when(F.col("address_kind") == kind, notice)).alias(kind)
 
     def walk(timeline: Timeline, rows: DataFrame) -> DataFrame:
-        per_time = timeline.group_ties(rows).agg(
-            *[F.max(F.when(F.col("address_kind") == kind, notice)).alias(kind) for kind in kinds]
-        )
-        latest = {side: greatest(kind) for side, kind in SIDES.items()}
+        per_time = timeline.group_ties(rows).agg(*map(last_of_kind, SIDES.values()))
         ended = timeline.following(per_time, ["effective_ts"])
+        latest = {side: greatest(kind) for side, kind in SIDES.items()}
         return timeline.join(timeline.accumulate(ended, SO_FAR, **latest), bases)
 
-    kinds = list(SIDES.values())
     columns = ["customer_id", "address_kind", "effective_ts", "notice_id", *REPORTED.values()]
     states = along_timelines(applied.select(*columns), ["customer_id"], ["effective_ts"], walk)
     period = {
@@ -131,3 +135,10 @@ def apply_address_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     period = [time_text(name).alias(name) for name in VERSION_PERIOD]
     return merged.select("customer_id", *period, "street_address_1", "mailing_address_1", "action")
+
+
+def address_notice_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: whether each notice would be applied, and if not, why."""
+    open_versions = VERSIONS.load(spark, data_dir).where(is_open())
+    bases = open_versions.groupBy("customer_id").agg(F.max("record_start_ts").alias("base_start"))
+    return judge_notices(NOTICES.load(spark, data_dir), bases)

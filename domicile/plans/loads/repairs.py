@@ -7,6 +7,7 @@ from domicile.functions.logic import first_label
 from domicile.functions.times import open_end, time_text
 from domicile.operators.extremes import most_frequent
 from domicile.operators.joins import lookup
+from domicile.operators.lineage import materialize
 from domicile.operators.timelines import COPIES, Timeline, along_timelines
 from domicile.plans.history.changes import dated
 from domicile.sources.files import work_folder
@@ -48,7 +49,7 @@ def rechain(versions: DataFrame) -> DataFrame:
 
 
 def left_out(versions: DataFrame, rechained: DataFrame) -> DataFrame:
-    """The rows that `rechain` dropped, with a `reason`. Mere copies of a survivor are not listed."""
+    """The rows that `rechain` dropped, other than mere copies of a survivor, with a `reason`."""
     contested = rechained.where("source_rows > 1").withColumn("record_end_ts", F.col("old_end"))
     survivors = contested.select(*VERSION_KEY, F.struct(*CONTENT).alias("survivor"))
     reasons = {
@@ -61,7 +62,9 @@ def left_out(versions: DataFrame, rechained: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason")).drop("survivor")
 
 
-def repair_versions(spark: SparkSession, *, versions: str, output: str, quarantine: str) -> DataFrame:
+def repair_versions(
+    spark: SparkSession, *, versions: str, output: str, quarantine: str
+) -> DataFrame:
     """Store the versions rechained without gaps or overlaps, and quarantine what is left out."""
     before = VERSIONS.read(spark, versions)
     after = StoredTable(spark, output).replace(rechain(before), hidden=["old_end", "source_rows"])

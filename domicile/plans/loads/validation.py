@@ -82,7 +82,9 @@ def check_periods(periods: DataFrame) -> DataFrame:
     return periods.withColumn("broken_rules", all_labels(rules))
 
 
-def validate_periods(spark: SparkSession, *, periods: str, output: str, quarantine: str) -> DataFrame:
+def validate_periods(
+    spark: SparkSession, *, periods: str, output: str, quarantine: str
+) -> DataFrame:
     """Store the sound address periods with typed dates. Quarantine and return all the others."""
     checked = check_periods(PERIODS.read(spark, periods))
     sound = F.size("broken_rules") == 0

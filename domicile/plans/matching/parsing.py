@@ -131,7 +131,7 @@ def _take_misspelled_keyword(parsed: DataFrame) -> DataFrame:
         .withColumn("_meant", meant)
         .withColumns(
             {
-                "_box_number": F.when(is_box, number).otherwise(F.translate("_box_number", " ", "")),
+                "_box_number": F.when(is_box, number).otherwise(alphanumeric("_box_number")),
                 "_unit_type": F.when(is_unit, F.col("_meant")).otherwise(spelled_unit),
                 "_unit_number": F.when(is_unit, number).otherwise(F.col("_unit_number")),
                 "_rest": F.when(F.isnull("_meant"), F.col("_rest")).otherwise(""),
@@ -148,7 +148,7 @@ def _take_street(parsed: DataFrame) -> DataFrame:
         parsed.withColumn("_rest", spaced)
         .withColumn("_last_word", alphanumeric(F.regexp_extract("_rest", r" ([^ ]+)$", 1)))
         .withColumn("_street_type", _recognised(F.col("_last_word"), STREET_TYPES))
-        .withColumn("_street_name", F.when(F.isnull("_street_type"), F.col("_rest")).otherwise(name))
+        .withColumn("_street_name", F.nvl2("_street_type", name, "_rest"))
     )
 
 

@@ -33,6 +33,12 @@ def repaired_number(number: str = "customer_id") -> Column:
     return F.lpad(null_if_empty(digits), NUMBER_DIGITS, "0")
 
 
+def known_numbers(versions: DataFrame, register: DataFrame, notices: DataFrame) -> DataFrame:
+    """Every `customer_id` that any table holds."""
+    numbers = versions.select("customer_id").union(register.select("party_entity_number"))
+    return numbers.union(notices.select("customer_id")).dropna().distinct()
+
+
 def known_places(versions: DataFrame, register: DataFrame, notices: DataFrame) -> DataFrame:
     """Every place that any table gives for a number, with the first and last start seen there."""
     register = register.withColumnRenamed("party_entity_number", "customer_id")
@@ -92,9 +98,7 @@ def merged_histories(versions: DataFrame, register: DataFrame, notices: DataFram
     There is a row per number and place, and `entry_no` orders a party's rows by first sighting.
     """
     places = materialize(known_places(versions, register, notices), "known-places")
-    numbers = versions.select("customer_id").union(register.select("party_entity_number"))
-    numbers = numbers.union(notices.select("customer_id")).distinct()
-    matches = match_numbers(numbers, places, notices)
+    matches = match_numbers(known_numbers(versions, register, notices), places, notices)
     entries = materialize(lookup(places, matches, ["customer_id"], "inner"), "merged-entries")
 
     def number_entries(timeline: Timeline, rows: DataFrame) -> DataFrame:
@@ -106,6 +110,17 @@ def merged_histories(versions: DataFrame, register: DataFrame, notices: DataFram
     )
 
 
+def party_number_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-reference from customer numbers to the party they belong to, with the evidence."""
+    tables = _load(spark, data_dir)
+    places = materialize(known_places(*tables), "known-places")
+    return match_numbers(known_numbers(*tables), places, NOTICES.load(spark, data_dir))
+
+
 def duplicate_party_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged address histories of customer numbers that belong to one party."""
-    return merged_histories(*(t.load(spark, data_dir) for t in (VERSIONS, REGISTER, NOTICES)))
+    return merged_histories(*_load(spark, data_dir))
+
+
+def _load(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [table.load(spark, data_dir) for table in (VERSIONS, REGISTER, NOTICES)]

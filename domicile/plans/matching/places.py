@@ -83,7 +83,8 @@ def alert_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misspelled_places(versions: DataFrame, register: DataFrame) -> DataFrame:
     """All pairs of lines in one country and postal code that are one or two edits apart."""
-    places = with_place(versions).select(*PLACE).union(with_place(register, REGISTERED).select(*PLACE))
+    streets, registered = with_place(versions), with_place(register, REGISTERED)
+    places = streets.select(*PLACE).union(registered.select(*PLACE))
     return near_pairs(places.withColumnRenamed("address_line", "line"), PLACE[:2], "line")
 
 

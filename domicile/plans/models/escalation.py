@@ -10,6 +10,7 @@ from domicile.functions.times import instant
 from domicile.operators.learning import category, each_of, fit_and_score, reached
 from domicile.operators.lineage import materialize
 from domicile.plans.models.reporting import report_quality
+from domicile.plans.sync.images import KEY
 from domicile.sources.files import work_folder
 from domicile.sources.stored import StoredTable
 from domicile.sources.tables import ALERTS
@@ -20,7 +21,7 @@ ESCALATED, DISMISSED = "ESCALATED", "DISMISSED"
 
 def alert_examples(alerts: DataFrame) -> DataFrame:
     """Per alert: when it was raised, tokens of its first image, and the verdict in its last."""
-    inputs = ["changed_ts", "scenario_code", "original_column_alert", "common_key_column", "narrative"]
+    inputs = ["changed_ts", "scenario_code", "original_column_alert", KEY, "narrative"]
     status = F.max_by("alert_status", "scn")
     lives = alerts.groupBy("alert_id").agg(
         F.min_by(F.struct(*inputs), "scn").alias("first"),
@@ -37,7 +38,7 @@ def _tokens() -> Column:
     return F.concat(
         category("scenario", "scenario_code"),
         reached("amount", "original_column_alert", doublings),
-        category("investigated", F.isnotnull("common_key_column")),
+        category("investigated", F.isnotnull(KEY)),
         category("night", F.substring(F.col("changed_ts").cast("string"), 12, 2) < "06"),
         each_of("narrative", F.array_sort(F.array_distinct(words("narrative")))),
     )
@@ -60,7 +61,8 @@ def score_alerts(
     since: datetime.datetime = datetime.datetime(2025, 1, 1),
 ) -> DataFrame:
     """Store new alerts' chances of escalation, and report them against the verdicts so far."""
-    scored = StoredTable(spark, output).replace(escalation_scores(ALERTS.read(spark, alerts), since))
+    scores = escalation_scores(ALERTS.read(spark, alerts), since)
+    scored = StoredTable(spark, output).replace(scores)
     report_quality(scored, F.col("verdict") == ESCALATED, SCORE, report)
     return scored
 

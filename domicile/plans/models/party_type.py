@@ -20,8 +20,8 @@ SCORE = "organization_score"
 
 
 def address_tokens() -> Column:
-    """The words of each line, with numbers reduced to their length, and how the addresses relate."""
-    lines = [each_of(line, words(F.translate(line, "123456789", "0" * 9))) for line in ADDRESS_LINES]
+    """Each line's words, with numbers reduced to their length, and how the addresses relate."""
+    lines = [each_of(line, words(F.regexp_replace(line, "[0-9]", "0"))) for line in ADDRESS_LINES]
     street_country = F.upper("street_country_code")
     return F.concat(
         *lines,

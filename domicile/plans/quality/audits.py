@@ -32,7 +32,9 @@ def compare_rules(versions: DataFrame) -> DataFrame:
     return (
         versions.select("customer_id", F.inline(verdicts))
         .groupBy("matching", *COMPARED_RULES)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customer_count"))
+        .agg(
+            F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customer_count")
+        )
     )
 
 

@@ -67,7 +67,7 @@ def conflicting_countries(versions: DataFrame, register: DataFrame) -> DataFrame
     mentions = own.unpivot("customer_id", own_roles, "role", "code").union(business)
     country = null_if_empty(F.trim(F.upper("code"))).alias("country_code")
     flags = [F.bool_or(F.col("role") == r).alias(f"in_{r}") for r in (*own_roles, "business")]
-    countries = mentions.where(F.isnotnull("customer_id")).groupBy("customer_id", country).agg(*flags)
+    countries = mentions.dropna(subset="customer_id").groupBy("customer_id", country).agg(*flags)
 
     customer = Window.partitionBy("customer_id")
     has_open_version = F.bool_or(F.expr("in_street OR in_mailing OR in_residence")).over(customer)

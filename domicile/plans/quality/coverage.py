@@ -41,7 +41,8 @@ def contested_spans(periods: DataFrame) -> DataFrame:
     addressed = usable_periods(periods).select(
         "customer_id", folded("address1").alias("address"), START, END
     )
-    marked = with_covered_until(addressed.where("address != ''"), ["customer_id", "address"], START, END)
+    keys = ["customer_id", "address"]
+    marked = with_covered_until(addressed.where("address != ''"), keys, START, END)
     first_new_day = F.greatest(START, F.date_add("covered_until", 1))
     steps = F.stack(F.lit(2), first_new_day, F.lit(1), F.date_add(END, 1), F.lit(-1))
     daily = (

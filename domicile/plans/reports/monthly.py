@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domicile.functions.address_types import is_organization
-from domicile.functions.logic import quotient
+from domicile.functions.logic import quotient, single_bit
 from domicile.plans.history.changes import dated, typed_address_changes
 from domicile.sources.tables import VERSIONS
 
@@ -14,7 +14,9 @@ from domicile.sources.tables import VERSIONS
 MONTHS_PER_MASK = 60
 
 
-def customers_per_month(versions: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+def customers_per_month(
+    versions: DataFrame, first: datetime.date, last: datetime.date
+) -> DataFrame:
     """Exact numbers of customers and organizations per country on the first of each month.
 
     `first` and `last` lie in the first and last month. A version's months are a bit mask, and a
@@ -32,8 +34,7 @@ def customers_per_month(versions: DataFrame, first: datetime.date, last: datetim
     def months_before(bound: str) -> Column:
         """The mask of the months in `block` that lie before month number `bound`."""
         offset = F.col(bound) - F.col("block") * MONTHS_PER_MASK
-        bits = F.least(F.greatest(offset, F.lit(0)), F.lit(MONTHS_PER_MASK)).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+        return single_bit(F.least(F.greatest(offset, F.lit(0)), F.lit(MONTHS_PER_MASK))) - 1
 
     country = F.upper(F.coalesce("street_country_code", "mailing_country_code", F.lit("UNKNOWN")))
     spans = dated(versions).select(

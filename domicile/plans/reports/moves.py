@@ -25,7 +25,8 @@ def migration_flows(periods: DataFrame) -> DataFrame:
     The last two windows run over the flows, of which an origin has one per other state.
     """
     state = ["country_code", "state_code"]
-    located = with_dates(periods).select("customer_id", START, *[F.upper(c).alias(c) for c in state])
+    codes = [F.upper(name).alias(name) for name in state]
+    located = with_dates(periods).select("customer_id", START, *codes)
     flows = (
         with_previous(located.dropna(), ["customer_id"], [START, *state], state)
         .where(differs(state))
@@ -64,7 +65,9 @@ def busiest_movers(periods: DataFrame, min_moves: int = 3, within_days: int = 36
     compared = with_previous(lines, ["customer_id"], [START, "address_line"], ["address_line"])
     move_days = compared.where(differs(["address_line"])).select("customer_id", START).distinct()
     recent = (
-        Window.partitionBy("customer_id").orderBy(F.unix_date(START)).rangeBetween(1 - within_days, 0)
+        Window.partitionBy("customer_id")
+        .orderBy(F.unix_date(START))
+        .rangeBetween(1 - within_days, Window.currentRow)
     )
     return (
         move_days.withColumn("moves", F.count("*").over(recent))

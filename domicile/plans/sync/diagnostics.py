@@ -3,7 +3,9 @@
 Only `batch_pairs` forms the pairs. The others count each side and multiply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domicile.functions.logic import first_label, sum_if
@@ -107,6 +109,38 @@ def cross_batch_missed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed_pairs(read_images(source, batches.span), batches)
 
 
+def keys_synced_by_size(images: DataFrame, high: int, sizes: Sequence[int]) -> DataFrame:
+    """For each batch size, how many of the keys with an alert and a case a full sync updates.
+
+    The images are read once, and labelled with their batches under all sizes together.
+    """
+
+    def labels(size: int) -> Column:
+        starts = Batches(high, size, overlapping=True).starts_for("scn")
+        return F.struct(F.lit(size).cast("long").alias("batch_size"), starts.alias("starts"))
+
+    pairable = F.bool_or("has_alert") & F.bool_or("has_case")
+    return (
+        images.where(F.isnotnull(KEY))
+        .select(KEY, "object_name", F.inline(F.array(*map(labels, sizes))))
+        .withColumn(BATCH, F.explode("starts"))
+        .groupBy("batch_size", KEY, BATCH)
+        .agg(F.bool_or(is_alert()).alias("has_alert"), F.bool_or(~is_alert()).alias("has_case"))
+        .groupBy("batch_size", KEY)
+        .agg(pairable.alias("pairable"), F.expr("bool_or(has_alert AND has_case)").alias("synced"))
+        .where("pairable")
+        .groupBy("batch_size")
+        .agg(F.count("*").alias("source_keys"), F.count_if("synced").alias("synced_keys"))
+    )
+
+
+def batch_size_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many keys the sync would reach with smaller and larger batches than it uses."""
+    source, batches = batched_source(spark, data_dir)
+    sizes = [batches.size // 10, batches.size, batches.size * 10]
+    return keys_synced_by_size(read_images(source, batches.span), batches.high, sizes)
+
+
 def reconcile(images: DataFrame, target: DataFrame) -> DataFrame:
     """Call each key of the sources or the target missing, orphan, stale or current.
 

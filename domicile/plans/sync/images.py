@@ -75,7 +75,7 @@ def latest_pairs(images: DataFrame, *within: str) -> DataFrame:
     """The latest alert and the latest case of each key that has both, ready to merge.
 
     Gives `key_col`, the further grouping columns `within`, the two measures as `column1` and
-    `column2`, and the later of the two change numbers as `scn`. The greater id wins within a commit.
+    `column2`, and the later of the two change numbers as `scn`. In one commit the greater id wins.
     """
     image = F.struct("scn", "record_id", "processed_value")
     latest = (

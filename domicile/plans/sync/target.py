@@ -1,6 +1,6 @@
 """Bringing the keyed target table up to the source's current change number."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domicile.operators.batches import DEFAULT_BATCH_SIZE, Batches
@@ -19,21 +19,31 @@ def last_processed_scn(target: DataFrame) -> int | None:
     return target.agg(F.max("processed_scn")).first()[0]
 
 
-def merge_batches(target: DataFrame, images: DataFrame, batches: Batches) -> DataFrame:
-    """Update the target as if each batch's alerts and cases were joined and merged in turn.
+def winning_values(images: DataFrame, batches: Batches) -> DataFrame:
+    """The values that each key ends with if every batch's pairs are merged in turn.
 
     An alert and a case pair only within a batch. Since nothing is inserted, the last batch in
     which a key has a pair decides its values, and all batches can be applied at once.
     """
     pairs = latest_pairs(batches.assign(images), "batch_start_scn").drop("scn")
-    winners = one_row_per_key(pairs, ["key_col"], order=["batch_start_scn"])
+    return one_row_per_key(pairs, ["key_col"], order=["batch_start_scn"]).drop("batch_start_scn")
+
+
+def next_stamp(batches: Batches) -> Column:
+    """The end of the batch that holds a target row's own scn, or else the stamp that it has."""
+    stamp = F.when(batches.covers("scn"), batches.end_of(batches.start_for("scn")))
+    return F.coalesce(stamp, "processed_scn")
+
+
+def merge_batches(target: DataFrame, images: DataFrame, batches: Batches) -> DataFrame:
+    """Give the target's rows the winning values of their keys."""
+    winners = winning_values(images, batches)
     return update_matched(target, winners, ["key_col"], VALUES).drop("action")
 
 
 def stamp_progress(target: DataFrame, batches: Batches) -> DataFrame:
-    """Stamp each row whose own scn is in a batch with that batch's end, updated or not."""
-    stamp = F.when(batches.covers("scn"), batches.end_of(batches.start_for("scn")))
-    return target.withColumn("processed_scn", F.coalesce(stamp, "processed_scn"))
+    """Stamp every row that the batches cover, whether or not it was updated."""
+    return target.withColumn("processed_scn", next_stamp(batches))
 
 
 def sync_target(
@@ -65,6 +75,34 @@ def sync_target(
     return table.read()
 
 
+def sync_catalog_table(
+    spark: SparkSession,
+    *,
+    source: str,
+    table: str,
+    resume: bool = True,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    start_scn: int = 0,
+    processing: Processing = Processing(),
+) -> None:
+    """Like `sync_target`, as one MERGE into a table whose format supports it, such as Delta."""
+    database = open_source(spark, source)
+    batches = Batches(database.high_water_mark(), batch_size, start_scn, overlapping=True)
+    if resume:
+        batches = batches.ending_above(last_processed_scn(spark.table(table)))
+    winners = winning_values(read_images(database, batches.span, processing), batches)
+    stamp = {"processed_scn": next_stamp(batches)}
+    (
+        winners.withColumnsRenamed({name: f"new_{name}" for name in winners.columns})
+        .mergeInto(table, F.col("key_col") == F.col("new_key_col"))
+        .whenMatched()
+        .update({name: F.col(f"new_{name}") for name in VALUES} | stamp)
+        .whenNotMatchedBySource(batches.covers("scn"))
+        .update(stamp)
+        .merge()
+    )
+
+
 def alert_case_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target after syncing all batches from change number 0."""
     target, initial = work_folder(spark, "sync-target"), SYNC_TARGET.path(data_dir)

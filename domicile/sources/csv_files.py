@@ -24,7 +24,8 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files from which `read_csv` gets the same text back."""
-    rows.write.options(**_DIALECT, quoteAll=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(path)
+    writer = rows.write.options(**_DIALECT, quoteAll=True)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -53,7 +53,8 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give `rows` exactly the declared columns and types, with nulls for those it lacks."""
         absent = {name: F.lit(None) for name in self.columns if name not in rows.columns}
-        return rows.withColumns(absent).select([F.col(c.name).cast(c.dataType) for c in self.schema])
+        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        return rows.withColumns(absent).select(*declared)
 
 
 def _declare(name: str, **columns: DataType) -> Table:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domicile.functions.logic import quotient
-from domicile.functions.times import hours, whole_seconds
+from domicile.functions.times import hours, instant, whole_seconds
 from domicile.operators.batches import DEFAULT_BATCH_SIZE
 from domicile.operators.joins import lookup
 from domicile.operators.merge import UPDATED, update_matched
@@ -34,7 +34,7 @@ def sync_target_continuously(
     The state holds one alert and one case per key, and a delivery writes only the keys it touched.
     """
     table = StoredTable(spark, target, initial)
-    pairs = latest_pairs(_read_images(spark, alerts, cases, pace))
+    pairs = latest_pairs(stack_images(*_read_both(spark, alerts, cases, pace)))
 
     def write(rows: DataFrame, delivery: Delivery) -> None:
         source = rows.withColumnRenamed("scn", "processed_scn")
@@ -93,6 +93,14 @@ def match_cases(raised: DataFrame, opened: DataFrame, within_hours: int, how: st
     return lookup(alerts, cases, [KEY, "slot"], how, where=in_time).drop("slot")
 
 
+def within_reach(seen: DataFrame, arrived: DataFrame, within_hours: int) -> DataFrame:
+    """The earlier openings close enough in time to matter, by a filter that skips whole files."""
+    reach = hours(within_hours)
+    bounds = F.min("changed_ts") - reach, F.max("changed_ts") + reach
+    first, last = arrived.agg(*[bound.cast("string") for bound in bounds]).first()
+    return seen.where(F.col("changed_ts").between(instant(first), instant(last)))
+
+
 def changed_pairs(seen: DataFrame, arrived: DataFrame, within_hours: int) -> DataFrame:
     """All pairs, or else one unmatched row, of the alerts that are new or that got a new case."""
     woken = match_cases(seen, arrived, within_hours, "semi")
@@ -123,11 +131,12 @@ def pair_alerts_with_cases(
     An outer join of two streams would need a watermark, which drops late rows and holds back the
     last unmatched alerts. Here an alert is stored at once, and replaced when a case turns up.
     """
-    stream = openings(read_stream(spark, ALERTS, alerts, pace), read_stream(spark, CASES, cases, pace))
+    stream = openings(*_read_both(spark, alerts, cases, pace))
     seen, table = StoredTable(spark, files.join(checkpoint, "seen")), StoredTable(spark, output)
 
     def write(arrived: DataFrame, delivery: Delivery) -> None:
-        pairs = changed_pairs(seen.read(or_empty=stream.schema), arrived, within_hours)
+        earlier = within_reach(seen.read(or_empty=stream.schema), arrived, within_hours)
+        pairs = changed_pairs(earlier, arrived, within_hours)
         table.upsert(pairs, ["alert_id", "alert_scn"], delivery=delivery)
         seen.append(arrived, delivery=delivery)
 
@@ -185,7 +194,7 @@ def audit_batches_continuously(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep audit figures per batch current as images arrive late, out of order or twice."""
-    figures = batch_figures(_read_images(spark, alerts, cases, pace), batch_size)
+    figures = batch_figures(stack_images(*_read_both(spark, alerts, cases, pace)), batch_size)
     table = StoredTable(spark, output)
     run(pace, upsert_into(table, ["object_name", "batch_start_scn"], figures, checkpoint))
     return table.read(or_empty=figures.schema)
@@ -202,5 +211,5 @@ def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _read_images(spark: SparkSession, alerts: str, cases: str, pace: Pace) -> DataFrame:
-    return stack_images(read_stream(spark, ALERTS, alerts, pace), read_stream(spark, CASES, cases, pace))
+def _read_both(spark: SparkSession, alerts: str, cases: str, pace: Pace) -> list[DataFrame]:
+    return [read_stream(spark, ALERTS, alerts, pace), read_stream(spark, CASES, cases, pace)]

@@ -32,8 +32,9 @@ class Pace:
 
 
 def read_stream(spark: SparkSession, table: Table, path: str, pace: Pace) -> DataFrame:
-    """A folder that Parquet files arrive in, or a single file, under the table's declared schema."""
+    """A folder that Parquet files arrive in, or a single file, under the declared schema."""
     if files.is_file(spark, path):
+        # A file stream takes a folder or a pattern, so a file becomes a pattern that matches it.
         folder, _, name = files.qualified(spark, path).rpartition("/")
         path = files.join(folder, f"{{{name}}}")
     reader = spark.readStream.schema(table.schema)

@@ -31,7 +31,7 @@ def track_current_addresses(
     checkpoint: str,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep each customer's latest street and mailing notice in a table, and quarantine the unusable.
+    """Keep a table of each customer's latest street and mailing notice. Quarantine unusable ones.
 
     Latest goes by effective time, so a back-dated notice never displaces a newer one.
     """
@@ -42,9 +42,10 @@ def track_current_addresses(
     }
     checked = read_stream(spark, NOTICES, notices, pace).withColumn("reason", first_label(faults))
     key, address = ["customer_id", "address_kind"], ["address_line", "postal_code", "country_code"]
+    withdrawn = F.isnull("address_line").alias("withdrawn")
     latest = last_per_key(
         checked.where(F.isnull("reason")), key, ["effective_ts", "notice_id", *address]
-    ).select(*key, "notice_id", "effective_ts", *address, F.isnull("address_line").alias("withdrawn"))
+    ).select(*key, "notice_id", "effective_ts", *address, withdrawn)
     unusable = checked.where(F.isnotnull("reason")).dropDuplicates(["notice_id"])
 
     table, rejects = StoredTable(spark, output), StoredTable(spark, quarantine)
@@ -129,7 +130,8 @@ def stream_address_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         checkpoint=work_folder(spark, "stream"),
     )
     published = open_topic(spark, destination).messages().withColumn("status", F.lit("published"))
-    outcomes = published.unionByName(StoredTable(spark, quarantine).read(), allowMissingColumns=True)
+    held = StoredTable(spark, quarantine).read()
+    outcomes = published.unionByName(held, allowMissingColumns=True)
     return outcomes.select("notice_id", "customer_id", "status", "message")
 
 
@@ -140,7 +142,8 @@ def daily_counts(notices: DataFrame) -> DataFrame:
     return (
         notices.where(F.isnotnull("effective_ts"))
         .dropDuplicates(["notice_id"])
-        .groupBy(F.col("effective_ts").cast("date").alias("effective_date"), kind.alias("address_kind"))
+        .withColumn("effective_date", F.col("effective_ts").cast("date"))
+        .groupBy("effective_date", kind.alias("address_kind"))
         .agg(
             F.count("*").alias("notice_count"),
             F.count_if(F.isnull("address_line")).alias("withdrawn_count"),
@@ -192,10 +195,10 @@ def notice_slots(notices: DataFrame, gap_minutes: int) -> DataFrame:
 def bursts(slots: DataFrame, gap_minutes: int) -> DataFrame:
     """Join slots into bursts of two or more notices. The calendar bounds a customer's slots."""
     in_order = Window.partitionBy("customer_id").orderBy("slot")
-    after_pause = F.col("first_ts") > F.lag("last.received_ts").over(in_order) + minutes(gap_minutes)
+    pause = F.col("first_ts") - F.lag("last.received_ts").over(in_order)
     last = F.max("last")
     return (
-        slots.withColumn("after_pause", after_pause)
+        slots.withColumn("after_pause", pause > minutes(gap_minutes))
         .withColumn("burst_no", F.count_if("after_pause").over(in_order))
         .groupBy("customer_id", "burst_no")
         .agg(
@@ -225,11 +228,13 @@ def track_notice_bursts(
     the customers in a delivery are formed again from their slots.
     """
     slots = notice_slots(read_stream(spark, NOTICES, notices, pace), gap_minutes)
-    all_slots, table = StoredTable(spark, files.join(checkpoint, "slots")), StoredTable(spark, output)
+    all_slots = StoredTable(spark, files.join(checkpoint, "slots"))
+    table = StoredTable(spark, output)
 
     def write(rows: DataFrame, delivery: Delivery) -> None:
         all_slots.upsert(rows, ["customer_id", "slot"], delivery=delivery)
-        touched = all_slots.read().join(rows.select("customer_id").distinct(), "customer_id", "semi")
+        customers = rows.select("customer_id").distinct()
+        touched = all_slots.read().join(customers, "customer_id", "semi")
         table.upsert(bursts(touched, gap_minutes), ["customer_id"], delivery=delivery)
 
     run(pace, for_each_delivery(slots, write, files.join(checkpoint, "stream")))

@@ -111,7 +111,8 @@ class _Draw(random.Random):
                 return LINES
             return COUNTRIES if "country" in name and "code" in name else SHORT_TEXTS
 
-        return {c.name: self.choice(pool(c.name)) for c in table.schema if c.dataType == tables.TEXT}
+        names = [column.name for column in table.schema if column.dataType == tables.TEXT]
+        return {name: self.choice(pool(name)) for name in names}
 
     def version(self, _):
         customer = self.customer()

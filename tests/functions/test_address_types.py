@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from domicile.functions.address_types import (
     ANY_MAILING,

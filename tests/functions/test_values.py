@@ -2,6 +2,7 @@
 
 import bisect
 import datetime
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -45,7 +46,11 @@ def test_squeezing_touches_only_ascii_white_space(spark):
 
 
 def test_standard_form_composes_accents_and_spells_out_whole_words(spark):
-    expected = {"7, Cafe\u0301  RD.": "7 caf\u00e9 road", "1st Stone St": "1st stone street", "-": ""}
+    expected = {
+        "7, Cafe\u0301  RD.": "7 caf\u00e9 road",
+        "St St 1st Stone": "street street 1st stone",
+        "-": "",
+    }
     assert results(spark, standard_form, expected) == expected
 
 
@@ -67,6 +72,16 @@ def test_csv_records_follow_the_strict_grammar(spark):
     assert results(spark, lambda line: parse_record(line, ["one", "two"]), expected) == expected
 
 
+def test_every_short_pair_of_fields_survives_quoting_and_parsing(spark):
+    def quoted(text):
+        return '"' + text.replace('"', '""') + '"'
+
+    texts = ["".join(chars) for size in range(1, 5) for chars in product('a",\\ \r', repeat=size)]
+    expected = {f"{quoted(text)},{quoted(text)}": (text, text) for text in texts}
+    expected |= {f"{text},{text}": (text, text) for text in texts if not set(text) & set('",')}
+    assert results(spark, lambda line: parse_record(line, ["one", "two"]), expected) == expected
+
+
 def test_rank_agrees_with_bisect(spark):
     for cuts in ([], [3], [0, 2, 2, 5], list(range(7))):
         expected = {value: bisect.bisect_right(cuts, value) for value in range(-1, 8)}
@@ -78,6 +93,7 @@ def test_changes_to_and_from_null_count_only_when_null_safe(spark):
     lines = ["A", "A", "B", None, "B", "A"]
     rows = frame(spark, "id int, n int, line string", [(1, *row) for row in enumerate(lines)])
     compared = with_previous(rows, ["id"], ["n", "line"], ["line"]).orderBy("n")
-    plain, safe = zip(*compared.select(differs(["line"]), differs(["line"], null_safe=True)).collect())
+    flags = compared.select(differs(["line"]), differs(["line"], null_safe=True))
+    plain, safe = zip(*flags.collect())
     assert plain == (False, False, True, False, False, True)
     assert safe == (False, False, True, True, True, True)

@@ -35,3 +35,15 @@ def test_the_nearest_source_wins_and_the_least_among_equals(skewed_spark):
     found = nearest_sources(frame(skewed_spark, MEMBERSHIPS, memberships), sources)
     on_chain = [(1, 0, 1), (9, 0, 9), (50, 0, 50), (5, 1, 9), (7, 1, 1), (6, 2, 1)]
     assert bag(found) == bag(on_chain + [(node, 3, 1) for node in crowd])
+
+
+def test_a_long_chain_is_searched_at_once_while_a_large_piece_goes_on_by_hops(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HOPS_BEFORE_SPLITTING", 3)
+    monkeypatch.setattr(graph, "EDGES_PER_CHUNK", 700)
+    crowd = range(2000, 2800)
+    memberships = chain(range(301)) + chain(range(1000, 1004))
+    memberships += [(node, "agent") for node in (1003, *crowd)]
+    sources = frame(spark, "node int", [(0,), (300,), (1000,)])
+    expected = [(node, min(node, 300 - node), 0 if node <= 150 else 300) for node in range(301)]
+    expected += [(node, min(node - 1000, 4), 1000) for node in (*range(1000, 1004), *crowd)]
+    assert bag(nearest_sources(frame(spark, MEMBERSHIPS, memberships), sources)) == bag(expected)

@@ -39,7 +39,8 @@ def test_as_of_takes_the_greatest_state_so_far(any_spark):
     def state(key, at):
         if key is None or at is None:
             return None
-        return max((s for k, t, s in states if k == key and t is not None and t <= at), default=None)
+        earlier = [s for k, t, s in states if k == key and t is not None and t <= at]
+        return max(earlier, default=None)
 
     joined = as_of_join(
         frame(any_spark, "key int, at int", LEFT),

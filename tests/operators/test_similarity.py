@@ -22,7 +22,8 @@ def test_all_pairs_within_two_edits_are_found(spark, block_texts):
     texts = {"".join(draw.choices("a\u00e9\U0001f3e0", k=draw.randrange(9))) for _ in range(300)}
     distances = [("here", a, b, edit_distance(a, b)) for a, b in combinations(sorted(texts), 2)]
     rows = [("here", text) for text in texts] + [("there", "aa"), (None, "a"), ("here", None)] * 2
-    found = near_pairs(frame(spark, "area string, text string", rows), ["area"], "text", block_texts)
+    lines = frame(spark, "area string, text string", rows)
+    found = near_pairs(lines, ["area"], "text", block_texts)
     assert bag(found) == bag(pair for pair in distances if pair[3] <= 2)
 
 

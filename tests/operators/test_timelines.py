@@ -40,7 +40,8 @@ def test_neighbours_reach_across_slices(any_spark):
         for position, neighbours in enumerate(zip([None, *values], [*values[1:], None]))
     ]
     result = walked(any_spark, ROWS, walk)
-    assert bag(result.select("key", "position", "previous.value", "following.value")) == bag(expected)
+    found = result.select("key", "position", "previous.value", "following.value")
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.parametrize("copies", [1, 80])

@@ -5,7 +5,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from domicile.plans.quality.profiles import approx_distinct_addresses, dominant_values, hot_join_keys
+from domicile.plans.quality.profiles import (
+    approx_distinct_addresses,
+    dominant_values,
+    hot_join_keys,
+)
 from domicile.sources.tables import ALERTS, CASES, REGISTER, VERSIONS
 from tests.support import read_rows
 

@@ -9,11 +9,10 @@ from domicile.plans.history.nested import store_outgoing_addresses
 from domicile.plans.history.periods import changes_after_gap
 from domicile.plans.history.refresh import refresh_closed_versions
 from domicile.plans.history.snapshots import store_snapshots
-from domicile.plans.history.stages import outgoing_records
 from domicile.sources.stored import StoredTable
 from domicile.sources.tables import CUSTOMER_EXTRACT, PERIODS, VERSIONS
 from domicile.sources.topics import open_topic
-from tests.support import OPEN, assert_matches_sql, bag, frame, stopped_before_commit, time, write_table
+from tests.support import OPEN, bag, frame, stopped_before_commit, time, write_table
 
 
 def test_the_feed_goes_from_csv_to_the_topic_and_a_rerun_repeats_nothing(spark, at):
@@ -67,8 +66,12 @@ def test_only_a_new_address_after_an_uncovered_day_follows_a_gap(spark):
 
 def test_outgoing_addresses_are_also_published_as_records(spark, awkward_dir, at):
     versions = VERSIONS.path(awkward_dir)
-    store_outgoing_addresses(spark, versions=versions, output=at("table"), records=at("records"))
-    assert_matches_sql(open_topic(spark, at("records")).messages(), outgoing_records, awkward_dir)
+    lists = store_outgoing_addresses(spark, versions=versions, output=at("out"), records=at("json"))
+    records = open_topic(spark, at("json")).messages().collect()
+    assert len(records) == lists.count() > 0
+    assert {key: json.loads(text) for key, text in records} == {
+        row.customer_id: row.asDict(recursive=True) for row in lists.collect()
+    }
 
 
 def test_snapshots_are_stored_in_a_folder_per_date(spark, awkward_dir, at):

@@ -9,7 +9,14 @@ from domicile.plans.loads.register_files import ingest_register_files, merge_reg
 from domicile.plans.loads.repairs import correct_state_names, rechain, repair_versions
 from domicile.plans.loads.validation import load_customer_extract, validate_periods
 from domicile.sources.stored import StoredTable
-from domicile.sources.tables import CSV_LINES, CUSTOMER_EXTRACT, NOTICES, PERIODS, REGISTER, VERSIONS
+from domicile.sources.tables import (
+    CSV_LINES,
+    CUSTOMER_EXTRACT,
+    NOTICES,
+    PERIODS,
+    REGISTER,
+    VERSIONS,
+)
 from tests.support import OPEN, bag, read_rows, stopped_before_commit, time, write_table
 
 JANUARY, FEBRUARY, MARCH = (time(f"2025-0{month}-01") for month in (1, 2, 3))
@@ -91,9 +98,10 @@ def test_notices_become_full_versions_once(spark, tmp_path, at, stored):
         (5, "1", None, "5 Oak Rd", MARCH, "unknown_kind"),
         (6, "2", "street_address", "6 Oak Rd", MARCH, "no_open_version"),
     ]
+    table = StoredTable(spark, at("versions"), initial=write_table(tmp_path, VERSIONS, [base]))
     paths = {
         "notices": write_table(tmp_path, NOTICES, [dict(zip(names, n)) for n in notices * 2]),
-        "versions": StoredTable(spark, at("versions"), write_table(tmp_path, VERSIONS, [base])).path,
+        "versions": table.path,
         "outcomes": at("outcomes"),
     }
     with stopped_before_commit(at("versions")):

@@ -1,9 +1,9 @@
 """Address parsing and party resolution. Names, addresses and their typos are made up."""
 
 from domicile.plans.matching.parsing import address_line_parsing, changed_parts, with_parts
-from domicile.plans.matching.parties import merged_histories
+from domicile.plans.matching.parties import merged_histories, party_number_matches
 from domicile.sources.tables import NOTICES, REGISTER, VERSIONS
-from tests.support import bag, frame, time
+from tests.support import bag, frame, run_sql, time
 
 
 def street(number, name, kind, **more):
@@ -40,7 +40,10 @@ PARSED = {
 
 def test_lines_are_split_into_their_parts(spark):
     parsed = with_parts(frame(spark, "line string", [(line,) for line in PARSED]), "line").collect()
-    found = {line: {k: v for k, v in parts.asDict().items() if v is not None} for line, parts in parsed}
+    found = {
+        line: {name: text for name, text in parts.asDict().items() if text is not None}
+        for line, parts in parsed
+    }
     assert found == PARSED
 
 
@@ -103,3 +106,19 @@ def test_numbers_merge_by_damage_or_by_name_with_address_and_by_nothing_less(spa
             (ada, 4, second, "name_and_address", 4, "1 mill st", 1),
         ]
     )
+
+
+def test_sample_numbers_are_matched_to_their_repaired_form(spark, sample_dir):
+    damaged = """
+        WITH numbers(number) AS (
+            SELECT customer_id FROM party_versions
+            UNION SELECT party_entity_number FROM party_addresses
+            UNION SELECT customer_id FROM address_notices
+        )
+        SELECT number, min(number) OVER meant FROM numbers
+        WINDOW meant AS (PARTITION BY number::BIGINT)
+        QUALIFY count(*) OVER meant > 1
+    """
+    matches = party_number_matches(spark, sample_dir).where("matched_by LIKE 'number%'")
+    expected = bag(run_sql(damaged, sample_dir))
+    assert expected and bag(matches.select("customer_id", "party_id")) == expected

@@ -36,7 +36,7 @@ def plan_of(capsys):
         (alert_case_as_of, 1),
     ],
 )
-def test_each_input_is_shuffled_once_and_stays_in_the_jvm(spark, sample_dir, plan_of, query, shuffles):
+def test_each_input_is_shuffled_once_within_the_jvm(spark, sample_dir, plan_of, query, shuffles):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(query(session, sample_dir))

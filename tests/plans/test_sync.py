@@ -16,6 +16,7 @@ from domicile.plans.sync.images import Processing, process_alerts
 from domicile.plans.sync.target import (
     alert_case_sync,
     alert_case_sync_resume,
+    sync_catalog_table,
     sync_target,
     upsert_target,
 )
@@ -39,18 +40,24 @@ def test_syncing_in_several_commits_or_again_gives_the_same_target(spark, awkwar
 def test_a_sync_stopped_between_commits_resumes_to_the_same_target(spark, awkward_dir, paths):
     groups_read = []
 
-    def fail_on_second_group(alerts):
+    def fail_second_time(alerts):
         groups_read.append(alerts)
         if len(groups_read) == 2:
             raise ConnectionError
         return process_alerts(alerts)
 
     with pytest.raises(ConnectionError):
-        sync_target(spark, **paths, batches_per_commit=2, processing=Processing(fail_on_second_group))
+        sync_target(spark, **paths, batches_per_commit=2, processing=Processing(fail_second_time))
     assert groups_read[0].agg({"scn": "min"}).first()[0] == 200_000
     assert_matches_sql(sync_target(spark, **paths), alert_case_sync_resume, awkward_dir)
 
 
+def test_the_merge_statement_lacks_only_a_format_that_supports_it(spark, awkward_dir):
+    spark.catalog.createTable("plain_target", SYNC_TARGET.path(awkward_dir), "parquet")
+    with pytest.raises(Exception, match="UNSUPPORTED_FEATURE.*MERGE INTO"):
+        sync_catalog_table(spark, source=awkward_dir, table="plain_target")
+
+
 def test_a_second_upsert_inserts_and_changes_nothing(spark, paths):
     first = upsert_target(spark, **paths).drop("action")
     assert upsert_target(spark, **paths).where("action = 'inserted'").isEmpty()
@@ -78,7 +85,8 @@ def test_every_batch_is_logged_with_its_figures(spark, awkward_dir):
     for start in range(0, HIGH_WATER_MARK + 1, 100_001):
         end = min(start + 100_000, HIGH_WATER_MARK)
         own = [(a["scn"], a["original_column_alert"]) for a in alerts if start <= a["scn"] <= end]
-        scns, doubled = [scn for scn, _ in own], [2 * value for _, value in own if value is not None]
+        scns = [scn for scn, _ in own]
+        doubled = [2 * value for _, value in own if value is not None]
         extremes = min(scns, default=None), max(scns, default=None)
         figures = len(own), *extremes, sum(doubled) if doubled else None
         expected.append(("ALERTS", start, end, *figures, "SUCCESS" if own else "EMPTY"))

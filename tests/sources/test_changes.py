@@ -20,8 +20,8 @@ def connected(spark, awkward_dir, tmp_path_factory):
     spark._jvm.System.setProperty("derby.stream.error.file", str(log))
     for table, name in ((ALERTS, "alerts"), (CASES, "cases"), (SCN_MARKS, "database_state")):
         rows = table.load(spark, awkward_dir).toDF(*map(str.upper, table.columns))
-        texts = ", ".join(f"{c.name.upper()} VARCHAR(99)" for c in table.schema if c.dataType == TEXT)
-        options = {"createTableColumnTypes": texts} if texts else {}
+        texts = [f"{c.name.upper()} VARCHAR(99)" for c in table.schema if c.dataType == TEXT]
+        options = {"createTableColumnTypes": ", ".join(texts)} if texts else {}
         rows.fillna("").coalesce(1).write.options(**options).jdbc(URL, name)
     session = spark.newSession()
     session.conf.set("spark.domicile.jdbc.table.scn_marks", "database_state")

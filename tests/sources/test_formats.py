@@ -12,7 +12,7 @@ from tests.support import bag, frame
 
 
 def test_declared_columns_match_in_any_case_and_absent_ones_are_null(spark, at):
-    stored = frame(spark, "CUSTOMER_ID string, Mailing_address_1 string, extra int", [("1", "m", 0)])
+    stored = frame(spark, "CUSTOMER_ID string, Mailing_address_1 string, x int", [("1", "m", 0)])
     stored.write.parquet(at("versions"))
     row = VERSIONS.read(spark, at("versions")).first().asDict()
     assert row == dict.fromkeys(VERSIONS.columns) | {"customer_id": "1", "mailing_address_1": "m"}
