@@ -21,6 +21,7 @@ DEFAULT_MIN_SLICE_ROWS = 10_000
 
 # Slices are a fraction of a shuffle partition, so that a few may hash to the same one.
 SLICES_PER_PARTITION = 4
+MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 32
 SAMPLE_SEED = 7
 
@@ -31,8 +32,8 @@ _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 class HotKeys:
     """The hot values of `keys`: for the hash of each, the number of slices it needs.
 
-    A slice holds at least a quarter of an average shuffle partition, so the number of hot keys
-    and slices is bounded by the session's partition count, whatever the size of the data.
+    Slices grow with the table, so there are never much more than `MAX_SLICES` of them in all.
+    Anything with one row per hot key or per slice is therefore small enough to broadcast.
     """
 
     keys: StructType
@@ -73,7 +74,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Sample the key columns of `rows` for keys that hold more than two slices. Runs one job."""
     conf = rows.sparkSession.conf
     min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    max_slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    max_slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     fraction = min(1.0, SAMPLES_PER_SLICE / min_rows)
     largest = (
         rows.select(F.xxhash64(*keys).alias("fingerprint"))

@@ -19,8 +19,7 @@ from domicile.operators.timelines import (
     with_previous,
 )
 from domicile.plans.history.changes import dated
-from domicile.plans.history.typed import VERSION_PERIOD
-from domicile.sources.tables import ALERTS, VERSIONS
+from domicile.sources.tables import ALERTS, VERSION_PERIOD, VERSIONS
 
 
 def with_address_when_raised(alerts: DataFrame, versions: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from domicile.operators.timelines import (
     total,
     with_previous,
 )
-from domicile.plans.history.typed import VERSION_PERIOD, fan_out
-from domicile.sources.tables import ADDRESS_FIELDS, ADDRESS_LINES, VERSIONS
+from domicile.plans.history.typed import fan_out
+from domicile.sources.tables import ADDRESS_FIELDS, ADDRESS_LINES, VERSION_PERIOD, VERSIONS
 
 # Lines whose standard forms are at most this many edits apart are taken for the same address.
 TYPO_EDITS = 2

@@ -21,10 +21,10 @@ from domicile.operators.lineage import materialize
 from domicile.operators.nesting import nest, nest_along
 from domicile.operators.timelines import Timeline, along_timelines
 from domicile.plans.history.changes import typed_address_changes
-from domicile.plans.history.typed import VERSION_PERIOD, classify, join_register
+from domicile.plans.history.typed import classify, join_register
 from domicile.sources.files import work_folder
 from domicile.sources.stored import StoredTable
-from domicile.sources.tables import REGISTER, VERSIONS
+from domicile.sources.tables import REGISTER, VERSION_PERIOD, VERSIONS
 from domicile.sources.topics import as_messages, open_topic, to_records
 
 ADDRESS_PERIOD = ["address_start_date", "address_end_date"]

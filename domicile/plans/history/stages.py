@@ -26,8 +26,15 @@ from domicile.plans.history.nested import (
     with_address_period,
 )
 from domicile.plans.history.periods import PERIOD_FIELDS, with_dates, with_previous_period
-from domicile.plans.history.typed import VERSION_PERIOD, classify, fan_out, join_register
-from domicile.sources.tables import CUSTOMER_EXTRACT, NOTICES, PERIODS, REGISTER, VERSIONS
+from domicile.plans.history.typed import classify, fan_out, join_register
+from domicile.sources.tables import (
+    CUSTOMER_EXTRACT,
+    NOTICES,
+    PERIODS,
+    REGISTER,
+    VERSION_PERIOD,
+    VERSIONS,
+)
 from domicile.sources.topics import as_messages, to_records
 
 

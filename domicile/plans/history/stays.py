@@ -8,8 +8,7 @@ from domicile.functions.text import is_blank
 from domicile.functions.times import open_end
 from domicile.operators.timelines import COPIES, SO_FAR, Timeline, along_timelines, greatest, total
 from domicile.plans.history.changes import dated
-from domicile.plans.history.typed import VERSION_PERIOD
-from domicile.sources.tables import VERSIONS
+from domicile.sources.tables import VERSION_PERIOD, VERSIONS
 
 
 def compact_into_stays(versions: DataFrame) -> DataFrame:

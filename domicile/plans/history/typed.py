@@ -16,9 +16,7 @@ from domicile.functions.times import is_closed
 from domicile.operators.joins import pair_join
 from domicile.sources.files import work_folder
 from domicile.sources.stored import StoredTable
-from domicile.sources.tables import NOTICES, REGISTER, VERSIONS
-
-VERSION_PERIOD = ["record_start_ts", "record_end_ts"]
+from domicile.sources.tables import NOTICES, REGISTER, VERSION_PERIOD, VERSIONS
 
 
 def classify(versions: DataFrame, rule: Rule) -> DataFrame:

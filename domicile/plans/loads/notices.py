@@ -12,10 +12,9 @@ from domicile.operators.lineage import materialize
 from domicile.operators.merge import INSERTED, KEPT
 from domicile.operators.timelines import SO_FAR, Timeline, along_timelines, greatest
 from domicile.plans.history.changes import dated
-from domicile.plans.history.typed import VERSION_PERIOD
 from domicile.sources.files import work_folder
 from domicile.sources.stored import StoredTable
-from domicile.sources.tables import ADDRESS_FIELDS, NOTICES, VERSIONS
+from domicile.sources.tables import ADDRESS_FIELDS, NOTICES, VERSION_PERIOD, VERSIONS
 
 APPLIED, CLOSED = "applied", "closed"
 

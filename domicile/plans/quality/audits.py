@@ -7,8 +7,7 @@ from domicile.functions.address_types import ANY_MAILING, DEFAULT_ORGANIZATION,
 from domicile.functions.logic import first_label, holds
 from domicile.functions.times import is_open
 from domicile.operators.timelines import COPIES, Timeline, along_timelines
-from domicile.plans.history.typed import VERSION_PERIOD
-from domicile.sources.tables import REGISTER, VERSIONS
+from domicile.sources.tables import REGISTER, VERSION_PERIOD, VERSIONS
 
 COMPARED_RULES = {
     "strict_code": STRICT,

@@ -88,7 +88,8 @@ VERSIONS = _declare(
     residence_country_name=TEXT,
 )
 
-# The free-text lines of a version, and all of its columns that describe an address.
+# The bounds of a version, its free-text lines, and all of its columns that describe an address.
+VERSION_PERIOD = ["record_start_ts", "record_end_ts"]
 ADDRESS_LINES = ["street_address_1", "street_address_2", "mailing_address_1", "mailing_address_2"]
 ADDRESS_FIELDS = [
     name for name in VERSIONS.columns if name.startswith(("street_", "mailing_", "residence_"))

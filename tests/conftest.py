@@ -6,6 +6,9 @@ from domicile.operators.skew import MIN_SLICE_ROWS_SETTING
 from domicile.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
+# Huge pages, where the system has them, shorten the JVM's start on virtual machines.
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

@@ -1,4 +1,6 @@
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -36,3 +38,9 @@ def test_the_pace_of_a_stream_comes_from_its_own_options(spark, awkward_dir, at)
     paths = ["--notices", NOTICES.path(awkward_dir), "--output", at("out"), "--checkpoint", at("c")]
     main(["job", "count_notices_daily", *paths, "--files-per-delivery", "2", "--show", "0"], spark)
     assert len(StoredTable(spark, at("out")).folders()) == 2
+
+
+def test_the_documentation_lists_every_job_and_query():
+    text = (Path(__file__).parents[1] / "docs" / "catalog.md").read_text(encoding="utf-8")
+    listed = re.findall(r"^\| `(\w+)`", text, re.MULTILINE)
+    assert sorted(listed) == sorted([*catalog.jobs(), *catalog.queries()])
