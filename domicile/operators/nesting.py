@@ -37,6 +37,9 @@ def nest_along(
     if page_size < 1:
         raise ValueError(f"page_size must be positive, got {page_size}")
     paged = _assign_pages(timeline, weighted, page_size)
+    if times:
+        # A key with few rows may still have very many pages.
+        paged = paged.repartition(*timeline.keys, "page_no")
     return paged.groupBy(*timeline.keys, "page_no", "page_count").agg(entries.alias(name))
 
 

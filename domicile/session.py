@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs and streams run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams never drop a late row, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -12,7 +12,7 @@ from domicile.plans.models.party_type import party_type_scores, score_party_type
 from domicile.sources.stored import StoredTable
 from domicile.sources.tables import ALERTS, PERIODS, VERSIONS
 from tests.awkward_tables import HOUSE
-from tests.support import frame, time
+from tests.support import bag, frame, time
 
 
 @pytest.mark.parametrize(
@@ -40,6 +40,51 @@ def scores(scored, name):
     return found
 
 
+def test_a_telling_word_is_learned_and_odd_customers_are_scored(spark):
+    kinds = [("individual", "Flat"), ("ORGANIZATION", "Suite"), ("TRUST", "suite")]
+    versions = [
+        {"customer_id": f"{kind}{n}", "customer_type_desc": kind, "street_address_2": f"{unit} {n}"}
+        for kind, unit in kinds
+        for n in range(60)
+    ]
+    odd = [{"customer_id": "bare"}, {"customer_id": None}, versions[0]]
+    found = scores(party_type_scores(frame(spark, VERSIONS, versions + odd)), "organization_score")
+    assert found.pop("bare") == pytest.approx(0.5, abs=0.2) and len(found) == len(versions)
+    assert all((score < 0.5) == name.startswith("individual") for name, score in found.items())
+
+
+def test_yearly_movers_score_above_settled_customers(spark):
+    periods = [
+        {"customer_id": n, "address1": f"{y * (n % 2)} Elm", "address_start_date": f"{y}-06-01"}
+        for n in range(40)
+        for y in range(2019, 2025)
+    ]
+    odd = [
+        {"customer_id": 40, "address1": "1 Elm", "address_start_date": "2024-01-01"},
+        {"customer_id": 41, "address1": " ", "address_start_date": "2020-01-01"},
+        {"customer_id": 0, "address1": " 0 ELM ", "address_start_date": "2024-12-31"},
+        {"customer_id": 0, "address1": "2 Oak", "address_start_date": "2024-02-30"},
+        {"customer_id": 0, "address1": "3 Oak", "address_start_date": "2025-01-01"},
+    ]
+    scored = move_scores(frame(spark, PERIODS, periods + odd), 2024)
+    expected = [(n, 5, True, True) if n % 2 else (n, 1, False, False) for n in range(40)]
+    assert bag(scored.withColumn("move_score", F.col("move_score") > 0.5)) == bag(expected)
+
+
+def test_a_scenario_that_was_always_escalated_scores_high(spark):
+    def life(number, raised):
+        scenario, verdict = ("RISKY", "ESCALATED") if number % 2 else (None, "DISMISSED")
+        first = {"alert_id": number, "scn": 1, "scenario_code": scenario, "changed_ts": raised}
+        return [first, first, {"alert_id": number, "scn": 2, "alert_status": verdict}]
+
+    since = time("2025-01-01")
+    raised = [time("2024-12-31 23:59:59")] * 40 + [since, since, None]
+    alerts = frame(spark, ALERTS, [image for n, at in enumerate(raised) for image in life(n, at)])
+    scored = escalation_scores(alerts, since)
+    found = scored.select("alert_id", "verdict", F.col("escalation_score") > 0.5)
+    assert bag(found) == bag([(40, "DISMISSED", False), (41, "ESCALATED", True)])
+
+
 def test_a_customers_own_type_does_not_move_its_score(spark, awkward_dir):
     def house_score(label):
         own = F.when(F.col("customer_id") == HOUSE, label).otherwise(F.col("customer_type_desc"))
