@@ -95,18 +95,24 @@ def match_numbers(numbers: DataFrame, places: DataFrame, notices: DataFrame) ->
 def merged_histories(versions: DataFrame, register: DataFrame, notices: DataFrame) -> DataFrame:
     """For each party with several numbers, the addresses of all of them as one history.
 
-    There is a row per number and place, and `entry_no` orders a party's rows by first sighting.
+    A place is one entry of the history, however many of the numbers had it: `entry_no` orders the
+    entries, and they are dated across all numbers. An entry has a row for each of its numbers.
     """
     places = materialize(known_places(versions, register, notices), "known-places")
     matches = match_numbers(known_numbers(versions, register, notices), places, notices)
-    entries = materialize(lookup(places, matches, ["customer_id"], "inner"), "merged-entries")
+    held = materialize(lookup(places, matches, ["customer_id"], "inner"), "matched-places")
 
     def number_entries(timeline: Timeline, rows: DataFrame) -> DataFrame:
         return timeline.accumulate(rows, SO_FAR, entry_no=total(COPIES))
 
-    order = ["first_seen_ts", *PLACE, "customer_id"]
-    return along_timelines(entries, ["party_id"], order, number_entries).select(
-        *matches.columns, "entry_no", *places.columns[1:]
+    entry, seen = ["party_id", *PLACE], ["first_seen_ts", "last_seen_ts"]
+    entries = held.groupBy(*entry).agg(
+        F.min("first_seen_ts").alias("first_seen_ts"), F.max("last_seen_ts").alias("last_seen_ts")
+    )
+    order = ["first_seen_ts", *PLACE]
+    history = along_timelines(entries, ["party_id"], order, number_entries, like=held)
+    return lookup(held.drop(*seen), history, entry).select(
+        *matches.columns, "entry_no", *PLACE, *seen, "source_rows"
     )
 
 

@@ -102,10 +102,12 @@ def test_numbers_merge_by_damage_or_by_name_with_address_and_by_nothing_less(spa
         [
             (ada, 4, "42", "number", 1, "3 ash ln", 1),
             (ada, 4, ada, "number,name_and_address", 2, "1 mill st", 1),
+            (ada, 4, second, "name_and_address", 2, "1 mill st", 1),
             (ada, 4, padded, "number", 3, "2 elm rd", 2),
-            (ada, 4, second, "name_and_address", 4, "1 mill st", 1),
         ]
     )
+    shared_entry = merged.where("entry_no = 2").select("first_seen_ts", "last_seen_ts")
+    assert bag(shared_entry) == bag([(time("2020-01-01"), time("2022-01-01"))] * 2)
 
 
 def test_sample_numbers_are_matched_to_their_repaired_form(spark, sample_dir):

@@ -69,7 +69,8 @@ def assert_matches_sql(result, query, folder):
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(sql_for(query), folder)
     assert actual.column_names == expected.column_names, (actual.schema, expected.schema)
-    extra, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
+    found, wanted = bag(actual), bag(expected)
+    extra, missing = found - wanted, wanted - found
     assert not extra and not missing, f"extra {list(extra)[:3]}, missing {list(missing)[:3]}"
 
 
