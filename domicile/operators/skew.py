@@ -6,6 +6,7 @@ the same key. Operators therefore sample their input first and cut hot keys into
 sample only steers where rows go; no result depends on it.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ SAMPLE_SEED = 7
 
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -95,6 +98,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         for fingerprint, size in sizes.items()
         if size > 2 * slice_rows
     }
+    if slices:
+        log.info("%d hot values of %s get %d slices", len(slices), keys, sum(slices.values()))
     return HotKeys(rows.select(*keys).schema, slices, slice_rows)
 
 

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from domicile.functions.logic import ColumnOrName, column
-from domicile.operators.skew import HotKeys, find_cuts, find_hot_keys
+from domicile.operators.skew import Cuts, HotKeys, find_cuts, find_hot_keys
 
-# How many input rows a row stands for. Slicing cannot part exact copies, so those of a hot key
-# are folded into one row first.
+# How many input rows a row stands for. Slicing cannot part exact copies, so a hot key's may have
+# been folded into one row first.
 COPIES = "copies"
 
 # Frames for `Timeline.accumulate`, relative to the current row.
@@ -105,10 +105,11 @@ class Timeline:
 class _SlicedTimeline(Timeline):
     """The same operations over hot keys, each cut into slices at sampled points of its order."""
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], hot: HotKeys, like: DataFrame):
-        super().__init__(keys, order)
+    def __init__(self, order: Sequence[str], hot: HotKeys, cuts: Cuts, folded: bool):
+        super().__init__(hot.keys.fieldNames(), order)
         self._hot = hot
-        self._slice_number = find_cuts(like, hot, order).slice_number()
+        self._cuts = cuts
+        self._folded = folded
 
     def accumulate(
         self, rows: DataFrame, frame: tuple[int, int], backward: bool = False, **measures: Measure
@@ -128,7 +129,7 @@ class _SlicedTimeline(Timeline):
         return _carry(local, rows, carried).withColumns(results).drop(_CARRIED)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(COPIES, F.lit(1).cast("long"))
+        return _singly(rows if self._folded else rows.distinct())
 
     def group_ties(self, rows: DataFrame) -> GroupedData:
         return rows.groupBy(*self.keys, *self.order)
@@ -138,6 +139,8 @@ class _SlicedTimeline(Timeline):
         return rows.join(F.broadcast(one_row_per_hot_key), self.keys, how)
 
     def unfold(self, rows: DataFrame) -> DataFrame:
+        if not self._folded:
+            return super().unfold(rows)
         size, copies, first = self._hot.slice_rows, F.col(COPIES), F.col("_first_copy")
         block_starts = F.sequence(F.lit(1), copies, F.lit(size))
         blocks = rows.withColumn("_first_copy", F.explode(block_starts))
@@ -167,7 +170,7 @@ class _SlicedTimeline(Timeline):
     def _sliced(self, rows: DataFrame) -> DataFrame:
         if _SLICE in rows.columns:
             return rows
-        return rows.withColumns({_KEY: F.struct(*self.keys), _SLICE: self._slice_number})
+        return rows.withColumns({_KEY: F.struct(*self.keys), _SLICE: self._cuts.slice_number()})
 
 
 def along_timelines(
@@ -183,15 +186,18 @@ def along_timelines(
     repeated rows matter. Where `rows` is costly to compute, pass as `like` a cheaper table with
     the same key and order columns, to be sampled in its place.
     """
-    like = rows if like is None else like
-    hot = find_hot_keys(like, keys)
-    ordinary = rows.where(~hot.is_hot()) if hot else rows
-    result = walk(Timeline(keys, order), ordinary.withColumn(COPIES, F.lit(1).cast("long")))
-    if hot:
-        folded = rows.where(hot.is_hot()).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
-        sliced = walk(_SlicedTimeline(keys, order, hot, like), folded)
-        result = result.unionByName(sliced.drop(_KEY, _SLICE))
-    return result
+    sampled = rows if like is None else like
+    hot = find_hot_keys(sampled, keys)
+    if not hot:
+        return walk(Timeline(keys, order), _singly(rows))
+
+    cuts, hot_rows = find_cuts(sampled, hot, order), rows.where(hot.is_hot())
+    # Folding takes a shuffle, which in return keeps costly rows from being computed repeatedly.
+    folded = cuts.repeated or like is not None
+    counted = _fold(hot_rows) if folded else _singly(hot_rows)
+    sliced = walk(_SlicedTimeline(order, hot, cuts, folded), counted)
+    ordinary = walk(Timeline(keys, order), _singly(rows.where(~hot.is_hot())))
+    return ordinary.unionByName(sliced.drop(_KEY, _SLICE))
 
 
 def with_previous(
@@ -223,6 +229,14 @@ def with_previous(
     )
 
 
+def _singly(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(COPIES, F.lit(1).cast("long"))
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+
+
 def _ordered(keys: Sequence[str], order: Sequence[str], backward: bool = False) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if backward else order))
 

@@ -27,7 +27,9 @@ def refresh_closed_versions(
 
     With `until`, only versions that ended before it are loaded. Otherwise all are, and the
     latest end in the past becomes the cut-off. The next load reads from `lookback_days` before
-    the cut-off, to catch versions that arrived late, and skips the entries already stored.
+    the cut-off, to catch versions that arrived late, and skips the entries already stored. After a
+    backfill of older versions, run it once with a lookback that reaches them.
+
     Entries, numbered by `load_no`, and the cut-off are saved in one step.
     """
     table = StoredTable(spark, history)

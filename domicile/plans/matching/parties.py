@@ -117,7 +117,7 @@ def merged_histories(versions: DataFrame, register: DataFrame, notices: DataFram
 
 
 def party_number_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-reference from customer numbers to the party they belong to, with the evidence."""
+    """The mapping from customer numbers to the party they belong to, with the evidence."""
     tables = _load(spark, data_dir)
     places = materialize(known_places(*tables), "known-places")
     return match_numbers(known_numbers(*tables), places, NOTICES.load(spark, data_dir))

@@ -7,6 +7,7 @@ Nothing is ever deleted. A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -26,6 +27,8 @@ MAX_APPENDED_PARTS = 1024
 
 _CLEARED = "_cleared"
 
+log = logging.getLogger(__name__)
+
 
 class Delivery(NamedTuple):
     """One micro-batch of a stream. A table takes each only once, however often it is replayed."""
@@ -136,7 +139,7 @@ class StoredTable:
     def compact(self) -> None:
         """Rewrite the current rows as a single part."""
         version = self._latest()
-        self.replace(self._rows(version), partition_by=version.partition_by, hidden=version.hidden)
+        self._add_part(replace(version, parts=()), self._rows(version), progress=None)
 
     def _rows(self, version: _Version) -> DataFrame:
         """All parts together or, in an upserted table, each key's rows in its last part."""
@@ -173,6 +176,7 @@ class StoredTable:
         version = replace(changed, number=changed.number + 1)
         text = json.dumps(asdict(version))
         files.create_text(self.spark, self._version_file(version.number), text)
+        log.info("%s is now at version %d", self.path, version.number)
 
     def _latest(self) -> _Version:
         """Versions are numbered without holes, so the last is found without listing them all."""

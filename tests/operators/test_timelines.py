@@ -93,6 +93,18 @@ def test_a_mass_of_copies_unfolds_into_numbered_rows(any_spark):
     assert bag(result.select(number, "previous.value")) == bag(enumerate([None, 7, *[8] * 50], 1))
 
 
+def test_a_few_copies_are_counted_or_dropped_without_folding(skewed_spark):
+    def count(timeline, rows):
+        return timeline.unfold(timeline.accumulate(rows, WHOLE, n=total(COPIES)))
+
+    def count_distinct(timeline, rows):
+        return count(timeline, timeline.distinct(rows))
+
+    rows = ROWS[:120] + ROWS[:120:10]
+    assert bag(walked(skewed_spark, rows, count).select("n")) == {(132,): 132}
+    assert bag(walked(skewed_spark, rows, count_distinct).select("n")) == {(120,): 120}
+
+
 def test_nested_lists_are_in_order(any_spark):
     nested = nest(frame(any_spark, SCHEMA, ROWS[::-1]), "key", ["position"], ["value"], "entries")
     assert bag(nested.select("key", "entries.value")) == bag(VALUES.items())

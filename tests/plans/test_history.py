@@ -1,4 +1,4 @@
-"""What the history jobs store and publish."""
+"""What the history jobs store and publish. Customers and addresses are made up for the tests."""
 
 import datetime
 import json

@@ -1,4 +1,7 @@
-"""What the loads store, what they quarantine, and that running them again changes nothing."""
+"""What the loads store, what they quarantine, and that running them again changes nothing.
+
+The customers, addresses and damaged lines are made up for the tests.
+"""
 
 from pathlib import Path
 
