@@ -97,10 +97,16 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _split_off_small_pieces(state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The memberships of the small pieces, with their `group_id`, and those of the large ones."""
+    """The memberships of the small pieces, with their `group_id`, and those of the large ones.
+
+    Pieces that the search has not entered can never be reached, and are in neither.
+    """
     pieces = connected_groups(state.drop("source")).drop("group_size")
     placed = materialize(lookup(state, pieces, ["node"], "inner"), "pieces")
-    sized = lookup(placed, placed.groupBy("group_id").count(), ["group_id"], "inner")
+    sizes = placed.groupBy("group_id").agg(
+        F.count("*").alias("count"), (F.count("source") > 0).alias("entered")
+    )
+    sized = lookup(placed, sizes.where("entered"), ["group_id"], "inner")
     small = F.col("count") <= EDGES_PER_CHUNK
     return sized.where(small), sized.where(~small).select(*state.columns)
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from domicile.functions.logic import differs
 from domicile.functions.times import whole_seconds
 from domicile.operators.as_of import as_of_join, step_lookup
+from domicile.operators.timelines import with_previous
 from domicile.plans.sync.images import KEY, process_alerts, process_cases
 from domicile.sources.tables import ALERTS, CASES, SCN_MARKS
 
@@ -33,6 +35,28 @@ def alert_case_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_case_state(ALERTS.load(spark, data_dir), CASES.load(spark, data_dir))
 
 
+def status_transitions(alerts: DataFrame) -> DataFrame:
+    """The change log behind the row images: each commit that gave an alert another status.
+
+    An alert's first image changed nothing. A status that was set or cleared counts.
+    """
+    order = ["scn", "alert_status", "changed_ts"]
+    compared = with_previous(alerts, ["alert_id"], order, ["scn", "alert_status"])
+    return compared.where(differs(["alert_status"], null_safe=True)).select(
+        "alert_id",
+        "scn",
+        "changed_ts",
+        F.col("previous.scn").alias("previous_scn"),
+        F.col("previous.alert_status").alias("old_status"),
+        F.col("alert_status").alias("new_status"),
+    )
+
+
+def alert_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of an alert's status, with the status before and after."""
+    return status_transitions(ALERTS.load(spark, data_dir))
+
+
 def capture_delays(
     alerts: DataFrame, marks: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
 ) -> DataFrame:

@@ -90,6 +90,10 @@ def process_alert_batches(
     `transform` adds `processed_column_alert` and keeps `scn` and `batch_start_scn`.
     """
     database, log = open_source(spark, source), StoredTable(spark, audit, initial_audit)
+    processed, grid = StoredTable(spark, output), {"start_scn": start_scn, "batch_size": batch_size}
+    if processed.progress("grid") not in (None, grid):
+        raise ValueError(f"{output} holds batches cut with {processed.progress('grid')}")
+
     batches = Batches(database.high_water_mark(), batch_size, start_scn)
     due = batches.to_frame(spark)
     if resume and log.exists():
@@ -99,7 +103,7 @@ def process_alert_batches(
         alerts = not_done(batches.assign(nearby), batches, attempts)
     else:
         alerts = batches.assign(database.read(ALERTS, batches.span))
-    written = StoredTable(spark, output).upsert(transform(alerts), [START], clear=due)
+    written = processed.upsert(transform(alerts), [START], clear=due, progress={"grid": grid})
     return log.append(audit_rows(due, written, job_id or f"run-{uuid.uuid4().hex[:8]}"))
 
 

@@ -62,7 +62,7 @@ class JdbcSource:
         """The rows of `table` whose scn lies in any of `ranges`, each once."""
         pieces = split_ranges(ranges, self.connections)
         predicates = [f"scn BETWEEN {low} AND {high}" for low, high in pieces] or ["1 = 0"]
-        options = {"fetchsize": "10000"} | self.options
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true"} | self.options
         rows = self.spark.read.jdbc(
             self.url, self._name(table), predicates=predicates, properties=options
         )

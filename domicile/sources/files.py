@@ -45,6 +45,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_in(spark: SparkSession, path: str) -> set[str]:
+    """The names in a folder, which are none if it does not exist."""
+    system, location = _resolve(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return {entry.getPath().getName() for entry in entries}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     stream = system.open(location)

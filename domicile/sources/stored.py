@@ -65,7 +65,11 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, initial: str | None = None):
         self.spark = spark
         self.path = str(path)
-        if initial is not None and not self.exists():
+        if self.exists():
+            return
+        if files.names_in(spark, self.path) - {"parts", "versions"}:
+            raise ValueError(f"{self.path} holds other files; to start from them, pass `initial`")
+        if initial is not None:
             schema = spark.read.parquet(initial).schema.jsonValue()
             self._commit(_Version(schema=schema, parts=[files.qualified(spark, initial)]))
 

@@ -225,7 +225,8 @@ def track_notice_bursts(
     """Keep a table of each customer's bursts: notices received at most `gap_minutes` apart.
 
     Running bursts are in it too. A late notice may extend a burst or join two, so the bursts of
-    the customers in a delivery are formed again from their slots.
+    the customers in a delivery are formed again from their slots. Another gap needs a new
+    checkpoint and output.
     """
     slots = notice_slots(read_stream(spark, NOTICES, notices, pace), gap_minutes)
     all_slots = StoredTable(spark, files.join(checkpoint, "slots"))

@@ -1,8 +1,10 @@
-"""Address parsing and party resolution. Names, addresses and their typos are made up."""
+"""Address parsing, links and party resolution. Names, addresses and their typos are made up."""
 
+from domicile.operators import graph
 from domicile.plans.matching.parsing import address_line_parsing, changed_parts, with_parts
 from domicile.plans.matching.parties import merged_histories, party_number_matches
-from domicile.sources.tables import NOTICES, REGISTER, VERSIONS
+from domicile.plans.matching.places import exposure
+from domicile.sources.tables import ALERTS, NOTICES, REGISTER, VERSIONS
 from tests.support import bag, frame, run_sql, time
 
 
@@ -124,3 +126,16 @@ def test_sample_numbers_are_matched_to_their_repaired_form(spark, sample_dir):
     matches = party_number_matches(spark, sample_dir).where("matched_by LIKE 'number%'")
     expected = bag(run_sql(damaged, sample_dir))
     assert expected and bag(matches.select("customer_id", "party_id")) == expected
+
+
+def test_exposure_follows_a_chain_of_tenants_to_its_end(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HOPS_BEFORE_SPLITTING", 2)
+    area = {"street_country_code": "XA", "street_postal_code": "1"}
+    versions = [
+        area | {"customer_id": str(n), "street_address_1": line}
+        for n in (*range(500), 700, 701)
+        for line in (f"{n} Mill St", f"{n + 1}  MILL ST")
+    ]
+    alerts = [{"customer_id": "0", "alert_status": "ESCALATED"}]
+    found = exposure(frame(spark, VERSIONS, versions), frame(spark, ALERTS, alerts))
+    assert bag(found) == bag((str(n), n, "0") for n in range(500))

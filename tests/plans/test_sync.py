@@ -111,6 +111,8 @@ def test_a_restart_replaces_unlogged_batches_and_keeps_the_log(spark, awkward_di
     assert bag(output.read()) == first_attempt
     assert bag(log.read()) == earlier + bag(logged)
     assert output.read().join(logged, "batch_start_scn", "anti").isEmpty()
+    with pytest.raises(ValueError, match="batches cut with"):
+        process_alert_batches(spark, **paths, batch_size=500)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])

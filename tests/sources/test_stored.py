@@ -48,6 +48,12 @@ def test_upserts_replace_or_clear_whole_keys_of_an_adopted_table(spark, at, rows
     assert sorted(Path(at("plain")).iterdir()) == untouched
 
 
+def test_a_plain_parquet_folder_is_not_mistaken_for_an_empty_table(spark, at, rows):
+    rows(("a", 1)).write.parquet(at("plain"))
+    with pytest.raises(ValueError, match="holds other files"):
+        StoredTable(spark, at("plain"))
+
+
 def test_a_replayed_delivery_is_taken_once_per_stream(table, rows):
     for delivery in (Delivery("first", 0), Delivery("first", 0), Delivery("second", 0)):
         table.append(rows(("a", 1)), delivery=delivery)
