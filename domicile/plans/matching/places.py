@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domicile.functions.address_types import is_organization
+from domicile.functions.logic import differs
 from domicile.functions.text import squeezed
 from domicile.functions.times import is_open
 from domicile.operators.graph import connected_groups, nearest_sources
 from domicile.operators.lineage import materialize
 from domicile.operators.similarity import near_pairs
+from domicile.operators.timelines import with_previous
+from domicile.plans.history.changes import dated
 from domicile.sources.tables import ALERTS, REGISTER, VERSIONS
 
 PLACE = ["country_code", "postal_code", "address_line"]
@@ -52,6 +55,31 @@ def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_places(VERSIONS.load(spark, data_dir))
 
 
+def joint_moves(versions: DataFrame) -> DataFrame:
+    """The days on which two or more customers left the same place for the same new one."""
+    compared = with_previous(
+        with_place(dated(versions)), ["customer_id"], ["record_start_ts", *PLACE], PLACE
+    )
+    return (
+        compared.where(differs(PLACE))
+        .groupBy(
+            F.col("record_start_ts").cast("date").alias("move_date"),
+            *[F.col(f"previous.{name}").alias(f"from_{name}") for name in PLACE],
+            *[F.col(name).alias(f"to_{name}") for name in PLACE],
+        )
+        .agg(
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.min("customer_id").alias("first_customer_id"),
+        )
+        .where("customer_count > 1")
+    )
+
+
+def household_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves that several customers made together, which tells households from mere neighbours."""
+    return joint_moves(VERSIONS.load(spark, data_dir))
+
+
 def link_groups(versions: DataFrame) -> DataFrame:
     """Every customer with the group that chains of ever-shared places put it in, or on its own."""
     groups = connected_groups(_residences(versions)).withColumnRenamed("node", "customer_id")

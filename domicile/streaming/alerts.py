@@ -14,7 +14,14 @@ from domicile.sources import files
 from domicile.sources.files import work_folder
 from domicile.sources.stored import Delivery, StoredTable
 from domicile.sources.tables import ALERTS, CASES, SYNC_TARGET
-from domicile.streaming.deliveries import Pace, for_each_delivery, read_stream, run, upsert_into
+from domicile.streaming.deliveries import (
+    Pace,
+    first_arrivals,
+    for_each_delivery,
+    read_stream,
+    run,
+    upsert_into,
+)
 
 PAIRING_HOURS = 72
 
@@ -67,7 +74,7 @@ def openings(alerts: DataFrame, cases: DataFrame) -> DataFrame:
         return wanted.select(F.lit(kind).alias("kind"), record_id, "scn", KEY, "changed_ts")
 
     both = with_status(alerts, "alert", "NEW").union(with_status(cases, "case", "OPENED"))
-    return both.dropDuplicates(["kind", "record_id", "scn"])
+    return first_arrivals(both, ["kind", "record_id", "scn"])
 
 
 def match_cases(raised: DataFrame, opened: DataFrame, within_hours: int, how: str) -> DataFrame:
@@ -164,7 +171,7 @@ def batch_figures(images: DataFrame, batch_size: int) -> DataFrame:
     A stream cannot count distinct values, so every image is fed in a second time when first seen.
     """
     numbered = images.where("scn >= 0").drop("processed_value")
-    first_seen = numbered.dropDuplicates(["object_name", "record_id", "scn"])
+    first_seen = first_arrivals(numbered, ["object_name", "record_id", "scn"])
     start = quotient("scn", batch_size + 1) * (batch_size + 1)
     is_first = F.col("is_first")
     figures = (

@@ -4,9 +4,10 @@ No job here sets a watermark, because no row may be dropped for lateness. State
 with the number of keys, and belongs in the RocksDB state store.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -41,6 +42,21 @@ def read_stream(spark: SparkSession, table: Table, path: str, pace: Pace) -> Dat
     return reader.option("maxFilesPerTrigger", pace.files_per_delivery).parquet(path)
 
 
+def first_arrivals(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Each row the first time it arrives. Rows with one `identity` are exact copies.
+
+    On a stream, `dropDuplicates` combines nothing before its shuffle, so a row redelivered in bulk
+    would flood one task. Copies are therefore thinned out batch by batch where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(identity))
+
+
 def upsert_into(
     table: StoredTable, key: Sequence[str], rows: DataFrame, checkpoint: str
 ) -> DataStreamWriter:

@@ -14,7 +14,14 @@ from domicile.sources.files import work_folder
 from domicile.sources.stored import Delivery, StoredTable
 from domicile.sources.tables import NOTICES, REGISTER
 from domicile.sources.topics import open_topic, to_records
-from domicile.streaming.deliveries import Pace, for_each_delivery, read_stream, run, upsert_into
+from domicile.streaming.deliveries import (
+    Pace,
+    first_arrivals,
+    for_each_delivery,
+    read_stream,
+    run,
+    upsert_into,
+)
 
 BACKDATED_AFTER_HOURS = 168
 BURST_GAP_MINUTES = 30
@@ -46,7 +53,7 @@ def track_current_addresses(
     latest = last_per_key(
         checked.where(F.isnull("reason")), key, ["effective_ts", "notice_id", *address]
     ).select(*key, "notice_id", "effective_ts", *address, withdrawn)
-    unusable = checked.where(F.isnotnull("reason")).dropDuplicates(["notice_id"])
+    unusable = first_arrivals(checked.where(F.isnotnull("reason")), ["notice_id"])
 
     table, rejects = StoredTable(spark, output), StoredTable(spark, quarantine)
     run(
@@ -114,7 +121,7 @@ def publish_notices(
         finally:
             judged.unpersist()
 
-    first_seen = read_stream(spark, NOTICES, notices, pace).dropDuplicates(["notice_id"])
+    first_seen = first_arrivals(read_stream(spark, NOTICES, notices, pace), ["notice_id"])
     run(pace, for_each_delivery(first_seen, write, checkpoint))
 
 
@@ -139,9 +146,9 @@ def daily_counts(notices: DataFrame) -> DataFrame:
     """Figures on the distinct notices per effective day and kind. Works on streams and tables."""
     kind = F.when(F.col("address_kind").isin(*_KINDS), F.col("address_kind")).otherwise("other")
     backdated = F.col("received_ts") > F.col("effective_ts") + hours(BACKDATED_AFTER_HOURS)
+    needed = ["notice_id", "address_kind", "address_line", "effective_ts", "received_ts"]
     return (
-        notices.where(F.isnotnull("effective_ts"))
-        .dropDuplicates(["notice_id"])
+        first_arrivals(notices.select(*needed).where(F.isnotnull("effective_ts")), ["notice_id"])
         .withColumn("effective_date", F.col("effective_ts").cast("date"))
         .groupBy("effective_date", kind.alias("address_kind"))
         .agg(
@@ -180,9 +187,9 @@ def notice_slots(notices: DataFrame, gap_minutes: int) -> DataFrame:
     combined before the shuffle and spread a busy customer's state over all partitions.
     """
     slot = F.floor(whole_seconds("received_ts") / (60 * gap_minutes))
+    needed = ["notice_id", "customer_id", "address_line", "received_ts"]
     return (
-        notices.where(F.isnotnull("customer_id"))
-        .dropDuplicates(["notice_id"])
+        first_arrivals(notices.select(*needed).where(F.isnotnull("customer_id")), ["notice_id"])
         .groupBy("customer_id", slot.alias("slot"))
         .agg(
             F.min("received_ts").alias("first_ts"),

@@ -47,12 +47,25 @@ AMOUNTS = [1, 2, 3, -4, 2**31 - 1, None]
 HIGH_WATER_MARK = 650_000
 SCNS = [-1, 0, 1, 99_999, 100_000, 100_001, 200_000, 200_002, 600_000, HIGH_WATER_MARK, 650_001]
 
+# Two customers who move together, which chance would not bring about.
+HOUSEHOLD = [
+    {
+        "customer_id": customer,
+        "record_start_ts": start,
+        "street_address_1": line,
+        "street_postal_code": "H",
+        "street_country_code": "XA",
+    }
+    for customer in ("000000000050", "000000000051")
+    for start, line in ((MOMENTS[1], "1 Mill St"), (MOMENTS[2], "2 Mill St"))
+]
+
 
 def write_awkward_tables(folder, seed=1):
     """Write every table as three files, and return the data folder."""
     draw = _Draw(seed)
     content = {
-        tables.VERSIONS: draw.rows(draw.version, 420),
+        tables.VERSIONS: draw.rows(draw.version, 420) + HOUSEHOLD,
         tables.REGISTER: draw.rows(draw.register_row, 90),
         tables.CUSTOMER_EXTRACT: draw.rows(draw.extract_row, 240),
         tables.PERIODS: draw.rows(draw.period, 420),
