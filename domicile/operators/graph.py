@@ -166,7 +166,7 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
             a, b = parent[a[apart]], parent[b[apart]]
         return pd.DataFrame({"node": nodes[by_draw], "root": nodes[by_draw[parent]]})
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         for batch in batches:
             held.append(batch)
@@ -181,4 +181,4 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     neighbourhoods = both_ways.repartition("a", *([hot.salt(["b"])] if hot else []))
     draws = {f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in "ab"}
     schema = both_ways.toDF("node", "root").schema
-    return neighbourhoods.sortWithinPartitions("a").withColumns(draws).mapInPandas(contract, schema)
+    return neighbourhoods.sortWithinPartitions("a").withColumns(draws).mapInPandas(shrink, schema)

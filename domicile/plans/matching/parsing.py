@@ -30,22 +30,27 @@ PARTS = [
 ]
 
 # Words that end a street name, and words that introduce a unit, with their abbreviations.
-STREET_TYPES = {
-    word: word
-    for word in "avenue boulevard close court drive grove lane park place plaza road square "
-    "street terrace way wharf".split()
-} | STREET_ABBREVIATIONS
-UNIT_TYPES = {word: word for word in "apartment flat floor room suite unit".split()} | {
-    "apt": "apartment",
-    "ste": "suite",
-}
+_STREET_WORDS = (
+    "avenue boulevard close court drive grove lane park place plaza road square street terrace way "
+    "wharf"
+)
+_UNIT_WORDS = "apartment flat floor room suite unit"
+STREET_TYPES = {word: word for word in _STREET_WORDS.split()} | STREET_ABBREVIATIONS
+UNIT_TYPES = {word: word for word in _UNIT_WORDS.split()} | {"apt": "apartment", "ste": "suite"}
 
+# "(ring twice)", or anything after a line break.
 _NOTES = r"(?s)[(\r\n][(\s]*+(.*[^)\s])?[)\s]*\z"
+# "c/o Ada Fen", "Attn: Ada Fen".
 _CARE_OF = r"(?i)\b(?:c/o|attn)\b[:., ]*([^,]*)"
+# "PO Box 12", "P.O.Box 12", and "PO Box1 2" with a slipped space.
 _BOX = r"(?i)\b(?:p[., ]*o[., ]*|^)box[ #]*([0-9]+(?: [0-9]+$)?)"
+# "Flat 4", "Apt. 9A".
 _UNIT = rf"(?i)\b({'|'.join(UNIT_TYPES)})[., #]*([0-9]+[a-z]?)\b"
+# "PO Bxo 12", "Uint 7".
 _WORD_AND_NUMBER = r"(?i)^([a-z][a-z., ]{1,10}?) ?([0-9]+[a-z]?)$"
+# "12", "12B", "3-5".
 _HOUSE_NUMBER = r"(?i)^([0-9]+(?:[-/][0-9]+)?(?:[a-z](?![\p{L}\p{M}]))?)"
+# The place of the missing space in "MillAvenue".
 _TYPE_RUN_ON = rf"(?=[A-Z])(?<=\p{{Ll}})(?=(?:{'|'.join(map(str.title, STREET_TYPES))})\.?$)"
 
 
@@ -64,7 +69,9 @@ def with_parts(rows: DataFrame, line: str, name: str = "parts") -> DataFrame:
     parsed = _take_misspelled_keyword(parsed)
     parsed = _take_street(_take(parsed, _HOUSE_NUMBER, "_house_number"))
     parts = [null_if_empty(F.trim(f"_{part}")).alias(part) for part in PARTS]
-    return parsed.select(*rows.columns, F.struct(*parts).alias(name))
+    # A filter pushed down through the steps above would repeat them thousands of times over.
+    # Exploding a one-element array changes nothing, but no filter is pushed through it.
+    return parsed.select(*rows.columns, F.explode(F.array(F.struct(*parts))).alias(name))
 
 
 def line_kind(parts: str = "parts") -> Column:

@@ -56,9 +56,9 @@ def test_notes_are_kept_whole(spark):
 
 
 def test_nearly_all_sample_streets_are_parsed_in_full(spark, sample_dir):
-    streets = address_line_parsing(spark, sample_dir).toPandas().query("line_kind == 'street'")
+    streets = address_line_parsing(spark, sample_dir).where("line_kind = 'street'")
     complete = streets.dropna(subset=["house_number", "street_name", "street_type"])
-    assert len(complete) > 0.99 * len(streets) > 1000
+    assert complete.count() > 0.99 * streets.count() > 1000
 
 
 def test_changes_name_the_parts_that_differ(spark):
