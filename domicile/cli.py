@@ -24,6 +24,7 @@ OPTION_TYPES = {
     bool: {"action": argparse.BooleanOptionalAction},
     datetime.datetime: {"type": datetime.datetime.fromisoformat},
     datetime.datetime | None: {"type": datetime.datetime.fromisoformat},
+    Sequence[str]: {"nargs": "+"},
     Sequence[datetime.date]: {"type": datetime.date.fromisoformat, "nargs": "+"},
     KindRules: {"type": json.loads, "metavar": "JSON"},
 }

@@ -42,6 +42,12 @@ def party_type(description: ColumnOrName = "customer_type_desc") -> Column:
     return F.when(upper.isin(INDIVIDUAL, ORGANIZATION), upper)
 
 
+def spelled(description: ColumnOrName, spellings: Sequence[str]) -> Column:
+    """The party type if it is exactly one of `spellings` or none are given, and otherwise null."""
+    text = column(description)
+    return F.when(text.isin(*spellings), text) if spellings else text
+
+
 def is_organization(description: ColumnOrName = "customer_type_desc") -> Column:
     return F.upper(description).eqNullSafe(ORGANIZATION)
 

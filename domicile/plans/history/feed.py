@@ -1,5 +1,7 @@
 """Address histories published as JSON messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from domicile.operators.lineage import materialize
 from domicile.operators.nesting import nest_along
 from domicile.operators.timelines import COPIES, Timeline, along_timelines
 from domicile.plans.history.nested import PAGE_SIZE
-from domicile.plans.history.typed import classify
+from domicile.plans.history.typed import classify, only_spelled
 from domicile.sources.csv_files import read_csv
 from domicile.sources.files import work_folder
 from domicile.sources.tables import ADDRESS_LINES, CUSTOMER_EXTRACT, VERSIONS
@@ -65,13 +67,14 @@ def publish_change_feed(
     keyed: bool = True,
     multi_line: bool = True,
     page_size: int | None = None,
+    spellings: Sequence[str] = (),
 ) -> None:
     """Publish each customer's closed address changes from CSV files to a topic or folder.
 
     Every run sends the whole feed, so running again after a stop reaches every customer.
     """
     extract = read_csv(spark, customers, multi_line).select(*CUSTOMER_EXTRACT.columns)
-    parsed_once = materialize(extract, "customer-extract")
+    parsed_once = materialize(only_spelled(extract, spellings), "customer-extract")
     messages = change_feed(parsed_once, read_csv(spark, addresses, multi_line), page_size=page_size)
     open_topic(spark, destination).publish(to_records(messages, keyed))
 

@@ -4,6 +4,8 @@ Every transform and job here takes a `page_size`. Set it where an account's hist
 single row: the same entries then come in numbered pages.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from domicile.operators.lineage import materialize
 from domicile.operators.nesting import nest, nest_along
 from domicile.operators.timelines import Timeline, along_timelines
 from domicile.plans.history.changes import typed_address_changes
-from domicile.plans.history.typed import classify, join_register
+from domicile.plans.history.typed import classify, join_register, only_spelled
 from domicile.sources.files import work_folder
 from domicile.sources.stored import StoredTable
 from domicile.sources.tables import REGISTER, VERSION_PERIOD, VERSIONS
@@ -61,12 +63,17 @@ def closed_histories(
 
 
 def store_closed_histories(
-    spark: SparkSession, *, versions: str, register: str, output: str, page_size: int | None = None
+    spark: SparkSession,
+    *,
+    versions: str,
+    register: str,
+    output: str,
+    page_size: int | None = None,
+    spellings: Sequence[str] = (),
 ) -> DataFrame:
     """Store the nested history of closed versions of every registered customer."""
-    histories = closed_histories(
-        VERSIONS.read(spark, versions), REGISTER.read(spark, register), page_size=page_size
-    )
+    customers = only_spelled(VERSIONS.read(spark, versions), spellings)
+    histories = closed_histories(customers, REGISTER.read(spark, register), page_size=page_size)
     return StoredTable(spark, output).replace(histories)
 
 
@@ -125,12 +132,17 @@ def typed_histories(
 
 
 def store_typed_histories(
-    spark: SparkSession, *, versions: str, register: str, output: str, page_size: int | None = None
+    spark: SparkSession,
+    *,
+    versions: str,
+    register: str,
+    output: str,
+    page_size: int | None = None,
+    spellings: Sequence[str] = (),
 ) -> DataFrame:
     """Store each registered customer's home, office and mailing addresses with all their dates."""
-    histories = typed_histories(
-        spark.read.parquet(versions), spark.read.parquet(register), page_size
-    )
+    customers = only_spelled(spark.read.parquet(versions), spellings)
+    histories = typed_histories(customers, spark.read.parquet(register), page_size)
     return StoredTable(spark, output).replace(histories)
 
 

@@ -1,5 +1,7 @@
 """Flat tables of typed addresses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from domicile.functions.address_types import (
     Rule,
     both_addresses,
     code_for_kind,
+    spelled,
 )
 from domicile.functions.times import is_closed
 from domicile.operators.joins import pair_join
@@ -19,6 +22,11 @@ from domicile.sources.stored import StoredTable
 from domicile.sources.tables import NOTICES, REGISTER, VERSION_PERIOD, VERSIONS
 
 
+def only_spelled(versions: DataFrame, spellings: Sequence[str]) -> DataFrame:
+    """Make party types match exactly: one that is none of `spellings`, if any, becomes unknown."""
+    return versions.withColumn("customer_type_desc", spelled("customer_type_desc", spellings))
+
+
 def classify(versions: DataFrame, rule: Rule) -> DataFrame:
     """Add the code, label and line of the one address that `rule` picks from each version."""
     return versions.withColumn("_address", rule.address()).select(*versions.columns, "_address.*")
@@ -50,10 +58,11 @@ def closed_typed_addresses(versions: DataFrame, register: DataFrame) -> DataFram
 
 
 def store_closed_addresses(
-    spark: SparkSession, *, versions: str, register: str, output: str
+    spark: SparkSession, *, versions: str, register: str, output: str, spellings: Sequence[str] = ()
 ) -> DataFrame:
     """Store the typed addresses of all closed versions of registered customers."""
-    addresses = closed_typed_addresses(spark.read.parquet(versions), spark.read.parquet(register))
+    customers = only_spelled(spark.read.parquet(versions), spellings)
+    addresses = closed_typed_addresses(customers, spark.read.parquet(register))
     return StoredTable(spark, output).replace(addresses)
 
 
@@ -82,9 +91,12 @@ def typed_register_pairs(
     )
 
 
-def derive_address_types(spark: SparkSession, *, versions: str, register: str) -> DataFrame:
+def derive_address_types(
+    spark: SparkSession, *, versions: str, register: str, spellings: Sequence[str] = ()
+) -> DataFrame:
     """Join versions and register under their declared schemas and type each pair's address."""
-    return typed_register_pairs(VERSIONS.read(spark, versions), REGISTER.read(spark, register))
+    customers = only_spelled(VERSIONS.read(spark, versions), spellings)
+    return typed_register_pairs(customers, REGISTER.read(spark, register))
 
 
 def derived_address_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +106,20 @@ def derived_address_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def code_notices(spark: SparkSession, *, notices: str, rules: KindRules = KIND_RULES) -> DataFrame:
+def code_notices(
+    spark: SparkSession,
+    *,
+    notices: str,
+    rules: KindRules = KIND_RULES,
+    spellings: Sequence[str] = (),
+) -> DataFrame:
     """Give every notice its address type code, by rules of (party type, address kind, code)."""
     return NOTICES.read(spark, notices).select(
         "notice_id",
         "party_name",
         "party_type",
         "address_kind",
-        code_for_kind(rules=rules).alias("address_type_code"),
+        code_for_kind(spelled("party_type", spellings), rules=rules).alias("address_type_code"),
     )
 
 

@@ -4,13 +4,16 @@ import datetime
 import json
 from pathlib import Path
 
+import pytest
+
 from domicile.plans.history.feed import publish_change_feed
 from domicile.plans.history.nested import store_outgoing_addresses
 from domicile.plans.history.periods import changes_after_gap
 from domicile.plans.history.refresh import refresh_closed_versions
 from domicile.plans.history.snapshots import store_snapshots
+from domicile.plans.history.typed import derive_address_types, store_closed_addresses
 from domicile.sources.stored import StoredTable
-from domicile.sources.tables import CUSTOMER_EXTRACT, PERIODS, VERSIONS
+from domicile.sources.tables import CUSTOMER_EXTRACT, PERIODS, REGISTER, VERSIONS
 from domicile.sources.topics import open_topic
 from tests.support import OPEN, bag, frame, stopped_before_commit, time, write_table
 
@@ -44,6 +47,38 @@ def test_the_feed_goes_from_csv_to_the_topic_and_a_rerun_repeats_nothing(spark,
     assert json.loads(message) == {"customer_id": "007", "address_history": [entry]}
 
 
+@pytest.mark.parametrize(
+    ("spellings", "codes"), [((), ["HOM", "HOM"]), (["Individual"], ["HOM", "ROA"])]
+)
+def test_given_spellings_make_party_types_match_exactly(spark, tmp_path, spellings, codes):
+    versions = [
+        {"customer_id": "1", "customer_type_desc": kind, "street_address_1": "1 Mill St"}
+        for kind in ("Individual", "INDIVIDUAL")
+    ]
+    typed = derive_address_types(
+        spark,
+        versions=write_table(tmp_path, VERSIONS, versions),
+        register=write_table(tmp_path, REGISTER, [("1",)]),
+        spellings=spellings,
+    )
+    assert sorted(row.address_type_code for row in typed.collect()) == codes
+
+
+def test_files_with_their_own_capitals_and_zoned_times_are_fanned_out(spark, at):
+    columns = (
+        "Customer_ID string, record_start_ts timestamp, record_end_ts timestamp, "
+        "customer_type_desc string, street_address_1 string, Mailing_address_1 string"
+    )
+    start, end = time("2020-01-01"), time("2021-01-01")
+    versions = [("1", start, end, "individual", "a", "b"), ("1", end, OPEN, "individual", "c", "d")]
+    frame(spark, columns, versions).write.parquet(at("versions"))
+    frame(spark, "Party_Entity_Number string", [("1",)]).write.parquet(at("register"))
+    paths = {name: at(name) for name in ("versions", "register", "output")}
+    stored = store_closed_addresses(spark, **paths)
+    found = stored.select("address_type_code", "address_line_1_text")
+    assert bag(found) == bag([("HOM", "a"), ("COM", "b")])
+
+
 def test_only_a_new_address_after_an_uncovered_day_follows_a_gap(spark):
     # The end of the first period, then the start and line of the second.
     histories = [
