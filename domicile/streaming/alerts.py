@@ -49,7 +49,7 @@ def sync_target_continuously(
         updated = merged.where(F.col("action") == UPDATED).drop("action")
         table.upsert(updated, ["key_col"], delivery=delivery)
 
-    run(pace, for_each_delivery(pairs, write, checkpoint))
+    run(spark, pace, for_each_delivery(pairs, write, checkpoint))
     return table.read()
 
 
@@ -147,7 +147,7 @@ def pair_alerts_with_cases(
         table.upsert(pairs, ["alert_id", "alert_scn"], delivery=delivery)
         seen.append(arrived, delivery=delivery)
 
-    run(pace, for_each_delivery(stream, write, files.join(checkpoint, "stream")))
+    run(spark, pace, for_each_delivery(stream, write, files.join(checkpoint, "stream")))
     if table.exists():
         return table.read()
     nothing = seen.read(or_empty=stream.schema)
@@ -203,7 +203,7 @@ def audit_batches_continuously(
     """Keep audit figures per batch current as images arrive late, out of order or twice."""
     figures = batch_figures(stack_images(*_read_both(spark, alerts, cases, pace)), batch_size)
     table = StoredTable(spark, output)
-    run(pace, upsert_into(table, ["object_name", "batch_start_scn"], figures, checkpoint))
+    run(spark, pace, upsert_into(table, ["object_name", "batch_start_scn"], figures, checkpoint))
     return table.read(or_empty=figures.schema)
 
 

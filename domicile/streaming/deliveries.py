@@ -5,6 +5,7 @@ with the number of keys, and belongs in the RocksDB state store.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -86,16 +87,35 @@ def for_each_delivery(rows: DataFrame, write: DeliveryWriter, checkpoint: str) -
     return writer.foreachBatch(handle)
 
 
-def run(pace: Pace, *streams: DataStreamWriter) -> None:
+def run(spark: SparkSession, pace: Pace, *streams: DataStreamWriter) -> None:
     """Run the streams side by side until all have ended. If one fails, stop the others."""
     interval = pace.every_seconds
     trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
     running = []
     try:
-        for stream in streams:
-            running.append(stream.trigger(**trigger).start())
+        with _state_sized_to_machine(spark):
+            for stream in streams:
+                running.append(stream.trigger(**trigger).start())
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in running:
             query.stop()
+
+
+@contextmanager
+def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """In a local session, streams first started within get at most one state partition per core.
+
+    Spark never coalesces state partitions, and each writes files of its own in every delivery.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    too_many = context.master.startswith("local") and int(configured) > context.defaultParallelism
+    if too_many:
+        spark.conf.set(setting, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        if too_many:
+            spark.conf.set(setting, configured)

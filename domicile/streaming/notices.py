@@ -57,6 +57,7 @@ def track_current_addresses(
 
     table, rejects = StoredTable(spark, output), StoredTable(spark, quarantine)
     run(
+        spark,
         pace,
         upsert_into(table, key, latest, files.join(checkpoint, "addresses")),
         upsert_into(rejects, ["notice_id"], unusable, files.join(checkpoint, "quarantine")),
@@ -122,7 +123,7 @@ def publish_notices(
             judged.unpersist()
 
     first_seen = first_arrivals(read_stream(spark, NOTICES, notices, pace), ["notice_id"])
-    run(pace, for_each_delivery(first_seen, write, checkpoint))
+    run(spark, pace, for_each_delivery(first_seen, write, checkpoint))
 
 
 def stream_address_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +167,7 @@ def count_notices_daily(
     """Keep the daily notice counts current, counting back-dated notices in their own day."""
     counts = daily_counts(read_stream(spark, NOTICES, notices, pace))
     table = StoredTable(spark, output)
-    run(pace, upsert_into(table, ["effective_date", "address_kind"], counts, checkpoint))
+    run(spark, pace, upsert_into(table, ["effective_date", "address_kind"], counts, checkpoint))
     return table.read(or_empty=counts.schema)
 
 
@@ -245,7 +246,7 @@ def track_notice_bursts(
         touched = all_slots.read().join(customers, "customer_id", "semi")
         table.upsert(bursts(touched, gap_minutes), ["customer_id"], delivery=delivery)
 
-    run(pace, for_each_delivery(slots, write, files.join(checkpoint, "stream")))
+    run(spark, pace, for_each_delivery(slots, write, files.join(checkpoint, "stream")))
     return table.read(or_empty=bursts(slots, gap_minutes).schema)
 
 

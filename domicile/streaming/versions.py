@@ -62,7 +62,7 @@ def track_address_changes(
             context.unpersist()
         seen.append(arrived, delivery=delivery)
 
-    run(pace, for_each_delivery(stream, write, files.join(checkpoint, "stream")))
+    run(spark, pace, for_each_delivery(stream, write, files.join(checkpoint, "stream")))
     return changes.read() if changes.exists() else line_changes(seen.read(or_empty=stream.schema))
 
 
