@@ -8,10 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DatetimeType, NumericType, StringType
 
 from domicile.operators.skew import HotKeys, find_hot_keys
 
 _KEEP_LEFT_ROWS_WHOLE = ("left", "inner", "semi", "anti")
+_HASHABLE = (NumericType, StringType, BinaryType, DatetimeType)
 
 
 def lookup(
@@ -57,5 +59,6 @@ def _spread(
     """
     if not hot:
         return skewed, other, []
-    salted = skewed.withColumn(name, hot.salt(skewed.columns))
+    plain = [f"`{field.name}`" for field in skewed.schema if isinstance(field.dataType, _HASHABLE)]
+    salted = skewed.withColumn(name, hot.salt(plain))
     return salted, other.withColumn(name, hot.every_salt()), [name]

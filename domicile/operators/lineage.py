@@ -1,15 +1,33 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
-from domicile.sources.files import work_folder
+from pyspark.sql import DataFrame, SparkSession
+
+from domicile.sources import files
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, into Parquet in the session's shared checkpoint folder.
 
     Unlike `checkpoint()`, this lets later steps prune columns and gives the optimizer true sizes.
+    The files stay, so use it for what a returned DataFrame reads, and `intermediates` otherwise.
     """
-    path = work_folder(rows.sparkSession, label)
+    return _written(rows, files.work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def intermediates(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Gives a function like `materialize`, whose tables are removed when the block ends."""
+    numbers = count()
+    with files.scratch_folder(spark, label) as folder:
+        yield lambda rows: _written(rows, files.join(folder, str(next(numbers))))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,10 @@
 """Small files and work folders on whatever file system the session can reach."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,17 +19,26 @@ def join(folder: str, *names: str) -> str:
 def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh path under the shared folder that `spark.checkpoint.dir` names.
 
-    A local session without that setting gets a temporary folder. A cluster must name one, since
-    a folder on one machine can be neither seen by nor recovered on the others.
+    A cluster must name one, since a folder on one machine can be neither seen by nor recovered on
+    the others. Only a session that is a single process may leave it unset.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="domicile-"))
-        root = context.getCheckpointDir()
-    return join(root, "domicile", f"{label}-{uuid.uuid4().hex}")
+    if not root and not re.fullmatch(r"local(\[.*])?", context.master):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return join(root or tempfile.gettempdir(), "domicile", f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new work folder that is removed again, with all it holds, when the block ends."""
+    path = work_folder(spark, label)
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -62,12 +74,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all, and never replace an existing one."""
     system, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
