@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domicile.operators.joins import lookup
-from domicile.operators.lineage import materialize
+from domicile.operators.lineage import Keep, intermediates, materialize
 from domicile.operators.skew import find_hot_keys
 
 # The most edges that a task holds in memory at once.
@@ -41,27 +41,35 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     return lookup(labels, groups, ["component"], "inner").drop("component")
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, store: Keep | None = None) -> DataFrame:
     """Label the ends of the edges (`a`, `b`) as (`node`, `component`), ignoring loops.
 
     In each pass, every task shrinks the pieces of graph that it sees to one root each. A node
     seen by several tasks links their roots, and these links are the next, smaller graph. Roots
     are chosen by a hash that changes with the pass, which removes a constant share of the nodes
     each time: even one long chain takes a logarithmic number of passes.
+
+    The passes are removed at the end. Only the labels stay, in a table that `store` may write.
     """
-    edges = materialize(edges.where("a != b"), "edges")
-    passes: list[DataFrame] = []
-    while True:
-        seen = _local_roots(edges, seed=len(passes))
-        one_root_per_task = F.sort_array(F.collect_set("root")).alias("roots")
-        nodes = materialize(seen.groupBy("node").agg(one_root_per_task), "roots")
-        first_root = F.col("roots")[0]
-        passes.append(nodes.select("node", first_root.alias("component")))
-        linking = nodes.where(F.size("roots") > 1)
-        if linking.isEmpty():
-            return reduce(_relabel, reversed(passes))
-        links = linking.select(first_root.alias("a"), F.explode("roots").alias("b"))
-        edges = materialize(links.where("a != b").distinct(), "edges")
+    with intermediates(edges.sparkSession, "components") as keep:
+        edges = keep(edges.where("a != b"))
+        passes: list[DataFrame] = []
+        while True:
+            seen = _local_roots(edges, seed=len(passes))
+            one_root_per_task = F.sort_array(F.collect_set("root")).alias("roots")
+            nodes = keep(seen.groupBy("node").agg(one_root_per_task))
+            first_root = F.col("roots")[0]
+            passes.append(nodes.select("node", first_root.alias("component")))
+            linking = nodes.where(F.size("roots") > 1)
+            if linking.isEmpty():
+                break
+            links = linking.select(first_root.alias("a"), F.explode("roots").alias("b"))
+            edges = keep(links.where("a != b").distinct())
+        labels = passes.pop()
+        while len(passes) > 1:
+            labels = keep(_relabel(labels, passes.pop()))
+        labels = reduce(_relabel, passes, labels)
+        return store(labels) if store else materialize(labels, "labels")
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -142,9 +150,7 @@ def _search_pieces(pieces: DataFrame, hops_so_far: int) -> DataFrame:
 def _relabel(coarse: DataFrame, fine: DataFrame) -> DataFrame:
     """Carry the labels of a later pass down to the nodes of the pass before."""
     merged = lookup(fine, coarse.toDF("component", "merged"), ["component"])
-    return materialize(
-        merged.select("node", F.coalesce("merged", "component").alias("component")), "labels"
-    )
+    return merged.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:

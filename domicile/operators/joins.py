@@ -59,6 +59,8 @@ def _spread(
     """
     if not hot:
         return skewed, other, []
+    while name in map(str.lower, [*skewed.columns, *other.columns]):
+        name += "_"
     plain = [f"`{field.name}`" for field in skewed.schema if isinstance(field.dataType, _HASHABLE)]
     salted = skewed.withColumn(name, hot.salt(plain))
     return salted, other.withColumn(name, hot.every_salt()), [name]
