@@ -42,7 +42,7 @@ def encode(docs: DataFrame, tokenizer: str, with_decoded: bool = False) -> DataF
 def decode(rows: DataFrame, tokenizer: str) -> DataFrame:
     """Add `decoded`: the text of the column `token_ids`, special tokens included.
 
-    A null list is empty, null and unknown ids are skipped, and bytes that are not UTF-8 give U+FFFD.
+    A null list is empty, null and unknown ids are skipped, and broken UTF-8 gives U+FFFD.
     """
     shared = rows.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer))
     ids = F.coalesce(F.col("token_ids").cast("array<long>"), F.array())

@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 
-from domicile.llm.arrays import integers_at_every_byte, offsets_of, ranges
+from domicile.llm.arrays import integers_at_every_byte, ranges
 
 BLOCK_VALUES = 128
 

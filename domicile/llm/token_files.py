@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from domicile.llm.arrays import lists, offsets_of, spans_of_size
+from domicile.llm.arrays import offsets_of, spans_of_size
 from domicile.llm.frames import SLICE_BYTES, ship_package, text_or_empty
 from domicile.llm.patched_blocks import BLOCK_VALUES, decode_blocks, encode_blocks
 from domicile.llm.word_cache import WordCache, check_added_tokens

@@ -16,8 +16,8 @@ from tests.llm.corpora import documents, odd_rows, save
 from tests.support import bag, frame
 
 # Names that operators use for their own working columns.
-WORKING_NAMES = """count node label line piece start key cell rules kind _computed _digest _doc _data
-    _site _lines _pool _rank _known _salt""".split()
+WORKING_NAMES = """count node label line piece start key cell rules kind _computed _digest _doc
+    _data _site _lines _pool _rank _known _salt""".split()
 
 
 def judge(pages):
