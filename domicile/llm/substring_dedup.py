@@ -35,7 +35,7 @@ MAX_SPLITTER_BYTES = 16 << 20
 SAMPLES_PER_BUCKET = 128
 
 PIECE_BYTES = 1 << 17
-HELD_BYTES = 32 << 20
+HELD_BYTES = 16 << 20
 
 _SPAN = [("doc", pa.int64()), ("check", pa.int32()), ("start", pa.int32()), ("size", pa.int32())]
 # A repeated span if `piece` is null, and otherwise a text still to be compared across buckets.
@@ -161,7 +161,7 @@ class _Pass:
 
         def lot() -> tuple[Suffixes, np.ndarray]:
             together = Suffixes.concat(held)
-            held.clear()
+            _release(held)
             distinct, more = together.without_copies()
             return distinct, np.concatenate([*copies, _joined(more)])
 
@@ -207,13 +207,19 @@ class _Pass:
             parts += [Suffixes.unpack(**block) for block in blocks.to_pylist()]
         if parts:
             bucket = Suffixes.concat(parts)
-            parts.clear()
+            _release(parts)
             yield _rows(_FOUND, bucket.repeats(self.window, self.lead))
             _, count = self._buckets(bucket, splitters)
             crossing, _ = bucket.take(np.flatnonzero(count > 1)).without_copies()
             yield _rows(_FOUND, crossing.places, piece=crossing.texts)
 
 
+def _release(parts: list[Suffixes]) -> None:
+    """Arrow's allocator would keep the memory of many small arrays beside that of the large one."""
+    parts.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _density(window: int, lead: int) -> float:
     """The expected number of anchors per window."""
     return 2 / (window - lead + 2)
