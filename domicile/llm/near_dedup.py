@@ -25,6 +25,7 @@ from domicile.llm.shingles import ShingleSets, Threshold, odd_sketches, sketch_d
 from domicile.operators.graph import components
 from domicile.operators.joins import lookup
 from domicile.operators.lineage import Keep, intermediates, materialize
+from domicile.operators.skew import find_hot_keys
 
 # A tile holds about this many shingles. Short texts count as longer, which bounds their number.
 TILE_SHINGLES = 1 << 18
@@ -102,7 +103,7 @@ def _groups(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame
 
         def texts_of(wanted: DataFrame) -> DataFrame:
             digests = keep(nodes.join(wanted, "node", "semi").select("digest", "node"))
-            copies = lookup(rows.drop("doc_id"), digests, ["digest"], "inner")
+            copies = lookup(rows.drop("doc_id"), _growing(digests), ["digest"], "inner")
             return keep(copies.groupBy("node").agg(F.first("text").alias("text")))
 
         labels = _connect(crowds, texts_of, shingle_words, threshold, keep)
@@ -133,16 +134,17 @@ def _profiles(rows: DataFrame, shingle_words: int, threshold: Threshold) -> Data
 
 def _crowds(profiles: DataFrame, nodes: DataFrame, keep: Keep) -> DataFrame:
     """A row per `leader` and `node`, with a bit in `bands` for each bucket that they share."""
-    distinct = profiles.where("n_shingles > 0").join(nodes, "node", "semi")
+    filled = profiles.where("n_shingles > 0").select("node", "keys")
+    distinct = keep(filled.join(_growing(nodes), "node", "semi"))
     entries = distinct.select("node", F.posexplode("keys").alias("band", "key"))
     buckets = entries.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     shared = keep(buckets.where("size > 1").drop("size"))
     members = (
-        lookup(entries, shared, ["key"], "inner")
+        lookup(entries, _growing(shared), ["key"], "inner")
         .groupBy("leader", "node")
         .agg(F.expr("bit_or(shiftleft(1L, band))").alias("bands"))
     )
-    return members.join(profiles.select("node", "n_shingles", "sketch"), "node")
+    return _growing(members).join(profiles.select("node", "n_shingles", "sketch"), "node")
 
 
 def _connect(
@@ -180,6 +182,11 @@ def _connect(
     return components(links, keep)
 
 
+def _growing(smaller_side: DataFrame) -> DataFrame:
+    """A side of a join that grows with the corpus: never broadcast, but no reason to sort texts."""
+    return smaller_side.hint("shuffle_hash")
+
+
 def _with_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     joined = nodes.join(labels, "node", "left")
     return joined.withColumn("label", F.coalesce("component", "node")).drop("component")
@@ -207,7 +214,8 @@ def _strays_against_all(crowds: DataFrame) -> DataFrame:
     """One cell for each tile of nodes outside a crowd's main component and each of its tiles."""
     counts = crowds.groupBy("leader", "label").count()
     main = counts.groupBy("leader").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    marked, stray = lookup(crowds, main, ["leader"], "inner"), F.col("label") != F.col("main")
+    hot, stray = find_hot_keys(crowds, ["leader"]), F.col("label") != F.col("main")
+    marked = lookup(crowds, main, ["leader"], "inner", hot)
     sizes = marked.groupBy("leader").agg(
         _tile_count(stray).alias("stray_tiles"), _tile_count(~stray).alias("main_tiles")
     )
@@ -215,7 +223,7 @@ def _strays_against_all(crowds: DataFrame) -> DataFrame:
     tile = F.when(stray, _tile_among("stray_tiles")).otherwise(strays + _tile_among("main_tiles"))
     met = F.sequence(F.lit(0), F.when(stray, strays + mains).otherwise(strays) - 1)
     return (
-        marked.join(sizes.where(strays > 0), "leader")
+        lookup(marked, sizes.where(strays > 0), ["leader"], "inner", hot)
         .withColumn("tile", tile)
         .withColumn("other", F.explode(met))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
