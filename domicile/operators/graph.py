@@ -5,27 +5,22 @@ formed, so a hub of any size costs only as much as its members. Every pass is wr
 shared checkpoint folder, and the loops run until nothing changes.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domicile.operators.joins import lookup
 from domicile.operators.lineage import Keep, intermediates, materialize
 from domicile.operators.skew import find_hot_keys
+from domicile.sources import files
 
 # The most edges that a task holds in memory at once.
 EDGES_PER_CHUNK = 1_000_000
 
-# Most searches end sooner than this, and never pay for finding the connected pieces.
-HOPS_BEFORE_SPLITTING = 12
-
 
 def connected_groups(memberships: DataFrame) -> DataFrame:
     """(`node`, `group_id`, `group_size`) for every node that shares a hub with another.
@@ -76,75 +71,33 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """(`node`, `hops`, `source`) for the distinct `sources` (`node`) and all nodes they reach.
 
     `hops` is the least number of shared hubs on a way to a source, and `source` the least one at
-    that distance. The state is the memberships of unfinished nodes, with a `source` on those just
-    reached. Each pass goes one hop further.
-
-    A search that goes on for long is following thin chains. What is left of the graph is then cut
-    into its connected pieces, and each piece that fits a task is searched to its end at once.
+    that distance. The shared hubs are stored once, as numbers. Each pass goes one hop further and
+    writes only the nodes it reaches. Links have no direction, so a neighbour of the frontier that
+    was reached before lies in the frontier or in the one before it.
     """
-    hot_hubs, hot_nodes = find_hot_keys(memberships, ["hub"]), find_hot_keys(memberships, ["node"])
-    reached, least_source = F.isnotnull("source"), F.min("source").alias("source")
-
-    def next_state(waiting: DataFrame, frontier: DataFrame) -> DataFrame:
-        return materialize(lookup(waiting, frontier, ["node"], hot=hot_nodes), "hops")
-
-    shared = memberships.groupBy("hub").count().where("count > 1")
-    origins = sources.select("node", F.col("node").alias("source"))
-    state = next_state(lookup(memberships, shared, ["hub"], "semi", hot_hubs), origins)
-    found, hops = [origins.withColumn("hops", F.lit(0))], 0
-    while not state.where(reached).isEmpty():
-        entered = state.where(reached).groupBy("hub").agg(least_source)
-        waiting = state.where(~reached).drop("source")
-        offers = lookup(waiting, entered, ["hub"], "inner", hot_hubs)
-        state, hops = next_state(waiting, offers.groupBy("node").agg(least_source)), hops + 1
-        found.append(state.where(reached).drop("hub").withColumn("hops", F.lit(hops)))
-        if hops % HOPS_BEFORE_SPLITTING == 0:
-            small, state = _split_off_small_pieces(state)
-            found.append(_search_pieces(small, hops))
-    return reduce(DataFrame.unionByName, found).select("node", "hops", "source").distinct()
-
-
-def _split_off_small_pieces(state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The memberships of the small pieces, with their `group_id`, and those of the large ones.
-
-    Pieces that the search has not entered can never be reached, and are in neither.
-    """
-    pieces = connected_groups(state.drop("source")).drop("group_size")
-    placed = materialize(lookup(state, pieces, ["node"], "inner"), "pieces")
-    sizes = placed.groupBy("group_id").agg(
-        F.count("*").alias("count"), (F.count("source") > 0).alias("entered")
-    )
-    sized = lookup(placed, sizes.where("entered"), ["group_id"], "inner")
-    small = F.col("count") <= EDGES_PER_CHUNK
-    return sized.where(small), sized.where(~small).select(*state.columns)
-
-
-def _search_pieces(pieces: DataFrame, hops_so_far: int) -> DataFrame:
-    """(`node`, `hops`, `source`) from a breadth-first search within each piece."""
-
-    def search(piece: pa.Table) -> pa.Table:
-        hubs_of, members, frontier = defaultdict(list), defaultdict(list), {}
-        for row in piece.to_pylist():
-            hubs_of[row["node"]].append(repr(row["hub"]))
-            members[repr(row["hub"])].append(row["node"])
-            if row["source"] is not None:
-                frontier[row["node"]] = row["source"]
-        found = {node: (hops_so_far, source) for node, source in frontier.items()}
-        # Nodes are queued in the order of their sources, so the least source arrives first.
-        queue = sorted(frontier, key=frontier.get)
-        for node in queue:
-            hops, source = found[node]
-            for other in chain.from_iterable(members.pop(hub, ()) for hub in hubs_of[node]):
-                if other not in found:
-                    found[other] = (hops + 1, source)
-                    queue.append(other)
-        kind = piece["node"].type
-        schema = pa.schema({"node": kind, "hops": pa.int32(), "source": kind})
-        rows = [dict(zip(schema.names, (node, *way))) for node, way in found.items()]
-        return pa.Table.from_pylist(rows, schema)
-
-    kind = pieces.schema["node"].dataType.simpleString()
-    return pieces.groupBy("group_id").applyInArrow(search, f"node {kind}, hops int, source {kind}")
+    spark, least_source = memberships.sparkSession, F.min("source").alias("source")
+    folder = files.work_folder(spark, "hops")
+
+    def stored(reached: DataFrame, hops: int) -> DataFrame:
+        reached.write.parquet(files.join(folder, f"hops={hops}"))
+        return spark.read.schema(reached.schema).parquet(files.join(folder, f"hops={hops}"))
+
+    with intermediates(spark, "links") as keep:
+        shared = memberships.groupBy("hub").count().where("count > 1")
+        numbers = keep(shared.select("hub", F.monotonically_increasing_id().alias("link")))
+        links = keep(lookup(memberships, numbers, ["hub"], "inner").drop("hub"))
+        hot_links, hot_nodes = find_hot_keys(links, ["link"]), find_hot_keys(links, ["node"])
+
+        hops = 0
+        frontier = behind = stored(sources.select("node", F.col("node").alias("source")), hops)
+        while not frontier.isEmpty():
+            left = lookup(links, frontier, ["node"], "inner", hot_nodes)
+            entered = left.groupBy("link").agg(least_source)
+            offers = lookup(links, entered, ["link"], "inner", hot_links).groupBy("node")
+            new = offers.agg(least_source).join(frontier.union(behind), "node", "anti")
+            hops += 1
+            frontier, behind = stored(new, hops), frontier
+    return spark.read.parquet(folder).select("node", F.col("hops").cast("int"), "source")
 
 
 def _relabel(coarse: DataFrame, fine: DataFrame) -> DataFrame:
@@ -185,6 +138,8 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.select("a", "b").union(edges.select("b", "a"))
     hot = find_hot_keys(both_ways, ["a"])
     neighbourhoods = both_ways.repartition("a", *([hot.salt(["b"])] if hot else []))
+    # The more of the graph a task sees, the more it shrinks, so none is left with a small part.
+    neighbourhoods = neighbourhoods.coalesce(8 * edges.count() // edges_per_chunk + 1)
     draws = {f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in "ab"}
     schema = both_ways.toDF("node", "root").schema
     return neighbourhoods.sortWithinPartitions("a").withColumns(draws).mapInPandas(shrink, schema)

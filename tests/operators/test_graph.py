@@ -37,9 +37,7 @@ def test_the_nearest_source_wins_and_the_least_among_equals(skewed_spark):
     assert bag(found) == bag(on_chain + [(node, 3, 1) for node in crowd])
 
 
-def test_a_long_chain_is_searched_at_once_while_a_large_piece_goes_on_by_hops(spark, monkeypatch):
-    monkeypatch.setattr(graph, "HOPS_BEFORE_SPLITTING", 3)
-    monkeypatch.setattr(graph, "EDGES_PER_CHUNK", 700)
+def test_a_long_chain_is_searched_from_both_ends_beside_a_busy_hub(spark):
     crowd = range(2000, 2800)
     memberships = chain(range(301)) + chain(range(1000, 1004))
     memberships += [(node, "agent") for node in (1003, *crowd)]
