@@ -3,8 +3,9 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,22 +13,24 @@ from domicile import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (plans, streaming)
 
-def queries() -> dict[str, Query]:
+
+def queries(packages: Sequence[ModuleType] = PACKAGES) -> dict[str, Query]:
     """The functions from `(spark, data_dir)` to a DataFrame, by name."""
     return {
         function.__name__: function
-        for function, signature in _public_functions()
+        for function, signature in _public_functions(packages)
         if list(signature.parameters)[:2] == ["spark", "data_dir"]
         and signature.return_annotation is DataFrame
     }
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(packages: Sequence[ModuleType] = PACKAGES) -> dict[str, Callable]:
     """The functions that take `spark` and otherwise only keyword arguments, by name."""
     return {
         function.__name__: function
-        for function, signature in _public_functions()
+        for function, signature in _public_functions(packages)
         if [p.name for p in signature.parameters.values() if p.kind != p.KEYWORD_ONLY] == ["spark"]
     }
 
@@ -38,8 +41,10 @@ def sql_for(query: Query) -> str | None:
     return path.read_text(encoding="utf-8") if path.exists() else None
 
 
-def _public_functions() -> Iterator[tuple[Callable, inspect.Signature]]:
-    for package in (plans, streaming):
+def _public_functions(
+    packages: Sequence[ModuleType],
+) -> Iterator[tuple[Callable, inspect.Signature]]:
+    for package in packages:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):

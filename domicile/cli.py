@@ -7,13 +7,15 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
 from domicile import catalog
 from domicile.functions.address_types import KindRules
+from domicile.plans.sync.images import OBJECTS, SourceObject
 from domicile.session import build_session
-from domicile.sources.stored import StoredTable
+from domicile.sources.stored import read_table
 
 # How to read an option for each annotation. Other arguments, such as transforms, are Python only.
 OPTION_TYPES = {
@@ -21,17 +23,25 @@ OPTION_TYPES = {
     str | None: {},
     int: {"type": int},
     int | None: {"type": int},
+    float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     datetime.datetime: {"type": datetime.datetime.fromisoformat},
     datetime.datetime | None: {"type": datetime.datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
+    str | SourceObject: {"choices": OBJECTS},
+    Sequence[str | SourceObject]: {"choices": OBJECTS, "nargs": "+"},
     Sequence[datetime.date]: {"type": datetime.date.fromisoformat, "nargs": "+"},
     KindRules: {"type": json.loads, "metavar": "JSON"},
+    dict[str, float] | None: {"type": json.loads, "metavar": "JSON"},
 }
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    packages: Sequence[ModuleType] = catalog.PACKAGES,
+) -> None:
+    options = vars(build_parser(packages).parse_args(argv))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("domicile").setLevel(logging.INFO)
 
@@ -44,12 +54,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(options["show"], truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = catalog.PACKAGES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="domicile")
     commands = parser.add_subparsers(required=True)
     groups = (
-        ("job", "Run a job on the paths given.", catalog.jobs()),
-        ("query", "Run a query on a data folder.", catalog.queries()),
+        ("job", "Run a job on the paths given.", catalog.jobs(packages)),
+        ("query", "Run a query on a data folder.", catalog.queries(packages)),
     )
     for group, purpose, functions in groups:
         choices = commands.add_parser(group, help=purpose).add_subparsers(
@@ -57,15 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for name, function in functions.items():
             _add_command(choices, name, function)
-    _add_command(commands, "read", read_stored_table)
+    _add_command(commands, "read", read_table)
     return parser
 
 
-def read_stored_table(spark: SparkSession, *, table: str):
-    """Show or export the current rows of a table that a job has stored."""
-    return StoredTable(spark, table).read()
-
-
 def _add_command(commands, name: str, function: Callable) -> None:
     description = inspect.getdoc(function)
     summary = description.splitlines()[0].replace("%", "%%")

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +12,32 @@ from domicile.sources import files
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_JOB_SCRATCH: ContextVar[str | None] = ContextVar("job_scratch", default=None)
+
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, into Parquet in the session's shared checkpoint folder.
 
     Unlike `checkpoint()`, this lets later steps prune columns and gives the optimizer true sizes.
-    The files stay, so use it for what a returned DataFrame reads, and `intermediates` otherwise.
+    The files stay for whoever reads the result, unless a job that `releases_intermediates` runs.
     """
-    return _written(rows, files.work_folder(rows.sparkSession, label))
+    path, scratch = files.work_folder(rows.sparkSession, label), _JOB_SCRATCH.get()
+    return _written(rows, files.join(scratch, path.rpartition("/")[2]) if scratch else path)
+
+
+def releases_intermediates(job: Callable) -> Callable:
+    """Decorates a job that returns only stored rows: what it materialized goes when it ends."""
+
+    @wraps(job)
+    def run(spark: SparkSession, **options):
+        with files.scratch_folder(spark, job.__name__) as folder:
+            outer = _JOB_SCRATCH.set(folder)
+            try:
+                return job(spark, **options)
+            finally:
+                _JOB_SCRATCH.reset(outer)
+
+    return run
 
 
 @contextmanager

@@ -56,9 +56,14 @@ def upsert(
     return update_matched(target, source, key, columns).unionByName(inserted)
 
 
+def delete_matched(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The target without the rows whose key is in `source`, which has one row per key."""
+    return lookup(target, source.select(*key), key, "anti").select(*target.columns)
+
+
 def replace_matched(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like `upsert`, but one source row takes the place of all target rows with its key."""
-    kept = lookup(target, source.select(*key), key, "anti").withColumn("action", F.lit(KEPT))
+    kept = delete_matched(target, source, key).withColumn("action", F.lit(KEPT))
     known = target.select(*key).distinct().withColumn("action", F.lit(UPDATED))
     incoming = source.join(known, list(key), "left").fillna({"action": INSERTED})
     return kept.unionByName(incoming).select(*target.columns, "action")

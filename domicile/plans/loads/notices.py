@@ -8,7 +8,7 @@ from domicile.functions.logic import first_label, holds
 from domicile.functions.times import end_or_open, is_open, time_text
 from domicile.operators.extremes import last_per_key
 from domicile.operators.joins import lookup
-from domicile.operators.lineage import materialize
+from domicile.operators.lineage import materialize, releases_intermediates
 from domicile.operators.merge import INSERTED, KEPT
 from domicile.operators.timelines import SO_FAR, Timeline, along_timelines, greatest
 from domicile.plans.history.changes import dated
@@ -104,6 +104,7 @@ def merge_notices(versions: DataFrame, applied: DataFrame, bases: DataFrame) ->
     return past.unionByName(current.drop("closes_at")).unionByName(added)
 
 
+@releases_intermediates
 def apply_notices(
     spark: SparkSession, *, notices: str, versions: str, outcomes: str, initial: str | None = None
 ) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from domicile.functions.csv_records import parse_record
 from domicile.functions.logic import first_label
 from domicile.functions.times import strict_time, time_text
-from domicile.operators.lineage import materialize
+from domicile.operators.lineage import materialize, releases_intermediates
 from domicile.operators.merge import one_row_per_key, replace_matched
+from domicile.sources.buckets import BucketedTable
 from domicile.sources.csv_files import read_lines
 from domicile.sources.files import work_folder
 from domicile.sources.stored import StoredTable
@@ -58,9 +59,7 @@ def ingest_register_files(
     A file that is loaded again takes the place of its earlier load. Returns every line's status.
     """
     checked = _check_and_quarantine(spark, lines, quarantine, raw)
-    StoredTable(spark, output).upsert(
-        register_rows(checked), ["file_name"], clear=_files(checked), hidden=ORIGIN
-    )
+    _store_by_file(output, register_rows(checked), checked, hidden=ORIGIN)
     return checked.drop("line_text")
 
 
@@ -74,6 +73,7 @@ def address_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_intermediates
 def merge_register_files(
     spark: SparkSession,
     *,
@@ -112,12 +112,13 @@ def _check_and_quarantine(spark: SparkSession, lines: str, quarantine: str, raw:
     checked = materialize(check_lines(numbered), "checked-lines")
     reason = F.col("status").alias("reason")
     rejected = checked.where(~_is_ok()).select(*ORIGIN, "line_text", reason)
-    StoredTable(spark, quarantine).upsert(rejected, ["file_name"], clear=_files(checked))
+    _store_by_file(quarantine, rejected, checked, hidden=[])
     return checked
 
 
-def _files(checked: DataFrame) -> DataFrame:
-    return checked.select("file_name").distinct()
+def _store_by_file(path: str, rows: DataFrame, checked: DataFrame, hidden: list[str]) -> None:
+    table = BucketedTable(rows.sparkSession, path, ["file_name"], clustered=True, hidden=hidden)
+    table.upsert(rows, ["file_name"], clear=checked)
 
 
 def _is_ok() -> Column:

@@ -7,7 +7,7 @@ from domicile.functions.logic import first_label
 from domicile.functions.times import open_end, time_text
 from domicile.operators.extremes import most_frequent
 from domicile.operators.joins import lookup
-from domicile.operators.lineage import materialize
+from domicile.operators.lineage import materialize, releases_intermediates
 from domicile.operators.timelines import COPIES, Timeline, along_timelines
 from domicile.plans.history.changes import dated
 from domicile.sources.files import work_folder
@@ -62,6 +62,7 @@ def left_out(versions: DataFrame, rechained: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason")).drop("survivor")
 
 
+@releases_intermediates
 def repair_versions(
     spark: SparkSession, *, versions: str, output: str, quarantine: str
 ) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Processing alerts in disjoint batches, with an audit log that a restart can rely on."""
+"""Processing a source table in disjoint batches, with an audit log that a restart can rely on."""
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domicile.functions.logic import first_label, holds, quotient
@@ -15,16 +17,18 @@ from domicile.plans.sync.images import (
     ALERT_OBJECT,
     CASE_OBJECT,
     KEY,
-    Transform,
-    process_alerts,
+    OBJECTS,
+    SourceObject,
+    source_object,
 )
-from domicile.sources.changes import ChangeSource, FileSource, ScnRange, open_source
+from domicile.sources.buckets import BucketedTable
+from domicile.sources.changes import ChangeSource, FileSource, ScnRange, open_source, within
 from domicile.sources.files import work_folder
 from domicile.sources.stored import StoredTable
 from domicile.sources.tables import ALERTS, BATCH_AUDIT, CASES
 
 START, END = "batch_start_scn", "batch_end_scn"
-SUCCESS, EMPTY = "SUCCESS", "EMPTY"
+SUCCESS, EMPTY, FAILED = "SUCCESS", "EMPTY", "FAILED"
 
 # What this job writes as JSON into the audit table's `stats`.
 STATS_SCHEMA = "row_count long, min_scn long, max_scn long, processed_sum long"
@@ -45,23 +49,40 @@ def not_done(rows: DataFrame, batches: Batches, attempts: DataFrame) -> DataFram
     return step_lookup(rows, reach, START, "_done_until").where(~done).drop("_done_until")
 
 
-def audit_rows(batches: DataFrame, processed: DataFrame, job_id: str) -> DataFrame:
-    """One audit row for each of `batches`, also for those without a processed alert."""
-    figures = processed.groupBy(START).agg(
-        F.count("*").alias("row_count"),
-        F.min("scn").alias("min_scn"),
-        F.max("scn").alias("max_scn"),
-        F.sum("processed_column_alert").alias("processed_sum"),
-    )
+def audit_rows(batches: DataFrame, object_name: str, job_id: str, status: Column) -> DataFrame:
+    """One audit row for each of `batches`. Their columns beside the bounds become its stats."""
+    figures = batches.drop(START, END).columns
     logged = {
         "job_id": F.lit(job_id),
-        "object_name": F.lit(ALERT_OBJECT),
+        "object_name": F.lit(object_name),
         "batch_dttm": F.localtimestamp(),
-        "stats": json_object(*figures.columns[1:]),
-        "status": first_label({EMPTY: F.col("row_count") == 0}, SUCCESS),
+        "stats": json_object(*figures),
+        "status": status,
     }
-    counted = batches.join(figures, START, "left").fillna({"row_count": 0})
-    return BATCH_AUDIT.conform(counted.withColumns(logged))
+    return BATCH_AUDIT.conform(batches.withColumns(logged))
+
+
+def completed() -> Column:
+    """The status of a batch that was stored, by its `row_count`."""
+    return first_label({EMPTY: F.col("row_count") == 0}, SUCCESS)
+
+
+@contextmanager
+def logging_failure(
+    log: StoredTable, batches: DataFrame, object_name: str, job_id: str
+) -> Iterator[None]:
+    """If the block raises, log all `batches` as failed, so that they are seen and done again."""
+    try:
+        yield
+    except Exception as error:
+        # An error's text may quote rows or credentials, so only its kind is logged.
+        failed = batches.withColumn("error", F.lit(type(error).__name__))
+        log.append(audit_rows(failed, object_name, job_id, F.lit(FAILED)))
+        raise
+
+
+def new_job_id() -> str:
+    return f"run-{uuid.uuid4().hex[:8]}"
 
 
 def with_stats(audit: DataFrame) -> DataFrame:
@@ -70,7 +91,7 @@ def with_stats(audit: DataFrame) -> DataFrame:
     return parsed.select("job_id", "object_name", START, END, "batch_dttm", "stats.*", "status")
 
 
-def process_alert_batches(
+def process_batches(
     spark: SparkSession,
     *,
     source: str,
@@ -81,30 +102,42 @@ def process_alert_batches(
     resume: bool = True,
     batch_size: int = DEFAULT_BATCH_SIZE,
     start_scn: int = 0,
-    transform: Transform = process_alerts,
+    subject: str | SourceObject = ALERT_OBJECT,
 ) -> DataFrame:
-    """Process the alerts up to the high-water mark, then log and return one audit row per batch.
+    """Process an object up to the high-water mark, then log and return one audit row per batch.
 
     With `resume`, only batches that the audit log does not show as done are run. A batch's rows
     take the place of whatever an earlier attempt wrote for it, and are stored before it is logged.
-    `transform` adds `processed_column_alert` and keeps `scn` and `batch_start_scn`.
+    If reading, processing or storing fails, the batches are logged as FAILED.
     """
-    database, log = open_source(spark, source), StoredTable(spark, audit, initial_audit)
-    processed, grid = StoredTable(spark, output), {"start_scn": start_scn, "batch_size": batch_size}
+    name, table, transform, measure = source_object(subject)
+    database, log = open_source(spark, source, batch_size), StoredTable(spark, audit, initial_audit)
+    processed = BucketedTable(spark, output, [START], clustered=True)
+    grid = {"object_name": name, "start_scn": start_scn, "batch_size": batch_size}
     if processed.progress("grid") not in (None, grid):
         raise ValueError(f"{output} holds batches cut with {processed.progress('grid')}")
 
+    job_id = job_id or new_job_id()
     batches = Batches(database.high_water_mark(), batch_size, start_scn)
-    due = batches.to_frame(spark)
+    due, ranges, attempts = batches.to_frame(spark), [batches.span], None
     if resume and log.exists():
-        attempts = log.read().where(F.col("object_name") == ALERT_OBJECT)
+        attempts = log.read().where(F.col("object_name") == name)
         due = not_done(due, batches, attempts)
-        nearby = database.read(ALERTS, *_covering_ranges(due, batches))
-        alerts = not_done(batches.assign(nearby), batches, attempts)
-    else:
-        alerts = batches.assign(database.read(ALERTS, batches.span))
-    written = processed.upsert(transform(alerts), [START], clear=due, progress={"grid": grid})
-    return log.append(audit_rows(due, written, job_id or f"run-{uuid.uuid4().hex[:8]}"))
+        ranges = _covering_ranges(due, batches)
+    with logging_failure(log, due, name, job_id):
+        rows = batches.assign(database.read(table, *ranges))
+        rows = rows if attempts is None else not_done(rows, batches, attempts)
+        processed.upsert(transform(rows), [START], clear=due, progress={"grid": grid})
+
+    written = processed.read().where(within(ranges))
+    figures = written.groupBy(START).agg(
+        F.count("*").alias("row_count"),
+        F.min("scn").alias("min_scn"),
+        F.max("scn").alias("max_scn"),
+        F.sum(measure).alias("processed_sum"),
+    )
+    counted = due.join(figures, START, "left").fillna({"row_count": 0})
+    return log.append(audit_rows(counted, name, job_id, completed()))
 
 
 def _covering_ranges(due: DataFrame, batches: Batches) -> list[ScnRange]:
@@ -117,12 +150,12 @@ def _covering_ranges(due: DataFrame, batches: Batches) -> list[ScnRange]:
 def audited_alert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit rows of a first run over all alerts."""
     output, audit = work_folder(spark, "processed-alerts"), work_folder(spark, "batch-audit")
-    return with_stats(process_alert_batches(spark, source=data_dir, output=output, audit=audit))
+    return with_stats(process_batches(spark, source=data_dir, output=output, audit=audit))
 
 
 def audited_alert_batches_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that a restart from the audit log runs, with their earlier attempts."""
-    logged = process_alert_batches(
+    logged = process_batches(
         spark,
         source=data_dir,
         output=work_folder(spark, "processed-alerts"),
@@ -139,15 +172,14 @@ def audited_alert_batches_resume(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def uncovered_ranges(audit: DataFrame, high: int) -> DataFrame:
+def uncovered_ranges(audit: DataFrame, high: int, objects: Sequence[str]) -> DataFrame:
     """Per object, the runs of change numbers from 0 to `high` that no finished attempt covers."""
-    objects = [ALERT_OBJECT, CASE_OBJECT]
     start, end = F.col(START), F.col(END)
     covered = finished(audit).where(
-        F.col("object_name").isin(objects) & (start <= end) & (start <= high)
+        F.col("object_name").isin(*objects) & (start <= end) & (start <= high)
     )
     past_the_mark = audit.sparkSession.range(high + 1, high + 2, numPartitions=1).select(
-        F.explode(F.lit(objects)), "id", "id"
+        F.explode(F.lit(list(objects))), "id", "id"
     )
     spans = covered.select("object_name", START, F.least(end, F.lit(high)).alias(END))
     marked = with_covered_until(spans.union(past_the_mark), ["object_name"], START, END)
@@ -162,7 +194,7 @@ def uncovered_ranges(audit: DataFrame, high: int) -> DataFrame:
 def waiting_in_gaps(audit: DataFrame, source: ChangeSource) -> DataFrame:
     """The uncovered ranges, with the number of source rows and keys that wait in each."""
     high = source.high_water_mark()
-    gaps = materialize(uncovered_ranges(audit, high), "audit-gaps")
+    gaps = materialize(uncovered_ranges(audit, high, list(OBJECTS)), "audit-gaps")
 
     def waiting(name: str, rows: DataFrame) -> DataFrame:
         own = gaps.where(F.col("object_name") == name).withColumnRenamed("gap_start_scn", "scn")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from domicile.functions.logic import quotient
 from domicile.functions.search import long_array, rank_in
 from domicile.operators.batches import DEFAULT_BATCH_SIZE
-from domicile.operators.lineage import materialize
+from domicile.operators.lineage import intermediates
 from domicile.plans.sync.images import is_alert, read_images
 from domicile.plans.sync.target import last_processed_scn
+from domicile.sources.buckets import BucketedTable
 from domicile.sources.changes import FileSource, open_source
 from domicile.sources.files import work_folder
 from domicile.sources.stored import StoredTable
@@ -28,17 +29,18 @@ def land_new_images(
 ) -> DataFrame:
     """Land the alert and case images committed after the target's greatest stamp.
 
-    The landing table is partitioned by object and keyed by image, so a rerun lands nothing twice.
+    The landing table is partitioned by object. Images that are already there are not landed again,
+    nor returned.
     """
-    database = open_source(spark, source)
+    database = open_source(spark, source, batch_size)
     done = last_processed_scn(StoredTable(spark, target, initial).read())
     low = 0 if done is None else done + 1
     images = read_images(database, (low, database.high_water_mark())).distinct()
     numbered = images.withColumn("batch_no", quotient(F.col("scn") - low, batch_size + 1))
-    landed = StoredTable(spark, landing).upsert(
-        numbered, ["object_name", "record_id", "scn"], partition_by=["object_name"]
-    )
-    return landed.select(*numbered.columns)
+    table, identity = StoredTable(spark, landing), ["object_name", "record_id", "scn"]
+    landed = table.read(or_empty=numbered.schema).where(F.col("scn") >= low)
+    new = numbered.join(landed, identity, "anti").select(*numbered.columns)
+    return table.append(new, partition_by=["object_name"])
 
 
 def scn_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +65,15 @@ def combine_states(states: DataFrame) -> DataFrame:
 
 
 def alert_states(alerts: DataFrame) -> DataFrame:
-    """Each alert's newest image, with its first change number and its number of images."""
-    single = {"first_scn": F.col("scn"), "image_count": F.lit(1)}
-    return combine_states(alerts.distinct().withColumns(single))
+    """Each alert's newest image, with its first change number and its number of images.
+
+    Images are counted on their two key columns, so each task shuffles only one whole row per alert.
+    """
+    newest = alerts.groupBy("alert_id").agg(F.max_by(F.struct(*ALERT_IMAGE), "scn").alias("image"))
+    counts = alerts.groupBy("alert_id").agg(
+        F.min("scn").alias("first_scn"), F.count_distinct("scn").alias("image_count")
+    )
+    return newest.select("alert_id", "image.*").join(counts, "alert_id")
 
 
 def replicate_alerts(
@@ -73,20 +81,22 @@ def replicate_alerts(
 ) -> DataFrame:
     """Bring a one-row-per-alert replica up to the high-water mark, or to `up_to_scn` if lower.
 
-    Only change numbers after the last applied one are read, and only the alerts they touch are
+    Only change numbers after the last applied one are read, and only the buckets they touch are
     written. The new position is saved with them.
     """
-    database, table = open_source(spark, source), StoredTable(spark, replica)
+    database, table = open_source(spark, source), BucketedTable(spark, replica, ["alert_id"])
     applied, high = table.progress("applied_scn"), database.high_water_mark()
     high = high if up_to_scn is None else min(high, up_to_scn)
     low = 0 if applied is None else max(applied + 1, 0)
     if table.exists() and low > high:
         return table.read()
     states = alert_states(database.read(ALERTS, (low, high)))
-    if table.exists():
-        arrived = materialize(states, "alert-states")
-        states = combine_states(table.read().join(arrived, "alert_id", "semi").unionByName(arrived))
-    table.upsert(states, ["alert_id"], progress={"applied_scn": high})
+    with intermediates(spark, "alert-states") as keep:
+        if table.exists():
+            arrived = keep(states)
+            known = table.near(arrived).join(arrived, "alert_id", "semi")
+            states = keep(combine_states(known.unionByName(arrived)))
+        table.upsert(states, ["alert_id"], progress={"applied_scn": high})
     return table.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domicile.sources.changes import ChangeSource, ScnRange
-from domicile.sources.tables import ALERTS, CASES
+from domicile.sources.tables import ALERTS, CASES, Table
 
 ALERT_OBJECT, CASE_OBJECT = "ALERTS", "CASES"
 
@@ -29,6 +29,26 @@ def process_cases(cases: DataFrame) -> DataFrame:
     return cases.withColumn("processed_column_case", score + 10)
 
 
+class SourceObject(NamedTuple):
+    """A table that is processed in batches: `transform` adds the whole number `measure` to it."""
+
+    name: str
+    table: Table
+    transform: Transform
+    measure: str
+
+
+OBJECTS = {
+    ALERT_OBJECT: SourceObject(ALERT_OBJECT, ALERTS, process_alerts, "processed_column_alert"),
+    CASE_OBJECT: SourceObject(CASE_OBJECT, CASES, process_cases, "processed_column_case"),
+}
+
+
+def source_object(wanted: str | SourceObject) -> SourceObject:
+    """One of the `OBJECTS` by its name, or any other as it is described."""
+    return OBJECTS[wanted] if isinstance(wanted, str) else wanted
+
+
 class Processing(NamedTuple):
     """The transforms that derive the two measures. Pass others to sync other values."""
 

@@ -7,14 +7,13 @@ from domicile.plans.sync.diagnostics import batch_pairs, batched_source
 from domicile.plans.sync.images import process_alerts, process_cases, read_images
 from domicile.plans.sync.target import merge_batches, stamp_progress
 from domicile.sources.changes import ChangeSource
-from domicile.sources.files import work_folder
-from domicile.sources.stored import StoredTable
+from domicile.sources.stored import read_table
 from domicile.sources.tables import ALERTS, CASES, SYNC_TARGET
 
 
 def opened_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target as the sync finds it when it opens it as a stored table."""
-    return StoredTable(spark, work_folder(spark, "sync-target"), SYNC_TARGET.path(data_dir)).read()
+    """The target as the sync finds it when it opens it by its path."""
+    return read_table(spark, table=SYNC_TARGET.path(data_dir))
 
 
 def processed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def sync_target(
     read again. Updates and stamps are saved together: once, or after every `batches_per_commit`
     batches so that a long backfill keeps its progress.
     """
-    database, table = open_source(spark, source), StoredTable(spark, target, initial)
+    database, table = open_source(spark, source, batch_size), StoredTable(spark, target, initial)
     batches = Batches(database.high_water_mark(), batch_size, start_scn, overlapping=True)
     if resume:
         batches = batches.ending_above(last_processed_scn(table.read()))
@@ -86,7 +86,7 @@ def sync_catalog_table(
     processing: Processing = Processing(),
 ) -> None:
     """Like `sync_target`, as one MERGE into a table whose format supports it, such as Delta."""
-    database = open_source(spark, source)
+    database = open_source(spark, source, batch_size)
     batches = Batches(database.high_water_mark(), batch_size, start_scn, overlapping=True)
     if resume:
         batches = batches.ending_above(last_processed_scn(spark.table(table)))

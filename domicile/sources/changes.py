@@ -1,13 +1,13 @@
 """Sources of row images ordered by a system change number (SCN): a database, or files."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from domicile.functions.logic import any_of
+from domicile.operators.batches import DEFAULT_BATCH_SIZE
 from domicile.sources.tables import SCN_MARKS, Table
 
 # Inclusive first and last change number.
@@ -34,14 +34,12 @@ class FileSource:
 
     def read(self, table: Table, *ranges: ScnRange) -> DataFrame:
         """The rows of `table` whose scn lies in any of `ranges`, each once."""
-        tests = [F.col("scn").between(low, high) for low, high in merge_ranges(ranges)]
-        wanted = reduce(operator.or_, tests, F.lit(False))
-        return table.load(self.spark, self.data_dir).where(wanted)
+        return table.load(self.spark, self.data_dir).where(within(ranges))
 
 
 @dataclass(frozen=True)
 class JdbcSource:
-    """A database, read over about `connections` parallel range queries.
+    """A database, read over `connections` in requests of at most `max_width` change numbers.
 
     `tables` maps our table names to the database's where they differ; `scn_marks` may be any
     table or view with a `current_scn` column. `options` go to Spark's JDBC reader.
@@ -52,6 +50,7 @@ class JdbcSource:
     options: dict[str, str] = field(default_factory=dict, repr=False)
     tables: dict[str, str] = field(default_factory=dict)
     connections: int = 16
+    max_width: int = DEFAULT_BATCH_SIZE + 1
 
     def high_water_mark(self) -> int:
         """The database's current change number."""
@@ -60,13 +59,26 @@ class JdbcSource:
 
     def read(self, table: Table, *ranges: ScnRange) -> DataFrame:
         """The rows of `table` whose scn lies in any of `ranges`, each once."""
-        pieces = split_ranges(ranges, self.connections)
-        predicates = [f"scn BETWEEN {low} AND {high}" for low, high in pieces] or ["1 = 0"]
+        query = f"(SELECT MIN(scn) AS oldest FROM {self._name(table)}) images"
+        [(oldest,)] = self.spark.read.jdbc(self.url, query, properties=self.options).collect()
+        predicates = self.predicates(ranges, int(oldest)) if oldest is not None else []
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true"} | self.options
         rows = self.spark.read.jdbc(
-            self.url, self._name(table), predicates=predicates, properties=options
+            self.url, self._name(table), predicates=predicates or ["1 = 0"], properties=options
         )
-        return rows.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in table.schema])
+        declared = [F.col(c.name).cast(c.dataType).alias(c.name) for c in table.schema]
+        return rows.select(declared).coalesce(self.connections)
+
+    def predicates(self, ranges: Sequence[ScnRange], oldest: int) -> list[str]:
+        """One for each request. None reaches across the end of a range, or ends before `oldest`.
+
+        Each connection takes a stretch of the list, so neighbours are dealt out in turn: a busy
+        stretch of change numbers is then shared by all.
+        """
+        live = [(_first_needed(low, oldest, self.max_width), high) for low, high in ranges]
+        pieces = split_ranges(live, self.connections, self.max_width)
+        turns = (pieces[first :: self.connections] for first in range(self.connections))
+        return [f"scn BETWEEN {low} AND {high}" for turn in turns for low, high in turn]
 
     def _name(self, table: Table) -> str:
         return self.tables.get(table.name, table.name)
@@ -75,7 +87,9 @@ class JdbcSource:
 ChangeSource = FileSource | JdbcSource
 
 
-def open_source(spark: SparkSession, location: str) -> ChangeSource:
+def open_source(
+    spark: SparkSession, location: str, batch_size: int = DEFAULT_BATCH_SIZE
+) -> ChangeSource:
     """Open a `jdbc:` URL, configured by the `spark.domicile.jdbc.*` settings, or a data folder."""
     if not str(location).startswith("jdbc:"):
         return FileSource(spark, location)
@@ -86,7 +100,12 @@ def open_source(spark: SparkSession, location: str) -> ChangeSource:
 
     connections = int(settings.get(JDBC_CONNECTIONS_SETTING, JdbcSource.connections))
     options, tables = under(JDBC_OPTION_PREFIX), under(JDBC_TABLE_PREFIX)
-    return JdbcSource(spark, location, options, tables, connections)
+    return JdbcSource(spark, location, options, tables, connections, batch_size + 1)
+
+
+def within(ranges: Sequence[ScnRange]) -> Column:
+    """Whether a row's scn lies in any of `ranges`."""
+    return any_of([F.lit(False), *(F.col("scn").between(*one) for one in merge_ranges(ranges))])
 
 
 def merge_ranges(ranges: Sequence[ScnRange]) -> list[ScnRange]:
@@ -100,16 +119,26 @@ def merge_ranges(ranges: Sequence[ScnRange]) -> list[ScnRange]:
     return merged
 
 
-def split_ranges(ranges: Sequence[ScnRange], pieces: int) -> list[ScnRange]:
-    """The same numbers as about `pieces` disjoint ranges of equal width."""
-    merged = merge_ranges(ranges)
-    numbers = sum(high - low + 1 for low, high in merged)
-    width = -(-numbers // pieces)
-    return [
-        (start, min(start + width - 1, high))
-        for low, high in merged
-        for start in range(low, high + 1, width)
-    ]
+def split_ranges(ranges: Sequence[ScnRange], pieces: int, max_width: int) -> list[ScnRange]:
+    """The same numbers in ascending, disjoint ranges, about `pieces` of them or more.
+
+    Each range is cut after every `max_width` numbers, and these batches further if they are few.
+    """
+    batches, reached = [], None
+    for low, high in sorted(ranges):
+        batches += _cut(low if reached is None else max(low, reached + 1), high, max_width)
+        reached = batches[-1][1] if batches else None
+    width = -(-sum(high - low + 1 for low, high in batches) // pieces)
+    return [piece for batch in batches for piece in _cut(*batch, width)]
+
+
+def _cut(low: int, high: int, width: int) -> list[ScnRange]:
+    return [(start, min(start + width - 1, high)) for start in range(low, high + 1, width)]
+
+
+def _first_needed(low: int, oldest: int, width: int) -> int:
+    """`low`, advanced by the whole batches that lie before the table's oldest row."""
+    return low + max(oldest - low, 0) // width * width
 
 
 def _greatest_mark(marks: DataFrame) -> int:

@@ -1,7 +1,6 @@
 """Small files and work folders on whatever file system the session can reach."""
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,13 +19,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh path under the shared folder that `spark.checkpoint.dir` names.
 
     A cluster must name one, since a folder on one machine can be neither seen by nor recovered on
-    the others. Only a session that is a single process may leave it unset.
+    the others. A session that is a single process may leave it unset and use its warehouse.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root and not re.fullmatch(r"local(\[.*])?", context.master):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return join(root or tempfile.gettempdir(), "domicile", f"{label}-{uuid.uuid4().hex}")
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
+    return join(root, "domicile", f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -64,6 +64,25 @@ def names_in(spark: SparkSession, path: str) -> set[str]:
     return {entry.getPath().getName() for entry in entries}
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The Parquet files in a folder and in its partition folders, relative to it."""
+    found = []
+    for name in sorted(names_in(spark, folder)):
+        if "=" in name:
+            found += [join(name, inner) for inner in data_files(spark, join(folder, name))]
+        elif name.endswith(".parquet"):
+            found.append(name)
+    return found
+
+
+def rename(spark: SparkSession, origin: str, target: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    system, location = _resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_resolve(spark, origin)[1], location):
+        raise OSError(f"cannot rename {origin} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     stream = system.open(location)
@@ -92,5 +111,5 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path object for `path`. PySpark has no public call for this."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

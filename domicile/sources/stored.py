@@ -1,31 +1,25 @@
-"""Parquet tables that jobs can rewrite safely.
+"""Publishing plain Parquet folders so that a job can read what it replaces, and stop halfway.
 
-Overwriting a Parquet folder destroys it first, so a job can neither read what it replaces nor
-stop halfway. Here every write goes to a new folder under `parts/`, and counts only once a small
-numbered file under `versions/` lists it. A stop at any point leaves the last version readable.
-Nothing is ever deleted. A table has one writer at a time.
+Overwriting a folder destroys it first. Here rows are written beside it, under `<path>.staging`,
+and then renamed into place together with the job's progress. The renames are noted before they
+begin, and whoever opens the table next finishes them, so a write takes effect wholly or not at
+all. Replaced files are left in the staging folder, which may be emptied after any finished run.
+A table has one writer at a time.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from domicile.operators.joins import lookup
 from domicile.sources import files
 
-# A table with more parts than this is rewritten as one. Upserted parts cost a reader more.
-MAX_UPSERTED_PARTS = 16
-MAX_APPENDED_PARTS = 1024
-
-_CLEARED = "_cleared"
+# Holds the schema and the progress. Parquet readers skip names that begin with an underscore.
+NOTES = "_progress.json"
 
 log = logging.getLogger(__name__)
 
@@ -37,25 +31,13 @@ class Delivery(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    parts: Sequence[str] = ()
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    hidden: Sequence[str] = ()
-    progress: dict = field(default_factory=dict)
-
-    def has_taken(self, delivery: Delivery | None) -> bool:
-        return bool(delivery) and self.progress.get(delivery.stream_id, -1) >= delivery.number
+def read_table(spark: SparkSession, *, table: str, format: str = "parquet") -> DataFrame:
+    """Read the table at a path, in any format that the session knows, such as Delta."""
+    return spark.read.format(format).load(table)
 
 
 class StoredTable:
-    """A table kept in a folder.
-
-    If the folder holds nothing yet, the plain Parquet table at `initial` becomes its first
-    version, in place and without a copy.
+    """The Parquet table at `path`. While nothing is there, that at `initial` stands in for it.
 
     The writing methods return the rows they wrote, read back from the files. Their `progress`
     is a dict of notes, such as the last change number applied, saved together with the rows.
@@ -63,35 +45,30 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: str | None = None):
-        self.spark = spark
-        self.path = str(path)
-        if self.exists():
-            return
-        if files.names_in(spark, self.path) - {"parts", "versions"}:
-            raise ValueError(f"{self.path} holds other files; to start from them, pass `initial`")
-        if initial is not None:
-            schema = spark.read.parquet(initial).schema.jsonValue()
-            self._commit(_Version(schema=schema, parts=[files.qualified(spark, initial)]))
+        self.spark, self.path, self.initial = spark, files.join(path), initial
+        self._pending = f"{self.path}.staging/pending.json"
+        self._finish_renames()
 
     def exists(self) -> bool:
-        return self._has_version(1)
+        return self._location() is not None
 
     def progress(self, name: str):
         """The last value noted under `name`, or None."""
-        return self._latest().progress.get(name)
+        return self._notes().get("progress", {}).get(name)
 
-    def folders(self) -> list[str]:
-        """The Parquet folders of the current version. Other folders in `parts/` may be expired."""
-        return [self._folder(part) for part in self._latest().parts]
+    def has_taken(self, delivery: Delivery | None) -> bool:
+        last = delivery and self.progress(delivery.stream_id)
+        return last is not None and last >= delivery.number
 
     def read(self, or_empty: StructType | None = None) -> DataFrame:
         """The current rows. A table never written raises, or is empty with the schema given."""
-        version = self._latest()
-        if version.schema is None:
-            if or_empty is None:
-                raise FileNotFoundError(f"no stored table at {self.path}")
-            return self._empty(or_empty)
-        return self._rows(version).drop(*version.hidden)
+        if notes := self._notes():
+            return self._read_folders([self.path]).drop(*notes["hidden"])
+        if location := self._location():
+            return read_table(self.spark, table=location)
+        if or_empty is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self._read_files([], or_empty)
 
     def replace(
         self,
@@ -102,114 +79,82 @@ class StoredTable:
         progress: dict | None = None,
     ) -> DataFrame:
         """Make `rows` the whole table."""
-        layout = {"key": (), "partition_by": partition_by, "hidden": hidden}
-        return self._add_part(replace(self._latest(), parts=(), **layout), rows, progress)
+        staged = self._stage(rows, partition_by, hidden, progress)
+        aside = [(self.path, f"{staged}.replaced")] if files.exists(self.spark, self.path) else []
+        self._rename(staged, [*aside, (staged, self.path)])
+        return self._read_files([self.path], rows.schema)
 
     def append(
-        self, rows: DataFrame, *, progress: dict | None = None, delivery: Delivery | None = None
-    ) -> DataFrame:
-        """Add `rows` to the table."""
-        version = self._latest()
-        if version.key or version.partition_by:
-            raise ValueError(f"cannot append to the keyed or partitioned table {self.path}")
-        return self._add_part(version, rows, progress, delivery)
-
-    def upsert(
         self,
         rows: DataFrame,
-        key: Sequence[str],
         *,
-        clear: DataFrame | None = None,
         partition_by: Sequence[str] = (),
+        replacing: Sequence[str] = (),
         hidden: Sequence[str] = (),
         progress: dict | None = None,
         delivery: Delivery | None = None,
     ) -> DataFrame:
-        """Replace all stored rows of each key in `rows`, writing nothing for the other keys.
-
-        A key may have any number of rows. Keys in `clear` lose their stored rows even if `rows`
-        has none for them. Null keys replace nothing.
-        """
-        version = self._latest()
-        if len(version.parts) > 1 and list(version.key) != list(key):
-            raise ValueError(f"{self.path} is not kept by upserts on {list(key)}")
-        if clear is not None:
-            cleared = clear.select(*key, F.lit(True).alias(_CLEARED))
-            rows = rows.unionByName(cleared, allowMissingColumns=True)
-        version = replace(version, key=key, partition_by=partition_by, hidden=hidden)
-        written = self._add_part(version, rows, progress, delivery)
-        return written if clear is None else written.where(F.isnull(_CLEARED)).drop(_CLEARED)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as a single part."""
-        version = self._latest()
-        self._add_part(replace(version, parts=()), self._rows(version), progress=None)
-
-    def _rows(self, version: _Version) -> DataFrame:
-        """All parts together or, in an upserted table, each key's rows in its last part."""
-        schema = StructType.fromJson(version.schema)
-        columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add(_CLEARED, "boolean"))
-        folders = [self._folder(part) for part in version.parts]
-        if version.key and len(folders) > 1:
-            rows = _last_mentions([reader.parquet(folder) for folder in folders], version.key)
-        else:
-            rows = reader.parquet(*folders)
-        return (rows.where(F.isnull(_CLEARED)) if version.key else rows).select(*columns)
-
-    def _add_part(
+        """Add `rows` to the table, in place of the partition folders named in `replacing`."""
+        if self.has_taken(delivery):
+            return self._read_files([], rows.schema)
+        progress = (progress or {}) | dict([delivery] if delivery else [])
+        if not self.exists():
+            return self.replace(rows, partition_by=partition_by, hidden=hidden, progress=progress)
+        if not self._notes():
+            self.replace(self.read(), partition_by=partition_by)
+        staged = self._stage(rows, partition_by, hidden, progress)
+        added, table = files.data_files(self.spark, staged), self.path
+        old = [name for name in (*replacing, NOTES) if files.exists(self.spark, f"{table}/{name}")]
+        aside = [(f"{table}/{name}", f"{staged}.replaced/{name}") for name in old]
+        self._rename(staged, aside + [(f"{staged}/{n}", f"{table}/{n}") for n in (*added, NOTES)])
+        return self._read_files([f"{table}/{name}" for name in added], rows.schema)
+
+    def _stage(
         self,
-        version: _Version,
         rows: DataFrame,
+        partition_by: Sequence[str],
+        hidden: Sequence[str],
         progress: dict | None,
-        delivery: Delivery | None = None,
-    ) -> DataFrame:
-        if version.has_taken(delivery):
-            return self._empty(rows.schema)
-        part = f"parts/{version.number + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._folder(part), partitionBy=list(version.partition_by) or None)
-        notes = version.progress | (progress or {}) | dict([delivery] if delivery else [])
-        schema = StructType([column for column in rows.schema if column.name != _CLEARED])
-        parts = [*version.parts, part]
-        self._commit(replace(version, schema=schema.jsonValue(), parts=parts, progress=notes))
-        if len(parts) > (MAX_UPSERTED_PARTS if version.key else MAX_APPENDED_PARTS):
-            self.compact()
-        return self.spark.read.schema(rows.schema).parquet(self._folder(part))
-
-    def _commit(self, changed: _Version) -> None:
-        version = replace(changed, number=changed.number + 1)
-        text = json.dumps(asdict(version))
-        files.create_text(self.spark, self._version_file(version.number), text)
-        log.info("%s is now at version %d", self.path, version.number)
-
-    def _latest(self) -> _Version:
-        """Versions are numbered without holes, so the last is found without listing them all."""
-        number, step = 0, 1
-        while step:
-            if self._has_version(number + step):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if not number:
-            return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
-
-    def _has_version(self, number: int) -> bool:
-        return files.exists(self.spark, self._version_file(number))
-
-    def _version_file(self, number: int) -> str:
-        return files.join(self.path, "versions", f"{number:08d}.json")
-
-    def _folder(self, part: str) -> str:
-        return files.join(self.path, part) if part.startswith("parts/") else part
-
-    def _empty(self, schema: StructType) -> DataFrame:
-        return self.spark.createDataFrame([], schema).limit(0)
-
-
-def _last_mentions(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For each key, its rows in the last of `parts` that has any."""
-    first, *others = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
-    later = reduce(DataFrame.unionByName, others)
-    last = later.groupBy(*key).agg(F.max("_part").alias("_last"))
-    return lookup(first.unionByName(later), last, key).where("_last IS NULL OR _part = _last")
+    ) -> str:
+        staged = f"{self.path}.staging/{uuid.uuid4().hex}"
+        rows.write.parquet(staged, partitionBy=list(partition_by) or None)
+        progress = self._notes().get("progress", {}) | (progress or {})
+        notes = {"schema": rows.schema.jsonValue(), "hidden": hidden, "progress": progress}
+        files.create_text(self.spark, files.join(staged, NOTES), json.dumps(notes))
+        return staged
+
+    def _rename(self, staged: str, renames: list[tuple[str, str]]) -> None:
+        steps = [*renames, (self._pending, f"{staged}.done")]
+        relative = [[path.removeprefix(self.path) for path in step] for step in steps]
+        files.create_text(self.spark, self._pending, json.dumps(relative))
+        self._finish_renames()
+        log.info("published %s", self.path)
+
+    def _finish_renames(self) -> None:
+        """Do the noted renames that follow the last one done. The last retires the note itself."""
+        if not files.exists(self.spark, self._pending):
+            return
+        waiting = []
+        for step in reversed(json.loads(files.read_text(self.spark, self._pending))):
+            origin, target = (self.path + suffix for suffix in step)
+            if not files.exists(self.spark, origin):
+                break
+            waiting.append((origin, target))
+        for origin, target in reversed(waiting):
+            files.rename(self.spark, origin, target)
+
+    def _location(self) -> str | None:
+        return self.path if files.names_in(self.spark, self.path) else self.initial
+
+    def _notes(self) -> dict:
+        spark, path = self.spark, files.join(self.path, NOTES)
+        return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        return self._read_files(folders, StructType.fromJson(self._notes()["schema"]))
+
+    def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema.names)

@@ -204,6 +204,18 @@ BATCH_AUDIT = _declare(
     status=TEXT,
 )
 
+# Application forms. `address_line` holds a whole address, with its parts in any order.
+APPLICATIONS = _declare(
+    "account_applications",
+    application_id=LONG,
+    customer_id=TEXT,
+    party_name=TEXT,
+    address_line=TEXT,
+    postal_code=TEXT,
+    country_code=TEXT,
+    applied_ts=TIME,
+)
+
 ALL_TABLES = (
     VERSIONS,
     REGISTER,
@@ -216,4 +228,5 @@ ALL_TABLES = (
     SYNC_TARGET,
     SCN_MARKS,
     BATCH_AUDIT,
+    APPLICATIONS,
 )

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domicile.functions.text import json_object
+from domicile.operators.lineage import intermediates
+from domicile.sources import files
 from domicile.sources.stored import Delivery, StoredTable
 
 KAFKA_SCHEME = "kafka://"
 
+# With room for key and headers, the default just fits the 1 MiB that a broker takes by default.
+MAX_MESSAGE_SETTING = "spark.domicile.kafka.maxMessageBytes"
+DEFAULT_MAX_MESSAGE_BYTES, _ENVELOPE_BYTES = 1_000_000, 48_576
+
 
 def as_messages(rows: DataFrame) -> DataFrame:
     """Each row as its `customer_id` and a JSON `message` of all its columns."""
@@ -20,7 +26,7 @@ def to_records(messages: DataFrame, keyed: bool = True) -> DataFrame:
     """Encode `customer_id` as `key` and `message` as `value`, both UTF-8.
 
     Keying keeps a customer's messages on one partition of the topic. Other columns stay: Kafka
-    ignores them and a folder keeps them.
+    gets them as headers and a folder keeps them.
     """
     key = F.encode("customer_id", "UTF-8") if keyed else F.lit(None).cast("binary")
     encoded = messages.withColumns({"key": key, "value": F.encode("message", "UTF-8")})
@@ -38,15 +44,42 @@ def from_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic written by the executors through Spark's Kafka connector, at least once."""
+    """A topic written by the executors through Spark's Kafka connector.
+
+    A delivery that was sent to its end is noted in the folder `receipts` and never sent again. One
+    that was cut short is, and consumers can drop those copies by their headers.
+    """
 
     servers: str
     name: str
+    receipts: str | None = None
 
     def publish(self, records: DataFrame, delivery: Delivery | None = None) -> None:
-        """Send `records`. Kafka cannot tell that a delivery is a replay, so it is sent again."""
-        options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
-        records.select("key", "value").write.format("kafka").options(**options).save()
+        """Send `records`, with their further columns as headers, or none if any is too large."""
+        spark = records.sparkSession
+        receipt = delivery and self.receipts and files.join(self.receipts, *map(str, delivery))
+        if receipt and files.exists(spark, receipt):
+            return
+        limit = int(spark.conf.get(MAX_MESSAGE_SETTING, str(DEFAULT_MAX_MESSAGE_BYTES)))
+        with intermediates(spark, "records") as keep:
+            records = keep(_with_headers(records))
+            if oversized := records.where(F.length("value") > limit).select("key").first():
+                raise ValueError(
+                    f"the message with key {oversized.key} has more than {limit} bytes; "
+                    f"pass a page_size, or raise {MAX_MESSAGE_SETTING} if the broker takes more"
+                )
+            self.send(records, limit)
+        if receipt:
+            files.create_text(spark, receipt, "")
+
+    def send(self, records: DataFrame, max_bytes: int) -> None:
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "kafka.acks": "all",
+            "kafka.max.request.size": max_bytes + _ENVELOPE_BYTES,
+            "topic": self.name,
+        }
+        records.write.format("kafka").options(**options).save()
 
 
 @dataclass(frozen=True)
@@ -67,11 +100,22 @@ class FolderTopic:
         return from_records(self.table.read())
 
 
-def open_topic(spark: SparkSession, destination: str) -> KafkaTopic | FolderTopic:
+def open_topic(
+    spark: SparkSession, destination: str, receipts: str | None = None
+) -> KafkaTopic | FolderTopic:
     """Open `kafka://host:port[,host:port]/topic`, or any other path as a folder."""
     if not destination.startswith(KAFKA_SCHEME):
         return FolderTopic(StoredTable(spark, destination))
     servers, _, name = destination.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, got {destination!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, receipts)
+
+
+def _with_headers(records: DataFrame) -> DataFrame:
+    headers = [
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in records.drop("key", "value").columns
+    ]
+    further = [F.array(*headers).alias("headers")] if headers else []
+    return records.select("key", "value", *further)

@@ -7,10 +7,12 @@ from domicile.functions.logic import quotient
 from domicile.functions.times import hours, instant, whole_seconds
 from domicile.operators.batches import DEFAULT_BATCH_SIZE
 from domicile.operators.joins import lookup
+from domicile.operators.lineage import intermediates
 from domicile.operators.merge import UPDATED, update_matched
 from domicile.plans.sync.images import KEY, latest_pairs, stack_images
 from domicile.plans.sync.target import VALUES
 from domicile.sources import files
+from domicile.sources.buckets import BucketedTable
 from domicile.sources.files import work_folder
 from domicile.sources.stored import Delivery, StoredTable
 from domicile.sources.tables import ALERTS, CASES, SYNC_TARGET
@@ -38,16 +40,17 @@ def sync_target_continuously(
 ) -> DataFrame:
     """Update the stored target whenever the latest alert or the latest case of a key changes.
 
-    The state holds one alert and one case per key, and a delivery writes only the keys it touched.
+    The state holds one alert and one case per key, and a delivery reads and writes only the
+    buckets of the keys it touched.
     """
-    table = StoredTable(spark, target, initial)
+    table = BucketedTable(spark, target, ["key_col"], initial)
     pairs = latest_pairs(stack_images(*_read_both(spark, alerts, cases, pace)))
 
     def write(rows: DataFrame, delivery: Delivery) -> None:
         source = rows.withColumnRenamed("scn", "processed_scn")
-        merged = update_matched(table.read(), source, ["key_col"], [*VALUES, "processed_scn"])
+        merged = update_matched(table.near(rows), source, ["key_col"], [*VALUES, "processed_scn"])
         updated = merged.where(F.col("action") == UPDATED).drop("action")
-        table.upsert(updated, ["key_col"], delivery=delivery)
+        table.upsert(updated, ["key_col"], clear=rows, delivery=delivery)
 
     run(spark, pace, for_each_delivery(pairs, write, checkpoint))
     return table.read()
@@ -139,12 +142,14 @@ def pair_alerts_with_cases(
     last unmatched alerts. Here an alert is stored at once, and replaced when a case turns up.
     """
     stream = openings(*_read_both(spark, alerts, cases, pace))
-    seen, table = StoredTable(spark, files.join(checkpoint, "seen")), StoredTable(spark, output)
+    seen = StoredTable(spark, files.join(checkpoint, "seen"))
+    table = BucketedTable(spark, output, [F.col("raised_ts").cast("date")])
 
     def write(arrived: DataFrame, delivery: Delivery) -> None:
         earlier = within_reach(seen.read(or_empty=stream.schema), arrived, within_hours)
         pairs = changed_pairs(earlier, arrived, within_hours)
-        table.upsert(pairs, ["alert_id", "alert_scn"], delivery=delivery)
+        with intermediates(spark, "pairs") as keep:
+            table.upsert(keep(pairs), ["alert_id", "alert_scn", "raised_ts"], delivery=delivery)
         seen.append(arrived, delivery=delivery)
 
     run(spark, pace, for_each_delivery(stream, write, files.join(checkpoint, "stream")))
@@ -202,7 +207,7 @@ def audit_batches_continuously(
 ) -> DataFrame:
     """Keep audit figures per batch current as images arrive late, out of order or twice."""
     figures = batch_figures(stack_images(*_read_both(spark, alerts, cases, pace)), batch_size)
-    table = StoredTable(spark, output)
+    table = BucketedTable(spark, output, ["object_name"])
     run(spark, pace, upsert_into(table, ["object_name", "batch_start_scn"], figures, checkpoint))
     return table.read(or_empty=figures.schema)
 

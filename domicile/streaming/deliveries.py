@@ -5,7 +5,6 @@ with the number of keys, and belongs in the RocksDB state store.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from domicile.sources import files
-from domicile.sources.stored import Delivery, StoredTable
+from domicile.sources.buckets import BucketedTable
+from domicile.sources.stored import Delivery
 from domicile.sources.tables import Table
 
 DeliveryWriter = Callable[[DataFrame, Delivery], None]
@@ -48,6 +48,7 @@ def first_arrivals(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 
     On a stream, `dropDuplicates` combines nothing before its shuffle, so a row redelivered in bulk
     would flood one task. Copies are therefore thinned out batch by batch where they are read.
+    An aggregation would combine, but Spark allows none ahead of another in update mode.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,11 +60,12 @@ def first_arrivals(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def upsert_into(
-    table: StoredTable, key: Sequence[str], rows: DataFrame, checkpoint: str
+    table: BucketedTable, key: Sequence[str], rows: DataFrame, checkpoint: str
 ) -> DataStreamWriter:
-    """A stream that upserts the rows each delivery changed. A replay writes the same rows again."""
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda batch, _: table.upsert(batch, key))
+    """A stream that upserts the rows each delivery changed."""
+    return for_each_delivery(
+        rows, lambda changed, delivery: table.upsert(changed, key, delivery=delivery), checkpoint
+    )
 
 
 def for_each_delivery(rows: DataFrame, write: DeliveryWriter, checkpoint: str) -> DataStreamWriter:
@@ -93,29 +95,10 @@ def run(spark: SparkSession, pace: Pace, *streams: DataStreamWriter) -> None:
     trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
     running = []
     try:
-        with _state_sized_to_machine(spark):
-            for stream in streams:
-                running.append(stream.trigger(**trigger).start())
+        for stream in streams:
+            running.append(stream.trigger(**trigger).start())
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in running:
             query.stop()
-
-
-@contextmanager
-def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
-    """In a local session, streams first started within get at most one state partition per core.
-
-    Spark never coalesces state partitions, and each writes files of its own in every delivery.
-    """
-    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    too_many = context.master.startswith("local") and int(configured) > context.defaultParallelism
-    if too_many:
-        spark.conf.set(setting, context.defaultParallelism)
-    try:
-        yield
-    finally:
-        if too_many:
-            spark.conf.set(setting, configured)

@@ -10,6 +10,7 @@ from domicile.functions.times import hours, minutes, whole_seconds
 from domicile.operators.extremes import last_per_key
 from domicile.operators.joins import lookup
 from domicile.sources import files
+from domicile.sources.buckets import BucketedTable
 from domicile.sources.files import work_folder
 from domicile.sources.stored import Delivery, StoredTable
 from domicile.sources.tables import NOTICES, REGISTER
@@ -53,9 +54,11 @@ def track_current_addresses(
     latest = last_per_key(
         checked.where(F.isnull("reason")), key, ["effective_ts", "notice_id", *address]
     ).select(*key, "notice_id", "effective_ts", *address, withdrawn)
-    unusable = first_arrivals(checked.where(F.isnotnull("reason")), ["notice_id"])
+    details = checked.drop("notice_id").columns
+    unusable = last_per_key(checked.where(F.isnotnull("reason")), ["notice_id"], details)
 
-    table, rejects = StoredTable(spark, output), StoredTable(spark, quarantine)
+    table = BucketedTable(spark, output, ["customer_id"])
+    rejects = BucketedTable(spark, quarantine, ["notice_id"])
     run(
         spark,
         pace,
@@ -76,9 +79,11 @@ def stream_current_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def notice_messages(notices: DataFrame, register: DataFrame) -> DataFrame:
-    """Add each notice's `status` and, if that is published, its JSON `message`."""
-    parties = register.select(F.col("party_entity_number").alias("customer_id")).distinct()
+def notice_messages(notices: DataFrame, parties: DataFrame) -> DataFrame:
+    """Add each notice's `status` and, if that is published, its JSON `message`.
+
+    `parties` holds each registered `customer_id` once.
+    """
     checked = lookup(notices, parties.withColumn("registered", F.lit(True)), ["customer_id"])
     code = code_for_kind()
     faults = {
@@ -109,12 +114,14 @@ def publish_notices(
 ) -> None:
     """Publish each valid notice once, however often it is redelivered, and quarantine the others.
 
-    The register is read afresh for every delivery.
+    The register is read once, at the start. A delivery looks only at its own buckets of it.
     """
-    topic, rejects = open_topic(spark, destination), StoredTable(spark, quarantine)
+    topic = open_topic(spark, destination, receipts=files.join(checkpoint, "published"))
+    rejects = StoredTable(spark, quarantine)
+    numbers = REGISTER.read(spark, register).select("party_entity_number").toDF("customer_id")
 
     def write(rows: DataFrame, delivery: Delivery) -> None:
-        judged = notice_messages(rows, REGISTER.read(spark, register)).persist()
+        judged = notice_messages(rows, parties.near(rows)).persist()
         try:
             valid = judged.where(F.isnotnull("message"))
             topic.publish(to_records(valid.select("notice_id", "customer_id", "message")), delivery)
@@ -123,7 +130,10 @@ def publish_notices(
             judged.unpersist()
 
     first_seen = first_arrivals(read_stream(spark, NOTICES, notices, pace), ["notice_id"])
-    run(spark, pace, for_each_delivery(first_seen, write, checkpoint))
+    with files.scratch_folder(spark, "register") as folder:
+        parties = BucketedTable(spark, files.join(folder, "parties"), ["customer_id"])
+        parties.add(numbers.distinct())
+        run(spark, pace, for_each_delivery(first_seen, write, checkpoint))
 
 
 def stream_address_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +176,7 @@ def count_notices_daily(
 ) -> DataFrame:
     """Keep the daily notice counts current, counting back-dated notices in their own day."""
     counts = daily_counts(read_stream(spark, NOTICES, notices, pace))
-    table = StoredTable(spark, output)
+    table = BucketedTable(spark, output, ["address_kind"])
     run(spark, pace, upsert_into(table, ["effective_date", "address_kind"], counts, checkpoint))
     return table.read(or_empty=counts.schema)
 
@@ -237,14 +247,15 @@ def track_notice_bursts(
     checkpoint and output.
     """
     slots = notice_slots(read_stream(spark, NOTICES, notices, pace), gap_minutes)
-    all_slots = StoredTable(spark, files.join(checkpoint, "slots"))
-    table = StoredTable(spark, output)
+    all_slots = BucketedTable(spark, files.join(checkpoint, "slots"), ["customer_id"])
+    table = BucketedTable(spark, output, ["customer_id"])
 
     def write(rows: DataFrame, delivery: Delivery) -> None:
         all_slots.upsert(rows, ["customer_id", "slot"], delivery=delivery)
         customers = rows.select("customer_id").distinct()
-        touched = all_slots.read().join(customers, "customer_id", "semi")
-        table.upsert(bursts(touched, gap_minutes), ["customer_id"], delivery=delivery)
+        touched = all_slots.near(customers).join(customers, "customer_id", "semi")
+        found = bursts(touched, gap_minutes)
+        table.upsert(found, ["customer_id"], clear=customers, delivery=delivery)
 
     run(spark, pace, for_each_delivery(slots, write, files.join(checkpoint, "stream")))
     return table.read(or_empty=bursts(slots, gap_minutes).schema)

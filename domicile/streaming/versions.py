@@ -2,6 +2,7 @@
 
 A late version can slot in anywhere, so all versions seen must be kept. They are kept in a table
 rather than as state per customer, which would put a house account's history in one state row.
+A delivery reads only the buckets of its own customers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from domicile.operators.joins import lookup
 from domicile.operators.timelines import with_previous
 from domicile.plans.history.changes import dated
 from domicile.sources import files
+from domicile.sources.buckets import BucketedTable
 from domicile.sources.files import work_folder
-from domicile.sources.stored import Delivery, StoredTable
+from domicile.sources.stored import Delivery
 from domicile.sources.tables import ADDRESS_LINES, VERSIONS
 from domicile.streaming.deliveries import Pace, for_each_delivery, read_stream, run
 
@@ -51,16 +53,18 @@ def track_address_changes(
 ) -> DataFrame:
     """Keep a table of address changes current, withdrawing those that a late version overturns."""
     stream = dated(read_stream(spark, VERSIONS, versions, pace)).select("customer_id", *ORDER)
-    seen, changes = StoredTable(spark, files.join(checkpoint, "seen")), StoredTable(spark, output)
+    seen = BucketedTable(spark, files.join(checkpoint, "seen"), ["customer_id"])
+    changes = BucketedTable(spark, output, ["customer_id"])
 
     def write(arrived: DataFrame, delivery: Delivery) -> None:
-        context = reopened(seen.read(or_empty=stream.schema), arrived).persist()
+        context = reopened(seen.near(arrived, or_empty=stream.schema), arrived).persist()
         try:
             found = line_changes(context.drop("again").unionByName(arrived))
-            changes.upsert(found, CHANGE_KEY, clear=context.where("again"), delivery=delivery)
+            judged = context.where("again").drop("again").unionByName(arrived)
+            changes.upsert(found, CHANGE_KEY, clear=judged, delivery=delivery)
         finally:
             context.unpersist()
-        seen.append(arrived, delivery=delivery)
+        seen.add(arrived, delivery=delivery)
 
     run(spark, pace, for_each_delivery(stream, write, files.join(checkpoint, "stream")))
     return changes.read() if changes.exists() else line_changes(seen.read(or_empty=stream.schema))

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from domicile.plans.sync.target import alert_case_sync, sync_target
-from domicile.sources.changes import NO_MARK, FileSource, open_source, split_ranges
+from domicile.sources.changes import NO_MARK, FileSource, JdbcSource, open_source, split_ranges
 from domicile.sources.tables import ALERTS, CASES, SCN_MARKS, SYNC_TARGET, TEXT
 from tests.awkward_tables import HIGH_WATER_MARK
 from tests.support import assert_matches_sql, bag, write_table
@@ -51,9 +51,18 @@ def test_a_source_without_readings_has_no_mark(spark, tmp_path):
     assert FileSource(spark, tmp_path).high_water_mark() == NO_MARK
 
 
+def test_requests_are_bounded_keep_given_cuts_and_skip_numbers_before_the_oldest_row(spark):
+    database, far = JdbcSource(spark, "jdbc:unused", connections=2, max_width=100), 10**13
+    bounds = [(0, 99), (200, 249), (100, 199), (250, 260)]
+    assert database.predicates([(0, far + 249), (far + 250, far + 260)], oldest=far + 5) == [
+        f"scn BETWEEN {far + low} AND {far + high}" for low, high in bounds
+    ]
+
+
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 50), st.integers(0, 50))), st.integers(1, 9))
-def test_split_ranges_hold_each_number_once(ranges, pieces):
+@given(st.lists(st.tuples(st.integers(0, 50), st.integers(0, 50))), *[st.integers(1, 9)] * 2)
+def test_split_ranges_hold_each_number_once(ranges, pieces, max_width):
     wanted = {number for low, high in ranges for number in range(low, high + 1)}
-    split = split_ranges(ranges, pieces)
+    split = split_ranges(ranges, pieces, max_width)
+    assert all(high - low < max_width for low, high in split)
     assert [number for low, high in split for number in range(low, high + 1)] == sorted(wanted)

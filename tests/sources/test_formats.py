@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from domicile.sources.csv_files import read_csv, read_lines, write_csv
+from domicile.sources.stored import Delivery
 from domicile.sources.tables import VERSIONS
 from domicile.sources.topics import KafkaTopic, open_topic, to_records
 from tests.support import bag, frame
@@ -53,9 +54,33 @@ def test_a_kafka_destination_configures_sparks_connector(spark):
     topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/addresses")
     assert topic == KafkaTopic("one.invalid:9092,two.invalid:9092", "addresses")
     records = mock.MagicMock()
-    topic.publish(records)
+    topic.send(records, 1_000_000)
     options = {"kafka.bootstrap.servers": topic.servers, "kafka.acks": "all", "topic": "addresses"}
-    sent = mock.call.select("key", "value").write.format("kafka").options(**options).save()
+    options["kafka.max.request.size"] = 1 << 20
+    sent = mock.call.write.format("kafka").options(**options).save()
     assert records.mock_calls == sent.call_list()
     with pytest.raises(ValueError, match="topic"):
         open_topic(spark, "kafka://one.invalid:9092")
+
+
+@pytest.fixture
+def sent():
+    """Collects the records that would go to a broker."""
+    found = []
+    with mock.patch.object(KafkaTopic, "send", lambda _, rows, limit: found.extend(rows.collect())):
+        yield found
+
+
+def test_a_finished_delivery_is_not_sent_again_and_carries_its_ids(spark, at, sent):
+    messages = frame(spark, "notice_id long, customer_id string, message string", [(7, "1", "{}")])
+    topic = open_topic(spark, "kafka://one.invalid:9092/addresses", receipts=at("receipts"))
+    for number in (0, 0, 1):
+        topic.publish(to_records(messages), Delivery("stream", number))
+    assert bag(sent) == bag([(b"1", b"{}", [("notice_id", b"7")])] * 2)
+
+
+def test_an_oversized_message_is_reported_before_any_is_sent(spark, sent):
+    messages = frame(spark, "customer_id string, message string", [("1", ""), ("2", "x" * 2**20)])
+    with pytest.raises(ValueError, match="page_size"):
+        open_topic(spark, "kafka://one.invalid:9092/addresses").publish(to_records(messages))
+    assert not sent

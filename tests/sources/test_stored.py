@@ -1,10 +1,17 @@
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from domicile.sources import files, stored
-from domicile.sources.stored import Delivery, StoredTable
+from domicile.operators.lineage import intermediates
+from domicile.plans.history.nested import store_outgoing_addresses
+from domicile.sources import files
+from domicile.sources.buckets import BucketedTable
+from domicile.sources.stored import Delivery, StoredTable, read_table
+from domicile.sources.tables import VERSIONS
 from tests.support import bag, frame, stopped_before_commit
 
 
@@ -38,20 +45,51 @@ def test_a_stopped_write_changes_neither_rows_nor_progress(table, rows):
     assert table.progress("scn") == 10
 
 
+def test_a_published_table_needs_no_library_to_read_it(spark, table, rows):
+    table.replace(rows(("old", 0)))
+    table.replace(rows(("a", 1)))
+    assert bag(table.append(rows(("b", 2)))) == bag([("b", 2)])
+    expected = bag([("a", 1), ("b", 2)])
+    assert bag(spark.read.parquet(table.path)) == bag(pq.read_table(table.path)) == expected
+
+
+def test_a_plain_parquet_folder_is_a_table(spark, at, rows):
+    rows(("a", 1)).write.parquet(at("plain"))
+    StoredTable(spark, at("plain")).append(rows(("b", 2)))
+    assert bag(read_table(spark, table=at("plain"))) == bag([("a", 1), ("b", 2)])
+
+
+@pytest.mark.parametrize("renames_done", range(7))
+def test_a_stop_between_renames_is_finished_by_whoever_comes_next(spark, at, rows, renames_done):
+    def opened():
+        return BucketedTable(spark, at("table"), ["key"])
+
+    opened().add(rows(("a", 1), ("b", 2), ("c", 3)))
+    steps = iter([files.rename] * renames_done)
+    with mock.patch.object(files, "rename", lambda *arguments: next(steps)(*arguments)):
+        with suppress(StopIteration):
+            opened().upsert(rows(("a", 4), ("c", 5)), ["key"], progress={"scn": 20})
+    assert opened().progress("scn") == 20
+    assert bag(opened().read()) == bag([("a", 4), ("b", 2), ("c", 5)])
+
+
 def test_upserts_replace_or_clear_whole_keys_of_an_adopted_table(spark, at, rows):
     rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)).write.parquet(at("plain"))
     untouched = sorted(Path(at("plain")).iterdir())
-    table = StoredTable(spark, at("table"), initial=at("plain"))
-    written = table.upsert(rows(("a", 6), ("d", 7), ("d", 7)), ["key"], clear=rows(("b", 0)))
-    assert bag(written) == bag([("a", 6), ("d", 7), ("d", 7)])
+    table = BucketedTable(spark, at("table"), ["key"], initial=at("plain"))
+    new = rows(("a", 6), ("d", 7), ("d", 7))
+    table.upsert(new, ["key"], clear=new.union(rows(("b", 0), (None, 0))))
     assert bag(table.read()) == bag([("a", 6), ("c", 4), ("d", 7), ("d", 7), (None, 5)])
     assert sorted(Path(at("plain")).iterdir()) == untouched
 
 
-def test_a_plain_parquet_folder_is_not_mistaken_for_an_empty_table(spark, at, rows):
-    rows(("a", 1)).write.parquet(at("plain"))
-    with pytest.raises(ValueError, match="holds other files"):
-        StoredTable(spark, at("plain"))
+def test_an_upsert_rewrites_only_the_buckets_that_lose_a_row(spark, at, rows):
+    table = BucketedTable(spark, at("table"), ["key"])
+    table.add(rows(*[(str(n), n) for n in range(100)]))
+    before = set(table.read().inputFiles())
+    table.upsert(rows(("7", -1), *[(f"new {n}", n) for n in range(20)]), ["key"])
+    assert len(before - set(table.read().inputFiles())) == 1 < len(before)
+    assert table.read().count() == 120
 
 
 def test_a_replayed_delivery_is_taken_once_per_stream(table, rows):
@@ -60,22 +98,22 @@ def test_a_replayed_delivery_is_taken_once_per_stream(table, rows):
     assert table.read().count() == 2
 
 
-def test_compaction_keeps_rows_hidden_keys_and_progress(table, rows, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_UPSERTED_PARTS", 2)
-    for number, key in enumerate("abab"):
-        table.upsert(rows((key, number)), ["key"], hidden=["key"], progress={key: number})
-    assert len(table.folders()) == 2
-    assert bag(table.read()) == bag([(2,), (3,)])
-    assert table.progress("a") == 2
+def test_intermediate_tables_are_removed_when_their_block_ends(spark, rows):
+    with intermediates(spark, "test") as keep:
+        [path] = keep(rows(("a", 1)).coalesce(1)).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
 
 
-def test_appends_and_upserts_do_not_mix(table, rows):
-    table.upsert(rows(("a", 1)), ["key"])
-    with pytest.raises(ValueError, match="cannot append"):
-        table.append(rows(("a", 2)))
+def test_a_job_leaves_nothing_in_the_checkpoint_folder(spark, awkward_dir, at):
+    paths = {"versions": VERSIONS.path(awkward_dir), "output": at("lists"), "records": at("json")}
+    with mock.patch.object(files, "work_folder", lambda _, label: at(f"shared/{label}")):
+        stored = store_outgoing_addresses(spark, **paths)
+    assert stored.count() > 0
+    assert not list(Path(at("shared")).iterdir())
 
 
-def test_a_version_file_is_never_replaced(spark, at):
+def test_a_note_is_never_replaced(spark, at):
     files.create_text(spark, at("version.json"), "first")
     with pytest.raises(FileExistsError):
         files.create_text(spark, at("version.json"), "second")
@@ -88,7 +126,8 @@ def test_work_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert files.work_folder(spark, "edges") != files.work_folder(spark, "edges")
 
 
-def test_a_cluster_must_name_a_checkpoint_folder():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_checkpoint_folder(master):
+    cluster = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         files.work_folder(SimpleNamespace(conf={}, sparkContext=cluster), "edges")

@@ -107,3 +107,54 @@ def test_a_late_version_withdraws_a_change(spark, tmp_path, at):
     assert bag(changes.select("prev_street_address_1")) == bag([("1 Mill St",)])
     deliver(2021, None)
     assert versions.track_address_changes(spark, **paths).isEmpty()
+
+
+def one_customers_rows(number, day):
+    moment, customer = time(f"2025-01-{day:02d}"), {"customer_id": str(number)}
+    image = {"scn": day, "common_key_column": number}
+    ids = [1000 * day + 2 * number + extra for extra in (0, 1)]
+    return {
+        "versions": [customer | {"record_start_ts": moment, "street_address_1": f"{day} Mill St"}],
+        "notices": [customer | {"notice_id": n, "received_ts": moment} for n in ids],
+        "alerts": [image | {"alert_id": number, "original_column_alert": day}],
+        "cases": [image | {"case_id": number}],
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "inputs", "expected_rows"),
+    [
+        (versions.track_address_changes, {"versions": VERSIONS}, 2 * 60 + 1),
+        (notices.track_notice_bursts, FROM_NOTICES, 3 * 60 + 1),
+        (alerts.sync_target_continuously, FROM_IMAGES, 60),
+    ],
+)
+def test_a_small_delivery_leaves_other_buckets_unread(spark, tmp_path, job, inputs, expected_rows):
+    def deliver(numbers, day):
+        for name, table in inputs.items():
+            rows = [row for number in numbers for row in one_customers_rows(number, day)[name]]
+            write_table(tmp_path, table, rows)
+        return job(spark, **arguments)
+
+    arguments = {name: table.path(tmp_path) for name, table in inputs.items()}
+    arguments["checkpoint"] = str(tmp_path / "checkpoint")
+    if inputs is FROM_IMAGES:
+        arguments["target"] = write_table(tmp_path, SYNC_TARGET, [(n,) for n in range(60)])
+    else:
+        arguments["output"] = str(tmp_path / "output")
+    for day in (1, 2, 3):
+        before = bag(deliver(range(60), day))
+
+    key = "7L" if inputs is FROM_IMAGES else "'7'"
+    (own,) = spark.sql(f"SELECT pmod(hash({key}), 8)").first()
+    stored = tmp_path.rglob("key_bucket=*/*.parquet")
+    others = {path: path.read_bytes() for path in stored if path.parent.name != f"key_bucket={own}"}
+    for path in others:
+        # Deliberately corrupted for the test: reading any of these files fails.
+        path.write_bytes(b"unreadable")
+    deliver([7], 4)
+    for path, content in others.items():
+        path.write_bytes(content)
+    result = StoredTable(spark, arguments.get("target") or arguments["output"]).read()
+    assert others and result.count() == expected_rows
+    assert (bag(result) - before).total() == 1

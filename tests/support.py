@@ -76,11 +76,11 @@ def assert_matches_sql(result, query, folder):
 
 @contextmanager
 def stopped_before_commit(table_path):
-    """The code inside dies when it has written rows for this stored table but not listed them."""
+    """The code inside dies when it has written rows for this table but not yet published them."""
     create_text = files.create_text
 
     def stop(spark, path, text):
-        if path.startswith(f"{table_path}/"):
+        if path.startswith(table_path) and path.endswith("pending.json"):
             raise RuntimeError("stopped by the test")
         create_text(spark, path, text)
 

@@ -7,7 +7,6 @@ import pytest
 from domicile import catalog
 from domicile.cli import main
 from domicile.plans.matching.places import shared_addresses
-from domicile.sources.stored import StoredTable
 from domicile.sources.tables import NOTICES, VERSIONS
 from tests.support import assert_matches_sql
 
@@ -37,7 +36,7 @@ def test_what_a_job_stored_can_be_read(spark, awkward_dir, at, capsys):
 def test_the_pace_of_a_stream_comes_from_its_own_options(spark, awkward_dir, at):
     paths = ["--notices", NOTICES.path(awkward_dir), "--output", at("out"), "--checkpoint", at("c")]
     main(["job", "count_notices_daily", *paths, "--files-per-delivery", "2", "--show", "0"], spark)
-    assert len(StoredTable(spark, at("out")).folders()) == 2
+    assert len(list(Path(at("c"), "commits").glob("[0-9]"))) == 2
 
 
 def test_the_documentation_lists_every_job_and_query():
