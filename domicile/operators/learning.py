@@ -9,19 +9,18 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domicile.functions.logic import ColumnOrName, all_labels, column
 
-# Only this many tokens get a weight. Without the rare ones, such as street names, most examples
-# are equal to others, and the iterations run on far fewer rows than there are examples.
-VOCABULARY_SIZE = 128
+# Every token is hashed to one of this many weights, so the model's size is fixed and none is lost.
+HASHED_FEATURES = 1 << 16
 MAX_ITERATIONS = 30
 
-# The L2 penalty, in examples. A token seen in fewer would keep a weight near zero.
+# The L2 penalty, in examples. A token seen in fewer keeps a weight near zero.
 PRIOR_EXAMPLES = 10
 
 SCORE_BINS = 10_000
@@ -50,13 +49,13 @@ def fit_and_score(training: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     Where there is nothing to tell apart, every row gets the smoothed share of true labels.
     """
     examples, positives = training.agg(F.count("*"), F.count_if("label")).first()
-    vocabulary = _commonest_tokens(training, examples)
-    if positives in (0, examples) or not vocabulary:
+    if positives in (0, examples):
         return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
 
-    known_tokens = F.filter("tokens", lambda token: token.isin(vocabulary)).alias("tokens")
-    weighted = training.groupBy(known_tokens, F.col("label").cast("double")).count()
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+    weighted = training.groupBy("tokens", F.col("label").cast("double")).count()
+    encoder = HashingTF(
+        numFeatures=HASHED_FEATURES, binary=True, inputCol="tokens", outputCol="features"
+    )
     model = LogisticRegression(
         weightCol="count",
         regParam=PRIOR_EXAMPLES / 4 / examples,
@@ -68,14 +67,6 @@ def fit_and_score(training: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
-def _commonest_tokens(training: DataFrame, examples: int) -> list[str]:
-    """The tokens worth a weight: not too rare, and not in every example."""
-    counts = training.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token")
-    useful = counts.count().where(F.col("count").between(PRIOR_EXAMPLES, examples - 1))
-    commonest = useful.orderBy(F.desc("count"), "token").limit(VOCABULARY_SIZE)
-    return [token for token, _ in commonest.collect()]
-
-
 class Quality(NamedTuple):
     """How scores compare with outcomes. A figure that needs rows which are not there is None."""
 

@@ -21,22 +21,18 @@ def refresh_closed_versions(
     versions: str,
     history: str,
     until: datetime.datetime | None = None,
-    lookback_days: int = 30,
 ) -> DataFrame:
     """Add the versions closed since the last load to the stored history, and return them.
 
     With `until`, only versions that ended before it are loaded. Otherwise all are, and the
-    latest end in the past becomes the cut-off. The next load reads from `lookback_days` before
-    the cut-off, to catch versions that arrived late, and skips the entries already stored. After a
-    backfill of older versions, run it once with a lookback that reaches them.
+    latest end in the past becomes the cut-off. A version may arrive any time after it ended, so
+    the cut-off does not limit what is read: every entry that is not stored yet is added.
 
     Entries, numbered by `load_no`, and the cut-off are saved in one step.
     """
     table = StoredTable(spark, history)
     end, cut_off = F.col("record_end_ts"), table.progress("cut_off")
     in_scope = is_closed() & F.isnotnull("customer_id")
-    if cut_off:
-        in_scope &= end >= instant(cut_off) - F.make_dt_interval(F.lit(lookback_days))
     if until:
         in_scope &= end < instant(str(until))
 

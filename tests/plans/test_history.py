@@ -112,8 +112,7 @@ def test_outgoing_addresses_are_also_published_as_records(spark, awkward_dir, at
 def test_snapshots_are_stored_in_a_folder_per_date(spark, awkward_dir, at):
     dates = [datetime.date(2022, 6, 1), datetime.date(2024, 6, 1)]
     store_snapshots(spark, versions=VERSIONS.path(awkward_dir), output=at("snapshots"), dates=dates)
-    [folder] = StoredTable(spark, at("snapshots")).folders()
-    names = sorted(path.name for path in Path(folder).iterdir() if path.is_dir())
+    names = sorted(path.name for path in Path(at("snapshots")).iterdir() if path.is_dir())
     assert names == [f"snapshot_date={date}" for date in dates]
 
 
@@ -132,7 +131,7 @@ def test_refreshes_add_each_entry_once_through_stops_and_late_arrivals(spark, tm
 
     refresh_closed_versions(spark, **paths)
     assert history.progress("cut_off") == "2024-08-01 00:00:00"
-    late = time("2024-07-20")
+    late = time("2017-07-20")
     arrive(late)
     assert refresh_closed_versions(spark, **paths).count() == 1
     assert bag(history.read().select("record_end_ts")) == bag((end,) for end in (*ends, late))

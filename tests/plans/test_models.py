@@ -1,6 +1,7 @@
 """Held-out accuracy of the models, and that no score sees what it must not."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,25 @@ def test_the_reported_quality_is_good_enough(
     assert quality.mean_score == pytest.approx(quality.positive_share, abs=greatest_bias)
 
 
+def test_a_decisive_code_is_learned_among_many_commoner_words(spark):
+    # The narratives are meaningless words, made up for the test.
+    draw, noise = random.Random(1), [f"word{n}" for n in range(200)]
+    alerts = [
+        {
+            "alert_id": n,
+            "scn": n,
+            "changed_ts": time("2024-06-01" if n < 3000 else "2025-02-01"),
+            "scenario_code": f"S{n % 10}",
+            "alert_status": "ESCALATED" if n % 2 else "DISMISSED",
+            "narrative": " ".join(draw.sample(noise, 60)),
+        }
+        for n in range(4000)
+    ]
+    scored = escalation_scores(frame(spark, ALERTS, alerts), time("2025-01-01"))
+    quality = evaluate(scored, F.col("verdict") == "ESCALATED", "escalation_score")
+    assert quality.area_under_roc > 0.99
+
+
 def scores(scored, name):
     found = dict(scored.select(scored.columns[0], name).collect())
     assert found and all(0 <= score <= 1 for score in found.values())
