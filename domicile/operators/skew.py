@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from domicile.functions.search import rank_in
+from domicile.functions.search import long_array, rank_in
 
 MIN_SLICE_ROWS_SETTING = "spark.domicile.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
@@ -46,18 +46,15 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.slices)
 
-    def fingerprint(self) -> Column:
-        """The hash of a row's key, alike in tables that hold the key in different widths."""
-        return F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in self.keys])
-
     def is_hot(self) -> Column:
-        """Never null, also for null keys."""
-        return self.fingerprint().isin(list(self.slices))
+        """Never null, also for null keys. As one text, any number of keys takes one JVM call."""
+        return F.expr(f"{self._fingerprint()} IN ({', '.join(f'{key}L' for key in self.slices)})")
 
     def slice_count(self) -> Column:
         """The number of slices of a row's key, which is 1 unless it is hot."""
-        counts = F.create_map(*[F.lit(number) for item in self.slices.items() for number in item])
-        return F.when(self.is_hot(), counts[self.fingerprint()]).otherwise(1)
+        keys, counts = zip(*sorted(self.slices.items()))
+        place = rank_in(long_array(keys), len(keys), F.expr(self._fingerprint()), strict=True)
+        return F.when(self.is_hot(), F.get(long_array(counts), place).cast("int")).otherwise(1)
 
     def salt(self, columns: Sequence[str]) -> Column:
         """A slice number for each row, spread evenly within a hot key.
@@ -72,6 +69,11 @@ class HotKeys:
         """Generator: repeats a row once for each slice of its key."""
         return F.explode(F.sequence(F.lit(0), self.slice_count() - 1))
 
+    def _fingerprint(self) -> str:
+        """SQL for the hash of a row's key, alike in tables that hold it in different widths."""
+        casts = [f"try_cast(`{key.name}` AS {key.dataType.simpleString()})" for key in self.keys]
+        return f"xxhash64({', '.join(casts)})"
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Sample the key columns of `rows` for keys that hold more than two slices. Runs one job."""
@@ -125,18 +127,21 @@ class Cuts:
 
 
 def find_cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Cuts:
-    """Cut the hot keys along `order`, from a sample of fixed size per slice. Runs one job."""
+    """Cut the hot keys along `order`, from a sample of fixed size per slice that Spark sorts."""
     columns = [*hot.keys.fieldNames(), *order]
     kind, step = rows.select(*columns).schema, min(SAMPLES_PER_SLICE, hot.slice_rows)
     # The cuts travel as JSON, so only rows that it gives back exactly may serve as one.
     options = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
     row = F.struct(*columns)
     exact = F.when(F.from_json(F.to_json(row, options), kind, options) == row, row)
-    evenly_spaced = F.filter(F.sort_array(F.collect_list(exact)), lambda _, n: n % step == 0)
     text, count, different = (
         rows.where(hot.is_hot())
         .sample(step / hot.slice_rows, SAMPLE_SEED)
-        .agg(evenly_spaced.alias("cuts"))
+        .select(*columns)
+        .orderBy(*columns)
+        .withColumn("_number", F.monotonically_increasing_id())
+        .where(F.col("_number") % step == 0)
+        .agg(F.sort_array(F.collect_list(exact)).alias("cuts"))
         .select(F.to_json("cuts", options), F.size("cuts"), F.size(F.array_distinct("cuts")))
         .first()
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from domicile.functions.logic import ColumnOrName, column
+from domicile.operators.lineage import materialize
 from domicile.operators.skew import Cuts, HotKeys, find_cuts, find_hot_keys
 
 # How many input rows a row stands for. Slicing cannot part exact copies, so a hot key's may have
@@ -105,11 +106,12 @@ class Timeline:
 class _SlicedTimeline(Timeline):
     """The same operations over hot keys, each cut into slices at sampled points of its order."""
 
-    def __init__(self, order: Sequence[str], hot: HotKeys, cuts: Cuts, folded: bool):
+    def __init__(self, order: Sequence[str], hot: HotKeys, cuts: Cuts, whole: DataFrame):
         super().__init__(hot.keys.fieldNames(), order)
         self._hot = hot
         self._cuts = cuts
-        self._folded = folded
+        self._whole = whole
+        self._folded = cuts.repeated
 
     def accumulate(
         self, rows: DataFrame, frame: tuple[int, int], backward: bool = False, **measures: Measure
@@ -135,7 +137,7 @@ class _SlicedTimeline(Timeline):
         return rows.groupBy(*self.keys, *self.order)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
-        one_row_per_hot_key = per_key.where(self._hot.is_hot())
+        one_row_per_hot_key = materialize(per_key.where(self._hot.is_hot()), "hot-keys")
         return rows.join(F.broadcast(one_row_per_hot_key), self.keys, how)
 
     def unfold(self, rows: DataFrame) -> DataFrame:
@@ -158,10 +160,12 @@ class _SlicedTimeline(Timeline):
         return pieces.groupBy(*self.keys).agg(F.flatten(in_order[name]).alias(name))
 
     def _neighbour(self, rows: DataFrame, columns: Sequence[str], name: str, lag: int) -> DataFrame:
-        rows = self._sliced(rows)
+        holds_the_cuts, rows = rows is self._whole, self._sliced(rows)
+        local = super()._neighbour(rows, columns, name, lag)
+        if holds_the_cuts and lag > 0 and set(columns) <= set(self.order):
+            return _continued(local, self.keys, self._cuts, columns)
         edge_row = (F.max_by if lag > 0 else F.min_by)(F.struct(*columns), F.struct(*self.order))
         carried = F.lag(edge_row, lag).over(_ordered([_KEY], [_SLICE]))
-        local = super()._neighbour(rows, columns, name, lag)
         return _carry(local, rows, carried).withColumn(name, F.nvl(name, _CARRIED)).drop(_CARRIED)
 
     def _window(self, backward: bool = False) -> WindowSpec:
@@ -184,18 +188,17 @@ def along_timelines(
 
     `walk` gets the rows with the extra column `copies`, and must weigh by it or `unfold` wherever
     repeated rows matter. Where `rows` is costly to compute, pass as `like` a cheaper table with
-    the same key and order columns, to be sampled in its place.
+    the same keys, to be sampled in its place.
     """
-    sampled = rows if like is None else like
-    hot = find_hot_keys(sampled, keys)
+    hot = find_hot_keys(rows if like is None else like, keys)
     if not hot:
         return walk(Timeline(keys, order), _singly(rows))
 
-    cuts, hot_rows = find_cuts(sampled, hot, order), rows.where(hot.is_hot())
-    # Folding takes a shuffle, which in return keeps costly rows from being computed repeatedly.
-    folded = cuts.repeated or like is not None
-    counted = _fold(hot_rows) if folded else _singly(hot_rows)
-    sliced = walk(_SlicedTimeline(order, hot, cuts, folded), counted)
+    # Every step along sliced keys reads their rows again, so these are set aside once.
+    hot_rows = materialize(rows.where(hot.is_hot()), "hot-rows")
+    cuts = find_cuts(hot_rows, hot, order)
+    counted = _fold(hot_rows) if cuts.repeated else _singly(hot_rows)
+    sliced = walk(_SlicedTimeline(order, hot, cuts, counted), counted)
     ordinary = walk(Timeline(keys, order), _singly(rows.where(~hot.is_hot())))
     return ordinary.unionByName(sliced.drop(_KEY, _SLICE))
 
@@ -214,19 +217,23 @@ def with_previous(
         return Timeline(keys, order).previous(rows, columns)
     cuts = find_cuts(rows, hot, order)
     rows = rows.distinct() if cuts.repeated else rows
+    sliced = rows.withColumn(_SLICE, F.when(hot.is_hot(), cuts.slice_number()))
+    within = Timeline([*keys, _SLICE], order).previous(sliced, columns)
+    return _continued(within, keys, cuts, columns).drop(_SLICE)
+
+
+def _continued(
+    rows: DataFrame, keys: Sequence[str], cuts: Cuts, columns: Sequence[str]
+) -> DataFrame:
+    """Give the first row of each slice the row at which that was cut as its `previous`."""
 
     def of_cut(names: Sequence[str]) -> Column:
         return F.struct(*[F.col(f"_cut.{name}").alias(name) for name in names])
 
-    sliced = rows.withColumn(_SLICE, F.when(hot.is_hot(), cuts.slice_number()))
     continues = F.isnotnull("_cut") & (of_cut(keys) == F.struct(*keys))
     previous = F.coalesce("previous", F.when(continues, of_cut(columns)))
-    return (
-        Timeline([*keys, _SLICE], order)
-        .previous(sliced, columns)
-        .withColumn("_cut", cuts.row_before(_SLICE))
-        .select(*rows.columns, previous.alias("previous"))
-    )
+    with_cut = rows.withColumn("_cut", cuts.row_before(_SLICE))
+    return with_cut.withColumn("previous", previous).drop("_cut")
 
 
 def _singly(rows: DataFrame) -> DataFrame:
@@ -242,6 +249,9 @@ def _ordered(keys: Sequence[str], order: Sequence[str], backward: bool = False)
 
 
 def _carry(local: DataFrame, rows: DataFrame, carried: Column) -> DataFrame:
-    """Join one aggregated row per slice to `local`. `HotKeys` bounds the number of slices."""
-    per_slice = rows.groupBy(_KEY, _SLICE).agg(carried.alias(_CARRIED))
+    """Join one aggregated row per slice to `local`. `HotKeys` bounds the number of slices.
+
+    They are written first, or each step of a walk would double the plan of those before it.
+    """
+    per_slice = materialize(rows.groupBy(_KEY, _SLICE).agg(carried.alias(_CARRIED)), "slices")
     return local.join(F.broadcast(per_slice), [_KEY, _SLICE], "left")

@@ -9,7 +9,7 @@ from domicile.functions.address_types import STRICT, Rule
 from domicile.functions.logic import differs
 from domicile.functions.text import json_object, null_if_empty
 from domicile.functions.times import OPEN_END_TEXT
-from domicile.operators.lineage import materialize
+from domicile.operators.lineage import materialize, releases_intermediates
 from domicile.operators.nesting import nest_along
 from domicile.operators.timelines import COPIES, Timeline, along_timelines
 from domicile.plans.history.nested import PAGE_SIZE
@@ -47,7 +47,7 @@ def change_feed(
     closed = F.col("record_end_ts") != OPEN_END_TEXT
 
     def walk(timeline: Timeline, rows: DataFrame) -> DataFrame:
-        compared = timeline.previous(timeline.join(rows, parties, "semi"), ADDRESS_LINES)
+        compared = timeline.join(timeline.previous(rows, ADDRESS_LINES), parties, "semi")
         # Of several copies of a row, only the first differs from the row before.
         changed = compared.where(differs(ADDRESS_LINES) & closed).withColumn(COPIES, F.lit(1))
         entry = list(FEED_ENTRY.values())
@@ -58,6 +58,7 @@ def change_feed(
     return as_messages(along_timelines(versions, ["customer_id"], order, walk))
 
 
+@releases_intermediates
 def publish_change_feed(
     spark: SparkSession,
     *,
@@ -97,6 +98,7 @@ def history_pages(versions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+@releases_intermediates
 def publish_history_pages(
     spark: SparkSession, *, versions: str, destination: str, page_size: int = PAGE_SIZE
 ) -> None:

@@ -18,12 +18,15 @@ from domicile.functions.address_types import (
     is_organization,
     label_for_code,
 )
+from domicile.functions.logic import any_of
 from domicile.functions.times import is_closed, time_text
-from domicile.operators.lineage import materialize
+from domicile.operators.joins import pair_join
+from domicile.operators.lineage import materialize, releases_intermediates
 from domicile.operators.nesting import nest, nest_along
-from domicile.operators.timelines import Timeline, along_timelines
+from domicile.operators.skew import find_hot_keys
+from domicile.operators.timelines import COPIES, Timeline, along_timelines
 from domicile.plans.history.changes import typed_address_changes
-from domicile.plans.history.typed import classify, join_register, only_spelled
+from domicile.plans.history.typed import classify, only_spelled
 from domicile.sources.files import work_folder
 from domicile.sources.stored import StoredTable
 from domicile.sources.tables import REGISTER, VERSION_PERIOD, VERSIONS
@@ -62,6 +65,7 @@ def closed_histories(
     return along_timelines(keyed, ["customer_id"], order, walk)
 
 
+@releases_intermediates
 def store_closed_histories(
     spark: SparkSession,
     *,
@@ -102,35 +106,48 @@ def typed_histories(
 
     An organization's registered office is the register's line, not the version's. Registered
     customers without any typed address keep an empty list.
+
+    Ordinary customers are paired and nested where one shuffle of each table puts them. Only those
+    that are hot in either table have their entries dealt out in slices.
     """
     lines = ["customer_type_desc", "street_address_1", "mailing_address_1"]
-    office = F.col("address_line_1_text").alias("office")
-    pairs = join_register(
-        versions.select("customer_id", *lines, *[time_text(t).alias(t) for t in VERSION_PERIOD]),
-        register.select(
-            "party_entity_number", office, *[time_text(t).alias(t) for t in ADDRESS_PERIOD]
-        ),
-    )
+    offices = register.select("party_entity_number", "address_line_1_text", *ADDRESS_PERIOD)
+    sides = [
+        versions.select("customer_id", *lines, *VERSION_PERIOD),
+        offices.toDF("customer_id", "office", *ADDRESS_PERIOD),
+    ]
     times = [*VERSION_PERIOD, *ADDRESS_PERIOD]
+    order = [times[0], "address_type_code", "address_line_1_text", *times[1:]]
+    listing = {"name": "address_history", "times": "listed", "page_size": page_size}
+    listing["fields"] = [*TYPED_ADDRESS, *times]
+
+    def in_text(side: DataFrame) -> DataFrame:
+        return side.withColumns({name: time_text(name) for name in times if name in side.columns})
+
+    hot = [found.is_hot() for side in sides if (found := find_hot_keys(side, ["customer_id"]))]
+    is_hot = any_of([F.lit(False), *hot])
+    one, other = (in_text(side.where(~is_hot).repartition("customer_id")) for side in sides)
+    entries = _typed_entries(one.join(other, "customer_id")).withColumn(COPIES, F.lit(1))
+    nested = nest_along(Timeline(["customer_id"], order), entries, **listing)
+    if not hot:
+        return nested
+    crowded = [materialize(in_text(side.where(is_hot)), "hot-rows") for side in sides]
+    entries = _typed_entries(pair_join(*crowded, ["customer_id"]))
+    return nested.unionByName(nest(entries, "customer_id", order, **listing))
+
+
+def _typed_entries(pairs: DataFrame) -> DataFrame:
+    """Each pair's addresses. A street entry without a line is not `listed`, but keeps its key."""
     street = F.when(is_organization(), F.col("office")).otherwise(F.col("street_address_1"))
-    listed = F.isnotnull("address_line_1_text")
-    keeps_the_customer = F.col("address_type_code") != COMMUNICATION
-    entries = (
-        pairs.select("customer_id", F.inline(both_addresses(street=street)), *times)
-        .where(listed | keeps_the_customer)
+    addresses, listed = F.inline(both_addresses(street=street)), F.isnotnull("address_line_1_text")
+    return (
+        pairs.select("customer_id", addresses, *VERSION_PERIOD, *ADDRESS_PERIOD)
+        .where(listed | (F.col("address_type_code") != COMMUNICATION))
         .withColumn("listed", listed.cast("int"))
     )
-    return nest(
-        materialize(entries, "typed-entries"),
-        "customer_id",
-        ["record_start_ts", "address_type_code", "address_line_1_text", *times[1:]],
-        [*TYPED_ADDRESS, *times],
-        "address_history",
-        times="listed",
-        page_size=page_size,
-    )
 
 
+@releases_intermediates
 def store_typed_histories(
     spark: SparkSession,
     *,
@@ -174,6 +191,7 @@ def outgoing_addresses(versions: DataFrame, page_size: int | None = None) -> Dat
     )
 
 
+@releases_intermediates
 def store_outgoing_addresses(
     spark: SparkSession, *, versions: str, output: str, records: str, page_size: int | None = None
 ) -> DataFrame:

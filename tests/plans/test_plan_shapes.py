@@ -1,17 +1,20 @@
 """Properties of the physical plans that the jobs' cost at scale depends on."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from domicile.operators.skew import MIN_SLICE_ROWS_SETTING
 from domicile.plans.alerts.commits import alert_case_as_of
 from domicile.plans.history.changes import version_change_flags
+from domicile.plans.history.nested import typed_histories
 from domicile.plans.history.stages import change_feed_messages, closed_versions
 from domicile.plans.history.stays import address_stays, last_known_addresses
 from domicile.plans.quality.audits import party_address_join_audit, version_chain_audit
 from domicile.plans.quality.coverage import address_coverage_gaps
 from domicile.sources.changes import FileSource
-from domicile.sources.tables import ALERTS
+from domicile.sources.tables import ALERTS, REGISTER, VERSIONS
 
 
 @pytest.fixture
@@ -44,6 +47,23 @@ def test_each_input_is_shuffled_once_within_the_jvm(spark, sample_dir, plan_of,
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
 
 
+@pytest.mark.parametrize("query", [change_feed_messages, address_stays, version_change_flags])
+def test_a_hot_key_does_not_multiply_the_scans(spark, sample_dir, plan_of, query):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, 50)
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = plan_of(query(session, sample_dir))
+    scanned = Counter(re.findall(r"^Location: .*/(.*)]", plan, re.MULTILINE))
+    assert any(name.startswith("hot-rows") for name in scanned)
+    assert set(scanned.values()) == {1}
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= 5
+
+
+def test_typed_histories_are_nested_where_the_join_leaves_them(spark, sample_dir, plan_of):
+    tables = [table.load(spark, sample_dir) for table in (VERSIONS, REGISTER)]
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(typed_histories(*tables)), re.M)) == 2
+
+
 def test_change_number_ranges_and_columns_reach_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(FileSource(spark, sample_dir).read(ALERTS, (10, 20)).select("alert_id"))
     assert "GreaterThanOrEqual(scn,10), LessThanOrEqual(scn,20)" in plan
