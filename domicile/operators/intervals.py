@@ -1,19 +1,35 @@
-"""Operations on periods: what earlier periods already cover, and joins on overlap."""
+"""Operations on periods: what earlier ones cover, joins on overlap, and which one prevails."""
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domicile.functions.logic import quotient
-from domicile.functions.times import whole_seconds
+from domicile.functions.logic import quotient, sum_if
+from domicile.functions.search import long_array, rank_in
+from domicile.operators.extremes import last_per_key
 from domicile.operators.joins import lookup, pair_join
 from domicile.operators.lineage import materialize
-from domicile.operators.timelines import BEFORE, COPIES, Timeline, along_timelines, greatest
+from domicile.operators.skew import find_hot_keys
+from domicile.operators.timelines import (
+    BEFORE,
+    COPIES,
+    SO_FAR,
+    Timeline,
+    along_timelines,
+    greatest,
+    total,
+)
 
 # A key with more periods than this on the right is joined cell by cell along the time axis.
 CROWDED_PERIODS = 128
-CELLS_PER_CROWD = 8
+STARTS_PER_CELL = 8
+
+# Array code works on many keys at once, but on only this part of a shuffle partition.
+LOTS_PER_PARTITION = 8
 
 # Names of the start and the end column.
 Period = tuple[str, str]
@@ -46,50 +62,117 @@ def overlap_join(
     sides have no column name in common.
 
     Most keys have a few periods on the right, and each left row is simply tested against them.
-    The time axis of a crowded key is cut into cells, and only periods in the same cell meet.
+    The time axis of a crowded key is cut into cells at exact quantiles of its starts, so that the
+    work follows the number of rows and of results, however the periods bunch.
     """
-    start = whole_seconds(right_period[0])
-    cells = F.ceil(F.count("*") * CELLS_PER_CROWD / crowded_periods)
-    grid = F.struct(
-        F.min(start).alias("origin"),
-        (quotient(F.max(start) - F.min(start), cells) + 1).alias("width"),
-        (cells - 1).alias("last"),
-    )
-    grids = (
-        right.groupBy(key)
-        .agg(F.when(F.count("*") > crowded_periods, grid).alias("_grid"))
-        .where(F.isnotnull("_grid"))
-    )
     overlap = _overlap(left_period, right_period)
-    if grids.isEmpty():
+    crowded = right.groupBy(key).count().where(F.col("count") > crowded_periods).select(key)
+    if crowded.isEmpty():
         return lookup(left, right, [key], where=overlap)
-    grids = materialize(grids, "period-grids")
-    left, right, crowded = lookup(left, grids, [key]), lookup(right, grids, [key]), "_grid"
-    sparse = [side.where(F.isnull(crowded)).drop(crowded) for side in (left, right)]
-    dense = [materialize(side.where(F.isnotnull(crowded)), "periods") for side in (left, right)]
-    by_cell = _join_by_cell(*dense, key, left_period, right_period)
+    crowded = materialize(crowded, "crowded-keys")
+    sparse = [lookup(side, crowded, [key], "anti") for side in (left, right)]
+    dense = [materialize(lookup(side, crowded, [key], "semi"), "periods") for side in (left, right)]
+    pairs = candidate_pairs(*dense, key, left_period, right_period).where(overlap)
+    identity = [key, *left_period]
+    alone = lookup(dense[0], pairs.select(*identity).distinct(), identity, "anti")
+    by_cell = pairs.unionByName(alone, allowMissingColumns=True)
     return lookup(*sparse, [key], where=overlap).unionByName(by_cell)
 
 
-def _overlap(first: Period, second: Period) -> Column:
-    return (F.col(first[0]) < F.col(second[1])) & (F.col(second[0]) < F.col(first[1]))
-
-
-def _join_by_cell(
+def candidate_pairs(
     left: DataFrame, right: DataFrame, key: str, left_period: Period, right_period: Period
 ) -> DataFrame:
-    def cell(time: str) -> Column:
-        number = quotient(whole_seconds(time) - F.col("_grid.origin"), F.col("_grid.width"))
-        return F.greatest(F.least(number, F.col("_grid.last")), F.lit(0))
+    """Each overlapping pair once, and fewer than 2 * `STARTS_PER_CELL` other pairs per row.
 
-    def in_cells(rows: DataFrame, period: Period) -> DataFrame:
-        return rows.withColumn("_cell", F.explode(F.sequence(cell(period[0]), cell(period[1]))))
-
-    met = pair_join(
-        in_cells(left, left_period), in_cells(right, right_period).drop("_grid"), [key, "_cell"]
+    Two periods overlap if one starts within the other. So each side's starts are dealt into cells,
+    and a period of the other side meets only those in the cells that it reaches.
+    """
+    sides = [(left, left_period, "_left"), (right, right_period, "_right")]
+    bounds = [
+        rows.select(key, F.posexplode(F.array(*period)).alias(name, "_time"))
+        for rows, period, name in sides
+    ]
+
+    def count_starts(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        starts = [sum_if(F.col(name) == 0, COPIES).alias(name) for *_, name in sides]
+        so_far = {f"{name}_so_far": total(name) for *_, name in sides}
+        return timeline.accumulate(timeline.group_ties(rows).agg(*starts), SO_FAR, **so_far)
+
+    times = bounds[0].unionByName(bounds[1], allowMissingColumns=True)
+    ranks = materialize(along_timelines(times, [key], ["_time"], count_starts), "ranks")
+
+    def starting_within(points: tuple, periods: tuple) -> DataFrame:
+        (starters, (at, _), name), (spans, (start, end), _) = points, periods
+        earlier = quotient(F.col(f"{name}_so_far") - F.col(name), STARTS_PER_CELL)
+        # A time at which the count passes a quantile, such as one with many ties, is a cell alone.
+        at_time = earlier + quotient(f"{name}_so_far", STARTS_PER_CELL)
+
+        def with_cell(rows: DataFrame, time: str, cell: Column) -> DataFrame:
+            return lookup(rows, ranks.select(key, F.col("_time").alias(time), cell), [key, time])
+
+        spans = with_cell(spans, start, at_time.alias("_first"))
+        spans = with_cell(spans, end, (2 * earlier).alias("_last"))
+        reached = spans.withColumn("_cell", F.explode(F.sequence("_first", "_last")))
+        placed = [with_cell(starters, at, at_time.alias("_cell")), reached.drop("_first", "_last")]
+        met = pair_join(*[materialize(side, "cells") for side in placed], [key, "_cell"])
+        return met.drop("_cell")
+
+    left_later = F.col(left_period[0]) > F.col(right_period[0])
+    return starting_within(*sides).where(left_later).unionByName(
+        starting_within(*sides[::-1]).where(~left_later)
     )
-    first_shared_cell = F.col("_cell") == F.greatest(cell(left_period[0]), cell(right_period[0]))
-    pairs = met.where(_overlap(left_period, right_period) & first_shared_cell)
-    identity = [key, *left_period]
-    alone = lookup(left, pairs.select(*identity).distinct(), identity, "anti")
-    return pairs.unionByName(alone, allowMissingColumns=True).drop("_cell", "_grid")
+
+
+def winning_stretches(rows: DataFrame, key: str, priority: Sequence[str]) -> DataFrame:
+    """Cut each key's rows down to the stretches in which they have the greatest `priority`.
+
+    Rows have the integers `start` and `end`, which is exclusive and greater. Priorities compare
+    column by column, nulls lowest. The stretches never overlap, but one row's may come in pieces.
+    A hot key's time is cut at quantiles of its starts, and each cell is resolved apart.
+    """
+    rows = rows.select(key, "start", "end", *priority)
+    placed, hot = rows.withColumn("_cell", F.lit(0)), find_hot_keys(rows, [key])
+    if hot:
+        cut = _cut_into_cells(rows.where(hot.is_hot()), sum(hot.slices.values()))
+        # Of the many rows that may span a whole cell, only the best is shuffled.
+        best = last_per_key(cut, [key, "start", "end", "_cell"], priority)
+        placed = placed.where(~hot.is_hot()).unionByName(best)
+    order = [(name, "ascending") for name in (key, "_cell", *priority)]
+
+    def resolve(some: pa.Table) -> pa.Table:
+        some = some.sort_by(order, null_placement="at_start").drop_columns("_lot")
+        changes = [pc.not_equal(some[name][1:], some[name][:-1]) for name in (key, "_cell")]
+        timelines = np.cumsum(np.append(0, pc.or_(*changes)))
+        times, moments = np.unique([some["start"], some["end"]], return_inverse=True)
+        points, places = np.unique(timelines << 32 | moments.reshape(2, -1), return_inverse=True)
+        first, stop = places.reshape(2, -1)
+        # Two blocks of 2 ** level gaps cover a row. Each level hands its winners to the next.
+        levels, winner = np.frexp(stop - first)[1] - 1, np.full(len(points), -1)
+        for level in range(levels.max(), -1, -1):
+            size, own = 1 << level, np.flatnonzero(levels == level)
+            winner[size:] = np.maximum(winner[size:], winner[:-size])
+            np.maximum.at(winner, np.append(first[own], stop[own] - size), np.tile(own, 2))
+        edges = np.flatnonzero(np.diff(winner, prepend=-1))
+        won, at = winner[edges[:-1]], times[points[edges] & 0xFFFFFFFF]
+        kept = some.drop_columns("_cell").take(won[won >= 0])
+        starting = kept.set_column(1, "start", [at[:-1][won >= 0]])
+        return starting.set_column(2, "end", [at[1:][won >= 0]])
+
+    lots = LOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = placed.withColumn("_lot", F.pmod(F.xxhash64(key, "_cell"), F.lit(lots)))
+    return dealt.groupBy("_lot").applyInArrow(resolve, rows.schema.toNullable())
+
+
+def _cut_into_cells(rows: DataFrame, cells: int) -> DataFrame:
+    """Each row once for every `_cell` that it reaches, shortened to it."""
+    shares = [number / cells for number in range(1, cells)]
+    cuts = sorted({int(cut) for cut in rows.approxQuantile("start", shares, 0.1 / cells)})
+    literal, cell = long_array(cuts), F.col("_cell")
+    first, last = (rank_in(literal, len(cuts), time) for time in (F.col("start"), F.col("end") - 1))
+    start, end = F.greatest("start", F.get(literal, cell - 1)), F.least("end", F.get(literal, cell))
+    reached = rows.withColumn("_cell", F.explode(F.sequence(first, last)))
+    return reached.withColumns({"start": start, "end": end})
+
+
+def _overlap(first: Period, second: Period) -> Column:
+    return (F.col(first[0]) < F.col(second[1])) & (F.col(second[0]) < F.col(first[1]))

@@ -7,7 +7,7 @@ import pytest
 
 from domicile.operators import as_of
 from domicile.operators.as_of import as_of_join, step_lookup
-from domicile.operators.intervals import overlap_join
+from domicile.operators.intervals import candidate_pairs, overlap_join, winning_stretches
 from domicile.operators.joins import lookup, pair_join
 from tests.support import OPEN, bag, frame, time
 
@@ -88,3 +88,31 @@ def test_overlap_join_finds_every_overlap_once(spark, crowded_periods):
         crowded_periods,
     )
     assert bag(joined) == bag(expected)
+
+
+def test_a_far_off_start_does_not_make_a_crowded_key_quadratic(spark):
+    def hourly(names, extra):
+        hours = [time("2020-01-01") + datetime.timedelta(hours=n) for n in range(40_001)]
+        rows = [(1, *period) for period in zip(hours, hours[1:])] + extra
+        return frame(spark, "key int, {} timestamp_ntz, {} timestamp_ntz".format(*names), rows)
+
+    periods = ("a0", "a1"), ("b0", "b1")
+    left, right = hourly(periods[0], []), hourly(periods[1], [(1, time("5998-01-01"), OPEN)])
+    assert candidate_pairs(left, right, "key", *periods).count() < 8 * 40_000
+    assert overlap_join(left, right, "key", *periods).where("a0 = b0").count() == 40_000
+
+
+def test_the_greatest_priority_wins_every_instant(any_spark):
+    draw, rows = random.Random(7), []
+    for key in [1] * 150 + [2] * 8 + [3]:
+        start, rank = draw.randrange(-100, 400), draw.choice([None, *range(9)])
+        rows.append((key, start, start + draw.choice([1, 2, 5, 70]), rank))
+
+    def instants(stretches):
+        return [(key, at, rank) for key, start, end, rank in stretches for at in range(start, end)]
+
+    ascending = sorted(rows, key=lambda row: -1 if row[3] is None else row[3])
+    expected = {(key, at): (key, at, rank) for key, at, rank in instants(ascending)}
+    table = frame(any_spark, "key int, start long, end long, rank int", rows)
+    found = winning_stretches(table, "key", ["rank"]).collect()
+    assert bag(instants(found)) == bag(expected.values())
