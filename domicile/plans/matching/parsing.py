@@ -4,6 +4,8 @@ Parts are taken out of the line one after the other, the most distinctive first,
 is the street. It is all regular expressions in the JVM.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,13 @@ from domicile.functions.text import (
     null_if_empty,
 )
 from domicile.plans.history.changes import street_changes
-from domicile.sources.tables import ADDRESS_LINES, REGISTER, VERSIONS
+from domicile.sources.tables import ADDRESS_LINES, APPLICATIONS, REGISTER, VERSIONS
 
 PARTS = [
     "house_number",
     "street_name",
     "street_type",
+    "written_type",
     "unit_type",
     "unit_number",
     "box_number",
@@ -38,12 +41,14 @@ _UNIT_WORDS = "apartment flat floor room suite unit"
 STREET_TYPES = {word: word for word in _STREET_WORDS.split()} | STREET_ABBREVIATIONS
 UNIT_TYPES = {word: word for word in _UNIT_WORDS.split()} | {"apt": "apartment", "ste": "suite"}
 
-# "(ring twice)", or anything after a line break.
-_NOTES = r"(?s)[(\r\n][(\s]*+(.*[^)\s])?[)\s]*\z"
-# "c/o Ada Fen", "Attn: Ada Fen".
-_CARE_OF = r"(?i)\b(?:c/o|attn)\b[:., ]*([^,]*)"
+# "(ring twice)", "(leave it (if dry) outside)", and "(never closed".
+_NOTE = r"\(((?:[^()]++|\([^()]*+\)|\()*+)\)?"
+# "c/o Ada Fen", "Attn: Ada Fen", up to a comma, a line break or a house number.
+_CARE_OF = r"(?i)\b(?:c/o|attn)\b[:., ]*+((?:[^,\n ]++| (?![0-9]+\S* [^\s,]))*+)"
+# The first line that starts with a house number, or else the first of all.
+_STREET_LINE = r"(?s)\A(?:(.*?\n)??(?=[0-9]))?([^\n]*)(.*)"
 # "PO Box 12", "P.O.Box 12", and "PO Box1 2" with a slipped space.
-_BOX = r"(?i)\b(?:p[., ]*o[., ]*|^)box[ #]*([0-9]+(?: [0-9]+$)?)"
+_BOX = r"(?im)(?:\bp[., ]*o[., ]*|^ ?)box[ #]*([0-9]+(?: [0-9]+ ?$)?)"
 # "Flat 4", "Apt. 9A".
 _UNIT = rf"(?i)\b({'|'.join(UNIT_TYPES)})[., #]*([0-9]+[a-z]?)\b"
 # "PO Bxo 12", "Uint 7".
@@ -57,15 +62,17 @@ _TYPE_RUN_ON = rf"(?=[A-Z])(?<=\p{{Ll}})(?=(?:{'|'.join(map(str.title, STREET_TY
 def with_parts(rows: DataFrame, line: str, name: str = "parts") -> DataFrame:
     """Add the struct `name` with the fields `PARTS`. A part that the line lacks is null.
 
-    Delivery notes are whatever follows an opening bracket or a line break. Street and unit types
-    are spelled out in lower case, and recognised despite a slip of the keyboard.
+    Parts may come in any order. Delivery notes are what stands in brackets, and the further lines
+    that hold no other part. Street and unit types are spelled out in lower case, and recognised
+    despite a slip of the keyboard; `written_type` then keeps the word that was taken for the type.
     """
-    parsed = rows.withColumn("_rest", F.regexp_replace(line, r"\A\s+", ""))
-    parsed = _take(parsed, _NOTES, "_delivery_notes")
-    parsed = parsed.withColumn("_rest", F.regexp_replace("_rest", r"[\s\p{Z}]+", " "))
-    parsed = _take(parsed, _CARE_OF, "_care_of")
+    notes = F.regexp_extract_all(line, F.lit(_NOTE))
+    unbracketed = F.regexp_replace(line, _NOTE, ",")
+    spaced = F.regexp_replace(unbracketed, r"[\s\p{Z}&&[^\r\n]]+", " ")
+    parsed = rows.withColumns({"_notes": notes, "_rest": F.translate(spaced, "\r", "\n")})
     parsed = _take(parsed, _BOX, "_box_number")
     parsed = _take(parsed, _UNIT, "_unit_type", "_unit_number")
+    parsed = _take_further_lines(_take(parsed, _CARE_OF, "_care_of"))
     parsed = _take_misspelled_keyword(parsed)
     parsed = _take_street(_take(parsed, _HOUSE_NUMBER, "_house_number"))
     parts = [null_if_empty(F.trim(f"_{part}")).alias(part) for part in PARTS]
@@ -101,6 +108,13 @@ def address_line_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_all_lines(VERSIONS.load(spark, data_dir), REGISTER.load(spark, data_dir))
 
 
+def application_address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address of each account application, which is written in one field, in its parts."""
+    forms = APPLICATIONS.load(spark, data_dir).select("application_id", "address_line").distinct()
+    parsed = with_parts(forms, "address_line")
+    return parsed.select(*forms.columns, line_kind().alias("line_kind"), "parts.*")
+
+
 def changed_parts(versions: DataFrame) -> DataFrame:
     """Each change of a street line with the parts that differ in their letters or digits."""
     changes = street_changes(versions)
@@ -110,6 +124,7 @@ def changed_parts(versions: DataFrame) -> DataFrame:
         part: ~F.equal_null(f"before.{part}", f"after.{part}")
         & ~F.equal_null(alphanumeric(f"before.{part}"), alphanumeric(f"after.{part}"))
         for part in PARTS
+        if part != "written_type"
     }
     return parsed.select(*changes.columns, all_labels(different).alias("changed_parts"))
 
@@ -122,15 +137,26 @@ def address_part_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _take(parsed: DataFrame, pattern: str, *parts: str) -> DataFrame:
     """Move the groups of the first match of `pattern` out of `_rest` and into `parts`."""
     groups = {part: F.regexp_extract("_rest", pattern, n) for n, part in enumerate(parts, start=1)}
-    around = F.regexp_replace("_rest", f"{pattern}(?<after>.*)", "${after}")
-    return parsed.withColumns(groups | {"_rest": F.btrim(around, F.lit(" ,"))})
+    around = F.regexp_replace("_rest", f"{pattern}(?<after>(?s:.*))", ",${after}")
+    return parsed.withColumns(groups | {"_rest": F.btrim(around, F.lit(" ,\n"))})
+
+
+def _take_further_lines(parsed: DataFrame) -> DataFrame:
+    """Leave only the street's line in `_rest`. The others, or all beside a box, are notes."""
+    before, street, after = (F.regexp_extract("_rest", _STREET_LINE, n) for n in (1, 2, 3))
+    box_only = (F.col("_box_number") != "") & ~F.col("_rest").rlike("[0-9]")
+    others = F.when(box_only, F.col("_rest")).otherwise(F.concat(before, after))
+    notes = F.array_remove(F.concat("_notes", F.split(others, "\n")), "")
+    rest = F.when(box_only, "").otherwise(street)
+    tidy = parsed.withColumn("_rest", F.regexp_replace("_rest", r"[ ,]*+\n[ ,\n]*", "\n"))
+    return tidy.withColumns({"_delivery_notes": F.array_join(notes, "; "), "_rest": rest})
 
 
 def _take_misspelled_keyword(parsed: DataFrame) -> DataFrame:
     """Read what is left as a box or a unit if it is a number after a near miss of their keyword."""
     keyword = alphanumeric(F.regexp_extract("_rest", _WORD_AND_NUMBER, 1))
     number = F.regexp_extract("_rest", _WORD_AND_NUMBER, 2)
-    meant = _recognised(F.col("_keyword"), UNIT_TYPES | {"pobox": "box"})
+    meant = _recognised(F.col("_keyword"), UNIT_TYPES | {"pobox": "box"}, min_letters=3)
     is_box, is_unit = F.col("_meant") == "box", F.col("_meant") != "box"
     spelled_unit = _translated(F.lower("_unit_type"), UNIT_TYPES)
     return (
@@ -151,28 +177,41 @@ def _take_street(parsed: DataFrame) -> DataFrame:
     """Split what is left into a name and, if its last word is one, a street type."""
     spaced = F.regexp_replace("_rest", _TYPE_RUN_ON, " ")
     name = F.regexp_replace("_rest", r",? [^ ]+$", "")
+    written = F.regexp_extract("_rest", r" ([^ ]+)$", 1)
+    guessed = F.isnotnull("_street_type") & ~F.col("_last_word").isin(*STREET_TYPES)
     return (
         parsed.withColumn("_rest", spaced)
-        .withColumn("_last_word", alphanumeric(F.regexp_extract("_rest", r" ([^ ]+)$", 1)))
-        .withColumn("_street_type", _recognised(F.col("_last_word"), STREET_TYPES))
+        .withColumn("_last_word", alphanumeric(written))
+        .withColumn("_street_type", _recognised(F.col("_last_word"), STREET_TYPES, min_letters=6))
+        .withColumn("_written_type", F.when(guessed, written))
         .withColumn("_street_name", F.nvl2("_street_type", name, "_rest"))
     )
 
 
-def _recognised(word: Column, vocabulary: dict[str, str]) -> Column:
-    """What `vocabulary` gives for `word`, or else for an entry one edit or one swap away."""
-    swapped = {
-        entry[:at] + entry[at + 1] + entry[at] + entry[at + 2 :]: meaning
+def _recognised(word: Column, vocabulary: dict[str, str], min_letters: int) -> Column:
+    """What `vocabulary` gives for `word`, or else for the entry of which it is a slip.
+
+    Two letters may be swapped, or one doubled or dropped. Any other edit makes real words of short
+    entries, such as "bay" and "palace", so only those of `min_letters` are allowed it.
+    """
+    slips = {
+        slip: meaning
         for entry, meaning in vocabulary.items()
-        for at in range(len(entry) - 1)
+        for slip in _slips(entry)
         if len(entry) > 2
     }
     near = [
         F.when(edits_within(word, F.lit(entry), 1).isNotNull(), meaning)
         for entry, meaning in vocabulary.items()
-        if len(entry) > 2
+        if len(entry) >= min_letters
     ]
-    return F.when(word != "", F.coalesce(_translated(word, vocabulary | swapped), *near))
+    return F.when(word != "", F.coalesce(_translated(word, slips | vocabulary), *near))
+
+
+def _slips(word: str) -> Iterator[str]:
+    for at, letter in enumerate(word):
+        head, tail = word[:at], word[at + 1 :]
+        yield from (head + tail[:1] + letter + tail[1:], head + 2 * letter + tail, head + tail)
 
 
 def _translated(word: Column, vocabulary: dict[str, str]) -> Column:

@@ -3,7 +3,7 @@
 Two numbers are one party if
 
 - they are equal once stray spaces are removed and lost leading zeros restored, or
-- they go by the same name and have had the same address.
+- they go by the same name and have had the same complete address.
 
 A name alone is not enough, because strangers share names; nor is an address, because families and
 tenants share those. Matches are transitive.
@@ -21,7 +21,7 @@ from domicile.operators.graph import connected_groups
 from domicile.operators.joins import lookup
 from domicile.operators.lineage import materialize
 from domicile.operators.timelines import COPIES, SO_FAR, Timeline, along_timelines, total
-from domicile.plans.matching.places import MAILING, PLACE, REGISTERED, STREET, with_place
+from domicile.plans.matching.places import MAILING, PLACE, REGISTERED, STREET, with_partial_place
 from domicile.sources.tables import NOTICES, REGISTER, VERSIONS
 
 NUMBER_DIGITS = 12
@@ -40,10 +40,10 @@ def known_numbers(versions: DataFrame, register: DataFrame, notices: DataFrame)
 
 
 def known_places(versions: DataFrame, register: DataFrame, notices: DataFrame) -> DataFrame:
-    """Every place that any table gives for a number, with the first and last start seen there."""
+    """Every address of a number in any table, even a partial one, and when it was seen."""
     register = register.withColumnRenamed("party_entity_number", "customer_id")
     sightings = [
-        with_place(rows, address).select("customer_id", *PLACE, F.col(start).alias("seen"))
+        with_partial_place(rows, address).select("customer_id", *PLACE, F.col(start).alias("seen"))
         for rows, address, start in (
             (versions, STREET, "record_start_ts"),
             (versions, MAILING, "record_start_ts"),
@@ -71,7 +71,7 @@ def match_numbers(numbers: DataFrame, places: DataFrame, notices: DataFrame) ->
     """
     name = null_if_empty(F.array_join(F.array_sort(words(composed("party_name"))), " "))
     names = most_frequent(notices.withColumn("name", name), ["customer_id"], "name")
-    by_name = lookup(places, names, ["customer_id"], "inner").select(
+    by_name = lookup(places.dropna(subset=PLACE), names, ["customer_id"], "inner").select(
         "customer_id", F.array(F.lit("name_and_address"), "name", *PLACE)
     )
     by_number = numbers.where(repaired_number().isNotNull()).select(
@@ -97,23 +97,27 @@ def merged_histories(versions: DataFrame, register: DataFrame, notices: DataFram
 
     A place is one entry of the history, however many of the numbers had it: `entry_no` orders the
     entries, and they are dated across all numbers. An entry has a row for each of its numbers.
+    A number without any address has one row, which is no entry.
     """
     places = materialize(known_places(versions, register, notices), "known-places")
-    matches = match_numbers(known_numbers(versions, register, notices), places, notices)
+    numbers = known_numbers(versions, register, notices)
+    matches = materialize(match_numbers(numbers, places, notices), "matches")
     held = materialize(lookup(places, matches, ["customer_id"], "inner"), "matched-places")
 
     def number_entries(timeline: Timeline, rows: DataFrame) -> DataFrame:
         return timeline.accumulate(rows, SO_FAR, entry_no=total(COPIES))
 
-    entry, seen = ["party_id", *PLACE], ["first_seen_ts", "last_seen_ts"]
+    # As a struct, a place equals itself even where a part of it is null.
+    held = held.withColumn("place", F.struct(*PLACE))
+    entry, seen = ["party_id", "place"], ["first_seen_ts", "last_seen_ts"]
     entries = held.groupBy(*entry).agg(
         F.min("first_seen_ts").alias("first_seen_ts"), F.max("last_seen_ts").alias("last_seen_ts")
     )
-    order = ["first_seen_ts", *PLACE]
+    order = ["first_seen_ts", "place"]
     history = along_timelines(entries, ["party_id"], order, number_entries, like=held)
-    return lookup(held.drop(*seen), history, entry).select(
-        *matches.columns, "entry_no", *PLACE, *seen, "source_rows"
-    )
+    bare = matches.join(held.select("customer_id").distinct(), "customer_id", "anti")
+    merged = lookup(held.drop(*seen), history, entry).unionByName(bare, allowMissingColumns=True)
+    return merged.select(*matches.columns, "entry_no", *PLACE, *seen, "source_rows")
 
 
 def party_number_matches(spark: SparkSession, data_dir: str) -> DataFrame:

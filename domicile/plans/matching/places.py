@@ -12,7 +12,7 @@ from domicile.functions.logic import differs
 from domicile.functions.text import squeezed
 from domicile.functions.times import is_open
 from domicile.operators.graph import connected_groups, nearest_sources
-from domicile.operators.lineage import materialize
+from domicile.operators.lineage import intermediates
 from domicile.operators.similarity import near_pairs
 from domicile.operators.timelines import with_previous
 from domicile.plans.history.changes import dated
@@ -28,10 +28,15 @@ REGISTERED = ("country_code", "postal_code", "address_line_1_text")
 
 def with_place(rows: DataFrame, address: tuple[str, str, str] = STREET) -> DataFrame:
     """The rows whose `address` columns make a place, with that place."""
+    country, postal_code, _ = address
+    return with_partial_place(rows.where(F.isnotnull(country) & F.isnotnull(postal_code)), address)
+
+
+def with_partial_place(rows: DataFrame, address: tuple[str, str, str]) -> DataFrame:
+    """Like `with_place`, but the country and the postal code may be null."""
     country, postal_code, line = address
-    complete = F.isnotnull(country) & F.isnotnull(postal_code) & F.col(line).rlike(r"\S")
     place = (F.upper(country), F.col(postal_code), squeezed(line))
-    return rows.where(complete).withColumns(dict(zip(PLACE, place)))
+    return rows.where(F.col(line).rlike(r"\S")).withColumns(dict(zip(PLACE, place)))
 
 
 def shared_places(versions: DataFrame) -> DataFrame:
@@ -82,10 +87,11 @@ def household_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_groups(versions: DataFrame) -> DataFrame:
     """Every customer with the group that chains of ever-shared places put it in, or on its own."""
-    groups = connected_groups(_residences(versions)).withColumnRenamed("node", "customer_id")
+    with intermediates(versions.sparkSession, "residences") as keep:
+        groups = connected_groups(keep(_residences(versions)))
     return (
         _customers(versions)
-        .join(groups, "customer_id", "left")
+        .join(groups.withColumnRenamed("node", "customer_id"), "customer_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "customer_id"))
         .fillna({"group_size": 1})
     )
@@ -100,7 +106,8 @@ def exposure(versions: DataFrame, alerts: DataFrame) -> DataFrame:
     """The customers linked by shared places to one with an escalated alert, and how closely."""
     escalated = _customers(alerts.where(F.col("alert_status") == "ESCALATED"))
     sources = escalated.join(_customers(versions), "customer_id", "semi").toDF("node")
-    reached = nearest_sources(_residences(versions), materialize(sources, "sources"))
+    with intermediates(versions.sparkSession, "residences") as keep:
+        reached = nearest_sources(keep(_residences(versions)), sources)
     return reached.toDF("customer_id", "hops", "nearest_source")
 
 
@@ -129,4 +136,4 @@ def _residences(versions: DataFrame) -> DataFrame:
     """Which customer (`node`) ever had which place (`hub`)."""
     placed = with_place(versions.where(F.isnotnull("customer_id")))
     memberships = placed.select(F.col("customer_id").alias("node"), F.struct(*PLACE).alias("hub"))
-    return materialize(memberships.distinct(), "residences")
+    return memberships.distinct()

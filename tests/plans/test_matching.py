@@ -1,7 +1,11 @@
 """Address parsing, links and party resolution. Names, addresses and their typos are made up."""
 
-from domicile.operators import graph
-from domicile.plans.matching.parsing import address_line_parsing, changed_parts, with_parts
+from domicile.plans.matching.parsing import (
+    address_line_parsing,
+    application_address_parts,
+    changed_parts,
+    with_parts,
+)
 from domicile.plans.matching.parties import merged_histories, party_number_matches
 from domicile.plans.matching.places import exposure
 from domicile.sources.tables import ALERTS, NOTICES, REGISTER, VERSIONS
@@ -16,12 +20,25 @@ def unit(kind, number):
     return {"unit_type": kind, "unit_number": number}
 
 
+MILL_STREET = street("12", "Mill", "street")
+
 PARSED = {
     "12 Mill Street": street("12", "Mill", "street"),
     " 12B,\u00a0Old  Mill\tAve. ": street("12B", "Old Mill", "avenue"),
     "3-5 \u0416\u0443\u043a RD": street("3-5", "\u0416\u0443\u043a", "road"),
-    "12Mill Srteet": street("12", "Mill", "street"),
-    "12 Mill treet": street("12", "Mill", "street"),
+    "12Mill Srteet": street("12", "Mill", "street", written_type="Srteet"),
+    "12 Mill treet": street("12", "Mill", "street", written_type="treet"),
+    "12 Green Bay": {"house_number": "12", "street_name": "Green Bay"},
+    "3 Swan Lake": {"house_number": "3", "street_name": "Swan Lake"},
+    "7 Crystal Palace": {"house_number": "7", "street_name": "Crystal Palace"},
+    "Flat 4 (rear), 12 Mill St": MILL_STREET | unit("flat", "4") | {"delivery_notes": "rear"},
+    "Flat 4\n12 Mill Street": MILL_STREET | unit("flat", "4"),
+    "Old Forge\n12 Mill St (ring": MILL_STREET | {"delivery_notes": "ring; Old Forge"},
+    "c/o Ada Fen 12 Mill St": MILL_STREET | {"care_of": "Ada Fen"},
+    "c/o Ada Fen Unit 26 12 Mill St": MILL_STREET | unit("unit", "26") | {"care_of": "Ada Fen"},
+    "12 Mill St Attn: Desk 9": MILL_STREET | {"care_of": "Desk 9"},
+    "PO Box 5 (opposite Unit 5)": {"box_number": "5", "delivery_notes": "opposite Unit 5"},
+    "PO Box 5\nRear entrance": {"box_number": "5", "delivery_notes": "Rear entrance"},
     "14 MillAvenue": street("14", "Mill", "avenue"),
     "9 Box Lane": street("9", "Box", "lane"),
     "8 Broadway": {"house_number": "8", "street_name": "Broadway"},
@@ -61,6 +78,12 @@ def test_nearly_all_sample_streets_are_parsed_in_full(spark, sample_dir):
     assert complete.count() > 0.99 * streets.count() > 1000
 
 
+def test_nearly_all_application_forms_give_a_street_or_a_box(spark, sample_dir):
+    forms = application_address_parts(spark, sample_dir).where("line_kind != 'blank'")
+    placed = forms.where("box_number IS NOT NULL OR house_number || street_type IS NOT NULL")
+    assert placed.count() > 0.98 * forms.count() > 1000
+
+
 def test_changes_name_the_parts_that_differ(spark):
     lines = ["1 Caf\u00e9 St", "1, CAFE\u0301 Street", "2 Caf\u00e9 St", "2 Elm Rd (rear)"]
     versions = [
@@ -112,6 +135,15 @@ def test_numbers_merge_by_damage_or_by_name_with_address_and_by_nothing_less(spa
     assert bag(shared_entry) == bag([(time("2020-01-01"), time("2022-01-01"))] * 2)
 
 
+def test_partial_addresses_stay_in_a_history_but_match_nobody(spark):
+    partial = {"party_name": "Ada Fen", "address_line": "1 Mill St", "country_code": "XA"}
+    notices = [partial | {"customer_id": "42"}, partial | {"customer_id": "7"}]
+    notices.append({"customer_id": "042"})
+    tables = frame(spark, VERSIONS, []), frame(spark, REGISTER, []), frame(spark, NOTICES, notices)
+    merged = merged_histories(*tables).select("party_id", "customer_id", "entry_no", "address_line")
+    assert bag(merged) == bag([("042", "42", 1, "1 mill st"), ("042", "042", None, None)])
+
+
 def test_sample_numbers_are_matched_to_their_repaired_form(spark, sample_dir):
     damaged = """
         WITH numbers(number) AS (
@@ -128,8 +160,7 @@ def test_sample_numbers_are_matched_to_their_repaired_form(spark, sample_dir):
     assert expected and bag(matches.select("customer_id", "party_id")) == expected
 
 
-def test_exposure_follows_a_chain_of_tenants_to_its_end(spark, monkeypatch):
-    monkeypatch.setattr(graph, "HOPS_BEFORE_SPLITTING", 2)
+def test_exposure_follows_a_chain_of_tenants_to_its_end(spark):
     area = {"street_country_code": "XA", "street_postal_code": "1"}
     versions = [
         area | {"customer_id": str(n), "street_address_1": line}
