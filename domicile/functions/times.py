@@ -67,6 +67,11 @@ def whole_seconds(time: ColumnOrName) -> Column:
     return F.floor(elapsed).cast("long")
 
 
+def from_seconds(seconds: ColumnOrName) -> Column:
+    """The inverse of `whole_seconds`."""
+    return instant("1970-01-01 00:00:00") + column(seconds).cast("interval second")
+
+
 def hours(count: int) -> Column:
     return F.expr(f"INTERVAL {int(count)} HOURS")
 

@@ -1,19 +1,32 @@
 """Changes between the address periods of a customer. Rows without an id form one history."""
 
 import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domicile.functions.logic import differs
-from domicile.functions.times import strict_date
+from domicile.functions.times import strict_date, time_text
 from domicile.operators.timelines import Timeline, along_timelines, with_previous
-from domicile.sources.tables import PERIODS
+from domicile.sources.tables import PERIODS, VERSION_PERIOD, VERSIONS
 
 START, END = "address_start_date", "address_end_date"
 PERIOD_FIELDS = [name for name in PERIODS.columns if name not in ("customer_id", START, END)]
 PERIOD_ORDER = [START, END, *PERIOD_FIELDS]
 
+# A version's columns after the prefix of their side, and the period fields that they correspond to.
+SIDE_FIELDS = {
+    "address_1": "address1",
+    "address_2": "address2",
+    "city_name": "area",
+    "state_code": "state_code",
+    "state_name": "state_name",
+    "postal_code": "pincode",
+    "country_code": "country_code",
+    "country_name": "country_name",
+}
+
 # A period whose predecessor has no readable end counts as following a gap if it starts later.
 EARLIEST_START = datetime.date(1970, 1, 1)
 
@@ -32,20 +45,35 @@ def with_previous_period(periods: DataFrame) -> DataFrame:
     return along_timelines(with_dates(periods), ["customer_id"], PERIOD_ORDER, walk)
 
 
-def changed_periods(periods: DataFrame, null_safe: bool = False) -> DataFrame:
-    """The periods in which any address field differs from the customer's period before.
+def changed_periods(
+    periods: DataFrame,
+    null_safe: bool = False,
+    keys: Sequence[str] = ("customer_id",),
+    bounds: Sequence[str] = (START, END),
+    fields: Sequence[str] = tuple(PERIOD_FIELDS),
+) -> DataFrame:
+    """The periods in which any of `fields` differs from the period before with the same `keys`.
 
-    A field that appears or disappears counts only when `null_safe`.
+    The `bounds` order the periods. They may be dates or times; text is read as `yyyy-MM-dd`. A
+    field that appears or disappears counts only when `null_safe`.
     """
-    compared = with_previous(with_dates(periods), ["customer_id"], PERIOD_ORDER, PERIOD_FIELDS)
-    return compared.where(differs(PERIOD_FIELDS, null_safe=null_safe)).select(*PERIODS.columns)
+    texts = [name for name, kind in periods.select(*bounds).dtypes if kind == "string"]
+    typed = periods.withColumns({name: strict_date(name) for name in texts})
+    compared = with_previous(typed, keys, [*bounds, *fields], fields)
+    return compared.where(differs(fields, null_safe=null_safe)).select(*keys, *fields, *bounds)
 
 
 def find_changed_periods(
-    spark: SparkSession, *, periods: str, null_safe: bool = False
+    spark: SparkSession,
+    *,
+    periods: str,
+    null_safe: bool = False,
+    keys: Sequence[str] = ("customer_id",),
+    bounds: Sequence[str] = (START, END),
+    fields: Sequence[str] = tuple(PERIOD_FIELDS),
 ) -> DataFrame:
-    """Find the address periods that differ from the one before."""
-    return changed_periods(PERIODS.read(spark, periods), null_safe)
+    """Find the periods of any Parquet table that differ from the one before."""
+    return changed_periods(spark.read.parquet(periods), null_safe, keys, bounds, fields)
 
 
 def changed_address_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +81,28 @@ def changed_address_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_changed_periods(spark, periods=PERIODS.path(data_dir))
 
 
+def changed_addresses(versions: DataFrame) -> DataFrame:
+    """The whole street and mailing addresses that differ from those of the version before."""
+
+    def address(side: str) -> Column:
+        fields = [F.col(f"{side}_{stored}").alias(name) for stored, name in SIDE_FIELDS.items()]
+        return F.struct(F.lit(side).alias("address_side"), *fields)
+
+    both = F.inline(F.array(address("street"), address("mailing")))
+    return changed_periods(
+        versions.select("customer_id", both, *VERSION_PERIOD),
+        keys=["customer_id", "address_side"],
+        bounds=VERSION_PERIOD,
+        fields=list(SIDE_FIELDS.values()),
+    )
+
+
+def changed_address_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of full street and mailing addresses, one row for each change of a field."""
+    changed = changed_addresses(VERSIONS.load(spark, data_dir))
+    return changed.withColumns({name: time_text(name) for name in VERSION_PERIOD})
+
+
 def changes_after_gap(periods: DataFrame, null_safe: bool = False) -> DataFrame:
     """The periods that name another address and start at least one uncovered day after the last.
 

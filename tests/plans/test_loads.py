@@ -10,9 +10,11 @@ import pytest
 from domicile.plans.loads.notices import apply_notices
 from domicile.plans.loads.register_files import ingest_register_files, merge_register_files
 from domicile.plans.loads.repairs import correct_state_names, rechain, repair_versions
+from domicile.plans.loads.retention import address_history_purge, purge_address_history
 from domicile.plans.loads.validation import load_customer_extract, validate_periods
 from domicile.sources.stored import StoredTable
 from domicile.sources.tables import (
+    ALERTS,
     CSV_LINES,
     CUSTOMER_EXTRACT,
     NOTICES,
@@ -20,7 +22,15 @@ from domicile.sources.tables import (
     REGISTER,
     VERSIONS,
 )
-from tests.support import OPEN, bag, read_rows, stopped_before_commit, time, write_table
+from tests.support import (
+    OPEN,
+    assert_matches_sql,
+    bag,
+    read_rows,
+    stopped_before_commit,
+    time,
+    write_table,
+)
 
 JANUARY, FEBRUARY, MARCH = (time(f"2025-0{month}-01") for month in (1, 2, 3))
 
@@ -101,10 +111,10 @@ def test_notices_become_full_versions_once(spark, tmp_path, at, stored):
         (5, "1", None, "5 Oak Rd", MARCH, "unknown_kind"),
         (6, "2", "street_address", "6 Oak Rd", MARCH, "no_open_version"),
     ]
-    table = StoredTable(spark, at("versions"), initial=write_table(tmp_path, VERSIONS, [base]))
     paths = {
         "notices": write_table(tmp_path, NOTICES, [dict(zip(names, n)) for n in notices * 2]),
-        "versions": table.path,
+        "versions": at("versions"),
+        "initial": write_table(tmp_path, VERSIONS, [base]),
         "outcomes": at("outcomes"),
     }
     with stopped_before_commit(at("versions")):
@@ -143,3 +153,22 @@ def test_repair_quarantines_rivals_but_not_copies(spark, tmp_path, stored, outpu
 def test_corrected_state_names_need_no_further_correction(spark, awkward_dir):
     corrected = correct_state_names(REGISTER.load(spark, awkward_dir)).drop("old_state_name")
     assert correct_state_names(corrected).where("NOT state_name <=> old_state_name").isEmpty()
+
+
+def test_a_purge_survives_a_stop_and_a_second_one_deletes_nothing(spark, sample_dir, at, stored):
+    paths = {name: at(name) for name in ("versions", "register", "deletion_log")} | {
+        "alerts": ALERTS.path(sample_dir),
+        "initial_versions": VERSIONS.path(sample_dir),
+        "initial_register": REGISTER.path(sample_dir),
+    }
+    with stopped_before_commit(at("register")):
+        purge_address_history(spark, **paths, cut_off=time("2020-01-01"))
+    for _ in range(2):
+        purge_address_history(spark, **paths, cut_off=time("2020-01-01"))
+
+    log = stored("deletion_log")
+    assert_matches_sql(log.drop("purge_no"), address_history_purge, sample_dir)
+    deleted = dict(log.groupBy("table_name").sum("deleted_rows").collect())
+    for name, table in (("versions", VERSIONS), ("register", REGISTER)):
+        before, after = bag(table.load(spark, sample_dir)), bag(stored(name))
+        assert after <= before and (before - after).total() == deleted[table.name] > 0

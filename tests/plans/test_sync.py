@@ -4,7 +4,8 @@ from collections import Counter
 
 import pytest
 
-from domicile.plans.sync.audited import audited_alert_batches, process_alert_batches
+from domicile.plans.sync.audited import audited_alert_batches, process_batches
+from domicile.plans.sync.backfill import backfill_gaps
 from domicile.plans.sync.extract import (
     alert_latest_state,
     balanced_scn_ranges,
@@ -12,7 +13,7 @@ from domicile.plans.sync.extract import (
     replicate_alerts,
     scn_range_extract,
 )
-from domicile.plans.sync.images import Processing, process_alerts
+from domicile.plans.sync.images import OBJECTS, Processing, process_alerts
 from domicile.plans.sync.target import (
     alert_case_sync,
     alert_case_sync_resume,
@@ -23,7 +24,7 @@ from domicile.plans.sync.target import (
 from domicile.sources.stored import StoredTable
 from domicile.sources.tables import ALERTS, BATCH_AUDIT, CASES, SCN_MARKS, SYNC_TARGET
 from tests.awkward_tables import HIGH_WATER_MARK
-from tests.support import assert_matches_sql, bag, read_rows, stopped_before_commit
+from tests.support import assert_matches_sql, bag, read_rows, stopped_before_commit, write_table
 
 
 @pytest.fixture
@@ -59,9 +60,9 @@ def test_the_merge_statement_lacks_only_a_format_that_supports_it(spark, awkward
 
 
 def test_a_second_upsert_inserts_and_changes_nothing(spark, paths):
-    first = upsert_target(spark, **paths).drop("action")
+    first = bag(upsert_target(spark, **paths).drop("action"))
     assert upsert_target(spark, **paths).where("action = 'inserted'").isEmpty()
-    assert bag(StoredTable(spark, paths["target"]).read()) == bag(first)
+    assert bag(StoredTable(spark, paths["target"]).read()) == first
 
 
 def test_a_rerun_lands_no_image_twice(spark, awkward_dir, paths, at):
@@ -99,20 +100,75 @@ def test_every_batch_is_logged_with_its_figures(spark, awkward_dir):
 
 def test_a_restart_replaces_unlogged_batches_and_keeps_the_log(spark, awkward_dir, at):
     paths = {"source": awkward_dir, "output": at("output"), "audit": at("audit")}
-    log = StoredTable(spark, at("audit"), initial=BATCH_AUDIT.path(awkward_dir))
+    paths["initial_audit"] = BATCH_AUDIT.path(awkward_dir)
+    log = StoredTable(spark, at("audit"), paths["initial_audit"])
     output, earlier = StoredTable(spark, at("output")), bag(log.read())
     with stopped_before_commit(log.path):
-        process_alert_batches(spark, **paths)
+        process_batches(spark, **paths)
     first_attempt = bag(output.read())
     assert first_attempt and bag(log.read()) == earlier
 
-    logged = process_alert_batches(spark, **paths, job_id="restart")
-    assert process_alert_batches(spark, **paths).isEmpty()
+    logged = process_batches(spark, **paths, job_id="restart")
+    assert process_batches(spark, **paths).isEmpty()
     assert bag(output.read()) == first_attempt
     assert bag(log.read()) == earlier + bag(logged)
     assert output.read().join(logged, "batch_start_scn", "anti").isEmpty()
     with pytest.raises(ValueError, match="batches cut with"):
-        process_alert_batches(spark, **paths, batch_size=500)
+        process_batches(spark, **paths, batch_size=500)
+
+
+@pytest.fixture
+def gapped(tmp_path, at):
+    """Cases up to number 35, one too large, and a log that covers 5 to 9 of them."""
+    values = [(0, 1), (0, 1), (7, 2), (10, None), (19, 2**31 - 10), (19, 2**31 - 11), (36, 3)]
+    write_table(tmp_path, CASES, [{"scn": n, "original_column_case": v} for n, v in values])
+    write_table(tmp_path, SCN_MARKS, [{"current_scn": 35}])
+    attempts = [("CASES", 5, 9, "SUCCESS"), ("CASES", 0, 4, "FAILED"), ("ALERTS", 0, 99, "EMPTY")]
+    logged = [("old", name, low, high, None, None, status) for name, low, high, status in attempts]
+    paths = {name: at(name) for name in ("output", "audit")}
+    initial = write_table(tmp_path, BATCH_AUDIT, logged)
+    return paths | {"source": str(tmp_path), "initial_audit": initial, "batch_size": 9}
+
+
+def test_a_backfill_closes_the_gaps_of_any_object_and_stores_no_row_twice(spark, gapped, at):
+    def backfill():
+        return backfill_gaps(
+            spark, **gapped, quarantine=at("unfit"), subjects=["CASES"], batches_per_commit=3
+        )
+
+    with stopped_before_commit(gapped["audit"]):
+        backfill()
+    assert bag(backfill().drop("object_name")) == bag(
+        [
+            (0, 4, 1, 2, 2, 22, "SUCCESS"),
+            (10, 19, 1, 3, 0, None, "FAILED"),
+            (10, 19, 2, 3, 2, 2**31 - 1, "SUCCESS"),
+            (20, 29, 1, 0, 0, None, "EMPTY"),
+            (30, 35, 1, 0, 0, None, "EMPTY"),
+        ]
+    )
+    assert backfill().isEmpty()
+    stored, unfit = (spark.read.parquet(at(f"{name}/CASES")) for name in ("output", "unfit"))
+    assert sorted(row.scn for row in stored.collect()) == [0, 0, 10, 19]
+    assert bag(unfit.select("object_name", "batch_start_scn", "scn")) == bag([("CASES", 10, 19)])
+
+
+@pytest.mark.parametrize("job", [process_batches, backfill_gaps])
+def test_an_error_is_logged_as_failed_and_its_batches_are_redone(spark, gapped, at, job):
+    def run(subject, job_id):
+        if job is process_batches:
+            return job(spark, **gapped, subject=subject, job_id=job_id)
+        return job(spark, **gapped, quarantine=at("unfit"), subjects=[subject], job_id=job_id)
+
+    cases = OBJECTS["CASES"]
+    broken = cases._replace(transform=lambda rows: rows.selectExpr("*", f"1 / scn {cases.measure}"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        run(broken, "first")
+    run(cases, "second")
+    log, bounds = spark.read.parquet(gapped["audit"]), ["batch_start_scn", "batch_end_scn"]
+    failed = log.where("job_id = 'first' AND status = 'FAILED'").select(bounds)
+    redone = log.where("job_id = 'second' AND status != 'FAILED'").select(bounds)
+    assert failed.count() == 4 and bag(failed) == bag(redone)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
