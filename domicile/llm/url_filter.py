@@ -106,11 +106,20 @@ def _propagate(
     parts = edges.groupBy(*sender).agg((damping / F.count("*")).alias("part"))
     edges = keep(lookup(edges, parts, sender, "inner", hot))
 
+    # The edges are dealt out once, a hub's in slices, so that a step shuffles only scores.
+    salt = {"slice": hot.salt(["receiver"])} if hot else {}
+    every_salt = {name: hot.every_salt() for name in salt}
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.withColumns(salt).repartition(tasks, *sender, *salt).persist()
     arrived = [keep(seeds.unpivot("host", None, "kind", "score").where("score > 0"))]
-    while not arrived[-1].where(F.col("score") >= tolerance).isEmpty():
-        passed = lookup(edges, arrived[-1], sender, "inner", hot)
-        received = passed.groupBy("kind", "receiver").agg(F.sum(F.col("score") * F.col("part")))
-        arrived.append(keep(received.toDF("kind", "host", "score")))
+    try:
+        while not arrived[-1].where(F.col("score") >= tolerance).isEmpty():
+            scores = arrived[-1].withColumns(every_salt).hint("shuffle_hash")
+            passed = edges.join(scores, [*sender, *salt]).groupBy("kind", "receiver")
+            received = passed.agg(F.sum(F.col("score") * F.col("part")))
+            arrived.append(keep(received.toDF("kind", "host", "score")))
+    finally:
+        edges.unpersist()
     totals = reduce(DataFrame.unionByName, arrived).groupBy("host")
     # Rounding hides the order in which tasks happened to add.
     return totals.pivot("kind", ["trust", "distrust"]).agg(F.round(F.sum("score"), 9))
