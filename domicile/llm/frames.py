@@ -1,8 +1,11 @@
 """Reading a corpus, and adding columns to its rows without disturbing those that are there."""
 
 import io
+import threading
+import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from importlib.util import find_spec
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,7 +24,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # How much text the Python code of a task works on at once.
 SLICE_BYTES = 1 << 21
 
-_ARCHIVE = "domicile-code.zip"
+_SHIPPING, _SUPPLIED = threading.Lock(), weakref.WeakSet()
 
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -83,14 +86,20 @@ def with_computed(
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
+    """Send this package to the executors unless they have it, once per application."""
     context, home = spark.sparkContext, Path(domicile.__file__).parent
-    if not home.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in home.rglob("*.py"):
-            archive.writestr(module.relative_to(home.parent).as_posix(), module.read_bytes())
-    path = files.qualified(spark, files.join(files.work_folder(spark, "code"), _ARCHIVE))
-    files.create_file(spark, path, content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if context not in _SUPPLIED and not _executors_can_import(spark, home.name):
+            content = io.BytesIO()
+            with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+                for module in home.rglob("*.py"):
+                    archive.write(module, module.relative_to(home.parent))
+            path = files.qualified(spark, f"{files.work_folder(spark, 'code')}.zip")
+            files.create_file(spark, path, content.getvalue())
+            context.addPyFile(path)
+        _SUPPLIED.add(context)
+
+
+def _executors_can_import(spark: SparkSession, package: str) -> bool:
+    found = F.udf(lambda: find_spec(package) is not None, "boolean")
+    return spark.range(1, numPartitions=1).select(found()).first()[0]
