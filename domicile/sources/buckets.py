@@ -36,15 +36,15 @@ class BucketedTable(StoredTable):
         self._buckets = self.progress("buckets") or int(partitions)
 
     def near(self, rows: DataFrame, or_empty: StructType | None = None) -> DataFrame:
-        """The stored rows in the buckets of `rows`. A plain table is first dealt into buckets."""
+        """The stored rows in the buckets of `rows`."""
         if not self.exists():
             return self.read(or_empty)
-        if not self.progress("buckets"):
-            self.replace(self._dealt(self.read()), **self._layout())
+        self._adopt()
         return self._read_buckets(self._folders_for(rows))
 
     def add(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Append rows, each to its bucket."""
+        self._adopt()
         self.append(self._dealt(rows), delivery=delivery, **self._layout())
 
     def upsert(
@@ -69,6 +69,11 @@ class BucketedTable(StoredTable):
             rows = delete_matched(self._read_buckets(stale), keys, key).unionByName(rows)
         self.append(self._dealt(rows), replacing=stale, delivery=delivery, **self._layout(progress))
 
+    def _adopt(self) -> None:
+        """Deal a plain table into buckets."""
+        if self.exists() and not self.progress("buckets"):
+            self.replace(self._dealt(self.read()), **self._layout())
+
     def _layout(self, progress: dict | None = None) -> dict:
         notes = (progress or {}) | {"buckets": self._buckets}
         return {"partition_by": [BUCKET], "hidden": self._hidden, "progress": notes}

@@ -100,9 +100,10 @@ class StoredTable:
         progress = (progress or {}) | dict([delivery] if delivery else [])
         if not self.exists():
             return self.replace(rows, partition_by=partition_by, hidden=hidden, progress=progress)
+        staged = self._stage(rows, partition_by, hidden, progress)
         if not self._notes():
+            # A table that came from elsewhere is rewritten once, in this layout.
             self.replace(self.read(), partition_by=partition_by)
-        staged = self._stage(rows, partition_by, hidden, progress)
         added, table = files.data_files(self.spark, staged), self.path
         old = [name for name in (*replacing, NOTES) if files.exists(self.spark, f"{table}/{name}")]
         aside = [(f"{table}/{name}", f"{staged}.replaced/{name}") for name in old]

@@ -55,7 +55,8 @@ def test_a_published_table_needs_no_library_to_read_it(spark, table, rows):
 
 def test_a_plain_parquet_folder_is_a_table(spark, at, rows):
     rows(("a", 1)).write.parquet(at("plain"))
-    StoredTable(spark, at("plain")).append(rows(("b", 2)))
+    table = StoredTable(spark, at("plain"))
+    table.append(table.read().selectExpr("'b' AS key", "value + 1 AS value"))
     assert bag(read_table(spark, table=at("plain"))) == bag([("a", 1), ("b", 2)])
 
 
