@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domicile.functions.logic import all_labels
-from domicile.functions.text import composed, null_if_empty, words
+from domicile.functions.text import alphanumeric, composed, null_if_empty, words
 from domicile.operators.extremes import most_frequent
 from domicile.operators.graph import connected_groups
 from domicile.operators.joins import lookup
 from domicile.operators.lineage import materialize
 from domicile.operators.timelines import COPIES, SO_FAR, Timeline, along_timelines, total
+from domicile.plans.matching.parsing import with_parts
 from domicile.plans.matching.places import MAILING, PLACE, REGISTERED, STREET, with_partial_place
-from domicile.sources.tables import NOTICES, REGISTER, VERSIONS
+from domicile.sources.tables import APPLICATIONS, NOTICES, REGISTER, VERSIONS
 
 NUMBER_DIGITS = 12
 
@@ -132,5 +133,18 @@ def duplicate_party_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_histories(*_load(spark, data_dir))
 
 
+def returning_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer numbers under which one party has applied, by name and by street or box."""
+    forms = APPLICATIONS.load(spark, data_dir).where(F.isnotnull("customer_id"))
+    written = forms.select("customer_id", *PLACE).distinct()
+    parsed = with_parts(written.withColumn("line", composed("address_line")), "line")
+    house, street = F.lower("parts.house_number"), alphanumeric("parts.street_name")
+    line = F.coalesce(F.concat(house, F.lit(" "), street), "parts.box_number")
+    area = [null_if_empty(alphanumeric(name)) for name in PLACE[:2]]
+    places = parsed.select("customer_id", *area, line).toDF("customer_id", *PLACE).distinct()
+    numbers = forms.select("customer_id").distinct()
+    return match_numbers(numbers, materialize(places, "applicant-places"), forms)
+
+
 def _load(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [table.load(spark, data_dir) for table in (VERSIONS, REGISTER, NOTICES)]

@@ -38,6 +38,17 @@ def skewed_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def serial_spark(spark):
+    """A session with the least overhead per job, for loops of hundreds of tiny passes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    return session
+
+
 @pytest.fixture(params=["spark", "skewed_spark"])
 def any_spark(request):
     """Both sessions in turn: hot keys whole, and hot keys in slices."""

@@ -37,8 +37,8 @@ def test_the_nearest_source_wins_and_the_least_among_equals(skewed_spark):
     assert bag(found) == bag(on_chain + [(node, 3, 1) for node in crowd])
 
 
-def test_a_long_chain_is_searched_from_both_ends_beside_a_busy_hub(spark):
-    crowd = range(2000, 2800)
+def test_a_long_chain_is_searched_from_both_ends_beside_a_busy_hub(serial_spark):
+    spark, crowd = serial_spark, range(2000, 2800)
     memberships = chain(range(301)) + chain(range(1000, 1004))
     memberships += [(node, "agent") for node in (1003, *crowd)]
     sources = frame(spark, "node int", [(0,), (300,), (1000,)])

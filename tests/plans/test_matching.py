@@ -6,10 +6,14 @@ from domicile.plans.matching.parsing import (
     changed_parts,
     with_parts,
 )
-from domicile.plans.matching.parties import merged_histories, party_number_matches
+from domicile.plans.matching.parties import (
+    merged_histories,
+    party_number_matches,
+    returning_applicants,
+)
 from domicile.plans.matching.places import exposure
-from domicile.sources.tables import ALERTS, NOTICES, REGISTER, VERSIONS
-from tests.support import bag, frame, run_sql, time
+from domicile.sources.tables import ALERTS, APPLICATIONS, NOTICES, REGISTER, VERSIONS
+from tests.support import bag, frame, run_sql, time, write_table
 
 
 def street(number, name, kind, **more):
@@ -144,6 +148,19 @@ def test_partial_addresses_stay_in_a_history_but_match_nobody(spark):
     assert bag(merged) == bag([("042", "42", 1, "1 mill st"), ("042", "042", None, None)])
 
 
+def test_an_applicant_is_recognised_however_the_address_is_written(spark, tmp_path):
+    forms = [
+        (1, "100000000001", "Ada Fen", "12 Mill St", "AB 1", "XA"),
+        (2, "100000000002", "FEN,  Ada", "c/o Bo Fen Flat 2\n12 MILL Street (rear)", "ab1", "xa"),
+        (3, "100000000003", "Bo Fen", "12 Mill St", "AB 1", "XA"),
+        (4, "100000000004", "Ada Fen", "14 Mill St", "AB 1", "XA"),
+        (5, "100000000005", "Ada Fen", "Flat 2", "AB 1", "XA"),
+    ]
+    write_table(tmp_path, APPLICATIONS, forms)
+    matches = returning_applicants(spark, str(tmp_path)).select("customer_id", "party_id")
+    assert bag(matches) == bag((form[1], "100000000001") for form in forms[:2])
+
+
 def test_sample_numbers_are_matched_to_their_repaired_form(spark, sample_dir):
     damaged = """
         WITH numbers(number) AS (
@@ -160,7 +177,7 @@ def test_sample_numbers_are_matched_to_their_repaired_form(spark, sample_dir):
     assert expected and bag(matches.select("customer_id", "party_id")) == expected
 
 
-def test_exposure_follows_a_chain_of_tenants_to_its_end(spark):
+def test_exposure_follows_a_chain_of_tenants_to_its_end(serial_spark):
     area = {"street_country_code": "XA", "street_postal_code": "1"}
     versions = [
         area | {"customer_id": str(n), "street_address_1": line}
@@ -168,5 +185,5 @@ def test_exposure_follows_a_chain_of_tenants_to_its_end(spark):
         for line in (f"{n} Mill St", f"{n + 1}  MILL ST")
     ]
     alerts = [{"customer_id": "0", "alert_status": "ESCALATED"}]
-    found = exposure(frame(spark, VERSIONS, versions), frame(spark, ALERTS, alerts))
+    found = exposure(frame(serial_spark, VERSIONS, versions), frame(serial_spark, ALERTS, alerts))
     assert bag(found) == bag((str(n), n, "0") for n in range(500))
