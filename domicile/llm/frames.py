@@ -101,5 +101,6 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def _executors_can_import(spark: SparkSession, package: str) -> bool:
-    found = F.udf(lambda: find_spec(package) is not None, "boolean")
+    # A mere folder of that name, such as the one for work files, has a spec but no origin.
+    found = F.udf(lambda: getattr(find_spec(package), "origin", None) is not None, "boolean")
     return spark.range(1, numPartitions=1).select(found()).first()[0]
