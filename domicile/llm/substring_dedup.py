@@ -18,7 +18,8 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,7 +27,7 @@ from domicile.llm.arrays import scramble, spans_of_size
 from domicile.llm.frames import ship_package, spare_names
 from domicile.llm.suffixes import HASHED_BYTES, Suffixes
 from domicile.operators.joins import lookup
-from domicile.operators.lineage import materialize
+from domicile.operators.lineage import Keep, intermediates, materialize
 
 # A bucket sorts the suffixes of this much text, and needs about 15 times as much memory.
 BUCKET_BYTES = 8 << 20
@@ -124,19 +125,17 @@ class _Pass:
         buckets = min(max(buckets, cores), MAX_SPLITTER_BYTES // self.lead)
         # Taking few suffixes from each of many pieces keeps the sample independent.
         share = math.sqrt(min(1.0, buckets * SAMPLES_PER_BUCKET / max(suffixes, 1)))
-        step = max(1, round(suffixes * share**2 / buckets))
 
         def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            draws = np.random.default_rng(0)
+            draws = np.random.default_rng(TaskContext.get().partitionId())
             chosen = (part.filter(draws.random(len(part)) < share) for part in self._cut(batches))
             for found, _ in self._suffixes(chosen, HELD_BYTES * share):
                 leads = found.leads(self.lead)[draws.random(len(found)) < share]
                 yield pa.record_batch({"lead": pa.array(leads.tolist(), pa.binary())})
 
-        sampled = pieces.mapInArrow(sample, "lead binary").repartition(cores).orderBy("lead")
-        numbered = sampled.withColumn("rank", F.monotonically_increasing_id())
-        chosen = numbered.where(F.col("rank") % step == 0).select("lead").limit(buckets).toArrow()
-        return np.sort(np.array(chosen["lead"].to_pylist(), f"S{self.lead}"))
+        with intermediates(pieces.sparkSession, "splitters") as keep:
+            leads = _quantiles(keep(pieces.mapInArrow(sample, "lead binary")), buckets, keep)
+        return np.sort(np.array(leads, f"S{self.lead}"))
 
     def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Small batches, in which long texts are cut so that each window is in one piece."""
@@ -214,6 +213,18 @@ class _Pass:
             yield _rows(_FOUND, crossing.places, piece=crossing.texts)
 
 
+def _quantiles(sample: DataFrame, parts: int, keep: Keep) -> list[bytes]:
+    """Fewer than `parts` values of `lead` that cut the sample into equal parts."""
+    place = {"task": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    ordered = keep(sample.orderBy("lead").withColumns(place))
+    tasks = ordered.groupBy("task").agg(F.count("*").alias("size"), F.max("id").alias("last"))
+    so_far = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("task"))
+    shifts = tasks.select("task", (so_far - 1 - F.col("last")).alias("shift"))
+    rank, step = F.col("id") + F.col("shift"), math.ceil(sample.count() / parts) or 1
+    cuts = ordered.join(shifts, "task").where((rank > 0) & (rank % step == 0))
+    return cuts.select("lead").toArrow()["lead"].to_pylist()
+
+
 def _release(parts: list[Suffixes]) -> None:
     """Arrow's allocator would keep the memory of many small arrays beside that of the large one."""
     parts.clear()
