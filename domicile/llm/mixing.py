@@ -24,8 +24,8 @@ from domicile.llm.frames import spare_names
 
 # The longest period, and so the most rows that are broadcast. Finer weights are rounded down.
 MAX_PERIOD = 1 << 16
-# A source's shuffled order is cut into 2 ** CELL_BITS cells, which are numbered apart.
-CELL_BITS = 16
+# A source's shuffled order is cut into cells, which are numbered apart. No result depends on them.
+CELLS_PER_PARTITION = 4
 
 Weights = Mapping[str | None, float]
 
@@ -139,7 +139,8 @@ def _with_rank(rows: DataFrame, pool: str, rank: str, seed: int) -> DataFrame:
     """Number the rows of each pool from 0 in a shuffled order, without gathering any pool."""
     draw, cell, before = spare_names(rows, "draw", "cell", "before")
     drawn = rows.withColumn(draw, F.xxhash64("doc_id", "text", F.lit(seed)))
-    drawn = drawn.withColumn(cell, F.shiftright(draw, 64 - CELL_BITS))
+    cells = CELLS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = drawn.withColumn(cell, F.shiftright(draw, 64 - cells.bit_length()))
     earlier = F.sum("count").over(Window.partitionBy(pool).orderBy(cell)) - F.col("count")
     offsets = drawn.groupBy(pool, cell).count().select(pool, cell, earlier.alias(before))
     within = F.row_number().over(Window.partitionBy(pool, cell).orderBy(draw, "doc_id"))
