@@ -142,4 +142,6 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     neighbourhoods = neighbourhoods.coalesce(8 * edges.count() // edges_per_chunk + 1)
     draws = {f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in "ab"}
     schema = both_ways.toDF("node", "root").schema
-    return neighbourhoods.sortWithinPartitions("a").withColumns(draws).mapInPandas(shrink, schema)
+    # Roots depend on where chunks end, so a task that is run again must see the very same order.
+    ordered = neighbourhoods.sortWithinPartitions("a", "b")
+    return ordered.withColumns(draws).mapInPandas(shrink, schema)

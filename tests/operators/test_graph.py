@@ -45,3 +45,17 @@ def test_a_long_chain_is_searched_from_both_ends_beside_a_busy_hub(serial_spark)
     expected = [(node, min(node, 300 - node), 0 if node <= 150 else 300) for node in range(301)]
     expected += [(node, min(node - 1000, 4), 1000) for node in (*range(1000, 1004), *crowd)]
     assert bag(nearest_sources(frame(spark, MEMBERSHIPS, memberships), sources)) == bag(expected)
+
+
+def test_a_task_that_fetches_its_edges_in_another_order_finds_the_same_roots(spark, monkeypatch):
+    """After a lost executor, a pass mixes old and new output, which must therefore be equal."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(graph, "EDGES_PER_CHUNK", 7)
+
+    def roots(edges):
+        return bag(graph._local_roots(frame(session, "a long, b long", edges), seed=0))
+
+    stars = [(n % 3, 10 + n) for n in range(60)]
+    assert roots(stars) == roots(stars[::-1])
