@@ -26,6 +26,9 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 32
 SAMPLE_SEED = 7
 
+# Cuts are collected and become part of the plan. Rather than let them pass this size, slices grow.
+MAX_CUT_BYTES = 16 << 20
+
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 log = logging.getLogger(__name__)
@@ -127,13 +130,19 @@ class Cuts:
 
 
 def find_cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Cuts:
-    """Cut the hot keys along `order`, from a sample of fixed size per slice that Spark sorts."""
+    """Cut the hot keys along `order`, from a sample of fixed size per slice that Spark sorts.
+
+    Each slice has an equal allowance of `MAX_CUT_BYTES`. A row that takes n allowances serves as a
+    cut only once in n times, which keeps the expected size within that bound for rows of any width.
+    """
     columns = [*hot.keys.fieldNames(), *order]
     kind, step = rows.select(*columns).schema, min(SAMPLES_PER_SLICE, hot.slice_rows)
     # The cuts travel as JSON, so only rows that it gives back exactly may serve as one.
     options = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
     row = F.struct(*columns)
-    exact = F.when(F.from_json(F.to_json(row, options), kind, options) == row, row)
+    written = F.to_json(row, options)
+    exact = F.when(F.from_json(written, kind, options) == row, row)
+    allowances = F.ceil(F.octet_length(written) / (MAX_CUT_BYTES / sum(hot.slices.values())))
     text, count, different = (
         rows.where(hot.is_hot())
         .sample(step / hot.slice_rows, SAMPLE_SEED)
@@ -141,6 +150,7 @@ def find_cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Cuts:
         .orderBy(*columns)
         .withColumn("_number", F.monotonically_increasing_id())
         .where(F.col("_number") % step == 0)
+        .where(F.xxhash64("_number") % allowances == 0)
         .agg(F.sort_array(F.collect_list(exact)).alias("cuts"))
         .select(F.to_json("cuts", options), F.size("cuts"), F.size(F.array_distinct("cuts")))
         .first()

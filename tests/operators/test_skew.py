@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from domicile.operators import skew
 from domicile.operators.joins import lookup
-from domicile.operators.skew import find_hot_keys
+from domicile.operators.skew import find_cuts, find_hot_keys
 from domicile.operators.timelines import with_previous
 
 ROWS = 600_000
@@ -41,3 +42,13 @@ def test_a_window_over_a_hot_key_is_balanced(skewed):
 def test_a_join_on_a_hot_key_is_balanced(skewed, columns):
     joined = lookup(skewed.select(*columns), skewed.groupBy("key").count(), ["key"], "inner")
     assert largest_task_share(joined) < 2.5 / PARTITIONS
+
+
+def test_wide_rows_give_fewer_cuts_and_the_same_result(skewed_spark, monkeypatch):
+    width, budget = 2000, 16_000
+    monkeypatch.setattr(skew, "MAX_CUT_BYTES", budget)
+    columns = {"key": F.col("id") * 0, "line": F.lpad("id", width, "0")}
+    rows = skewed_spark.range(1000).withColumns(columns)
+    assert 0 < find_cuts(rows, find_hot_keys(rows, ["key"]), ["line"]).count * width < 2 * budget
+    compared = with_previous(rows, ["key"], ["line"], ["line"])
+    assert compared.where("int(previous.line) = int(line) - 1").count() == 999
