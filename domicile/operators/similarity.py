@@ -46,10 +46,10 @@ def near_pairs(
         index, probes = _split(index, _own_segments()), _split(probes, _shifted_segments())
         sizes = index.where(F.col("size") > MAX_EDITS).groupBy("block").count()
         crowded = materialize(sizes.where(F.col("count") > block_texts), "crowded-blocks")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found, _compare(index, probes, scope, text)).distinct()
         small = [side.join(crowded, "block", "anti") for side in (index, probes)]
         found.append(_compare(*small, scope, text))
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
         index, probes = (
             materialize(side.join(crowded, "block", "semi").distinct(), "crowded-texts")
             for side in (index, probes)
