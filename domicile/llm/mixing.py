@@ -44,7 +44,8 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: in
     - `in_mix`: false from the first slot that its source cannot fill, as none is repeated.
 
     Documents of a source without weight have `in_mix` false and nulls in the others. Repeated rows
-    get neighbouring places within their source.
+    get neighbouring places within their source. A positive weight below 1 / `MAX_PERIOD` of the
+    total is refused, since its source would never get a slot.
     """
     if block_rows < 1 or len(weights) > MAX_PERIOD or min(weights.values(), default=0) < 0:
         raise ValueError(f"need a positive block_rows and at most {MAX_PERIOD} weights, none < 0")
@@ -52,8 +53,11 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: in
     names = sorted(name for name in weights if name is not None)
     pooled = _with_pool(docs, names, pool)
     blocks = {n: rows // block_rows for n, rows in pooled.groupBy(pool).count().collect()}
-    wanted = [weights.get(name, 0) for name in [None, *names]]
-    shares = whole_shares([weight if blocks.get(n) else 0 for n, weight in enumerate(wanted)])
+    wanted = [weights.get(name, 0) if blocks.get(n) else 0 for n, name in enumerate([None, *names])]
+    shares = whole_shares(wanted)
+    for name, weight, share in zip([None, *names], wanted, shares):
+        if weight and not share:
+            raise ValueError(f"the weight of {name!r} is below 1 / {MAX_PERIOD} of the total")
     period, slots = sum(shares), earliest_deadline_first(shares)
     first_unfilled = (
         blocks[n] // share * period + slots[n][blocks[n] % share]
@@ -90,10 +94,14 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, min_share: float =
 
     Such a source of n documents weighs m * (n / m) ** `exponent`. Sources with less than
     `min_share` of the documents count as one, under None, so at most 1 / `min_share` are named.
+    If even together they are too few for a slot, the smallest of the others joins them.
     """
     named = F.col("count") >= docs.count() * min_share
     counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
     sizes = dict(counts.groupBy(F.when(named, F.col("source"))).sum("count").collect())
+    if 0 < sizes.get(None, 0) * MAX_PERIOD < sum(sizes.values()):
+        smallest = min(sizes.keys() - {None}, key=lambda name: (sizes[name], name))
+        sizes[None] += sizes.pop(smallest)
     mean = sum(sizes.values()) / max(len(sizes), 1)
     return {name: min(n, math.ceil(mean * (n / mean) ** exponent)) for name, n in sizes.items()}
 

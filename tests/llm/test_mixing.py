@@ -68,3 +68,16 @@ def test_unnamed_sources_share_a_weight_and_absent_ones_are_left_out(spark):
 def test_tempered_weights_damp_large_sources_and_pool_tiny_ones(spark):
     docs = corpus(spark, {"hot": 324, "a": 40, "b": 30, "c": 2, None: 4})
     assert tempered_weights(docs, min_share=0.05) == {"hot": 180, "a": 40, "b": 30, None: 6}
+
+
+def test_a_pool_too_small_for_a_slot_joins_the_smallest_source(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 64)
+    docs = corpus(spark, {"a": 100, "b": 99, None: 1})
+    weights = tempered_weights(docs, min_share=0.05)
+    assert mix_sources(docs, weights).where("in_mix").count() == 200
+    assert weights == {"a": 100, None: 100}
+
+
+def test_a_weight_too_small_for_a_slot_is_refused(spark):
+    with pytest.raises(ValueError, match="rare"):
+        mix_sources(corpus(spark, {"web": 5, "rare": 5}), {"web": 1, "rare": 10**-9})
