@@ -6,34 +6,32 @@ Giving every slot to the released block that is due first meets all deadlines, s
 the mix each source is less than one block from its exact share.
 
 For weights that are whole shares of a period, the schedule repeats with that period. One period is
-worked out ahead, and every document finds its slot from it by arithmetic.
+worked out as a table, in parallel, and every document finds its slot from it by arithmetic.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from domicile.functions.search import long_array
+from domicile.llm.fair_schedule import schedule
 from domicile.llm.frames import spare_names
+from domicile.operators.lineage import materialize
 
-# The longest period, and so the most rows that are broadcast. Finer weights are rounded down.
-MAX_PERIOD = 1 << 16
 # A source's shuffled order is cut into cells, which are numbered apart. No result depends on them.
 CELLS_PER_PARTITION = 4
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0) -> DataFrame:
     """Give every document its place in a mix of the values of `source`, by number of documents.
 
-    The weight under the key None is shared by all sources not named, the null source too. A source
+    `weights` is a table with one row of `source` and `weight` per source, or a mapping. In a
+    mapping, the weight under None is shared by all sources not named, the null source too. A source
     without a whole block of `block_rows` documents is left out, and the rest keep their
     proportions. Within a source, documents are shuffled by `seed`. Adds these columns:
 
@@ -44,113 +42,128 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: in
     - `in_mix`: false from the first slot that its source cannot fill, as none is repeated.
 
     Documents of a source without weight have `in_mix` false and nulls in the others. Repeated rows
-    get neighbouring places within their source. A positive weight below 1 / `MAX_PERIOD` of the
-    total is refused, since its source would never get a slot.
+    get neighbouring places within their source. If the period has more slots than there are
+    documents, blocks that no mix of them could reach have only `weight`, `block` and `in_mix`.
     """
-    if block_rows < 1 or len(weights) > MAX_PERIOD or min(weights.values(), default=0) < 0:
-        raise ValueError(f"need a positive block_rows and at most {MAX_PERIOD} weights, none < 0")
-    pool, rank, turn, entry = spare_names(docs, "pool", "rank", "turn", "entry")
-    names = sorted(name for name in weights if name is not None)
-    pooled = _with_pool(docs, names, pool)
-    blocks = {n: rows // block_rows for n, rows in pooled.groupBy(pool).count().collect()}
-    wanted = [weights.get(name, 0) if blocks.get(n) else 0 for n, name in enumerate([None, *names])]
-    shares = whole_shares(wanted)
-    for name, weight, share in zip([None, *names], wanted, shares):
-        if weight and not share:
-            raise ValueError(f"the weight of {name!r} is below 1 / {MAX_PERIOD} of the total")
-    period, slots = sum(shares), earliest_deadline_first(shares)
-    first_unfilled = (
-        blocks[n] // share * period + slots[n][blocks[n] % share]
-        for n, share in enumerate(shares)
-        if share
-    )
-    end = min(first_unfilled, default=0)
-
-    share = F.nullifzero(long_array(shares)[F.col(pool)])
-    first_turn = long_array([0, *accumulate(shares)])[F.col(pool)]
+    if block_rows < 1:
+        raise ValueError("block_rows must be positive")
+    pool, rank, own, entry = spare_names(docs, "pool", "rank", "own", "entry")
+    pooled, weighted = _with_pool(docs, weights, pool)
+    sizes = pooled.groupBy(F.col(pool).alias("pool")).count().where(F.col("count") >= block_rows)
+    sources = materialize(sizes.join(weighted.where("weight > 0"), "pool"), "sources")
+    facts, table, lap_slots = _scheduled(sources)
+
+    def turn(block: Column) -> Column:
+        within = F.coalesce(block % F.col(own)["lap_blocks"], block)
+        return within * F.col(own)["members"] + F.col(own)["member"]
+
+    def with_entry(rows: DataFrame, block: Column) -> DataFrame:
+        fits = (F.col(entry)["tier"] == F.col(own)["tier"]) & (F.col(entry)["turn"] == turn(block))
+        return rows.join(table.select(F.struct("*").alias(entry)), fits, "left")
+
+    def time(name: str, block: Column) -> Column:
+        laps = F.zeroifnull(_quotient(block, F.col(own)["lap_blocks"]))
+        return laps * lap_slots + F.col(entry)[name]
+
+    facts = facts.select(F.col("pool").alias(pool), F.struct(facts.drop("pool").columns).alias(own))
+    missing = _quotient(F.col(own)["count"], block_rows)
+    (end,) = with_entry(facts, missing).agg(F.min(time("slot", missing))).first()
+
+    ranked = _with_rank(pooled, pool, rank, ["doc_id", "text"], seed, facts)
     block = _quotient(F.col(rank), block_rows)
-    flat = [slot for own in slots for slot in own]
-    table = pa.table({turn: pa.array(range(len(flat)), "int64"), entry: pa.array(flat, "int64")})
-    scheduled = (
-        _with_rank(pooled, pool, rank, seed)
-        .withColumn(turn, first_turn + block % share)
-        .join(F.broadcast(docs.sparkSession.createDataFrame(table)), turn, "left")
-    )
-    slot = _quotient(block, share) * period + F.col(entry)
+    slot = time("slot", block)
     columns = {
-        "weight": share / max(period, 1),
-        "block": F.when(share.isNotNull(), block),
-        "release": _quotient(block * period, share),
-        "deadline": _quotient((block + 1) * period + share - 1, share),
+        "weight": F.col(own)["part"],
+        "block": F.when(F.isnotnull(own), block),
+        "release": time("release", block),
+        "deadline": time("deadline", block),
         "slot": slot,
         "position": slot * block_rows + F.col(rank) % block_rows,
-        "in_mix": F.coalesce(slot < end, F.lit(False)),
+        "in_mix": F.coalesce(slot < (end or 0), F.lit(False)),
     }
-    return scheduled.withColumns(columns).drop(pool, rank, turn, entry)
+    return with_entry(ranked, block).withColumns(columns).drop(pool, rank, own, entry)
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, min_share: float = 0.001) -> Weights:
-    """Weights that use small sources whole and damp those above the mean size m.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Each `source` with a `weight` that uses it whole, or damps it if above the mean size m.
 
-    Such a source of n documents weighs m * (n / m) ** `exponent`. Sources with less than
-    `min_share` of the documents count as one, under None, so at most 1 / `min_share` are named.
-    If even together they are too few for a slot, the smallest of the others joins them.
+    Such a source of n documents weighs m * (n / m) ** `exponent`, rounded up. The mean is over all
+    sources, however many and small, and the null source is one of them.
     """
-    named = F.col("count") >= docs.count() * min_share
     counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    sizes = dict(counts.groupBy(F.when(named, F.col("source"))).sum("count").collect())
-    if 0 < sizes.get(None, 0) * MAX_PERIOD < sum(sizes.values()):
-        smallest = min(sizes.keys() - {None}, key=lambda name: (sizes[name], name))
-        sizes[None] += sizes.pop(smallest)
-    mean = sum(sizes.values()) / max(len(sizes), 1)
-    return {name: min(n, math.ceil(mean * (n / mean) ** exponent)) for name, n in sizes.items()}
+    sizes, n = materialize(counts, "source-sizes"), F.col("count")
+    mean = sizes.agg(F.avg(n)).first()[0] or 1.0
+    return sizes.select("source", F.least(n, F.ceil(mean * (n / mean) ** exponent)).alias("weight"))
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """The smallest integers in these proportions, or their floors in a period of `MAX_PERIOD`."""
-    total = sum(map(Fraction, weights)) or 1
-    parts = [(Fraction(weight) / total).limit_denominator(10**12) for weight in weights]
-    period = min(math.lcm(*(part.denominator for part in parts)), MAX_PERIOD)
-    return [math.floor(part * period) for part in parts]
-
-
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, its slots in one period. Of equal deadlines, the first source's wins."""
-    period, slots = sum(shares), [[] for _ in shares]
-    waiting, ready = [(0, source) for source, share in enumerate(shares) if share], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
-    return slots
+    """The smallest integers in exactly these proportions. A float counts as its decimal digits."""
+    parts = [Fraction(str(weight)) for weight in weights]
+    scale = math.lcm(*(part.denominator for part in parts))
+    shares = [int(part * scale) for part in parts]
+    common = math.gcd(*shares) or 1
+    return [share // common for share in shares]
 
 
-def _quotient(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+def _scheduled(sources: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The sources with their places in tiers, their schedule, and the slots in one lap of it.
 
+    Only the distinct weights are collected. Whole numbers with sum n have under sqrt(2 * n).
+    """
+    spark = sources.sparkSession
+    found = sorted(sources.groupBy("weight").agg(F.count("*"), F.sum("count")).collect())
+    weights, members, rows = ([tier[n] for tier in found] for n in range(3))
+    shares = whole_shares(weights)
+    period = sum(share * size for share, size in zip(shares, members))
+    # Some source has run out by the slot after the last document.
+    length = min(period, sum(rows) + 1)
+    columns = {
+        "weight": pa.array(weights, "float64"),
+        "tier": pa.array(range(len(shares)), "int64"),
+        "members": pa.array(members, "int64"),
+        "part": pa.array([share / period for share in shares], "float64"),
+        "lap_blocks": pa.array([share if length == period else None for share in shares], "int64"),
+    }
+    tiers = F.broadcast(spark.createDataFrame(pa.table(columns)))
+    facts = materialize(_with_rank(sources, "weight", "member", ["pool"], 0, tiers), "tiers")
+    return facts, materialize(schedule(spark, shares, members, length), "schedule"), length
 
-def _with_pool(docs: DataFrame, names: list[str], pool: str) -> DataFrame:
-    """Add the place of each row's source in `names`, from 1, or 0 if it is not there."""
-    (name,) = spare_names(docs, "name")
-    numbers = pa.array(range(1, len(names) + 1), "int32")
-    table = pa.table({name: pa.array(names, "str"), pool: numbers})
-    named = docs.withColumn(name, F.col("source").cast("string"))
-    joined = named.join(F.broadcast(docs.sparkSession.createDataFrame(table)), name, "left")
-    return joined.withColumn(pool, F.zeroifnull(pool)).drop(name)
 
+def _quotient(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
 
-def _with_rank(rows: DataFrame, pool: str, rank: str, seed: int) -> DataFrame:
-    """Number the rows of each pool from 0 in a shuffled order, without gathering any pool."""
+
+def _with_pool(docs: DataFrame, weights: Weights, pool: str) -> tuple[DataFrame, DataFrame]:
+    """`docs` with the key of each row's weight, which is never null, and (`pool`, `weight`)."""
+    key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    pooled, table = docs.withColumn(pool, key), weights
+    if isinstance(weights, Mapping):
+        columns = [pa.array(list(weights), "str"), pa.array(map(float, weights.values()), "f8")]
+        table = docs.sparkSession.createDataFrame(pa.table(columns, ["source", "weight"]))
+        (name,) = spare_names(docs, "name")
+        names = F.broadcast(table.select(key.alias(name)))
+        named = pooled.join(names, F.col(pool) == F.col(name), "left")
+        pooled = named.withColumn(pool, F.coalesce(name, F.lit(""))).drop(name)
+    weighted = table.select(key.alias("pool"), F.col("weight").cast("double"))
+    valid = (F.count("*") == 1) & F.every((F.col("weight") >= 0) & (F.col("weight") < math.inf))
+    if not weighted.groupBy("pool").agg(valid.alias("valid")).where("NOT valid").isEmpty():
+        raise ValueError("a source can have only one weight, which must be finite and not negative")
+    return pooled, weighted
+
+
+def _with_rank(
+    rows: DataFrame, group: str, rank: str, by: list[str], seed: int, facts: DataFrame
+) -> DataFrame:
+    """Number the rows of each group from 0, shuffled by a hash of `by`, and add its `facts`.
+
+    No group is gathered in one task. The first column of `by` breaks ties.
+    """
     draw, cell, before = spare_names(rows, "draw", "cell", "before")
-    drawn = rows.withColumn(draw, F.xxhash64("doc_id", "text", F.lit(seed)))
+    drawn = rows.withColumn(draw, F.xxhash64(*by, F.lit(seed)))
     cells = CELLS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     drawn = drawn.withColumn(cell, F.shiftright(draw, 64 - cells.bit_length()))
-    earlier = F.sum("count").over(Window.partitionBy(pool).orderBy(cell)) - F.col("count")
-    offsets = drawn.groupBy(pool, cell).count().select(pool, cell, earlier.alias(before))
-    within = F.row_number().over(Window.partitionBy(pool, cell).orderBy(draw, "doc_id"))
-    ranked = drawn.join(offsets, [pool, cell]).withColumn(rank, F.col(before) + within - 1)
-    return ranked.drop(draw, cell, before)
+    earlier = F.sum("count").over(Window.partitionBy(group).orderBy(cell)) - F.col("count")
+    offsets = drawn.groupBy(group, cell).count().select(group, cell, earlier.alias(before))
+    within = F.row_number().over(Window.partitionBy(group, cell).orderBy(draw, by[0]))
+    joined = drawn.join(offsets.join(facts, group, "left"), [group, cell])
+    return joined.withColumn(rank, F.col(before) + within - 1).drop(draw, cell, before)

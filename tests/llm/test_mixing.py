@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from domicile.llm import mixing
+from domicile.llm import fair_schedule, mixing
 from domicile.llm.mixing import mix_sources, tempered_weights
 from tests.llm.corpora import documents
 from tests.support import bag
@@ -19,19 +20,35 @@ def corpus(spark, sizes, partitions=3):
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 60), max_size=12))
 def test_a_period_keeps_every_source_within_one_block_of_its_share(shares):
-    period, slots = sum(shares), mixing.earliest_deadline_first(shares)
+    period, slots = sum(shares), fair_schedule.earliest_deadline_first(shares)
     assert sorted(slot for own in slots for slot in own) == list(range(period))
     times = np.arange(1, period + 1)
     for share, own in zip(shares, slots):
         assert all(abs(np.searchsorted(own, times) * period - share * times) < period)
 
 
-def test_weights_become_a_bounded_period():
+@pytest.mark.parametrize("seed", range(3))
+def test_spans_scheduled_in_parallel_equal_one_pass_over_all_sources(spark, monkeypatch, seed):
+    monkeypatch.setattr(fair_schedule, "BATCH_SLOTS", 7)
+    draws = np.random.default_rng(seed)
+    shares, members = [1, 2, *draws.integers(3, 90, 5).tolist()], draws.integers(1, 9, 7).tolist()
+    sources = [(tier, member) for tier, size in enumerate(members) for member in range(size)]
+    slots = fair_schedule.earliest_deadline_first([shares[tier] for tier, _ in sources])
+    expected = [
+        (tier, block * members[tier] + member, slot)
+        for (tier, member), own in zip(sources, slots)
+        for block, slot in enumerate(own)
+    ]
+    table = fair_schedule.schedule(spark, shares, members, len(expected))
+    assert bag(table.select("tier", "turn", "slot")) == bag(expected)
+
+
+def test_weights_become_exact_whole_shares():
     assert mixing.whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert mixing.whole_shares([0, 0]) == [0, 0]
     fine = mixing.whole_shares([2**0.5, 1, 10**-9])
-    assert sum(fine) <= mixing.MAX_PERIOD
-    assert fine[0] / fine[1] == pytest.approx(2**0.5, rel=1e-4)
+    assert (fine[0] / fine[1], fine[2] / fine[1]) == (2**0.5, 10**-9)
+    assert mixing.whole_shares([12_000_001, 240]) == [12_000_001, 240]
 
 
 @pytest.mark.parametrize("block_rows", [1, 4])
@@ -65,19 +82,44 @@ def test_unnamed_sources_share_a_weight_and_absent_ones_are_left_out(spark):
     assert dict(mixed.groupBy("source").count().collect()) == {"a": 21, None: 4, "tiny": 6}
 
 
-def test_tempered_weights_damp_large_sources_and_pool_tiny_ones(spark):
+def fair_counts(mixed):
+    """The documents of each source in the mix, which must have no gap and meet every deadline."""
+    rows = mixed.where("in_mix").orderBy("position").toPandas()
+    assert list(rows.position) == list(range(len(rows)))
+    assert all((rows.release <= rows.slot) & (rows.slot < rows.deadline))
+    assert all(rows.block == rows.groupby("source", dropna=False).cumcount())
+    assert all(rows.weight * rows.slot - rows.block < 1)
+    assert all(rows.weight * (rows.slot + 1) > rows.block)
+    return Counter(rows.source)
+
+
+def test_tempered_weights_damp_large_sources_and_keep_each_tiny_one(spark):
     docs = corpus(spark, {"hot": 324, "a": 40, "b": 30, "c": 2, None: 4})
-    assert tempered_weights(docs, min_share=0.05) == {"hot": 180, "a": 40, "b": 30, None: 6}
+    assert dict(tempered_weights(docs).collect()) == {"hot": 161, "a": 40, "b": 30, "c": 2, None: 4}
 
 
-def test_a_pool_too_small_for_a_slot_joins_the_smallest_source(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 64)
-    docs = corpus(spark, {"a": 100, "b": 99, None: 1})
-    weights = tempered_weights(docs, min_share=0.05)
+def test_a_source_of_one_document_has_a_slot_of_its_own(spark):
+    docs = corpus(spark, {"a": 100, "b": 98, "": 1, None: 1})
+    weights = tempered_weights(docs, exponent=1)
     assert mix_sources(docs, weights).where("in_mix").count() == 200
-    assert weights == {"a": 100, None: 100}
+    assert dict(weights.collect()) == {"a": 100, "b": 98, "": 1, None: 1}
+
+
+def test_thousands_of_small_sources_stay_whole_beside_a_hot_one(spark):
+    small = {f"site {n}": 4 + n % 3 for n in range(2100)}
+    docs, mean = corpus(spark, {"hot": 5250} | small), 15_750 / 2101
+    counts = fair_counts(mix_sources(docs, tempered_weights(docs)))
+    assert counts.pop("hot") - math.ceil(math.sqrt(mean * 5250)) in (0, 1)
+    assert counts == small
+
+
+def test_a_tiny_weight_is_kept_as_given(spark):
+    mixed = mix_sources(corpus(spark, {"web": 5, "rare": 5}), {"web": 1, "rare": 10**-9})
+    assert fair_counts(mixed) == {"web": 5}
+    assert [row.weight for row in mixed.where("source = 'rare'").collect()] == [1 / (10**9 + 1)] * 5
 
 
-def test_a_weight_too_small_for_a_slot_is_refused(spark):
-    with pytest.raises(ValueError, match="rare"):
-        mix_sources(corpus(spark, {"web": 5, "rare": 5}), {"web": 1, "rare": 10**-9})
+@pytest.mark.parametrize("weight", [-1, math.nan])
+def test_an_impossible_weight_is_refused(spark, weight):
+    with pytest.raises(ValueError, match="weight"):
+        mix_sources(corpus(spark, {"web": 5, "rare": 5}), {"web": 1, "rare": weight})
