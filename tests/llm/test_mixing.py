@@ -113,6 +113,11 @@ def test_thousands_of_small_sources_stay_whole_beside_a_hot_one(spark):
     assert counts == small
 
 
+def test_a_long_period_costs_no_source_a_document(spark):
+    sizes = {"a": 40_001, "b": 40_000, "c": 39_000, "rare": 3}
+    assert fair_counts(mix_sources(corpus(spark, sizes), sizes)) == sizes
+
+
 def test_a_tiny_weight_is_kept_as_given(spark):
     mixed = mix_sources(corpus(spark, {"web": 5, "rare": 5}), {"web": 1, "rare": 10**-9})
     assert fair_counts(mixed) == {"web": 5}
