@@ -46,7 +46,8 @@ def judge_pages(
     page's path starts with the rule's. The longest wins, then the longer host, then "block". A
     host's seeds are the shares of its pages that rules allow and block; a host that is only
     linked to is judged as one page with the path `/`. A page that no rule fits is blocked if its
-    host's distrust exceeds both `threshold` and its trust.
+    host's distrust exceeds both `threshold` and its trust. Every score is within `tolerance` of
+    its exact value.
 
     Adds `host`, `path`, `rule` (host and path of the one that won, or null), `trust`, `distrust`
     and `verdict`. A null url, or one without `://`, has an empty host and path, which take no part
@@ -97,7 +98,8 @@ def _propagate(
     """(`host`, `trust`, `distrust`) that solve score = seed + damping * what neighbours pass on.
 
     Every step passes on only what arrived in the step before, split evenly over a host's links.
-    The steps end when no host has received as much as `tolerance`.
+    Its sum so shrinks by `damping` or more, and all later steps bring at most damping /
+    (1 - damping) times that sum. The steps end when this is below `tolerance` for both kinds.
     """
     forwards = links.select(F.lit("trust"), "origin", "target")
     edges = forwards.union(links.select(F.lit("distrust"), "target", "origin"))
@@ -113,7 +115,7 @@ def _propagate(
     edges = edges.withColumns(salt).repartition(tasks, *sender, *salt).persist()
     arrived = [keep(seeds.unpivot("host", None, "kind", "score").where("score > 0"))]
     try:
-        while not arrived[-1].where(F.col("score") >= tolerance).isEmpty():
+        while _largest_sum(arrived[-1]) * damping / (1 - damping) >= tolerance:
             scores = arrived[-1].withColumns(every_salt).hint("shuffle_hash")
             passed = edges.join(scores, [*sender, *salt]).groupBy("kind", "receiver")
             received = passed.agg(F.sum(F.col("score") * F.col("part")))
@@ -125,6 +127,11 @@ def _propagate(
     return totals.pivot("kind", ["trust", "distrust"]).agg(F.round(F.sum("score"), 9))
 
 
+def _largest_sum(scores: DataFrame) -> float:
+    """The sum of all trust or of all distrust, whichever is greater."""
+    return max((total for _, total in scores.groupBy("kind").sum("score").collect()), default=0)
+
+
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """(`host`, `rules`): the rules of the host and of its parent domains, strongest first."""
     domain, prefix = _lower(F.col("host")), F.coalesce("path", F.lit(""))

@@ -89,6 +89,16 @@ def test_scores_solve_the_pagerank_equations_on_a_graph_with_cycles_and_a_hub(sk
         assert [row[name] for row in rows] == pytest.approx(exact, abs=5e-4)
 
 
+def test_scores_spread_thinly_over_a_hubs_neighbours_are_still_passed_on(spark):
+    farms, friends = ([f"{kind}{n}.test" for n in range(1200)] for kind in ("farm", "friend"))
+    links = {"hub.test": farms, "good.test": friends, "liked.test": []}
+    links |= dict.fromkeys(farms, ["bad.test"]) | dict.fromkeys(friends, ["liked.test"])
+    rules = frame(spark, RULES, [("block", "bad.test", "/"), ("allow", "good.test", "/")])
+    result = {row.host: row for row in judge_pages(web(spark, links), rules).collect()}
+    assert (result["hub.test"].distrust, result["hub.test"].verdict) == (0.7225, "block")
+    assert result["liked.test"].trust == 0.7225
+
+
 def test_unknown_verdicts_are_refused(spark):
     with pytest.raises(ValueError, match="verdict"):
         judge_pages(web(spark, {}), frame(spark, RULES, [("deny", "a.test", "/")]))
