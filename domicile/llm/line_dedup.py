@@ -16,10 +16,14 @@ def drop_boilerplate(
 ) -> DataFrame:
     """Drop each line that more than `max_ratio` of its host's pages contain.
 
-    `host` is a column's name or an expression, such as `url_filter.url_host("url")`. A line must
-    also be on `min_pages` pages, or a small site would lose everything. Lines end at line feeds,
-    match exactly but for blanks at their ends, and count once per page. Adds `kept_text`, with the
-    other lines as they were, `n_lines` and `n_dropped_lines`.
+    `host` is a column's name or an expression, such as `url_filter.url_host("url")`. Lines end at
+    line feeds, match exactly but for blanks at their ends, and count once per page. Adds
+    `kept_text`, with the other lines as they were, `n_lines` and `n_dropped_lines`.
+
+    On a small site the ratio alone would erase single pages and the body of copied ones. So a line
+    on fewer than `min_pages` pages must be on two, and one of them must be no mere copy: it has at
+    least as many characters of its own as in such lines. For a line on most of the site's pages,
+    any text of its own is enough.
 
     Blank lines always stay, and pages with a null host lose nothing. A null or empty text is a
     page without lines. Repeated rows count as so many pages.
@@ -54,17 +58,38 @@ def _boilerplate(
     However many pages a site has, fewer lines than its mean page holds, divided by `max_ratio`,
     can be that common. That bounds the list.
     """
-    pages = pages.where(F.isnotnull(site))
     filled = F.array_remove(F.transform(lines, _trimmed), "")
-    hashes = F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line)))
-    counts = pages.select(site, F.explode(hashes).alias("line")).groupBy(site, "line").count()
+    pages = pages.where(F.isnotnull(site)).select(site, filled.alias("filled"))
+    hashes = F.array_distinct(F.transform("filled", lambda line: F.xxhash64(line)))
+    page_lines, count = pages.select(site, F.explode(hashes).alias("line")), F.col("count")
+    counts = page_lines.groupBy(site, "line").count().where(count >= min(min_pages, 2))
     totals = pages.groupBy(site).agg(F.count("*").alias("pages"))
-    return (
-        lookup(counts.where(F.col("count") >= min_pages), totals, [site], "inner", hot)
-        .where(F.col("count") / F.col("pages") > max_ratio)
-        .groupBy(site)
-        .agg(F.sort_array(F.collect_list("line")))
-    )
+    marks = {"few": count < min_pages, "most": count * 2 > F.col("pages")}
+    above = lookup(counts, totals, [site], "inner", hot).where(count / F.col("pages") > max_ratio)
+    above = materialize(above.withColumns(marks), "repeated-lines")
+    common = above.where("NOT few").select(site, "line")
+    common = common.union(_beside_own_text(pages, above, site, hot))
+    return common.groupBy(site).agg(F.sort_array(F.collect_list("line")))
+
+
+def _beside_own_text(pages: DataFrame, above: DataFrame, site: str, hot: HotKeys) -> DataFrame:
+    """Of the lines `above` the ratio that few pages have, those on a page that is no mere copy."""
+
+    def listed(condition: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.expr(condition), F.col("line"))))
+
+    def among(hashes: str) -> Column:
+        return F.filter("filled", lambda line: _holds(F.col(hashes), F.xxhash64(line)))
+
+    def characters(texts: Column | str) -> Column:
+        return F.length(F.array_join(texts, ""))
+
+    kinds = {"above": "true", "few": "few", "most": "few AND most"}
+    lists = above.groupBy(site).agg(*(listed(kind).alias(name) for name, kind in kinds.items()))
+    joined = lookup(pages, materialize(lists.where("size(few) > 0"), "few"), [site], "inner", hot)
+    own = characters("filled") - characters(among("above"))
+    shown = F.when(own >= characters(among("few")), among("few")).when(own > 0, among("most"))
+    return joined.select(site, F.explode(shown)).select(site, F.xxhash64("col")).distinct()
 
 
 def _trimmed(line: Column) -> Column:

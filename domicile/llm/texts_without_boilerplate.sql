@@ -1,20 +1,27 @@
-WITH split AS (
-    SELECT doc_id, source, count(*) OVER (PARTITION BY source) AS pages,
+WITH split AS MATERIALIZED (
+    SELECT doc_id, source, row_number() OVER () AS page,
+           count(*) OVER (PARTITION BY source) AS pages,
            CASE WHEN text <> '' THEN string_split(text, chr(10)) ELSE [] END AS lines
     FROM documents
 ), page_lines AS (
-    SELECT source, pages,
-           unnest(list_distinct(list_transform(lines, lambda line: trim(line, E' \t\r')))) AS line
+    SELECT source, page, pages,
+           unnest(list_transform(lines, lambda line: trim(line, E' \t\r'))) AS line
     FROM split
+), repeated AS (
+    SELECT source, line, count(DISTINCT page) AS n
+    FROM page_lines
+    WHERE line <> ''
+    GROUP BY source, line, pages
+    HAVING n >= 2 AND n / pages > 0.02
+), weighed AS (
+    SELECT source, line, n, pages,
+           sum(if(n IS NULL, length(line), 0)) OVER (PARTITION BY page) AS own,
+           sum(if(n < 5, length(line), 0)) OVER (PARTITION BY page) AS shared
+    FROM page_lines LEFT JOIN repeated USING (source, line)
 ), boilerplate AS (
-    SELECT source, list(line) AS common
-    FROM (
-        SELECT source, line
-        FROM page_lines
-        WHERE line <> ''
-        GROUP BY source, line, pages
-        HAVING count(*) >= 5 AND count(*) / pages > 0.02
-    )
+    SELECT source, list(DISTINCT line) AS common
+    FROM weighed
+    WHERE n >= 5 OR (n >= 2 AND own >= shared) OR (n * 2 > pages AND own > 0)
     GROUP BY source
 ), filtered AS (
     SELECT doc_id, source, lines,

@@ -29,6 +29,28 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(any_spark):
     assert result.where("doc_id = 2").select("n_lines", "n_dropped_lines").first() == (4, 2)
 
 
+def test_the_ratio_decides_for_repeated_lines_on_sites_of_any_size(spark):
+    sites = {"one": (1, 1), "two": (2, 2), "four": (4, 4), "fifty": (50, 2), "hundred": (100, 2)}
+    pages = [
+        (f"menu\nown {n}" if n < with_menu else f"own {n}", site)
+        for site, (size, with_menu) in sites.items()
+        for n in range(size)
+    ]
+    result = drop_boilerplate(documents(spark, [(n, *page) for n, page in enumerate(pages)]))
+    dropped = dict(result.groupBy("source").sum("n_dropped_lines").collect())
+    assert dropped == {"one": 0, "two": 2, "four": 4, "fifty": 2, "hundred": 0}
+    assert all("own" in text for text in kept(result))
+
+
+def test_copies_on_a_small_site_lose_its_menu_but_keep_their_body(any_spark, tmp_path):
+    pages = [("menu\nthe same story", "a")] * 2 + [("menu\nthe same story\nps", "a")]
+    pages += [("menu\nanother story", "a"), *((f"own {n}", "a") for n in range(6))]
+    pages += [("the same story", "b")] * 2 + [(f"a very long menu\n{n}", "c") for n in range(3)]
+    docs = documents(any_spark, [(n, *page) for n, page in enumerate(pages)])
+    assert kept(drop_boilerplate(docs)) == [text.split("menu\n")[-1] for text, _ in pages]
+    assert_agrees_with_sql(any_spark, texts_without_boilerplate, save(docs, tmp_path))
+
+
 def test_the_host_may_come_from_a_url(spark):
     urls = ["http://A.test/1", "https://a.test/2?x", "http://b.test/"]
     rows = [(n, url, f"header\nbody {n}") for n, url in enumerate(urls)]
