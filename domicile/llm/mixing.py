@@ -50,8 +50,7 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: in
     pool, rank, own, entry = spare_names(docs, "pool", "rank", "own", "entry")
     pooled, weighted = _with_pool(docs, weights, pool)
     sizes = pooled.groupBy(F.col(pool).alias("pool")).count().where(F.col("count") >= block_rows)
-    sources = materialize(sizes.join(weighted.where("weight > 0"), "pool"), "sources")
-    facts, table, lap_slots = _scheduled(sources)
+    facts, table, lap_slots = _scheduled(sizes.join(weighted.where("weight > 0"), "pool"))
 
     def turn(block: Column) -> Column:
         within = F.coalesce(block % F.col(own)["lap_blocks"], block)
@@ -69,7 +68,7 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: in
     missing = _quotient(F.col(own)["count"], block_rows)
     (end,) = with_entry(facts, missing).agg(F.min(time("slot", missing))).first()
 
-    ranked = _with_rank(pooled, pool, rank, ["doc_id", "text"], seed, facts)
+    ranked = _shuffled(pooled, pool, rank, seed, facts)
     block = _quotient(F.col(rank), block_rows)
     slot = time("slot", block)
     columns = {
@@ -110,7 +109,8 @@ def _scheduled(sources: DataFrame) -> tuple[DataFrame, DataFrame, int]:
 
     Only the distinct weights are collected. Whole numbers with sum n have under sqrt(2 * n).
     """
-    spark = sources.sparkSession
+    spark, by_name = sources.sparkSession, sources.repartitionByRange("weight", "pool")
+    sources = materialize(by_name.withColumn("cell", F.spark_partition_id()), "sources")
     found = sorted(sources.groupBy("weight").agg(F.count("*"), F.sum("count")).collect())
     weights, members, rows = ([tier[n] for tier in found] for n in range(3))
     shares = whole_shares(weights)
@@ -125,7 +125,7 @@ def _scheduled(sources: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         "lap_blocks": pa.array([share if length == period else None for share in shares], "int64"),
     }
     tiers = F.broadcast(spark.createDataFrame(pa.table(columns)))
-    facts = materialize(_with_rank(sources, "weight", "member", ["pool"], 0, tiers), "tiers")
+    facts = materialize(_with_rank(sources, "weight", "cell", ["pool"], "member", tiers), "tiers")
     return facts, materialize(schedule(spark, shares, members, length), "schedule"), length
 
 
@@ -151,19 +151,22 @@ def _with_pool(docs: DataFrame, weights: Weights, pool: str) -> tuple[DataFrame,
     return pooled, weighted
 
 
-def _with_rank(
-    rows: DataFrame, group: str, rank: str, by: list[str], seed: int, facts: DataFrame
-) -> DataFrame:
-    """Number the rows of each group from 0, shuffled by a hash of `by`, and add its `facts`.
-
-    No group is gathered in one task. The first column of `by` breaks ties.
-    """
-    draw, cell, before = spare_names(rows, "draw", "cell", "before")
-    drawn = rows.withColumn(draw, F.xxhash64(*by, F.lit(seed)))
+def _shuffled(rows: DataFrame, pool: str, rank: str, seed: int, facts: DataFrame) -> DataFrame:
+    """Number the rows of each pool from 0 in a shuffled order, and add the pool's `facts`."""
+    draw, cell = spare_names(rows, "draw", "cell")
+    drawn = rows.withColumn(draw, F.xxhash64("doc_id", "text", F.lit(seed)))
     cells = CELLS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     drawn = drawn.withColumn(cell, F.shiftright(draw, 64 - cells.bit_length()))
+    return _with_rank(drawn, pool, cell, [draw, "doc_id"], rank, facts).drop(draw)
+
+
+def _with_rank(
+    rows: DataFrame, group: str, cell: str, order: list[str], rank: str, facts: DataFrame
+) -> DataFrame:
+    """Number each group from 0 by `cell` and `order`, without gathering it, and add its `facts`."""
+    (before,) = spare_names(rows, "before")
     earlier = F.sum("count").over(Window.partitionBy(group).orderBy(cell)) - F.col("count")
-    offsets = drawn.groupBy(group, cell).count().select(group, cell, earlier.alias(before))
-    within = F.row_number().over(Window.partitionBy(group, cell).orderBy(draw, by[0]))
-    joined = drawn.join(offsets.join(facts, group, "left"), [group, cell])
-    return joined.withColumn(rank, F.col(before) + within - 1).drop(draw, cell, before)
+    offsets = rows.groupBy(group, cell).count().select(group, cell, earlier.alias(before))
+    within = F.row_number().over(Window.partitionBy(group, cell).orderBy(*order))
+    joined = rows.join(offsets.join(facts, group, "left"), [group, cell])
+    return joined.withColumn(rank, F.col(before) + within - 1).drop(cell, before)

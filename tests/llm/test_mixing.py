@@ -99,6 +99,13 @@ def test_tempered_weights_damp_large_sources_and_keep_each_tiny_one(spark):
 
 
 def test_a_source_of_one_document_has_a_slot_of_its_own(spark):
+    docs = corpus(spark, {"a": 100, "b": 99, None: 1})
+    weights = tempered_weights(docs)
+    assert mix_sources(docs, weights).where("in_mix").count() == 200
+    assert dict(weights.collect()) == {"a": 82, "b": 82, None: 1}
+
+
+def test_the_empty_and_the_null_source_are_kept_apart(spark):
     docs = corpus(spark, {"a": 100, "b": 98, "": 1, None: 1})
     weights = tempered_weights(docs, exponent=1)
     assert mix_sources(docs, weights).where("in_mix").count() == 200
