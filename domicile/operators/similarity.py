@@ -7,16 +7,26 @@ that meet in such a block are compared.
 
 A common segment such as " street" would make a block quadratic. Within a block the shared segment
 can be cut out of all texts without adding an edit, so a crowded block is split again on what
-remains, as often as needed. No candidate is ever dropped.
+remains, as often as needed. If all its texts begin or end with the same segment, that one finer
+block holds every pair, and the others are not made. No candidate is ever dropped.
+
+Every split multiplies a block's entries. So Spark shuffles the coarsest blocks, one per scope and
+length, and splits only those that are too large for a task. The finer ones exist only in the
+memory of a task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domicile.functions.logic import quotient, single_bit
+from domicile.functions.logic import quotient
 from domicile.operators.lineage import materialize
 
 MAX_EDITS = 2
@@ -25,99 +35,230 @@ SEGMENTS = MAX_EDITS + 1
 # A block with more indexed texts than this is split further instead of being compared.
 BLOCK_TEXTS = 64
 
+# About how much text a task is given. A larger block is split over several tasks.
+TASK_CHARACTERS = 1 << 22
+
+# How many probing texts, and how many comparisons, a task works on at once.
+PROBES_AT_ONCE = 1 << 14
+PAIRS_AT_ONCE = 1 << 18
+
+# An odd number whose multiples scatter over all 64 bits.
+_SCATTER = 0x61C8864680B583EB
+
 
 def near_pairs(
-    rows: DataFrame, scope: Sequence[str], text: str, block_texts: int = BLOCK_TEXTS
+    rows: DataFrame,
+    scope: Sequence[str],
+    text: str,
+    block_texts: int = BLOCK_TEXTS,
+    task_characters: int = TASK_CHARACTERS,
 ) -> DataFrame:
     """Pairs of different `text` values with equal `scope` columns, none of them null.
 
     Returns the scope, `<text>_a` and `<text>_b` in code point order, and their `distance`.
     """
-    distinct = rows.select(*scope, text).dropna().distinct()
-    texts = materialize(distinct.withColumn("letters", _letter_set(text)), "texts")
-    length = F.length(text)
-    partner_lengths = F.sequence(F.greatest(length - MAX_EDITS, F.lit(0)), length)
-    whole_text = {"block": F.xxhash64(*scope, "size"), "rest": F.col(text)}
-    index = texts.withColumn("size", length).withColumns(whole_text)
-    probes = texts.withColumn("size", F.explode(partner_lengths)).withColumns(whole_text)
+    texts = materialize(rows.select(*scope, text).dropna().distinct(), "texts")
+    keys = [f"scope_{number}" for number in range(len(scope))]
+    entries = _by_length(texts.toDF(*keys, "text"), keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     found = []
     while True:
-        index, probes = _split(index, _own_segments()), _split(probes, _shifted_segments())
-        sizes = index.where(F.col("size") > MAX_EDITS).groupBy("block").count()
-        crowded = materialize(sizes.where(F.col("count") > block_texts), "crowded-blocks")
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, found, _compare(index, probes, scope, text)).distinct()
-        small = [side.join(crowded, "block", "anti") for side in (index, probes)]
-        found.append(_compare(*small, scope, text))
-        index, probes = (
-            materialize(side.join(crowded, "block", "semi").distinct(), "crowded-texts")
-            for side in (index, probes)
-        )
-
+        blocks = materialize(_measure(entries, block_texts, task_characters), "blocks")
+        fitting = F.when(~F.col("large"), F.col("characters"))
+        any_large, characters = blocks.agg(F.bool_or("large"), F.sum(fitting)).first()
+        tasks = max(partitions, (characters or 0) // task_characters)
+        large = blocks.where("large")
+        small = entries.join(F.broadcast(large), "block", "anti") if any_large else entries
+        found.append(_compare(small.repartition(tasks, "block"), block_texts))
+        if not any_large:
+            break
+        crowded = entries.join(F.broadcast(large.where("indexed")), "block", "semi")
+        entries = materialize(_split(crowded).distinct(), "crowded-texts")
 
-def _letter_set(text: str) -> Column:
-    """A text's characters hashed into 64 bits. An edit sets and clears at most one bit each."""
+    # A pair lies in only one of the coarsest blocks, but may lie in several parts of a split one.
+    pairs, *parts = found
+    if parts:
+        pairs = pairs.union(reduce(DataFrame.union, parts).distinct())
+    pairs = pairs.select(*[f"origin.{key}" for key in keys], "a", "b", "distance")
+    return pairs.toDF(*scope, f"{text}_a", f"{text}_b", "distance")
 
-    def add(bits: Column, character: Column) -> Column:
-        return bits.bitwiseOR(single_bit(F.hash(character)))
 
-    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
+def _by_length(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each text in the block of its own length, where it is `indexed`, and in two shorter ones.
 
+    `size` is the length of `rest` in a block's indexed entries, which fixes the segment bounds for
+    all. The others are `extra` characters longer. `origin` tells blocks of equal hash apart.
+    """
+    length, size = F.length("rest"), F.col("size")
+    partner_lengths = F.sequence(F.greatest(length - MAX_EDITS, F.lit(0)), length)
+    whole_text = {
+        "origin": F.struct(*scope, size),
+        "block": F.xxhash64(*scope, size),
+        "extra": length - size,
+        "indexed": length == size,
+    }
+    readable = texts.withColumn("rest", F.make_valid_utf8("text"))
+    return readable.withColumn("size", F.explode(partner_lengths)).withColumns(whole_text)
 
-def _segment(number: int, shift: Column | int) -> Column:
-    return F.struct(F.lit(number).alias("segment"), F.lit(shift).alias("shift"))
 
+def _measure(entries: DataFrame, block_texts: int, task_characters: int) -> DataFrame:
+    """Each block's `characters`, and whether it is so `large` that Spark must split it."""
+    characters = F.sum(F.length("text"))
+    divisible = (F.count("*") > block_texts) & (F.min("size") > MAX_EDITS)
+    return entries.groupBy("block").agg(
+        characters.alias("characters"),
+        (divisible & (characters > task_characters)).alias("large"),
+        F.bool_or("indexed").alias("indexed"),
+    )
 
-def _own_segments() -> Column:
-    return F.array(*[_segment(number, 0) for number in range(SEGMENTS)])
 
+def _span(segment: Column | int, shift: Column | int) -> tuple[Column, Column]:
+    """The position in `rest` and the width of a segment."""
+    begin = quotient(segment * F.col("size"), SEGMENTS).cast("int")
+    end = quotient((segment + 1) * F.col("size"), SEGMENTS).cast("int")
+    return begin + shift + 1, end - begin
 
-def _shifted_segments() -> Column:
-    """Where an intact segment can lie in a partner that is `extra` characters longer.
 
-    An intact first or last segment is flush with its end of the text. If neither is intact, each
-    took one edit, which moves the middle one by at most a character from either end.
-    """
-    extra = F.length("rest") - F.col("size")
-    middle = [_segment(1, F.when(extra - shift <= 1, shift)) for shift in (-1, 0, 1)]
-    return F.array(_segment(0, 0), *middle, _segment(2, extra))
+def _segment(number: int, shift: Column | int, needed: Column) -> Column:
+    return F.struct(F.lit(number).alias("segment"), F.when(needed, shift).alias("shift"))
 
 
-def _split(entries: DataFrame, segments: Column) -> DataFrame:
+def _split(entries: DataFrame) -> DataFrame:
     """Move each entry into one finer block per segment, and cut that segment out of `rest`.
 
-    `size` is the length of `rest` on the indexed side, which fixes the segment bounds for both.
+    An intact first or last segment is flush with its end of the text. If neither is intact, each
+    took one edit, which moves the middle one by at most a character from either end.
     """
-    begin = quotient(F.col("segment") * F.col("size"), SEGMENTS).cast("int")
-    end = quotient((F.col("segment") + 1) * F.col("size"), SEGMENTS).cast("int")
-    offset, width = begin + F.col("shift"), end - begin
+    extra, heads, tails = F.col("extra"), F.col("heads_vary"), F.col("tails_vary")
+    head, tail = F.substring("rest", *_span(0, 0)), F.substring("rest", *_span(2, extra))
+    ends = entries.groupBy("block").agg(
+        (F.min(head) != F.max(head)).alias("heads_vary"),
+        (F.min(tail) != F.max(tail)).alias("tails_vary"),
+    )
+    middle = [_segment(1, shift, heads & tails & (extra - shift <= 1)) for shift in (-1, 0, 1)]
+    segments = F.array(_segment(0, 0, ~heads | tails), *middle, _segment(2, extra, heads))
+    position, width = _span(F.col("segment"), F.col("shift"))
     finer = {
-        "block": F.xxhash64("block", "segment", F.substring("rest", offset + 1, width)),
-        "rest": F.overlay("rest", F.lit(""), offset + 1, width),
+        "block": F.xxhash64("block", "segment", F.substring("rest", position, width)),
+        "rest": F.overlay("rest", F.lit(""), position, width),
         "size": F.col("size") - width,
+        "indexed": F.col("indexed") & (F.col("shift") == 0),
     }
-    placed = entries.select("*", F.inline(segments))
-    inside = (offset >= 0) & (offset + width <= F.length("rest"))
-    return placed.where(inside).withColumns(finer).drop("segment", "shift")
-
-
-def _compare(index: DataFrame, probes: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
-    """The true pairs within blocks. Letter sets rule out most others before any edit is counted."""
-    on = ["block", *scope]
-    shorter, longer = F.col("shorter"), F.col("longer")
-    met = (
-        index.select(*on, text, "letters")
-        .toDF(*on, "shorter", "own")
-        .join(probes.select(*on, text, "letters").toDF(*on, "longer", "other"), on)
-    )
-    letters_apart = F.expr("greatest(bit_count(own & ~other), bit_count(other & ~own))")
-    one_way = (shorter < longer) | (F.length(shorter) < F.length(longer))
-    plausible = (letters_apart <= MAX_EDITS) & one_way
-    pairs = met.select(
-        *scope,
-        F.least(shorter, longer).alias(f"{text}_a"),
-        F.greatest(shorter, longer).alias(f"{text}_b"),
-        F.when(plausible, F.levenshtein(shorter, longer, MAX_EDITS)).alias("distance"),
+    placed = entries.join(F.broadcast(ends), "block").select("*", F.inline(segments))
+    return placed.where(F.isnotnull("shift")).withColumns(finer).select(*entries.columns)
+
+
+def _compare(entries: DataFrame, block_texts: int) -> DataFrame:
+    """The true pairs within blocks, each of which lies whole in one partition."""
+    schema = entries.selectExpr("origin", "text", "origin AS other_origin", "text AS other").schema
+    pairs = (
+        entries.mapInArrow(_candidate_search(block_texts), schema)
+        .where("origin = other_origin")
+        .select(
+            "origin",
+            F.least("text", "other").alias("a"),
+            F.greatest("text", "other").alias("b"),
+            F.levenshtein("text", "other", MAX_EDITS).alias("distance"),
+        )
     )
     return pairs.where("distance > 0")
+
+
+def _candidate_search(block_texts: int) -> Callable:
+    """The code of a task: it gives, once each, the pairs of its entries that could be near.
+
+    The functions are nested so that they reach executors that lack this package.
+    """
+
+    def odd_letters(rest: np.ndarray) -> np.ndarray:
+        """The parity of each of 64 classes of characters. An edit flips at most two bits."""
+        return np.bitwise_xor.reduce(1 << (rest.astype(np.int64) * _SCATTER >> 58 & 63), axis=1)
+
+    def split(entries: dict) -> Iterator[dict]:
+        """Like `_split`, for arrays in which `rest` is a matrix of padded code points."""
+        block, rest, extra = entries["block"], entries["rest"], entries["extra"]
+        bounds = np.arange(SEGMENTS + 1) * (rest.shape[1] - MAX_EDITS) // SEGMENTS
+        windows = [sliding_window_view(rest, width, axis=1) for width in np.diff(bounds)]
+        every, member = np.arange(len(block)), np.zeros(block.max() + 1, np.int64)
+        member[block] = every
+        heads, tails = (
+            np.bincount(block, (end != end[member[block]]).any(axis=1))[block] > 0
+            for end in (windows[0][:, 0], windows[2][every, bounds[2] + extra])
+        )
+        first, last = np.flatnonzero(~heads | tails), np.flatnonzero(heads)
+        middle, step = np.nonzero((heads & tails)[:, None] & (extra[:, None] - (-1, 0, 1) <= 1))
+        places = (first, np.zeros_like(first)), (middle, step - 1), (last, extra[last])
+        for (at, shift), begin, window in zip(places, bounds, windows):
+            finer, width = pick(entries, at), window.shape[2]
+            named = np.column_stack([finer["block"], window[at, begin + shift]])
+            before = np.arange(rest.shape[1] - width) < (begin + shift)[:, None]
+            yield finer | {
+                "block": named @ np.full(width + 1, _SCATTER).cumprod(),
+                "rest": np.where(before, finer["rest"][:, :-width], finer["rest"][:, width:]),
+                "indexed": finer["indexed"] & (shift == 0),
+            }
+
+    def pick(entries: dict, at: np.ndarray) -> dict:
+        return {name: values.take(at, axis=0) for name, values in entries.items()}
+
+    def meetings(entries: dict) -> Iterator[np.ndarray]:
+        """Two row numbers in one, wherever a probe meets an earlier text with like letters."""
+        block, row, letters = pd.factorize(entries["block"])[0], entries["row"], entries["letters"]
+        index = np.flatnonzero(entries["indexed"])
+        index = index[np.argsort(block[index])]
+        counts = np.bincount(block[index], minlength=len(block))
+        partners, stops = counts[block], counts.cumsum()[block]
+        size = entries["rest"].shape[1] - MAX_EDITS
+        crowded = (partners > block_texts) & (size > MAX_EDITS)
+
+        probes = np.flatnonzero(entries["probing"] & ~crowded)
+        for some in np.array_split(probes, 1 + partners[probes].sum() // PAIRS_AT_ONCE):
+            met = partners[some]
+            probe = some.repeat(met)
+            partner = index[np.arange(len(probe)) + (stops[some] - met.cumsum()).repeat(met)]
+            apart = letters[probe] ^ letters[partner]
+            # Each step clears the lowest set bit.
+            for _ in range(2 * MAX_EDITS):
+                apart &= apart - 1
+            earlier, later = row[partner[apart == 0]], row[probe[apart == 0]]
+            yield (earlier << 32 | later)[earlier < later]
+
+        crowded &= np.bincount(block, entries["probing"])[block] > 0
+        if crowded.any():
+            for finer in split(pick(entries | {"block": block}, np.flatnonzero(crowded))):
+                yield from meetings(finer)
+
+    def candidates(columns: dict, rows: np.ndarray, first_probe: int, width: int) -> np.ndarray:
+        """The distinct `meetings` among `rows`, of which those from `first_probe` on probe."""
+        entries = pick(columns, rows) | {"row": rows, "probing": rows >= first_probe}
+        rest = entries["rest"].astype(f"U{width}").view(np.uint32).reshape(-1, width)
+        found = []
+        for pairs in meetings(entries | {"rest": rest, "letters": odd_letters(rest)}):
+            found.append(pairs)
+            if sum(map(len, found)) > 2 * len(found[0]) + PAIRS_AT_ONCE:
+                found = [pd.unique(np.concatenate(found))]
+        return pd.unique(np.concatenate(found))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (given := list(batches)):
+            return
+        # Of two texts, the same one must come first in every block that they share.
+        order = [(name, "ascending") for name in ("size", "block", "extra", "text")]
+        table = pa.Table.from_batches(given).sort_by(order)
+        columns = {name: table[name].to_numpy() for name in ("block", "rest", "extra", "indexed")}
+        texts, block, size = table.select(["origin", "text"]), columns["block"], table["size"]
+        for begin, end in pairwise([*np.unique(size, return_index=True)[1], len(table)]):
+            width = size[begin].as_py() + MAX_EDITS
+            pair_bytes = 2 * texts[begin:end].nbytes // (end - begin)
+            for start in range(begin, end, PROBES_AT_ONCE):
+                block_start = begin + np.searchsorted(block[begin:end], block[start])
+                rows = np.arange(block_start, min(start + PROBES_AT_ONCE, end))
+                rows = rows[columns["indexed"][rows] | (rows >= start)]
+                pairs = candidates(columns, rows, start, width)
+                for some in np.array_split(pairs, 1 + len(pairs) * pair_bytes // TASK_CHARACTERS):
+                    sides = texts.take(some >> 32).columns + texts.take(some & 0xFFFFFFFF).columns
+                    named = pa.table(sides, ["origin", "text", "other_origin", "other"])
+                    yield from named.to_batches()
+
+    return search

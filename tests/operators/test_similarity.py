@@ -3,6 +3,8 @@ from itertools import combinations
 
 import pytest
 
+from domicile.operators import similarity
+from domicile.operators.lineage import materialize
 from domicile.operators.similarity import near_pairs
 from tests.support import bag, frame
 
@@ -32,3 +34,69 @@ def test_long_texts_are_compared_to_their_end(spark):
     rows = [("here", text) for text in (f"1{body}x", f"2{body}", f"1{body}yyyy")]
     found = near_pairs(frame(spark, "area string, text string", rows), ["area"], "text")
     assert bag(found) == bag([("here", f"1{body}x", f"2{body}", 2)])
+
+
+def true_pairs(texts):
+    distances = [(a, b, edit_distance(a, b)) for a, b in combinations(sorted(texts), 2)]
+    return [pair for pair in distances if pair[2] <= 2]
+
+
+def limit_stored_rows(monkeypatch, limit):
+    """Fail as soon as the join has stored more rows than this in all."""
+    counts = []
+
+    def counted(rows, label):
+        stored = materialize(rows, label)
+        counts.append(stored.count())
+        assert sum(counts) <= limit
+        return stored
+
+    monkeypatch.setattr(similarity, "materialize", counted)
+
+
+def test_a_busy_area_is_shuffled_once_and_not_stored_again(spark, monkeypatch):
+    # The street lines are made up for this test.
+    draw = random.Random(5)
+    starts = {f"{draw.randrange(30)} {''.join(draw.choices('aklo', k=3))}" for _ in range(300)}
+    limit_stored_rows(monkeypatch, 2 * len(starts))
+    rows = [("here", f"{start} trade park") for start in starts]
+    found = near_pairs(frame(spark, "area string, text string", rows), ["area"], "text")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert bag(found) == bag(
+        ("here", f"{a} trade park", f"{b} trade park", edits) for a, b, edits in true_pairs(starts)
+    )
+
+
+def test_blocks_too_large_for_a_task_give_every_pair_once(spark):
+    draw = random.Random(7)
+    texts = {"".join(draw.choices("\0\u00e9\U0001f3e0", k=draw.randrange(9))) for _ in range(400)}
+    rows = [(area, text) for area in ("here", "there") for text in texts]
+    lines = frame(spark, "area string, text string", rows)
+    found = near_pairs(lines, ["area"], "text", block_texts=3, task_characters=100)
+    assert bag(found) == bag((area, *p) for p in true_pairs(texts) for area in ("here", "there"))
+
+
+def test_a_task_that_works_in_small_steps_gives_every_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PROBES_AT_ONCE", 17)
+    monkeypatch.setattr(similarity, "PAIRS_AT_ONCE", 5)
+    draw = random.Random(3)
+    texts = {"".join(draw.choices("ab", k=draw.randrange(13))) for _ in range(400)}
+    found = near_pairs(frame(spark, "text string", zip(texts)), [], "text", block_texts=2)
+    assert bag(found) == bag(true_pairs(texts))
+
+
+@pytest.mark.parametrize(
+    "repeats, task_characters", [(300, 1 << 22), (1, 100)], ids=["in a task", "across tasks"]
+)
+def test_a_shared_ending_does_not_multiply_blocks(spark, monkeypatch, repeats, task_characters):
+    numbers, ending = [str(number) for number in range(100, 112)], " ring twice" * repeats
+    limit_stored_rows(monkeypatch, 20 * len(numbers))
+    lines = frame(spark, "text string", [(number + ending,) for number in numbers])
+    found = near_pairs(lines, [], "text", block_texts=3, task_characters=task_characters)
+    assert bag(found) == bag((a + ending, b + ending, edits) for a, b, edits in true_pairs(numbers))
+
+
+def test_no_texts_give_no_pairs(spark):
+    found = near_pairs(frame(spark, "area string, line string", [(None, "a")]), ["area"], "line")
+    assert found.columns == ["area", "line_a", "line_b", "distance"]
+    assert found.isEmpty()
