stream_current_addresses: write one file per bucket

Symptom: The first load of the address table wrote partitions x buckets small files, and paid for each again when the table was read.
Evidence: Rows were grouped by customer and kind but bucketed by customer alone, and a stateful stream ignores the rebalance hint. 12 partitions gave 144 files; writing and reading them took about 40% of the JVM CPU on 210,047 notices.
Fix: Bucket the table by customer and kind, so that a task holds one bucket without another shuffle. Tables now note their bucket columns, and one stored by customer alone is dealt again once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1132 -> 237 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.16 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 1437 -> 292 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.97 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 1165 -> 184 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.16 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 101 -> 68 MB.

@@ -32,6 +32,7 @@ class BucketedTable(StoredTable):
     ):
         super().__init__(spark, path, initial)
         self._by, self._clustered, self._hidden = by, clustered, [BUCKET, *hidden]
+        self._by_names = [str(column) for column in by]
         partitions = spark.conf.get("spark.sql.shuffle.partitions")
         self._buckets = self.progress("buckets") or int(partitions)
 
@@ -70,12 +71,19 @@ class BucketedTable(StoredTable):
         self.append(self._dealt(rows), replacing=stale, delivery=delivery, **self._layout(progress))
 
     def _adopt(self) -> None:
-        """Deal a plain table into buckets."""
-        if self.exists() and not self.progress("buckets"):
+        """Deal a plain table into buckets, or one that is bucketed by other columns.
+
+        Buckets without a note of their columns are taken to go by the first column alone.
+        """
+        if not self.exists():
+            return
+        if not self.progress("buckets"):
             self.replace(self._dealt(self.read()), **self._layout())
+        elif (self.progress("bucketed_by") or self._by_names[:1]) != self._by_names:
+            self.replace(self._dealt(self._read_folders([self.path])), **self._layout())
 
     def _layout(self, progress: dict | None = None) -> dict:
-        notes = (progress or {}) | {"buckets": self._buckets}
+        notes = (progress or {}) | {"buckets": self._buckets, "bucketed_by": self._by_names}
         return {"partition_by": [BUCKET], "hidden": self._hidden, "progress": notes}
 
     def _bucket(self) -> Column:

@@ -57,7 +57,8 @@ def track_current_addresses(
     details = checked.drop("notice_id").columns
     unusable = last_per_key(checked.where(F.isnotnull("reason")), ["notice_id"], details)
 
-    table = BucketedTable(spark, output, ["customer_id"])
+    # Buckets go by the keys that the rows are grouped by, so each task writes to one bucket.
+    table = BucketedTable(spark, output, key)
     rejects = BucketedTable(spark, quarantine, ["notice_id"])
     run(
         spark,
