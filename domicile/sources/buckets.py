stream_current_addresses: drop the duplicate stream state

Symptom: Loading the notice feed cost 494 CPU seconds a GB, and executors held a row of state for every address and every quarantined notice.
Evidence: The state repeated what the two stored tables hold. The plan had 10 sorts, 8 sort aggregates and a cache per stream, and the two state stages were the slowest, at 51 MB a task.
Fix: Choose each key's latest notice among the delivery and the stored rows of its keys, and write it straight from that aggregation. Progress goes to new folders in the checkpoint, so an existing job reads its feed once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1132 -> 237 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.16 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 1437 -> 292 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.97 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 1165 -> 184 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.16 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 101 -> 68 MB.

@@ -19,6 +19,8 @@ class BucketedTable(StoredTable):
 
     Like a stream's state, it keeps as many buckets as there were shuffle partitions when it was
     first written. Pass `clustered` if new rows already lie together by `by` and need no shuffle.
+    Pass `grouped` if they come from an aggregation on `by`, which hashes as the buckets do. They
+    need no shuffle either, but rows that are written again are still gathered into few files.
     """
 
     def __init__(
@@ -29,12 +31,14 @@ class BucketedTable(StoredTable):
         initial: str | None = None,
         clustered: bool = False,
         hidden: Sequence[str] = (),
+        grouped: bool = False,
     ):
         super().__init__(spark, path, initial)
         self._by, self._clustered, self._hidden = by, clustered, [BUCKET, *hidden]
         self._by_names = [str(column) for column in by]
         partitions = spark.conf.get("spark.sql.shuffle.partitions")
         self._buckets = self.progress("buckets") or int(partitions)
+        self._grouped = grouped and self._buckets == int(partitions)
 
     def near(self, rows: DataFrame, or_empty: StructType | None = None) -> DataFrame:
         """The stored rows in the buckets of `rows`."""
@@ -46,7 +50,7 @@ class BucketedTable(StoredTable):
     def add(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Append rows, each to its bucket."""
         self._adopt()
-        self.append(self._dealt(rows), delivery=delivery, **self._layout())
+        self.append(self._dealt(rows, self._grouped), delivery=delivery, **self._layout())
 
     def upsert(
         self,
@@ -63,12 +67,16 @@ class BucketedTable(StoredTable):
         """
         if self.has_taken(delivery):
             return
-        stale = []
+        stale, dealt = [], self._dealt(rows, self._grouped)
         if self.exists():
             keys = (rows if clear is None else clear).select(*key).distinct()
             stale = self._folders_for(self.near(keys).join(keys, list(key), "semi"))
-            rows = delete_matched(self._read_buckets(stale), keys, key).unionByName(rows)
-        self.append(self._dealt(rows), replacing=stale, delivery=delivery, **self._layout(progress))
+            kept = delete_matched(self._read_buckets(stale), keys, key)
+            if self._grouped:
+                dealt = dealt.unionByName(self._dealt(kept))
+            else:
+                dealt = self._dealt(kept.unionByName(rows))
+        self.append(dealt, replacing=stale, delivery=delivery, **self._layout(progress))
 
     def _adopt(self) -> None:
         """Deal a plain table into buckets, or one that is bucketed by other columns.
@@ -89,9 +97,9 @@ class BucketedTable(StoredTable):
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self._by), F.lit(self._buckets))
 
-    def _dealt(self, rows: DataFrame) -> DataFrame:
+    def _dealt(self, rows: DataFrame, in_place: bool = False) -> DataFrame:
         dealt = rows.withColumn(BUCKET, self._bucket())
-        return dealt if self._clustered else dealt.hint("rebalance", BUCKET)
+        return dealt if in_place or self._clustered else dealt.hint("rebalance", BUCKET)
 
     def _folders_for(self, rows: DataFrame) -> list[str]:
         wanted = {f"{BUCKET}={n}" for (n,) in rows.select(self._bucket()).distinct().collect()}

@@ -60,23 +60,54 @@ def first_arrivals(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def upsert_into(
-    table: BucketedTable, key: Sequence[str], rows: DataFrame, checkpoint: str
+    table: BucketedTable,
+    key: Sequence[str],
+    rows: DataFrame,
+    checkpoint: str,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
-    """A stream that upserts the rows each delivery changed."""
-    return for_each_delivery(
-        rows, lambda changed, delivery: table.upsert(changed, key, delivery=delivery), checkpoint
-    )
+    """A stream that upserts the rows each delivery changed.
 
+    `choose` gets a delivery's rows together with the stored rows of their keys, and returns the one
+    to store for each key. Given that, `rows` need no aggregation, and so the stream has no state.
+    """
+
+    def replace(changed: DataFrame, delivery: Delivery) -> None:
+        table.upsert(changed, key, delivery=delivery)
+
+    def merge(arrived: DataFrame, delivery: Delivery) -> None:
+        # In the stream's own copy of the session: a task sorts one partition, never several.
+        arrived.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        if not table.exists():
+            replace(choose(arrived), delivery)
+            return
+        # `upsert` asks for the same distinct keys, and so reads them from this cache too.
+        keys = arrived.select(*key).distinct().persist()
+        try:
+            stored = table.near(keys)
+            same_key = [stored[name].eqNullSafe(keys[name]) for name in key]
+            known = stored.join(keys, same_key, "semi").select(*arrived.columns)
+            table.upsert(choose(arrived.union(known)), key, clear=arrived, delivery=delivery)
+        finally:
+            keys.unpersist()
 
-def for_each_delivery(rows: DataFrame, write: DeliveryWriter, checkpoint: str) -> DataStreamWriter:
+    return for_each_delivery(rows, merge if choose else replace, checkpoint, cache=not choose)
+
+
+def for_each_delivery(
+    rows: DataFrame, write: DeliveryWriter, checkpoint: str, cache: bool = True
+) -> DataStreamWriter:
     """A stream that calls `write` with the rows each delivery added or changed.
 
     They are cached first. That lets `write` read them repeatedly, and it saves the state of every
-    partition even when `write` skips a replay.
+    partition even when `write` skips a replay. Only a stream without state may turn `cache` off.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not cache:
+            write(batch, Delivery(stream_id, number))
+            return
         # Spark 4.1 cannot cache a micro-batch that has a sort order; this drops only the order.
         cached = batch.coalesce(_ANY_NUMBER).persist()
         try:

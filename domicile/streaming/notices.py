@@ -51,22 +51,26 @@ def track_current_addresses(
     checked = read_stream(spark, NOTICES, notices, pace).withColumn("reason", first_label(faults))
     key, address = ["customer_id", "address_kind"], ["address_line", "postal_code", "country_code"]
     withdrawn = F.isnull("address_line").alias("withdrawn")
-    latest = last_per_key(
-        checked.where(F.isnull("reason")), key, ["effective_ts", "notice_id", *address]
-    ).select(*key, "notice_id", "effective_ts", *address, withdrawn)
-    details = checked.drop("notice_id").columns
-    unusable = last_per_key(checked.where(F.isnotnull("reason")), ["notice_id"], details)
+    usable = checked.where(F.isnull("reason")).select(*key, "notice_id", "effective_ts", *address)
+    unusable = checked.where(F.isnotnull("reason"))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        last = last_per_key(rows, key, ["effective_ts", "notice_id", *address])
+        return last.select(*usable.columns, withdrawn)
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, ["notice_id"], unusable.drop("notice_id").columns)
 
     # Buckets go by the keys that the rows are grouped by, so each task writes to one bucket.
-    table = BucketedTable(spark, output, key)
-    rejects = BucketedTable(spark, quarantine, ["notice_id"])
+    table = BucketedTable(spark, output, key, grouped=True)
+    rejects = BucketedTable(spark, quarantine, ["notice_id"], grouped=True)
     run(
         spark,
         pace,
-        upsert_into(table, key, latest, files.join(checkpoint, "addresses")),
-        upsert_into(rejects, ["notice_id"], unusable, files.join(checkpoint, "quarantine")),
+        upsert_into(table, key, usable, files.join(checkpoint, "usable"), latest),
+        upsert_into(rejects, ["notice_id"], unusable, files.join(checkpoint, "held"), once_each),
     )
-    return table.read(or_empty=latest.schema)
+    return table.read(or_empty=latest(usable).schema)
 
 
 def stream_current_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ All notices here are made up for the test.
 
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -37,9 +38,9 @@ def files_per_bucket(table):
 def deliver(spark, tmp_path, at):
     """Adds a file to the feed and runs the job on it."""
 
-    def run(rows, output="output"):
+    def run(rows, output="output", session=spark):
         return track_current_addresses(
-            spark,
+            session,
             notices=write_table(tmp_path, NOTICES, rows),
             output=at(output),
             quarantine=at(f"{output}-quarantine"),
@@ -53,6 +54,34 @@ def test_a_first_delivery_writes_one_file_per_bucket(deliver):
     assert list(files_per_bucket(deliver(many_customers(1)))) == [1] * 8
 
 
+def test_a_first_delivery_is_shuffled_once_and_kept_only_in_the_tables(spark, deliver, at):
+    plans, append = [], StoredTable.append
+
+    def note_plan(table, rows, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return append(table, rows, **options)
+
+    with mock.patch.object(StoredTable, "append", note_plan):
+        deliver([*many_customers(1), notice(1, None, 1)])
+    assert len(plans) == 2
+    for plan in plans:
+        assert "InMemoryTableScan" not in plan and plan.count("Exchange") == 1
+        assert "partial_max" in plan.partition("Exchange")[2]
+    assert not list(Path(at("output-checkpoint")).glob("*/state"))
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
+@pytest.mark.parametrize("partitions", [8, 5])
+def test_files_do_not_pile_up_in_updated_buckets(spark, deliver, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    deliver(many_customers(1))
+    for day in (2, 3):
+        current = deliver(many_customers(day)[day - 1 :: 3], session=session)
+    assert max(files_per_bucket(current)) <= 2
+    assert bag(current.select("notice_id")) == bag((1000 * (n % 3 + 1) + n,) for n in range(200))
+
+
 def test_a_table_bucketed_by_customer_is_continued(spark, deliver, at):
     stored = deliver(many_customers(1), output="earlier")
     by_customer = stored.selectExpr("*", "pmod(hash(customer_id), 8) AS key_bucket")
@@ -106,3 +135,10 @@ def test_odd_notices_over_several_deliveries(spark, deliver, at):
     )
     held = StoredTable(spark, at("output-quarantine")).read().select("notice_id", "reason")
     assert bag(held) == bag([(6, "no_customer"), (7, "no_effective_time"), (None, "unknown_kind")])
+
+
+def test_unusable_notices_without_an_id_are_compared_across_deliveries(spark, deliver, at):
+    deliver([notice(None, "9", None)])
+    assert deliver([notice(None, "1", None)]).isEmpty()
+    held = StoredTable(spark, at("output-quarantine")).read().select("notice_id", "customer_id")
+    assert bag(held) == bag([(None, "9")] * 2)
